@@ -1,0 +1,67 @@
+"""A stored table that micro-batches insert into, update and delete from by key."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from cuadre.operators.changes import conform
+from cuadre.operators.lineage import checkpoint
+from cuadre.sources.output import Append, OutputFolder, Replace, Write
+
+# Set this column to true on a row to remove its key from the table.
+DELETE = "_delete"
+_BATCH = "_batch"
+_MAX_PARTS = 16
+
+
+class KeyedTable:
+    """One current row per key. A batch writes only the rows that it changes.
+
+    Readers take each key's row from the latest batch that has one, and every `_MAX_PARTS` batches
+    the table is rewritten without the superseded rows. Writing a batch twice changes nothing.
+    """
+
+    def __init__(self, output: OutputFolder, name: str, schema: StructType, key: Sequence[str]):
+        self.output, self.name, self.key = output, name, list(key)
+        self._columns = schema.names
+        self._stored_schema = StructType(list(schema)).add(DELETE, "boolean").add(_BATCH, "long")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if self.name not in self.output:
+            return conform(self.output.spark.range(0), self._stored_schema).select(self._columns)
+        return self._current(self.output.read(self.name)).select(self._columns)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch was committed. Spark delivers it again if it stopped just after."""
+        last = self.output.mark(f"{self.name}.batch")
+        return last is not None and batch_id <= last
+
+    def upsert(self, rows: DataFrame, batch_id: int, also: dict[str, Write] | None = None) -> None:
+        """Store a batch's rows, one per key, in one commit with the writes in `also`."""
+        rows = conform(rows.withColumn(_BATCH, F.lit(batch_id)), self._stored_schema)
+        write: Write = Append(rows)
+        if len(self.output.parts(self.name)) >= _MAX_PARTS:
+            write = Replace(self._current(self.output.read(self.name).unionByName(rows)))
+        self.output.commit({self.name: write} | (also or {}), {f"{self.name}.batch": batch_id})
+
+    def mirror(
+        self, totals: DataFrame, to_rows: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataStreamWriter:
+        """A writer that keeps the table in step with a streaming aggregate.
+
+        `to_rows` turns the groups that a batch changed into rows of the table.
+        """
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            # Spark saves a batch's state only when all of it is read, which a join might not do.
+            self.upsert(to_rows(checkpoint(changed)) if to_rows else changed, batch_id)
+
+        return totals.writeStream.outputMode("update").foreachBatch(write)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = versions.groupBy(*self.key).agg(F.max_by(F.struct("*"), _BATCH).alias("row"))
+        return latest.select("row.*").where(~F.col(DELETE).eqNullSafe(True))
