@@ -31,7 +31,8 @@ def undelivered_orders(orders: DataFrame, lines: DataFrame, settings: Settings)
             total("product_uom_qty", QUANTITY).alias("undelivered_qty"),
         )
     )
-    return unexplained.selectExpr("id AS order_id", "name AS order_name").join(undelivered, "order_id")
+    named = unexplained.selectExpr("id AS order_id", "name AS order_name")
+    return named.join(undelivered, "order_id")
 
 
 def before_images(orders: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:

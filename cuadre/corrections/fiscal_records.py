@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.corrections.move_fields import listed_moves
 from cuadre.functions.erp import is_generic
 from cuadre.ledger.e_invoices import (
     CFDI_FORMAT,
@@ -24,8 +23,8 @@ _GENERIC_USAGE = "S01"
 
 def find_missing_files(moves: DataFrame, files: DataFrame) -> DataFrame:
     """An outcome per move with a uuid, beside the `path` of its XML and the move's own lists."""
-    stamped = moves.where(F.col("cfdi_uuid").isNotNull()).select(
-        F.col("id").alias("move_id"), F.upper("cfdi_uuid").alias("uuid"), "attachments", "edi_records"
+    stamped = moves.where(F.col("cfdi_uuid").isNotNull()).selectExpr(
+        "id AS move_id", "upper(cfdi_uuid) AS uuid", "attachments", "edi_records"
     )
     has_xml = F.exists(own_attachments(), lambda file: F.lower(file["name"]).endswith(".xml"))
     outcome = (
@@ -48,13 +47,13 @@ def attach_files(to_attach: DataFrame, last: LastIds) -> DataFrame:
     )
 
 
-def find_stuck_records(work_list: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:
-    """An outcome per listed move and, for those to repair, what changes and the records `kept`."""
+def find_stuck_records(listed: DataFrame, settings: Settings) -> DataFrame:
+    """An outcome per row of `listed_moves`; for a repair also what changes and what is `kept`."""
 
     def is_kept(record: Column) -> Column:
         return ~record["edi_format_name"].eqNullSafe(CFDI_FORMAT)
 
-    listed = listed_moves(work_list, moves).withColumns(
+    listed = listed.withColumns(
         {"own": own_attachments(), "kept": F.filter(or_empty("edi_records"), is_kept)}
     )
     replaced = F.size(or_empty("edi_records")) - F.size("kept")
@@ -81,9 +80,9 @@ def find_stuck_records(work_list: DataFrame, moves: DataFrame, settings: Setting
 
 def replace_records(to_repair: DataFrame, last: LastIds) -> DataFrame:
     """Changes to `moves` that swap each stuck record for a new, sent one."""
-    per_record = to_repair.select("move_id", F.explode(F.sequence(F.lit(1), "replaced_records")))
+    record_no = F.explode(F.sequence(F.lit(1), "replaced_records")).alias("record_no")
     new_ids = (
-        with_position(per_record, ["move_id", "col"])
+        with_position(to_repair.select("move_id", record_no), ["move_id", "record_no"])
         .groupBy("move_id")
         .agg(F.sequence(F.min("position"), F.max("position")).alias("positions"))
     )

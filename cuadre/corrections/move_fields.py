@@ -58,7 +58,7 @@ def correct_moves(
         values = values | {f"{field}_set_by": F.lit(name) for field in values}
         applies = F.col(f"on_{name}") & qualifies
         rows = rows.withColumns(
-            {column: F.when(applies, new).otherwise(F.col(column)) for column, new in values.items()}
+            {field: F.when(applies, new).otherwise(F.col(field)) for field, new in values.items()}
         )
     return rows
 
@@ -67,10 +67,11 @@ def _effects(settings: Settings) -> dict[str, tuple[Column, dict[str, Column]]]:
     """For each list: which of its moves qualify, and the values that they get."""
     is_draft = F.col("state") == "draft"
     due_now = {"invoice_payment_term_id": F.lit(settings.immediate_term_id)}
+    real_date = F.col("real_date")
     return {
         "redate": (is_draft, due_now | {"invoice_date": F.lit(settings.run_date)}),
         "payment_term": (F.lit(True), due_now),
-        "real_date": (F.col("real_date").isNotNull(), due_now | {"invoice_date": F.col("real_date")}),
+        "real_date": (real_date.isNotNull(), due_now | {"invoice_date": real_date}),
         "post": (is_draft, {"state": F.lit("posted")}),
     }
 
@@ -99,7 +100,7 @@ def changed_fields(corrected: DataFrame) -> DataFrame:
 def cascade_dates(
     move_lines: DataFrame, moves: DataFrame, real_dates: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Every ledger line, re-dated where its move has a `real_date`; the old dates are kept beside."""
+    """Every ledger line, re-dated where its move has a `real_date`, beside its old dates."""
     dates = (
         real_dates.groupBy("move_id")
         .agg(_real_date())

@@ -23,6 +23,11 @@ def screen_orders(names: DataFrame, orders: DataFrame, allow_invoiced: bool = Fa
     )
 
 
+def marketplace_ids(books: Books) -> DataFrame:
+    """The order register's distinct pairs of `order_name` and `marketplace_order_id`."""
+    return books["order_xref"].select("order_name", "marketplace_order_id").distinct()
+
+
 def channel_shipments(books: Books, settings: Settings) -> DataFrame:
     """The order register's rows for the teams of the per-unit marketplace."""
     return books["order_xref"].where(contains_ci("team_name", settings.per_unit_channel))
@@ -50,7 +55,8 @@ def uninvoiced_shipments(books: Books, register: DataFrame) -> DataFrame:
 def sweepable_orders(books: Books, settings: Settings) -> DataFrame:
     """Shipped, billable orders of the per-unit marketplace for which it issued no document."""
     documents = channel_documents(books, settings)
-    covered = keep_keys(books["order_xref"], documents, "marketplace_order_id")
+    covered = keep_keys(marketplace_ids(books), documents, "marketplace_order_id")
     waiting = uninvoiced_shipments(books, channel_shipments(books, settings))
-    uncovered = drop_keys(waiting.select("order_id", "order_name", "shipped_at"), covered, "order_name")
-    return keep_keys(uncovered, books["order_lines"], "order_id")
+    uncovered = drop_keys(waiting, covered, "order_name", skewed=False)
+    billable = keep_keys(uncovered, books["order_lines"], "order_id", skewed=False)
+    return billable.select("order_id", "order_name", "shipped_at")

@@ -49,7 +49,7 @@ def post_fiscal_invoices(
         term.alias("invoice_payment_term_id"),
         *_COPIED_FROM_ORDER,
     )
-    pairings = created.select(*dict.fromkeys(["order_id", *line_key]), "uuid", "invoice_date", "path")
+    pairings = created.select(*sorted({"order_id", *line_key}), "uuid", "invoice_date", "path")
     # All the invoices fall in one series, so one ranking by date gives both ids and numbers.
     ranked = with_position(pairings.join(orders, "order_id"), ["invoice_date", "order_id", "uuid"])
     ranked = ranked.withColumns(

@@ -68,7 +68,8 @@ def draft_global_invoices(
         .join(pages.where(F.col("page_no") == 1), "move_id")
         .withColumns({name: F.lit(value) for name, value in fields.items()})
     )
-    order_lines = books["order_lines"].join(billed.select("order_id", "move_id", "place"), "order_id")
+    places = billed.select("order_id", "move_id", "place")
+    order_lines = books["order_lines"].join(places, "order_id")
     lines = lines_from_order(order_lines, "qty_delivered", "place")
     documents = complete_documents(
         headers,

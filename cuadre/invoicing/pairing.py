@@ -15,7 +15,7 @@ from cuadre.functions.dates import day_of
 from cuadre.invoicing.eligibility import screen_orders
 from cuadre.ledger.documents import DOCUMENTS
 from cuadre.operators.joins import flag_keys, lookup
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import checkpoint, stage
 from cuadre.operators.ranking import first_per_key, with_group_position, with_running_total
 from cuadre.sources.books import Books
 from cuadre.sources.shared_folder import fiscal_file_index
@@ -36,8 +36,8 @@ def unit_items(lines: DataFrame) -> DataFrame:
     ranked = with_running_total(
         counted, ["order_id"], ["sequence", "order_line_id"], F.col("units"), "last_unit"
     )
-    ordinals = F.sequence(F.col("last_unit") - F.col("units") + 1, "last_unit")
-    return ranked.select(*_ORDER, "order_line_id", "price_unit", F.explode(ordinals).alias("ordinal"))
+    ordinal = F.explode(F.sequence(F.col("last_unit") - F.col("units") + 1, "last_unit"))
+    return ranked.select(*_ORDER, "order_line_id", "price_unit", ordinal.alias("ordinal"))
 
 
 def product_items(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def pair_by_ordinal(
     """The n-th item of an order takes its n-th document. A rejected order has only ordinal 0."""
     worklist = checkpoint(worklist)
     names = worklist.select("order_name").distinct()
-    orders = checkpoint(screen_orders(names, books["sale_orders"], allow_invoiced))
+    orders = stage(screen_orders(names, books["sale_orders"], allow_invoiced))
     eligible = orders.where(F.col("rejection").isNull()).select(_ORDER)
 
     items = items_of(lookup(books["order_lines"].drop("order_name"), eligible, "order_id"))
@@ -91,7 +91,7 @@ def pair_whole_orders(books: Books, worklist: DataFrame) -> DataFrame:
     first = _with_files(books, first_per_key(worklist, ["order_name"], _ISSUE_ORDER))
     orders = screen_orders(first, books["sale_orders"])
     outcome = F.coalesce("rejection", F.when(~F.col("has_lines"), "no_lines"), _document_outcome())
-    return flag_keys(orders, books["order_lines"], "order_id", "has_lines").select(
+    return flag_keys(orders, books["order_lines"], "order_id", "has_lines", skewed=False).select(
         *_ORDER, outcome.alias("outcome"), "uuid", "invoice_date", "path"
     )
 
@@ -102,7 +102,8 @@ def _with_files(books: Books, documents: DataFrame) -> DataFrame:
     documents = documents.withColumn("invoice_date", day_of("issued_at"))
     if DOCUMENTS not in books:
         return documents.withColumn("used", F.lit(False))
-    return flag_keys(documents, books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid"), "uuid", "used")
+    invoiced = books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid")
+    return flag_keys(documents, invoiced, "uuid", "used", skewed=False)
 
 
 def _document_outcome() -> Column:

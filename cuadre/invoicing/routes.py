@@ -8,8 +8,11 @@ folio never multiplies rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import lookup
-from cuadre.operators.ranking import first_per_key
+from cuadre.functions.dates import in_period
+from cuadre.functions.text import contains_ci
+from cuadre.operators.joins import keep_keys, lookup
+from cuadre.operators.ranking import first_per_key, oldest_keys
+from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
 
@@ -43,3 +46,33 @@ def fiscal_worklist(fiscal_docs: DataFrame, route: DataFrame, *per: str) -> Data
         *per, F.upper("uuid").alias("uuid"), "order_name", "issued_at"
     )
     return first_per_key(routed, [*per, "uuid"], ["order_name", "issued_at"])
+
+
+def per_unit_worklist(books: Books, settings: Settings) -> DataFrame:
+    """The period's documents for confirmed orders of the marketplace that bills unit by unit."""
+    orders = books["sale_orders"].where(
+        contains_ci("channel", settings.per_unit_channel)
+        & contains_ci("team_name", settings.per_unit_channel)
+        & ~F.col("state").isin("draft", "sent", "cancel")
+    )
+    return _work(_issued_in_period(books, settings), direct_route(orders), settings)
+
+
+def reinvoice_worklist(books: Books, settings: Settings) -> DataFrame:
+    """The documents, of any date, whose folio is on the list `reinvoice`."""
+    listed = keep_keys(books["fiscal_docs"], books.work_list("reinvoice"), "folio")
+    return _work(listed, register_route(books), settings)
+
+
+def bridge_worklist(books: Books, settings: Settings) -> DataFrame:
+    """The period's documents that the folio bridge leads to an order."""
+    return _work(_issued_in_period(books, settings), bridge_route(books), settings)
+
+
+def _issued_in_period(books: Books, settings: Settings) -> DataFrame:
+    return books["fiscal_docs"].where(in_period("issued_at", settings.period))
+
+
+def _work(fiscal_docs: DataFrame, route: DataFrame, settings: Settings) -> DataFrame:
+    worklist = fiscal_worklist(fiscal_docs, route)
+    return oldest_keys(worklist, "order_name", "issued_at", settings.trial_orders)

@@ -19,9 +19,10 @@ WITH period_docs AS (
     JOIN order_xref USING (marketplace_order_id)
     WHERE list_name = 'folio_bridge'
 ), once AS (
-    FROM reached QUALIFY row_number() OVER (PARTITION BY job, uuid ORDER BY order_name, issued_at) = 1
+    FROM reached
+    QUALIFY row_number() OVER (PARTITION BY job, uuid ORDER BY order_name, issued_at) = 1
 )
-SELECT job, order_name, o.id AS order_id, uuid, issued_at::DATE AS invoice_date,
+SELECT job, order_name, o.id AS order_id, uuid, issued_at, issued_at::DATE AS invoice_date,
     row_number() OVER (PARTITION BY job, order_name ORDER BY issued_at, uuid) AS ordinal,
     uuid IN (SELECT uuid FROM ${fiscal_files}) AS has_file,
     CASE WHEN o.id IS NULL THEN 'order_missing'

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import or_zero
 from cuadre.functions.erp import INVOICE
-from cuadre.ledger.linking import link_orders
+from cuadre.ledger.linking import link_changes, linked_invoice_ids
 from cuadre.ledger.messages import MESSAGES, audit_messages
 from cuadre.ledger.origins import ORIGIN_PAGES
 from cuadre.ledger.totals import price_lines, sum_lines
 from cuadre.operators.changes import conform
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import Ordering, with_position
 from cuadre.settings import Settings
 from cuadre.sources import schemas
-from cuadre.sources.books import Books
-from cuadre.sources.output import Append, Replace, Write
+from cuadre.sources.books import Books, Update
+from cuadre.sources.output import Append, Write
 
 # Every header that jobs have created, with the fields that `moves` has no column for.
 DOCUMENTS = "documents"
@@ -101,7 +101,7 @@ def complete_documents(
         }
     )
     amounts = {name: or_zero(name) for name in ("amount_untaxed", "amount_tax", "amount_total")}
-    headers = checkpoint(
+    headers = stage(
         headers.join(sum_lines(printed), "move_id", "left").withColumns(
             amounts | {"line_count": or_zero("line_count", "long"), "move_type": F.lit(move_type)}
         )
@@ -154,11 +154,11 @@ def record_documents(
         writes[ORIGIN_PAGES] = Append(further_origins)
         pages = further_origins.withColumnRenamed("move_id", "id")
         described = described.unionByName(conform(pages, _MESSAGE_FACTS))
-    orders = link_orders(books["sale_orders"], headers if links is None else links)
+    orders = linked_invoice_ids(books["sale_orders"], headers if links is None else links)
     return writes | {
         DOCUMENTS: Append(conform(headers, schemas.DOCUMENTS)),
         "moves": Append(conform(headers, schemas.MOVES)),
         "move_lines": Append(documents.lines),
         MESSAGES: Append(audit_messages(described)),
-        "sale_orders": Replace(orders),
+        "sale_orders": Update(link_changes(orders)),
     }

@@ -6,28 +6,26 @@ from pyspark.sql import functions as F
 from cuadre.functions.text import format_id_list, parse_id_list
 
 
-def extend_invoice_ids(orders: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `old_ids` and `new_ids` to the orders; both are null where `links` has nothing.
+def linked_invoice_ids(orders: DataFrame, links: DataFrame) -> DataFrame:
+    """`(id, name, old_ids, new_ids)` for each order that `links` gives an `(order_id, move_id)`.
 
-    `links` holds `(order_id, move_id)`. New ids go last, ascending, because the credit rules take
-    an order's first id to be the invoice that billed it.
+    New ids go last, ascending, because the credit rules take an order's first id to be the invoice
+    that billed it. Every id is kept once.
     """
     listed = links.groupBy(F.col("order_id").alias("id")).agg(
         F.sort_array(F.collect_set("move_id")).alias("listed")
     )
-    old_ids = F.array_distinct(F.array_compact(parse_id_list("invoice_ids")))
     return (
-        orders.join(listed, "id", "left")
-        .withColumn("old_ids", F.when(F.col("listed").isNotNull(), old_ids))
-        .withColumn("new_ids", F.array_union("old_ids", "listed"))
+        orders.join(listed, "id")
+        .withColumn("old_ids", F.array_distinct(F.array_compact(parse_id_list("invoice_ids"))))
+        .select("id", "name", "old_ids", F.array_union("old_ids", "listed").alias("new_ids"))
     )
 
 
-def link_orders(orders: DataFrame, links: DataFrame) -> DataFrame:
-    """The `sale_orders` table with the linked moves added and the invoice counts refreshed."""
-    linked = F.col("new_ids").isNotNull()
-    values = {
-        "invoice_ids": F.when(linked, format_id_list("new_ids")).otherwise(F.col("invoice_ids")),
-        "invoice_count": F.when(linked, F.size("new_ids")).otherwise(F.col("invoice_count")),
-    }
-    return extend_invoice_ids(orders, links).withColumns(values).select(orders.columns)
+def link_changes(linked: DataFrame) -> DataFrame:
+    """The changes to `sale_orders` that store `linked_invoice_ids` and refresh the counts."""
+    return linked.select(
+        "id",
+        format_id_list("new_ids").alias("invoice_ids"),
+        F.size("new_ids").alias("invoice_count"),
+    )

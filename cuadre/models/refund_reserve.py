@@ -62,7 +62,8 @@ def refund_triangle(books: Books, settings: Settings) -> DataFrame:
     paid_back = (
         refunded_payments(books["payments"])
         .where(F.col(MODIFIED) < cut_off)
-        .groupBy(F.col("order_id").alias("channel_order_id"), month_index(MODIFIED).alias("paid_in"))
+        .withColumnRenamed("order_id", "channel_order_id")
+        .groupBy("channel_order_id", month_index(MODIFIED).alias("paid_in"))
         .agg(total("refunded_amt").alias("amount"))
     )
     ordered = (

@@ -37,7 +37,8 @@ def refund_risk_model(
     `refund_risk_model` holds its path, and the scores come from the saved copy.
     """
     books = Books(spark, data_dir, out_dir)
-    labelled = flag_keys(order_traits(books), refunded_order_ids(books), "id", "refunded")
+    refunded = refunded_order_ids(books)
+    labelled = flag_keys(order_traits(books), refunded, "id", "refunded", skewed=False)
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
     orders = hasher.transform(stage(labelled))
     is_history = F.col("date_order") < midnight(train_before)
@@ -87,7 +88,8 @@ def order_traits(books: Books) -> DataFrame:
     return (
         books["sale_orders"]
         .join(baskets, "id", "left")
-        .select("id", "date_order", F.concat(labels, F.coalesce("categories", F.array())).alias("traits"))
+        .withColumn("traits", F.concat(labels, F.coalesce("categories", F.array())))
+        .select("id", "date_order", "traits")
     )
 
 

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very common, to a `table` with few rows per key.
 
     Spark splits a skewed join only when both sides come straight out of a shuffle. A table that
@@ -21,20 +21,25 @@ def lookup(
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `keys`. Either side may repeat a key any number of times."""
-    return lookup(rows, keys.select(_as_list(on)).distinct(), on, "left_semi")
+def keep_keys(rows: DataFrame, keys: DataFrame, on: Keys, skewed: bool = True) -> DataFrame:
+    """The rows whose key occurs in `keys`. Either side may repeat a key any number of times.
+
+    Here and below, `skewed=False` promises that `rows` has few rows per key, and saves a shuffle.
+    """
+    return _join(rows, keys.select(_as_list(on)).distinct(), on, "left_semi", skewed)
 
 
-def drop_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def drop_keys(rows: DataFrame, keys: DataFrame, on: Keys, skewed: bool = True) -> DataFrame:
     """The rows whose key does not occur in `keys`. A null key matches nothing, so it stays."""
-    return lookup(rows, keys.select(_as_list(on)).distinct(), on, "left_anti")
+    return _join(rows, keys.select(_as_list(on)).distinct(), on, "left_anti", skewed)
 
 
-def flag_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
+def flag_keys(
+    rows: DataFrame, keys: DataFrame, on: Keys, flag: str, skewed: bool = True
+) -> DataFrame:
     """Add a column `flag`, never null, that says whether the row's key occurs in `keys`."""
     present = keys.select(_as_list(on)).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+    return _join(rows, present, on, "left", skewed).withColumn(flag, F.col(flag).isNotNull())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -42,5 +47,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
 
 
-def _as_list(on: str | Sequence[str]) -> list[str]:
+def _join(rows: DataFrame, table: DataFrame, on: Keys, how: str, skewed: bool) -> DataFrame:
+    return lookup(rows, table, on, how) if skewed else rows.join(table, _as_list(on), how)
+
+
+def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -53,7 +53,10 @@ def _patterns(texts: DataFrame) -> DataFrame:
     (text,) = texts.columns
     place = F.col("place")
     before = F.left(text, place)
-    patterns = F.array(*(F.xxhash64(place, before, F.substr(text, place + skip)) for skip in (1, 2)))
+    after_opening, after_character = F.substr(text, place + 1), F.substr(text, place + 2)
+    patterns = F.array(
+        F.xxhash64(place, before, after_opening), F.xxhash64(place, before, after_character)
+    )
     return texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
         text, F.explode(F.array_distinct(patterns)).alias("pattern")
     )

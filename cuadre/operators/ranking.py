@@ -95,6 +95,14 @@ def top_per_group(
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
+def oldest_keys(rows: DataFrame, key: str, time: str, limit: int | None) -> DataFrame:
+    """All rows of the `limit` keys with the earliest `time`; without a limit, all rows."""
+    if limit is None:
+        return rows
+    oldest = rows.groupBy(key).agg(F.min(time).alias(time)).orderBy(time, key).limit(limit)
+    return rows.join(oldest.select(key), key, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFrame:
     """The lowest row of each key by `order_by` (ascending, nulls first), combined map-side."""
     others = [column for column in rows.columns if column not in keys]

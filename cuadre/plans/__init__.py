@@ -18,6 +18,7 @@ from cuadre.plans.correcting import (
     attach_fiscal_files,
     cascade_invoice_date,
     correction_run,
+    fix_undelivered_orders,
     link_documents,
     post_documents,
     redate_drafts,
@@ -67,6 +68,7 @@ __all__ = [
     "credit_partial_individual_settlements",
     "export_nested_documents",
     "extract_warehouse_tables",
+    "fix_undelivered_orders",
     "flatten_file_tree",
     "invoice_global",
     "invoice_global_batches",

@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import first_tax, line_net
-from cuadre.functions.dates import in_period
-from cuadre.functions.text import contains_ci
 from cuadre.invoicing.eligibility import screen_orders, sweepable_orders
 from cuadre.invoicing.fiscal_invoices import post_fiscal_invoices
 from cuadre.invoicing.global_invoices import draft_global_invoices
 from cuadre.invoicing.pairing import pair_by_ordinal, pair_whole_orders, product_items, unit_items
-from cuadre.invoicing.routes import bridge_route, direct_route, fiscal_worklist, register_route
+from cuadre.invoicing.routes import bridge_worklist, per_unit_worklist, reinvoice_worklist
 from cuadre.ledger.documents import record_documents
 from cuadre.ledger.e_invoices import ATTACHMENTS, attachment_rows
 from cuadre.operators.joins import flag_keys, keep_keys
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import stage
+from cuadre.operators.ranking import oldest_keys
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
@@ -42,35 +41,26 @@ _PER_UNIT_COLUMNS = (
 
 def plan_per_unit(books: Books, settings: Settings) -> Changes:
     """Invoice the per-unit marketplace's orders against the period's documents."""
-    channel = settings.per_unit_channel
-    orders = books["sale_orders"].where(
-        contains_ci("channel", channel)
-        & contains_ci("team_name", channel)
-        & ~F.col("state").isin("draft", "sent", "cancel")
-    )
-    worklist = fiscal_worklist(_issued_in_period(books, settings), direct_route(orders))
-    pairs = pair_by_ordinal(books, worklist, unit_items)
+    pairs = pair_by_ordinal(books, per_unit_worklist(books, settings), unit_items)
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1), settings.immediate_term_id)
 
 
 def plan_reinvoice(books: Books, settings: Settings) -> Changes:
     """Invoice the listed folios unit by unit, whether or not their orders have invoices."""
-    listed = keep_keys(books["fiscal_docs"], books.work_list("reinvoice"), "folio")
-    worklist = fiscal_worklist(listed, register_route(books))
+    worklist = reinvoice_worklist(books, settings)
     pairs = pair_by_ordinal(books, worklist, unit_items, allow_invoiced=True)
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1))
 
 
 def plan_per_order(books: Books, settings: Settings) -> Changes:
     """Invoice whole orders against the documents that the folio bridge leads to."""
-    worklist = fiscal_worklist(_issued_in_period(books, settings), bridge_route(books))
-    pairs = pair_whole_orders(books, worklist)
+    pairs = pair_whole_orders(books, bridge_worklist(books, settings))
     return _invoice(books, settings, pairs, ["order_id"], F.col("product_qty"))
 
 
 def plan_per_sku(books: Books, settings: Settings, min_documents: int = 1) -> Changes:
     """Invoice product by product the bridged orders that have at least `min_documents`."""
-    worklist = fiscal_worklist(_issued_in_period(books, settings), bridge_route(books))
+    worklist = bridge_worklist(books, settings)
     if min_documents > 1:
         enough = worklist.groupBy("order_name").count().where(F.col("count") >= min_documents)
         worklist = keep_keys(worklist, enough, "order_name")
@@ -78,10 +68,6 @@ def plan_per_sku(books: Books, settings: Settings, min_documents: int = 1) -> Ch
     return _invoice(books, settings, pairs, ["order_id", "product_id"], F.col("product_qty"))
 
 
-def _issued_in_period(books: Books, settings: Settings) -> DataFrame:
-    return books["fiscal_docs"].where(in_period("issued_at", settings.period))
-
-
 def _invoice(
     books: Books,
     settings: Settings,
@@ -91,7 +77,7 @@ def _invoice(
     payment_term_id: int | None = None,
 ) -> Changes:
     """Post an invoice for each `created` pairing, and report every pairing."""
-    pairs = checkpoint(pairs)
+    pairs = stage(pairs)
     created = pairs.where(outcome_is("created"))
     invoices = post_fiscal_invoices(books, created, line_key, quantity, settings, payment_term_id)
     files = attachment_rows(invoices.headers, books["folder_files"])
@@ -113,15 +99,17 @@ def plan_global_invoice(books: Books, settings: Settings) -> Changes:
         .groupBy(F.col("so_name").alias("order_name"))
         .agg(F.min("row_no").alias("row_no"))
     )
+    names = oldest_keys(names, "order_name", "row_no", settings.trial_orders)
     screened = screen_orders(names, books["sale_orders"])
     outcome = F.coalesce("rejection", F.when(F.col("has_lines"), "billed").otherwise("no_lines"))
-    orders = checkpoint(
-        flag_keys(screened, books["order_lines"], "order_id", "has_lines").select(
+    orders = stage(
+        flag_keys(screened, books["order_lines"], "order_id", "has_lines", skewed=False).select(
             "order_id", "order_name", "row_no", outcome.alias("outcome")
         )
     )
     invoice = draft_global_invoices(books, orders.where(outcome_is("billed")), ["row_no"], settings)
-    lines = books["order_lines"].drop("order_name").join(invoice.orders, "order_id").select(
+    billed_lines = books["order_lines"].drop("order_name").join(invoice.orders, "order_id")
+    lines = billed_lines.select(
         "order_name",
         "outcome",
         F.col("position").alias("order_position"),
@@ -141,7 +129,8 @@ def plan_global_invoice(books: Books, settings: Settings) -> Changes:
 
 def plan_global_batches(books: Books, settings: Settings) -> Changes:
     """Sweep the shipped orders that nothing covers into global invoices, oldest first."""
-    orders = sweepable_orders(books, settings)
+    waiting = sweepable_orders(books, settings)
+    orders = oldest_keys(waiting, "order_name", "shipped_at", settings.trial_orders)
     invoices = draft_global_invoices(
         books, orders, ["shipped_at", "order_name"], settings, settings.batch_size
     )
@@ -185,7 +174,7 @@ def reinvoice_per_unit(
 def invoice_per_order(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Create one invoice with all lines of each order that the folio bridge finds a document for."""
+    """Create one invoice with all lines of each order that has a document by the folio bridge."""
     books = Books(spark, data_dir, out_dir)
     return run_step(books, "invoice_per_order", settings, plan_per_order).select(
         "order_name",
@@ -201,7 +190,10 @@ def invoice_per_order(
 def invoice_per_sku(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Create one invoice per product of a bridged order; its n-th product takes its n-th document."""
+    """Create one invoice per product of a bridged order, each under one of its documents.
+
+    Products are ranked by their first line, and the n-th product takes the n-th document.
+    """
     books = Books(spark, data_dir, out_dir)
     return run_step(books, "invoice_per_sku", settings, plan_per_sku).select(
         "order_name", "ordinal", "outcome", "product_id", "quantity", "uuid", "invoice_date"

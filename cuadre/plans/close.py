@@ -11,24 +11,24 @@ from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.schemas import SOURCE_TABLES
 
-# Job name, plan and the plan's further arguments.
+# Job name, plan and the plan's options.
 CLOSE_STEPS = (
     # Invoices bill delivered quantities, so those are put right first.
-    ("sync_delivered_qty", correcting.plan_delivery_sync, (True,)),
+    ("sync_delivered_qty", correcting.plan_delivery_sync, {"undelivered": True}),
     # Orders with fiscal documents of their own are invoiced before the rest are swept up.
-    ("invoice_per_unit", billing.plan_per_unit, ()),
-    ("reinvoice_per_unit", billing.plan_reinvoice, ()),
+    ("invoice_per_unit", billing.plan_per_unit, {}),
+    ("reinvoice_per_unit", billing.plan_reinvoice, {}),
     # A bridged order with several documents was billed by product, one with a single one whole.
-    ("invoice_per_sku", billing.plan_per_sku, (2,)),
-    ("invoice_per_order", billing.plan_per_order, ()),
-    ("invoice_global", billing.plan_global_invoice, ()),
-    ("invoice_global_batches", billing.plan_global_batches, ()),
+    ("invoice_per_sku", billing.plan_per_sku, {"min_documents": 2}),
+    ("invoice_per_order", billing.plan_per_order, {}),
+    ("invoice_global", billing.plan_global_invoice, {}),
+    ("invoice_global_batches", billing.plan_global_batches, {}),
     # Only posted invoices can be reversed.
-    ("post_documents", correcting.plan_posting, ()),
-    ("credit_note_run", crediting.plan_credit_notes, (ALL_RULES,)),
+    ("post_documents", correcting.plan_posting, {}),
+    ("credit_note_run", crediting.plan_credit_notes, {"rules": ALL_RULES}),
     # A repaired e-invoice record needs an attachment to point to.
-    ("attach_fiscal_files", correcting.plan_attachments, ()),
-    ("repair_edi_records", correcting.plan_edi_repair, ()),
+    ("attach_fiscal_files", correcting.plan_attachments, {}),
+    ("repair_edi_records", correcting.plan_edi_repair, {}),
 )
 
 
@@ -44,8 +44,8 @@ def month_end_close(
     books = Books(spark, data_dir, out_dir)
     books.check_schemas(list(SOURCE_TABLES))
     outcomes = []
-    for step_no, (job, plan, arguments) in enumerate(CLOSE_STEPS, start=1):
-        report = run_step(books, job, settings, plan, *arguments)
+    for step_no, (job, plan, options) in enumerate(CLOSE_STEPS, start=1):
+        report = run_step(books, job, settings, plan, **options)
         outcomes.append(
             report.select(F.lit(step_no).alias("step_no"), F.lit(job).alias("step"), "outcome")
         )

@@ -21,9 +21,9 @@ from cuadre.corrections.move_fields import (
 )
 from cuadre.ledger.e_invoices import ATTACHMENTS, attachment_rows
 from cuadre.ledger.ids import last_ids
-from cuadre.ledger.linking import extend_invoice_ids, link_orders
+from cuadre.ledger.linking import link_changes, linked_invoice_ids
 from cuadre.operators.changes import apply_changes
-from cuadre.operators.joins import drop_keys, keep_keys
+from cuadre.operators.joins import drop_keys, keep_keys, union_all
 from cuadre.operators.lineage import checkpoint, stage
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
@@ -58,7 +58,7 @@ def correction_run(
     The list `post` only changes the state here; `post_documents` also assigns numbers.
     """
     books = Books(spark, data_dir, out_dir)
-    report = run_step(books, "correction_run", settings, plan_corrections, tuple(lists))
+    report = run_step(books, "correction_run", settings, plan_corrections, lists=tuple(lists))
     return report.withColumn("run_date", F.lit(settings.run_date))
 
 
@@ -80,7 +80,7 @@ def plan_redate(books: Books, settings: Settings) -> Changes:
 def redate_drafts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Move listed drafts to the run date, so that they can still be stamped, and report the rest."""
+    """Move listed drafts to the run date, so that they can still be stamped; report the rest."""
     return run_step(Books(spark, data_dir, out_dir), "redate_drafts", settings, plan_redate)
 
 
@@ -131,7 +131,9 @@ def plan_posting(books: Books, settings: Settings) -> Changes:
     """Post and number the drafts on the list `post`."""
     moves = books["moves"]
     report = stage(post_drafts(books.work_list("post"), moves, settings))
-    posted = report.where(outcome_is("posted")).selectExpr("move_id AS id", "name", "'posted' AS state")
+    posted = report.where(outcome_is("posted")).selectExpr(
+        "move_id AS id", "name", "'posted' AS state"
+    )
     writes = {"moves": Replace(apply_changes(moves, posted))}
     return Changes(writes, report, ["move_id"], outcome_is("posted"))
 
@@ -177,9 +179,8 @@ def attach_fiscal_files(
 def plan_edi_repair(books: Books, settings: Settings) -> Changes:
     """Replace the stuck e-invoice records of the moves on the list `repair_edi`."""
     moves = books["moves"]
-    found = checkpoint(
-        fiscal_records.find_stuck_records(books.work_list("repair_edi"), moves, settings)
-    )
+    listed = listed_moves(books.work_list("repair_edi"), moves)
+    found = checkpoint(fiscal_records.find_stuck_records(listed, settings))
     changes = fiscal_records.replace_records(
         found.where(outcome_is("repaired")), last_ids(books, "edi_record")
     )
@@ -206,18 +207,14 @@ def plan_links(books: Books, settings: Settings) -> Changes:
         .join(orders.selectExpr("name AS so_name", "id AS order_id"), "so_name")
         .join(books["moves"].selectExpr("id AS move_id"), "move_id", "left_semi")
     )
-    links = stage(links.select("order_id", "move_id"))
-    report = (
-        extend_invoice_ids(orders, links)
-        .where(F.col("listed").isNotNull())
-        .select(
-            F.col("name").alias("order_name"),
-            F.col("new_ids").alias("invoice_ids"),
-            (F.size("new_ids") - F.size("old_ids")).alias("added"),
-            F.size("new_ids").alias("invoice_count"),
-        )
+    linked = stage(linked_invoice_ids(orders, links))
+    report = linked.select(
+        F.col("name").alias("order_name"),
+        F.col("new_ids").alias("invoice_ids"),
+        (F.size("new_ids") - F.size("old_ids")).alias("added"),
+        F.size("new_ids").alias("invoice_count"),
     )
-    writes = {"sale_orders": Replace(link_orders(orders, links))}
+    writes = {"sale_orders": Replace(apply_changes(orders, link_changes(linked)))}
     return Changes(writes, report, ["order_name"], F.col("added") > 0)
 
 
@@ -228,14 +225,18 @@ def link_documents(
     return run_step(Books(spark, data_dir, out_dir), "link_documents", settings, plan_links)
 
 
-def plan_delivery_sync(books: Books, settings: Settings, include_found: bool = False) -> Changes:
-    """Deliver in full the listed orders and, if asked, those found to be undelivered."""
+def plan_delivery_sync(
+    books: Books, settings: Settings, listed: bool = True, undelivered: bool = False
+) -> Changes:
+    """Deliver in full the orders on the list `sync_delivered`, those found undelivered, or both."""
     orders, lines = books["sale_orders"], books["order_lines"]
-    names = books.work_list("sync_delivered").selectExpr("so_name AS name")
-    if include_found:
+    names = []
+    if listed:
+        names.append(books.work_list("sync_delivered").selectExpr("so_name AS name"))
+    if undelivered:
         found = deliveries.undelivered_orders(orders, lines, settings)
-        names = stage(names.unionByName(found.selectExpr("order_name AS name")))
-    chosen = keep_keys(orders, names, "name")
+        names.append(stage(found.selectExpr("order_name AS name")))
+    chosen = keep_keys(orders, union_all(names), "name", skewed=False)
     images = unlogged = deliveries.before_images(chosen, lines, settings)
     if QTY_AUDIT_LOG in books:
         unlogged = drop_keys(images, books[QTY_AUDIT_LOG], ["order_line", "date_modified"])
@@ -264,13 +265,26 @@ def sync_delivered_qty(
     return run_step(books, "sync_delivered_qty", settings, plan_delivery_sync).drop("outcome")
 
 
+def fix_undelivered_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Do what `sync_delivered_qty` does, for the orders that `undelivered_done_orders` finds."""
+    books = Books(spark, data_dir, out_dir)
+    which = {"listed": False, "undelivered": True}
+    report = run_step(books, "fix_undelivered_orders", settings, plan_delivery_sync, **which)
+    return report.selectExpr(
+        "name AS order_name", "order_line", "qty_delivered", "new_qty_delivered", "outcome"
+    )
+
+
 def plan_pickings(books: Books, settings: Settings) -> Changes:
     """Finish the stock transfers on the list `validate_picking`."""
     orders = books["sale_orders"]
     found = stage(deliveries.find_pickings(books.work_list("validate_picking"), orders))
     finished = deliveries.finish_pickings(orders, found.where(outcome_is("validated")))
     report = found.drop("order_id", "place")
-    return Changes({"sale_orders": Replace(finished)}, report, ["picking_id"], outcome_is("validated"))
+    writes = {"sale_orders": Replace(finished)}
+    return Changes(writes, report, ["picking_id"], outcome_is("validated"))
 
 
 def validate_pickings(

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cuadre.ledger.documents import NewDocuments, record_documents
 from cuadre.operators.changes import conform
 from cuadre.operators.joins import lookup
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import stage
+from cuadre.operators.ranking import oldest_keys
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.refunds import rules as credit_rules
 from cuadre.refunds.credit_notes import draft_credit_notes
@@ -59,7 +60,9 @@ CREDIT_REPORT = record(
 def plan_credit_notes(books: Books, settings: Settings, rules: Sequence[Rule]) -> Changes:
     """Judge the period's refunds by `rules` and draft the notes that they earn."""
     judgement = judge_refunds(books, rules, settings)
-    verdicts = checkpoint(judgement.verdicts)
+    verdicts = stage(
+        oldest_keys(judgement.verdicts, "order_name", "refund_date", settings.trial_orders)
+    )
     notes = draft_credit_notes(books, verdicts, judgement.units, rules, settings)
     report = _report(verdicts, judgement.units, notes, rules)
     return Changes(record_documents(books, notes), report, ["order_name"], outcome_is(CREATED))
@@ -78,14 +81,15 @@ def _report(
         lines = notes.lines.where("on_document").select(
             "move_id", "product_id", F.get("sale_line_ids", 0).alias("order_line_id"), "price_unit"
         )
-        products = lookup(units.select(*CASE, "product_id", "quantity"), rows.where(is_partial), CASE)
+        quantities = units.select(*CASE, "product_id", "quantity")
+        products = lookup(quantities, rows.where(is_partial), CASE)
         priced = products.join(lines, ["move_id", "product_id"], "left")
         rows = rows.where(~is_partial).unionByName(priced, allowMissingColumns=True)
     return conform(rows.withColumnRenamed("gross", "refund"), CREDIT_REPORT)
 
 
 def _credit(books: Books, job: str, settings: Settings, *rules: Rule) -> DataFrame:
-    return run_step(books, job, settings, plan_credit_notes, rules)
+    return run_step(books, job, settings, plan_credit_notes, rules=rules)
 
 
 def credit_note_run(

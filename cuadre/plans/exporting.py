@@ -39,8 +39,8 @@ def _line_pages(books: Books, page_size: int) -> DataFrame:
     line = ["id", "product_id", "quantity", "price_unit", "tax_id"]
     lines = books["move_lines"].where("on_document").withColumn("tax_id", first_tax())
     lines = lines.select("move_id", "sequence", *line)
-    page_counts = lines.groupBy("move_id").agg(batch_number(F.count("*"), page_size).alias("page_count"))
-    long_moves = stage(page_counts.where(F.col("page_count") > 1))
+    page_count = batch_number(F.count("*"), page_size).alias("page_count")
+    long_moves = stage(lines.groupBy("move_id").agg(page_count).where(F.col("page_count") > 1))
 
     short = lines.join(long_moves, "move_id", "left_anti").withColumns(
         {"page_no": F.lit(1), "page_count": F.lit(1)}
@@ -54,18 +54,23 @@ def _line_pages(books: Books, page_size: int) -> DataFrame:
     )
 
 
-def provenance_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def provenance_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write an audit message for each invoice and credit note that has none. Returns them all."""
     books = Books(spark, data_dir, out_dir)
     moves = books["moves"]
     documents = moves.where(is_document())
     if MESSAGES in books:
-        documents = drop_keys(documents, books[MESSAGES].selectExpr("move_id AS id"), "id")
+        described = books[MESSAGES].selectExpr("move_id AS id")
+        documents = drop_keys(documents, described, "id", skewed=False)
     books.commit({MESSAGES: Append(audit_messages(with_source_invoice(documents, moves)))})
     return books[MESSAGES]
 
 
-def split_list_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_list_batches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cut every work list, in its own order, into full batches and a remainder."""
     size = settings.batch_size
     rows = Books(spark, data_dir)["work_lists"].select("row_no", "list_name")

@@ -1,17 +1,6 @@
-WITH verdicts AS (
-    SELECT 1 AS rule, order_name, outcome, invoice_id FROM ${credit_full_individual_payments}
-    UNION ALL SELECT 2, order_name, outcome, invoice_id FROM ${credit_full_global_payments}
-    UNION ALL SELECT 3, order_name, outcome, invoice_id FROM ${credit_full_individual_settlements}
-    UNION ALL SELECT 4, order_name, outcome, invoice_id FROM ${credit_full_global_settlements}
-    UNION ALL SELECT 5, order_name, outcome, invoice_id FROM ${credit_partial_individual_payments}
-    UNION ALL SELECT 6, order_name, outcome, invoice_id FROM ${credit_partial_global_payments}
-    UNION ALL
-    SELECT 7, order_name, outcome, invoice_id FROM ${credit_partial_individual_settlements}
-    UNION ALL SELECT 8, order_name, outcome, invoice_id FROM ${credit_partial_global_settlements}
-)
 SELECT order_name, rule, outcome,
     count(DISTINCT invoice_id) FILTER (outcome = 'created') AS note_count,
     min(invoice_id) FILTER (outcome = 'created') AS invoice_id
-FROM verdicts
+FROM ${rule_verdicts}
 GROUP BY order_name, rule, outcome
 QUALIFY row_number() OVER (PARTITION BY order_name ORDER BY outcome <> 'created', rule) = 1

@@ -7,7 +7,9 @@ SELECT 'order_invoices', count(*), count(*) FILTER (invoice_count <> len(ids))
 FROM ${order_invoice_ids}
 UNION ALL
 SELECT 'order_twice', count(*), count(*) FILTER (copies > 1)
-FROM (SELECT count(channel_order_id) OVER (PARTITION BY channel_order_id) AS copies FROM sale_orders)
+FROM (
+    SELECT count(channel_order_id) OVER (PARTITION BY channel_order_id) AS copies FROM sale_orders
+)
 UNION ALL
 SELECT 'line_sku', count(*), count(*) FILTER (product_id IS NOT NULL AND default_code IS NULL)
 FROM order_lines

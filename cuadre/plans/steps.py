@@ -28,16 +28,16 @@ class Changes:
 
 
 def run_step(
-    books: Books, job: str, settings: Settings, plan: Callable[..., Changes], *arguments: object
+    books: Books, job: str, settings: Settings, plan: Callable[..., Changes], **options: object
 ) -> DataFrame:
-    """Commit `plan(books, settings, *arguments)` with its report, and return that report.
+    """Commit `plan(books, settings, **options)` with its report, and return that report.
 
-    A step that this output folder has already seen, with the same settings, arguments and input,
+    A step that this output folder has already seen, with the same settings, options and input,
     is not run again. That is how a stopped run resumes and why a rerun changes nothing.
     """
     table, run_date = report_table(job), settings.run_date
     mark = f"{job}@{run_date}"
-    request = hashlib.sha256(repr((settings, arguments, books.input_stamp)).encode()).hexdigest()
+    request = hashlib.sha256(repr((settings, options, books.input_stamp)).encode()).hexdigest()
 
     def stored_report() -> DataFrame:
         return books.output.read(table).where(F.col("run_date") == run_date).drop("run_date")
@@ -46,7 +46,7 @@ def run_step(
         logger.info("%s is already done in %s", mark, books.output.path)
         return stored_report()
 
-    changes = plan(books, settings, *arguments)
+    changes = plan(books, settings, **options)
     report = changes.report
     if books.output.mark(mark):
         report = _with_earlier_actions(changes, stored_report())

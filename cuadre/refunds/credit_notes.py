@@ -27,7 +27,8 @@ def draft_credit_notes(
 ) -> NewDocuments:
     """One draft note per credited order and invoice. Headers keep `rule` and `order_id`."""
     last = last_ids(books, "move", "line")
-    credited = _credited_invoices(books["moves"], verdicts.where(F.col("outcome") == CREATED), rules)
+    created = verdicts.where(F.col("outcome") == CREATED)
+    credited = _credited_invoices(books["moves"], created, rules)
     headers = with_position(
         _headers(credited, rules, settings), ["rule", "order_id", "reversed_entry_id"]
     ).withColumn("move_id", F.col("position") + last.move)
@@ -59,7 +60,7 @@ def _credited_invoices(moves: DataFrame, created: DataFrame, rules: Sequence[Rul
     if mirroring := [rule for rule in rules if rule.mirrors_invoices]:
         posted = invoices.where(is_invoice() & is_posted())
         orders = created.where(_made_by(mirroring)).select(_ORDER_COLUMNS)
-        parts.append(lookup(posted.withColumn("order_name", F.col("invoice_origin")), orders, "order_name"))
+        parts.append(posted.join(orders, F.col("invoice_origin") == F.col("order_name")))
     if others := [rule for rule in rules if not rule.mirrors_invoices]:
         orders = created.where(_made_by(others)).select(*_ORDER_COLUMNS, "invoice_id")
         parts.append(orders.join(invoices, "invoice_id"))

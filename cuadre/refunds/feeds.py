@@ -98,55 +98,83 @@ def with_refund_keys(orders: DataFrame) -> DataFrame:
     return orders.select("*", F.inline(F.array(own, pack))).where(F.col("refund_key").isNotNull())
 
 
-def order_refunds(books: Books, period: Period, feeds: Collection[str] = FEEDS) -> DataFrame:
+def sku_refunds(books: Books, period: Period) -> DataFrame:
+    """The payment feed's refunds in the period, per lone marketplace order or pack and SKU."""
+    payments = refunded_payments(books["payments"], period)
+    return payment_groups(payments, books["market_orders"], "sku_id")
+
+
+def order_refunds(
+    books: Books, period: Period, feeds: Collection[str] = FEEDS, by_sku: DataFrame | None = None
+) -> DataFrame:
     """One row per sale order and feed that refunded it in the period.
 
     `gross` is the refund and `net` the refund less the buyer's shipping. Each is taken from the
     order's own marketplace id or, where that gives null, from its pack. `level` and `refund_key`
-    name the group that gave `gross`.
+    name the group that gave `gross`. Pass `by_sku` if `sku_refunds` is already at hand.
     """
-    facts = {
-        "order_id": F.col("id"),
-        "order_name": F.col("name"),
-        "order_total": F.col("amount_total"),
-        "order_team_id": F.col("team_id"),
-        "order_team_name": F.col("team_name"),
-        "marketplace_reference": F.col("channel_order_reference"),
-        "invoice_count": F.col("invoice_count"),
-        "first_invoice_id": first_invoice_id(),
-    }
-    orders = with_refund_keys(books["sale_orders"].withColumns(facts))
-    groups = union_all(_refund_groups(books, feed, period) for feed in feeds)
+    groups = []
+    if PAYMENTS in feeds:
+        groups.append(_payment_refunds(books, period, by_sku))
+    if SETTLEMENTS in feeds:
+        groups.append(_settlement_refunds(books, period))
+    orders = books["sale_orders"].selectExpr(
+        "id AS order_id",
+        "name AS order_name",
+        "amount_total AS order_total",
+        "team_id AS order_team_id",
+        "team_name AS order_team_name",
+        "channel_order_reference AS marketplace_reference",
+        "channel_order_id",
+        "pack_id",
+        "invoice_ids",
+        "invoice_count",
+    )
     is_own = F.col("level") == "order"
 
     def own_or_pack(column: str) -> Column:
         return F.coalesce(F.max(F.when(is_own, F.col(column))), F.max(column)).alias(column)
 
+    own = F.col("has_own_refund")
+    derived = {
+        "level": F.when(own, "order").otherwise("pack"),
+        "refund_key": F.when(own, F.col("channel_order_id")).otherwise(F.col("pack_id")),
+        "first_invoice_id": first_invoice_id(),
+    }
     return (
-        lookup(orders, groups, REFUND_GROUP)
-        .groupBy(*facts, "feed")
-        .agg(*map(own_or_pack, [*REFUND_GROUP, "gross", "net", "refund_date"]))
+        lookup(with_refund_keys(orders), union_all(groups), REFUND_GROUP)
+        .groupBy(*orders.columns, "feed")
+        .agg(
+            F.bool_or(is_own).alias("has_own_refund"),
+            *map(own_or_pack, ["gross", "net", "refund_date"]),
+        )
+        .withColumns(derived)
+        .drop("has_own_refund", "channel_order_id", "pack_id", "invoice_ids")
     )
 
 
-def _refund_groups(books: Books, feed: str, period: Period) -> DataFrame:
-    """`(feed, level, refund_key, gross, net, refund_date)` for one feed."""
-    if feed == PAYMENTS:
+def _payment_refunds(books: Books, period: Period, by_sku: DataFrame | None) -> DataFrame:
+    if by_sku is None:
         payments = refunded_payments(books["payments"], period)
-        groups = payment_groups(payments, books["market_orders"]).select(
-            *REFUND_GROUP,
-            F.col("refunded_amt").alias("gross"),
-            (F.col("refunded_amt") - F.col("shipping_amt")).cast(MONEY).alias("net"),
-            day_of("last_modified").alias("refund_date"),
-        )
+        groups = payment_groups(payments, books["market_orders"])
     else:
-        groups = (
-            refunded_settlements(books["settlements"], period)
-            .groupBy(F.col("order_id").alias("refund_key"))
-            .agg(total("refund").alias("gross"), F.max("refund_date").alias("refund_date"))
-            .withColumns({"level": F.lit("order"), "net": F.col("gross")})
-        )
-    return groups.withColumn("feed", F.lit(feed))
+        groups = by_sku.groupBy(*REFUND_GROUP).agg(*merged_payment_totals())
+    return groups.select(
+        F.lit(PAYMENTS).alias("feed"),
+        *REFUND_GROUP,
+        F.col("refunded_amt").alias("gross"),
+        (F.col("refunded_amt") - F.col("shipping_amt")).cast(MONEY).alias("net"),
+        day_of("last_modified").alias("refund_date"),
+    )
+
+
+def _settlement_refunds(books: Books, period: Period) -> DataFrame:
+    return (
+        refunded_settlements(books["settlements"], period)
+        .groupBy(F.col("order_id").alias("refund_key"))
+        .agg(total("refund").alias("gross"), F.max("refund_date").alias("refund_date"))
+        .withColumns({"feed": F.lit(SETTLEMENTS), "level": F.lit("order"), "net": F.col("gross")})
+    )
 
 
 def refunded_order_ids(books: Books) -> DataFrame:

@@ -22,9 +22,9 @@ from cuadre.functions.erp import (
 )
 from cuadre.ledger.origins import named_orders
 from cuadre.operators.joins import flag_keys, lookup, union_all
-from cuadre.operators.lineage import checkpoint
-from cuadre.refunds.feeds import PAYMENTS, SETTLEMENTS, order_refunds
-from cuadre.refunds.units import refunded_units
+from cuadre.operators.lineage import checkpoint, stage
+from cuadre.refunds.feeds import PAYMENTS, SETTLEMENTS, order_refunds, sku_refunds
+from cuadre.refunds.units import partly_refunded_products, payment_units, settlement_units
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
@@ -116,11 +116,11 @@ CASE = ["order_id", "feed"]
 class Judgement:
     """What the rules made of the refunds."""
 
-    # One row per refunded order and feed, with what the order's own moves say about it.
+    # One row per refunded order without a reversal and feed; `verdicts` lists the rules that fit.
     cases: DataFrame
     # One row per order and rule that picks it up, with `rule`, `outcome` and `invoice_id`.
     verdicts: DataFrame
-    # The refunded units of partial refunds; None if no rule is partial.
+    # The units of partial refunds, per order, feed and product; None if no rule is partial.
     units: DataFrame | None
 
 
@@ -128,26 +128,42 @@ def judge_refunds(books: Books, rules: Sequence[Rule], settings: Settings) -> Ju
     """Apply `rules` to the period's refunds. At most one rule gets to credit an order."""
     if not rules or len({rule.number for rule in rules}) != len(rules):
         raise ValueError("give at least one rule, and no two with the same number")
-    refunds = checkpoint(order_refunds(books, settings.period, sorted({r.feed for r in rules})))
-    cases = with_own_moves(refunds, books["moves"], settings)
-
-    evidence, units = cases.where(~F.col("has_rinv")), None
-    if feeds := sorted({rule.feed for rule in rules if rule.is_partial}):
-        units = checkpoint(union_all(refunded_units(books, refunds, f, settings) for f in feeds))
-        evidence = flag_keys(evidence, units, CASE, "has_units")
+    refunds, units = _refunds_and_units(books, rules, settings)
+    cases = _with_own_moves(refunds, books["moves"], settings).where(~F.col("has_rinv"))
+    if units is not None:
+        cases = flag_keys(cases, units, CASE, "has_units", skewed=False)
     if any(rule.is_global for rule in rules):
-        evidence = _with_global_invoice(evidence, books, settings)
-    for name in sorted({n for rule in rules for n in (rule.allow_list, rule.deny_list) if n}):
-        listed = books.work_list(name).selectExpr("so_name AS order_name")
-        evidence = flag_keys(evidence, listed, "order_name", f"on_{name}")
-
-    verdicts = evidence.select(
-        *refunds.columns, F.inline(F.array(*(_verdict(rule, settings) for rule in rules)))
-    ).where(F.col("rule").isNotNull())
+        cases = _with_global_invoice(cases, books, settings)
+    if lists := {name for rule in rules for name in (rule.allow_list, rule.deny_list) if name}:
+        cases = _with_lists(cases, books["work_lists"], sorted(lists))
+
+    found = F.array_compact(F.array(*(_verdict(rule, settings) for rule in rules)))
+    cases = cases.withColumn("verdicts", found)
+    verdicts = cases.select(*refunds.columns, F.inline(found))
     return Judgement(cases, _first_note_wins(verdicts) if len(rules) > 1 else verdicts, units)
 
 
-def with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:
+def _refunds_and_units(
+    books: Books, rules: Sequence[Rule], settings: Settings
+) -> tuple[DataFrame, DataFrame | None]:
+    """The refunded orders and their refunded units. Each feed and the order lines are read once."""
+    partial_feeds = {rule.feed for rule in rules if rule.is_partial}
+    by_sku = stage(sku_refunds(books, settings.period)) if PAYMENTS in partial_feeds else None
+    refunds = stage(order_refunds(books, settings.period, {rule.feed for rule in rules}, by_sku))
+    if not partial_feeds:
+        return refunds, None
+    products = partly_refunded_products(books, refunds, settings)
+    if len(partial_feeds) > 1:
+        products = checkpoint(products)
+    units = []
+    if PAYMENTS in partial_feeds:
+        units.append(payment_units(books, products, by_sku, settings))
+    if SETTLEMENTS in partial_feeds:
+        units.append(settlement_units(products, settings))
+    return refunds, checkpoint(union_all(units))
+
+
+def _with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:
     """Summarise, for each case, the moves whose origin is exactly the order's name."""
     tolerance = settings.tolerance
     bills_order = matches("amount_total", "order_total", tolerance)
@@ -168,12 +184,23 @@ def with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) ->
 
 
 def _with_global_invoice(cases: DataFrame, books: Books, settings: Settings) -> DataFrame:
-    """Add the total of the order's first move, if generic, and whether that move names the order."""
+    """Add the total of the order's first move, if generic, and whether it names the order."""
     generic = books["moves"].where(is_generic(settings))
     totals = generic.selectExpr("id AS first_invoice_id", "amount_total AS global_total")
     members = named_orders(books, generic).withColumnRenamed("invoice_id", "first_invoice_id")
     cases = cases.join(totals, "first_invoice_id", "left")
-    return flag_keys(cases, members, ["first_invoice_id", "order_name"], "named_in_global")
+    return flag_keys(cases, members, members.columns, "named_in_global", skewed=False)
+
+
+def _with_lists(cases: DataFrame, work_lists: DataFrame, names: list[str]) -> DataFrame:
+    """Add `lists`: those of the named work lists that have the order on them."""
+    listed = (
+        work_lists.where(F.col("list_name").isin(names))
+        .groupBy(F.col("so_name").alias("order_name"))
+        .agg(F.collect_set("list_name").alias("lists"))
+    )
+    joined = cases.join(listed, "order_name", "left")
+    return joined.withColumn("lists", F.coalesce("lists", F.array()))
 
 
 def _either_matches(amount: str, settings: Settings) -> Column:
@@ -200,9 +227,9 @@ def _verdict(rule: Rule, settings: Settings) -> Column:
             & differs("global_total", "net", tolerance)
         )
     if rule.allow_list:
-        fits &= F.col(f"`on_{rule.allow_list}`")
+        fits &= F.array_contains("lists", rule.allow_list)
     if rule.deny_list:
-        fits &= ~F.col(f"`on_{rule.deny_list}`")
+        fits &= ~F.array_contains("lists", rule.deny_list)
     verdict = F.struct(
         F.lit(rule.number).alias("rule"),
         invoice_id.alias("invoice_id"),

@@ -26,7 +26,8 @@ WITH paid AS (
 )
 SELECT o.id AS order_id, o.name AS order_name, o.amount_total AS order_total,
     o.team_id AS order_team_id, o.invoice_count, o.ids[1] AS first_invoice_id,
-    feed, level, refund_key, gross::DECIMAL(18, 2) AS gross, net::DECIMAL(18, 2) AS net, refund_date,
+    feed, level, refund_key, refund_date,
+    gross::DECIMAL(18, 2) AS gross, net::DECIMAL(18, 2) AS net,
     EXISTS (FROM moves m WHERE m.invoice_origin = o.name AND m.name ILIKE '%rinv%') AS has_rinv,
     EXISTS (
         FROM moves m

@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from cuadre.functions.amounts import MONEY, QUANTITY, divide_half_up, exceeds, total, whole_units
 from cuadre.functions.erp import is_goods
 from cuadre.operators.joins import lookup
-from cuadre.refunds.feeds import (
-    PAYMENTS,
-    REFUND_GROUP,
-    SETTLEMENTS,
-    payment_groups,
-    refunded_payments,
-)
+from cuadre.refunds.feeds import PAYMENTS, REFUND_GROUP, SETTLEMENTS
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
 
-def is_partial(settings: Settings) -> Column:
+def _is_partial(settings: Settings) -> Column:
     """The order is clearly worth more than its refund, with or without shipping."""
     tolerance = settings.tolerance
     return exceeds("order_total", "gross", tolerance) & exceeds("order_total", "net", tolerance)
@@ -29,6 +23,7 @@ def order_products(lines: DataFrame, settings: Settings, *carried: str) -> DataF
     Gives the `ordered` quantity, its `price_total`, the `unit_price` with tax (a ratio of sums,
     null for no quantity) and the product's first line. `carried` are order-level columns to keep.
     """
+    unit_price = divide_half_up(F.col("price_total"), F.col("ordered"))
     return (
         lines.where(is_goods(settings))
         .groupBy("order_id", "product_id", *carried)
@@ -37,23 +32,44 @@ def order_products(lines: DataFrame, settings: Settings, *carried: str) -> DataF
             total("price_total").alias("price_total"),
             F.min(F.struct("sequence", "id"))["id"].alias("order_line_id"),
         )
-        .withColumn("unit_price", divide_half_up(F.col("price_total"), F.col("ordered")).cast(MONEY))
+        .withColumn("unit_price", unit_price.cast(MONEY))
     )
 
 
-def products_of(books: Books, refunds: DataFrame, settings: Settings) -> DataFrame:
-    """`order_products` of the refunded orders, with the refund; `refunds` is from one feed."""
+def partly_refunded_products(books: Books, refunds: DataFrame, settings: Settings) -> DataFrame:
+    """`order_products` of the orders that `refunds` shows as partly refunded, once per feed."""
     carried = ["order_name", "feed", "gross", *REFUND_GROUP]
-    lines = lookup(books["order_lines"].drop("order_name"), refunds.select("order_id", *carried), "order_id")
+    partial = refunds.where(_is_partial(settings)).select("order_id", *carried)
+    lines = lookup(books["order_lines"].drop("order_name"), partial, "order_id")
     return order_products(lines, settings, *carried)
 
 
-def refunded_units(books: Books, refunds: DataFrame, feed: str, settings: Settings) -> DataFrame:
-    """One row per partly refunded order of `feed` and product whose refund is whole units."""
-    partial = refunds.where((F.col("feed") == feed) & is_partial(settings))
-    explain = {PAYMENTS: _units_by_sku, SETTLEMENTS: _units_of_only_product}[feed]
+def payment_units(
+    books: Books, products: DataFrame, by_sku: DataFrame, settings: Settings
+) -> DataFrame:
+    """The payment feed names the SKU, so each product is judged on its own share of the refund."""
+    skus = books["products"].selectExpr("id AS product_id", "default_code AS sku_id")
+    coded = products.where(F.col("feed") == PAYMENTS).join(skus, "product_id")
+    quantity = divide_half_up(F.col("refunded_amt"), F.col("unit_price"))
+    return _in_whole_units(lookup(coded, by_sku, [*REFUND_GROUP, "sku_id"]), quantity, settings)
+
+
+def settlement_units(products: DataFrame, settings: Settings) -> DataFrame:
+    """The settlement feed names no SKU, so only orders of a single product can be explained."""
+    only = (
+        products.where(F.col("feed") == SETTLEMENTS)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("products"), F.first(F.struct("*")).alias("product"))
+        .where(F.col("products") == 1)
+        .select("product.*", F.col("product.gross").alias("refunded_amt"))
+    )
+    quantity = divide_half_up(F.col("gross") * F.col("ordered"), F.col("price_total"))
+    return _in_whole_units(only, quantity, settings)
+
+
+def _in_whole_units(products: DataFrame, quantity: Column, settings: Settings) -> DataFrame:
     return (
-        explain(books, products_of(books, partial, settings), settings)
+        products.withColumn("quantity", quantity)
         .where(whole_units("quantity", settings.max_refund_units))
         .select(
             "order_id",
@@ -66,25 +82,3 @@ def refunded_units(books: Books, refunds: DataFrame, feed: str, settings: Settin
             F.col("quantity").cast("int"),
         )
     )
-
-
-def _units_by_sku(books: Books, products: DataFrame, settings: Settings) -> DataFrame:
-    """The payment feed names the SKU, so each product is judged on its own share of the refund."""
-    payments = refunded_payments(books["payments"], settings.period)
-    by_sku = payment_groups(payments, books["market_orders"], "sku_id")
-    skus = books["products"].selectExpr("id AS product_id", "default_code AS sku_id")
-    return lookup(products.join(skus, "product_id"), by_sku, [*REFUND_GROUP, "sku_id"]).withColumn(
-        "quantity", divide_half_up(F.col("refunded_amt"), F.col("unit_price"))
-    )
-
-
-def _units_of_only_product(books: Books, products: DataFrame, settings: Settings) -> DataFrame:
-    """The settlement feed names no SKU, so only orders of a single product can be explained."""
-    only = (
-        products.groupBy("order_id")
-        .agg(F.count("*").alias("products"), F.first(F.struct("*")).alias("product"))
-        .where(F.col("products") == 1)
-        .select("product.*")
-    )
-    quantity = divide_half_up(F.col("gross") * F.col("ordered"), F.col("price_total"))
-    return only.withColumns({"refunded_amt": F.col("gross"), "quantity": quantity})

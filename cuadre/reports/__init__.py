@@ -37,6 +37,7 @@ from cuadre.reports.refund_feeds import (
     refunds_by_status,
 )
 from cuadre.reports.refund_review import (
+    credit_refund_mismatches,
     global_invoice_refunded_orders,
     order_refund_totals,
     overcredited_orders,
@@ -46,6 +47,7 @@ from cuadre.reports.refund_review import (
     uncredited_refund_ageing,
     unmatched_refunds,
 )
+from cuadre.reports.work_ahead import fiscal_invoice_worklist, refund_candidates, stuck_e_invoices
 
 __all__ = [
     "account_month_balances",
@@ -54,11 +56,13 @@ __all__ = [
     "approx_refund_delay_percentiles",
     "audit_sample",
     "billing_clusters",
+    "credit_refund_mismatches",
     "document_number_gaps",
     "document_totals",
     "feed_repeat_inflation",
     "fiscal_docs_per_order",
     "fiscal_file_check",
+    "fiscal_invoice_worklist",
     "fiscal_ledger_reconciliation",
     "fiscal_relation_chains",
     "global_invoice_membership",
@@ -75,9 +79,11 @@ __all__ = [
     "partial_payment_refunds",
     "payment_refunds_by_sku",
     "product_refund_rates",
+    "refund_candidates",
     "refund_unit_combinations",
     "refunds_by_status",
     "sku_unit_prices",
+    "stuck_e_invoices",
     "unbilled_backlog_daily",
     "uncredited_refund_ageing",
     "undelivered_done_orders",

@@ -24,9 +24,10 @@ from cuadre.sources.books import Books
 
 
 def document_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recompute every invoice and credit note from its printed lines and compare with its header."""
+    """Recompute every invoice and credit note from its printed lines, and check its header."""
     books = Books(spark, data_dir)
-    headers = books["moves"].where(is_document()).selectExpr("id AS move_id", "amount_total AS stated")
+    documents = books["moves"].where(is_document())
+    headers = documents.selectExpr("id AS move_id", "amount_total AS stated")
     sums = sum_lines(price_lines(books["move_lines"].where("on_document"), settings))
     verdict = (
         F.when(matches("amount_total", "stated", settings.tolerance), "matches")
@@ -43,7 +44,7 @@ def document_totals(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def monthly_billing_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Summarise posted invoices, credit notes and net tax per month and team, for the tax return."""
+    """Sum posted invoices, credit notes and net tax per month and team, for the tax return."""
 
     def summed(amount: str, where: Column) -> Column:
         return or_zero(F.sum(F.when(where, F.col(amount))))
@@ -85,6 +86,7 @@ def account_month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The window spans one row per month of an account.
     to_date = Window.partitionBy("account_code").orderBy("ym")
+    closing_balance = F.sum(F.col("debit") - F.col("credit")).over(to_date)
     return (
         per_move.join(posted, "move_id")
         .groupBy("account_code", "ym")
@@ -94,7 +96,7 @@ def account_month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
             or_zero(F.sum("debit")).alias("debit"),
             or_zero(F.sum("credit")).alias("credit"),
         )
-        .withColumn("closing_balance", F.sum(F.col("debit") - F.col("credit")).over(to_date).cast(MONEY))
+        .withColumn("closing_balance", closing_balance.cast(MONEY))
     )
 
 
@@ -111,7 +113,11 @@ def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("number").isNotNull())
     )
     repeats = uses.where(F.col("count") > 1).selectExpr(
-        *SERIES, "number AS first_number", "number AS last_number", "'repeat' AS kind", "count AS size"
+        *SERIES,
+        "number AS first_number",
+        "number AS last_number",
+        "'repeat' AS kind",
+        "count AS size",
     )
     edges = (
         uses.select(*SERIES, F.explode(F.array("number", F.col("number") + 1)).alias("edge"))
@@ -124,7 +130,7 @@ def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         with_group_position(edges, SERIES, ["edge"])
         .groupBy(*SERIES, F.shiftright("position", 1))
         .agg(F.min("edge").alias("first_number"), (F.max("edge") - 1).alias("last_number"))
-        .withColumns({"kind": F.lit("gap"), "size": F.col("last_number") - F.col("first_number") + 1})
+        .selectExpr("*", "'gap' AS kind", "last_number - first_number + 1 AS size")
         .where(F.col("size") > 0)
     )
     return repeats.unionByName(gaps.select(repeats.columns))
@@ -138,8 +144,10 @@ def global_invoice_membership(
     invoices = books["moves"].where(is_invoice() & is_generic(settings))
     orders = books["sale_orders"].withColumnRenamed("name", "order_name")
     pair = ["invoice_id", "order_name"]
-    linked = orders.select("order_name", F.explode(parse_id_list("invoice_ids")).alias("invoice_id")).join(
-        invoices.selectExpr("id AS invoice_id"), "invoice_id", "left_semi"
+    linked = (
+        orders.withColumn("invoice_id", F.explode(parse_id_list("invoice_ids")))
+        .join(invoices.selectExpr("id AS invoice_id"), "invoice_id", "left_semi")
+        .select(pair)
     )
     mentions = linked.withColumn("is_link", F.lit(True)).unionByName(
         named_orders(books, invoices).withColumn("is_link", F.lit(False))
@@ -161,7 +169,9 @@ def global_invoice_membership(
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable random sample of posted moves from every journal, type and month.
 
     The moves with the lowest seeded hash of their id are drawn, so the sample does not depend on

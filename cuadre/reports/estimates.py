@@ -107,7 +107,9 @@ def _weighted_delays(orders: DataFrame, refunds: DataFrame) -> DataFrame:
         F.lit(1).alias("is_refund"),
         F.monotonically_increasing_id().alias("id"),
     )
-    orders = orders.selectExpr("channel_order_id AS key", "date_order AS time", "0 AS is_refund", "id")
+    orders = orders.selectExpr(
+        "channel_order_id AS key", "date_order AS time", "0 AS is_refund", "id"
+    )
     timeline = with_running_total(
         keep_keys(orders, refunds, "key").unionByName(refunds),
         ["key"],
@@ -131,8 +133,8 @@ def _weighted_delays(orders: DataFrame, refunds: DataFrame) -> DataFrame:
             (refunds_before(run + 1) - refunds_before(run)).alias("weight"),
         )
     )
-    ranked_refunds = timeline.where(F.col("is_refund") == 1).selectExpr("key", "later AS rank", "time")
-    return probes.join(ranked_refunds, ["key", "rank"]).select(
+    ranked = timeline.where(F.col("is_refund") == 1).selectExpr("key", "later AS rank", "time")
+    return probes.join(ranked, ["key", "rank"]).select(
         year_month("ordered_at").alias("ym"),
         seconds_between("ordered_at", "time").alias("delay"),
         "weight",

@@ -97,13 +97,16 @@ def fiscal_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("path", "uuid", "xml_uuid", "xml_total", status.alias("status"))
 
 
-def invoice_date_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def invoice_date_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find posted invoices dated differently from their fiscal document.
 
     `lines_to_move` counts the ledger lines that `cascade_invoice_date` would re-date.
     """
     books = Books(spark, data_dir)
-    issue_days = _registry(books).groupBy("uuid").agg(F.min(day_of("issued_at")).alias("fiscal_date"))
+    fiscal_date = F.min(day_of("issued_at")).alias("fiscal_date")
+    issue_days = _registry(books).groupBy("uuid").agg(fiscal_date)
     drifted = checkpoint(
         lookup(_stamped_moves(books).where(is_invoice() & is_posted()), issue_days, "uuid")
         .where(F.col("invoice_date") != F.col("fiscal_date"))
@@ -137,10 +140,13 @@ def fiscal_relation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("node"), F.upper(F.get(F.split("origin", r"\|", 2), 1)).alias("uuid")
     )
     links = checkpoint(lookup(referring, holders, "uuid", "left").drop("uuid"))
-    dead_ends = links.where(F.col("parent").isNull()).selectExpr("node", "node AS root", "0 AS depth")
-    walks = follow_parents(links.where(F.col("parent").isNotNull())).unionByName(dead_ends)
+    has_parent = F.col("parent").isNotNull()
+    dead_ends = links.where(~has_parent).selectExpr("node", "node AS root", "0 AS depth")
+    walks = follow_parents(links.where(has_parent)).unionByName(dead_ends)
     status = (
-        F.when(F.col("root").isNull(), "ring").when(F.col("is_broken"), "broken").otherwise("resolved")
+        F.when(F.col("root").isNull(), "ring")
+        .when(F.col("is_broken"), "broken")
+        .otherwise("resolved")
     )
     return flag_keys(walks, dead_ends, "root", "is_broken").select(
         F.col("node").alias("move_id"),
@@ -150,10 +156,14 @@ def fiscal_relation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_folio_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def near_folio_matches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Suggest orders for documents whose folio matches no reference but is one character off."""
     books = Books(spark, data_dir)
-    orders = books["sale_orders"].selectExpr("name AS order_name", "channel_order_reference AS known")
+    orders = books["sale_orders"].selectExpr(
+        "name AS order_name", "channel_order_reference AS known"
+    )
     references = orders.select("known").dropna().distinct()
     documents = _registry(books).where(F.col("series") == settings.per_unit_series)
     unmatched = checkpoint(
@@ -163,7 +173,8 @@ def near_folio_matches(spark: SparkSession, data_dir: str, settings: Settings =
     )
     near = one_edit_pairs(unmatched.select("folio"), references)
     suggestions = checkpoint(orders.join(near, "known"))
-    per_folio = suggestions.groupBy("folio").agg(F.count("*").alias("choices")).join(unmatched, "folio")
+    choices = suggestions.groupBy("folio").agg(F.count("*").alias("choices"))
+    per_folio = unmatched.join(choices, "folio")
     edit = (
         F.when(F.length("folio") > F.length("known"), "inserted")
         .when(F.length("folio") < F.length("known"), "deleted")

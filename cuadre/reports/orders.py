@@ -10,7 +10,12 @@ from cuadre.functions.amounts import QUANTITY, or_zero, total
 from cuadre.functions.dates import day_of, year_month
 from cuadre.functions.erp import is_confirmed, is_credit_note, is_invoice, is_posted
 from cuadre.functions.text import parse_id_list
-from cuadre.invoicing.eligibility import channel_documents, channel_shipments, uninvoiced_shipments
+from cuadre.invoicing.eligibility import (
+    channel_documents,
+    channel_shipments,
+    marketplace_ids,
+    uninvoiced_shipments,
+)
 from cuadre.operators.graphs import connected_components
 from cuadre.operators.joins import drop_keys, lookup
 from cuadre.operators.lineage import checkpoint
@@ -27,8 +32,17 @@ def sku_unit_prices(spark: SparkSession, data_dir: str, settings: Settings = DEF
     prices = order_products(books["order_lines"], settings)
     single = prices.groupBy("order_id").agg((F.count("*") == 1).alias("single_product"))
     codes = books["products"].selectExpr("id AS product_id", "default_code")
-    return lookup(prices, single, "order_id").join(codes, "product_id", "left").selectExpr(
-        "order_id", "product_id", "default_code", "ordered AS quantity", "unit_price", "single_product"
+    return (
+        lookup(prices, single, "order_id")
+        .join(codes, "product_id", "left")
+        .selectExpr(
+            "order_id",
+            "product_id",
+            "default_code",
+            "ordered AS quantity",
+            "unit_price",
+            "single_product",
+        )
     )
 
 
@@ -66,16 +80,18 @@ def orders_without_fiscal_doc(
     books = Books(spark, data_dir)
     issued = day_of("issued_at")
     months = F.explode(F.array(year_month(issued), year_month(F.add_months(issued, 1))))
-    covers = channel_documents(books, settings).select("marketplace_order_id", months.alias("out_ym"))
-    covered = lookup(books["order_xref"].drop("out_ym"), covers.distinct(), "marketplace_order_id")
+    documents = channel_documents(books, settings)
+    covers = documents.select("marketplace_order_id", months.alias("out_ym")).distinct()
+    covered = lookup(marketplace_ids(books), covers, "marketplace_order_id")
     shipped = (
         channel_shipments(books, settings)
         .where(F.col("out_ym").isNotNull())
         .groupBy("out_ym", "order_name")
         .agg(F.min("out_timestamp_local").alias("shipped_at"))
     )
-    uncovered = drop_keys(shipped, covered, ["out_ym", "order_name"])
-    return with_group_position(uncovered, ["out_ym"], [F.asc_nulls_last("shipped_at"), "order_name"])
+    uncovered = drop_keys(shipped, covered, ["out_ym", "order_name"], skewed=False)
+    oldest_first = [F.asc_nulls_last("shipped_at"), "order_name"]
+    return with_group_position(uncovered, ["out_ym"], oldest_first)
 
 
 def order_line_billing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +144,8 @@ def unbilled_backlog_daily(
     books = Books(spark, data_dir)
     first_day, last_day = F.lit(settings.period.start), F.lit(settings.run_date - timedelta(days=1))
     orders = books["sale_orders"].where(is_confirmed())
-    invoices = books["moves"].where(is_invoice() & is_posted()).selectExpr("id AS move_id", "invoice_date")
+    posted = books["moves"].where(is_invoice() & is_posted())
+    invoices = posted.selectExpr("id AS move_id", "invoice_date")
     billing_days = (
         orders.select("id", F.explode(parse_id_list("invoice_ids")).alias("move_id"))
         .join(invoices, "move_id")
@@ -144,13 +161,17 @@ def unbilled_backlog_daily(
     events = orders.join(billing_days, "id", "left").select(
         "team_id", "amount_total", F.inline(F.array(event(enters, 1), event(leaves, -1)))
     )
-    quiet_days = orders.select("team_id").distinct().withColumn("day", F.explode(F.sequence(first_day, last_day)))
+    teams = orders.select("team_id").distinct()
+    quiet_days = teams.withColumn("day", F.explode(F.sequence(first_day, last_day)))
     so_far = Window.partitionBy("team_id").orderBy("day")
     return (
         events.unionByName(quiet_days, allowMissingColumns=True)
         .where(F.col("day").between(first_day, last_day))
         .groupBy("team_id", "day")
-        .agg(F.sum("step").alias("orders"), total(F.col("step") * F.col("amount_total")).alias("amount"))
+        .agg(
+            F.sum("step").alias("orders"),
+            total(F.col("step") * F.col("amount_total")).alias("amount"),
+        )
         .select(
             "team_id",
             "day",
@@ -179,8 +200,8 @@ def billing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     roots = connected_components(edges).withColumnRenamed("node", "id")
     members = checkpoint(
-        orders.join(roots, "id", "left").select(
-            F.col("id").alias("order_id"), F.coalesce("root", "id").alias("cluster_id"), "amount_total"
+        orders.join(roots, "id", "left").selectExpr(
+            "id AS order_id", "coalesce(root, id) AS cluster_id", "amount_total"
         )
     )
     clusters = members.groupBy("cluster_id").agg(

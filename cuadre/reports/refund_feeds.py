@@ -10,9 +10,9 @@ from cuadre.refunds.feeds import (
     REFUND_GROUP,
     SETTLEMENTS,
     market_refund_group,
-    payment_groups,
     refunded_payments,
     refunded_settlements,
+    sku_refunds,
     with_refund_keys,
 )
 from cuadre.settings import DEFAULTS, Settings
@@ -23,10 +23,8 @@ def payment_refunds_by_sku(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Total the period's refunds per marketplace order or pack and SKU, with the units implied."""
-    books = Books(spark, data_dir)
-    payments = refunded_payments(books["payments"], settings.period)
     refunded, price = F.col("refunded_amt"), F.col("listed_price")
-    return payment_groups(payments, books["market_orders"], "sku_id").select(
+    return sku_refunds(Books(spark, data_dir), settings.period).select(
         *REFUND_GROUP,
         "sku_id",
         "last_modified",
@@ -117,5 +115,6 @@ def orphan_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     settled = refunded_settlements(books["settlements"]).where(F.col("order_id").isNotNull())
     known = books["sale_orders"].selectExpr("channel_order_id AS order_id")
-    lost_settlements = drop_keys(per_order(settled, SETTLEMENTS, "refund"), known, "order_id")
+    settlements = per_order(settled, SETTLEMENTS, "refund")
+    lost_settlements = drop_keys(settlements, known, "order_id", skewed=False)
     return lost_payments.unionByName(lost_settlements.withColumn("reason", F.lit("no_sale_order")))

@@ -1,6 +1,6 @@
 """Reports that set each order's refunds beside its credit notes, for the accountants' review."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import MONEY, borderline, matches, total
@@ -12,7 +12,7 @@ from cuadre.functions.erp import (
     is_goods,
     is_live_credit_note,
 )
-from cuadre.operators.joins import drop_keys, flag_keys, keep_keys, lookup
+from cuadre.operators.joins import flag_keys, keep_keys, lookup
 from cuadre.operators.lineage import checkpoint
 from cuadre.operators.ranking import with_group_position
 from cuadre.refunds.feeds import (
@@ -21,9 +21,10 @@ from cuadre.refunds.feeds import (
     order_refunds,
     refunded_order_ids,
     refunded_payments,
+    sku_refunds,
 )
 from cuadre.refunds.rules import ALL_RULES, judge_refunds
-from cuadre.refunds.units import is_partial, products_of, refunded_units
+from cuadre.refunds.units import partly_refunded_products, payment_units
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 
@@ -33,7 +34,7 @@ _OLDEST_BUCKET = "181+"
 
 
 def _credit_guards(moves: DataFrame) -> DataFrame:
-    """For each order that has either: `has_rinv` (a reversal's name) and `has_note` (a live note)."""
+    """Per order that has either: `has_rinv` (a reversal's name) and `has_note` (a live note)."""
     return (
         moves.where(has_reversal_name() | is_live_credit_note())
         .groupBy(F.col("invoice_origin").alias("order_name"))
@@ -101,16 +102,22 @@ def partial_payment_refunds(
 ) -> DataFrame:
     """Turn the payment feed's partial refunds of uncredited orders into whole units per product."""
     books = Books(spark, data_dir)
-    refunds = _without_reversed(order_refunds(books, settings.period, [PAYMENTS]), books["moves"])
-    return refunded_units(books, refunds, PAYMENTS, settings).select(
+    by_sku = checkpoint(sku_refunds(books, settings.period))
+    refunds = order_refunds(books, settings.period, [PAYMENTS], by_sku)
+    products = partly_refunded_products(books, _without_reversed(refunds, books["moves"]), settings)
+    return payment_units(books, products, by_sku, settings).select(
         "order_name", "product_id", "refunded_amt", "unit_price", "quantity"
     )
 
 
-def unmatched_refunds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unmatched_refunds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the manual queue: uncredited refunds that no credit rule picks up, with a reason."""
-    judgement = judge_refunds(Books(spark, data_dir), ALL_RULES, settings)
-    uncredited = judgement.cases.where(~F.col("has_rinv") & ~F.col("has_note"))
+    cases = judge_refunds(Books(spark, data_dir), ALL_RULES, settings).cases
+    # An order has one case per feed, and a rule that fits either takes it off the queue.
+    picked_up = F.bool_or(F.size("verdicts") > 0).over(Window.partitionBy("order_id"))
+    queue = cases.where(~F.col("has_note")).withColumn("picked_up", picked_up)
 
     def gross_or_net(compare) -> Column:
         tolerance = settings.tolerance
@@ -123,7 +130,7 @@ def unmatched_refunds(spark: SparkSession, data_dir: str, settings: Settings = D
         .when(F.col("gross") > F.col("order_total"), "over_refunded")
         .otherwise("unexplained_partial")
     )
-    return uncredited.join(judgement.verdicts.select("order_id"), "order_id", "left_anti").select(
+    return queue.where(~F.col("picked_up")).select(
         "order_name",
         "feed",
         "gross",
@@ -150,8 +157,12 @@ def global_invoice_refunded_orders(
     orders = books["sale_orders"].select(
         F.col("name").alias("order_name"), "channel_order_id", "invoice_ids"
     )
-    refunded = lookup(orders, refunds, "channel_order_id").withColumn("invoice_id", first_invoice_id())
-    return _without_reversed(refunded.join(issued, "invoice_id"), moves).select(
+    billed = (
+        lookup(orders, refunds, "channel_order_id")
+        .withColumn("invoice_id", first_invoice_id())
+        .join(issued, "invoice_id")
+    )
+    return _without_reversed(billed, moves).select(
         "order_name", "invoice_id", "invoice_name", "payment_count", "refunded_amt"
     )
 
@@ -161,12 +172,12 @@ def overcredited_orders(
 ) -> DataFrame:
     """Find orders with more than one live credit note, or credited for more than their worth."""
     books = Books(spark, data_dir)
-    notes = books["moves"].where(is_live_credit_note()).withColumnRenamed("invoice_origin", "order_name")
+    notes = books["moves"].where(is_live_credit_note())
     orders = books["sale_orders"].selectExpr("name AS order_name", "amount_total AS order_total")
     several, over = F.size("note_ids") > 1, F.col("excess") > settings.tolerance
-    finding = F.when(several & over, "both").when(several, "several_notes").when(over, "over_credited")
+    finding = F.when(~over, "several_notes").when(~several, "over_credited").otherwise("both")
     return (
-        notes.join(orders, "order_name")
+        notes.join(orders, F.col("invoice_origin") == F.col("order_name"))
         .groupBy("order_name", "order_total")
         .agg(
             F.sort_array(F.collect_list("id")).alias("note_ids"),
@@ -178,14 +189,43 @@ def overcredited_orders(
     )
 
 
+def credit_refund_mismatches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find refunded orders whose live credit notes do not come to what the buyer got back.
+
+    The notes may match the period's refunds with or without shipping. An order with a note is
+    never credited again, so a later or larger refund would otherwise go unnoticed.
+    """
+    books = Books(spark, data_dir)
+    refunds = (
+        order_refunds(books, settings.period)
+        .groupBy("order_name")
+        .agg(total("gross").alias("gross"), total(F.coalesce("net", "gross")).alias("net"))
+    )
+    notes = (
+        books["moves"]
+        .where(is_live_credit_note())
+        .groupBy(F.col("invoice_origin").alias("order_name"))
+        .agg(F.count("*").alias("note_count"), total("amount_total").alias("credited"))
+    )
+    return (
+        refunds.join(notes, "order_name")
+        .where(~matches("credited", "gross", settings.tolerance))
+        .where(~matches("credited", "net", settings.tolerance))
+        .withColumn("uncredited", (F.col("gross") - F.col("credited")).cast(MONEY))
+    )
+
+
 def product_refund_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank products within their category by the share of their confirmed orders with a refund."""
     books = Books(spark, data_dir)
     confirmed = books["sale_orders"].where(is_confirmed()).select("id")
-    orders = flag_keys(confirmed, refunded_order_ids(books), "id", "refunded")
-    sold = books["order_lines"].where(is_goods(settings)).select("order_id", "product_id").distinct()
+    orders = flag_keys(confirmed, refunded_order_ids(books), "id", "refunded", skewed=False)
+    goods = books["order_lines"].where(is_goods(settings))
+    sold = goods.select("order_id", "product_id").distinct()
     rates = (
         sold.join(orders.withColumnRenamed("id", "order_id"), "order_id")
         .groupBy("product_id")
@@ -208,18 +248,21 @@ def refund_unit_combinations(
     `gap` is what the suggestion leaves unexplained, and `choices` counts the order's suggestions.
     """
     books = Books(spark, data_dir)
-    refunds = order_refunds(books, settings.period, [SETTLEMENTS]).where(is_partial(settings))
-    products = checkpoint(products_of(books, refunds, settings))
+    refunds = order_refunds(books, settings.period, [SETTLEMENTS])
+    products = checkpoint(partly_refunded_products(books, refunds, settings))
     mixed_orders = products.groupBy("order_name").count().where(F.col("count") > 1)
     options = _unit_options(lookup(products, mixed_orders, "order_name"), settings)
 
     first = options.selectExpr(
         "order_name", "product_id AS product_a", "units AS units_a", "gross - value AS gap"
     )
-    second = options.selectExpr("order_name", "product_id AS product_b", "units AS units_b", "value")
+    second = options.selectExpr(
+        "order_name", "product_id AS product_b", "units AS units_b", "value"
+    )
     # A second option fits only if its value is near what the first leaves over, so options meet
     # in bands one tolerance wide instead of all against all.
-    wanted, offered = (F.floor(F.col(c) / settings.tolerance).cast("long") for c in ("gap", "value"))
+    wanted = F.floor(F.col("gap") / settings.tolerance).cast("long")
+    offered = F.floor(F.col("value") / settings.tolerance).cast("long")
     pairs = (
         first.withColumn("band", F.explode(F.sequence(wanted - 1, wanted + 1)))
         .join(second.withColumn("band", offered), ["order_name", "band"])
@@ -230,9 +273,10 @@ def refund_unit_combinations(
         first.withColumn("units_b", F.lit(0))
         .unionByName(pairs, allowMissingColumns=True)
         .where(F.abs("gap") < settings.tolerance)
-        .select("order_name", "product_a", "units_a", "product_b", "units_b", F.col("gap").cast(MONEY))
+        .select("order_name", "product_a", "units_a", "product_b", "units_b", "gap")
     )
-    return lookup(fitting, fitting.groupBy("order_name").agg(F.count("*").alias("choices")), "order_name")
+    choices = fitting.groupBy("order_name").agg(F.count("*").alias("choices"))
+    return lookup(fitting, choices, "order_name").withColumn("gap", F.col("gap").cast(MONEY))
 
 
 def _unit_options(products: DataFrame, settings: Settings) -> DataFrame:

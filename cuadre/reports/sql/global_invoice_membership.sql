@@ -13,5 +13,7 @@ SELECT invoice_id, order_name, coalesce(times, 0)::INTEGER AS times_named,
 FROM named
 FULL JOIN linked USING (invoice_id, order_name)
 WHERE invoice_id IN (
-    SELECT id FROM moves WHERE move_type = 'out_invoice' AND upper(partner_name) = 'PÚBLICO EN GENERAL'
+    SELECT id
+    FROM moves
+    WHERE move_type = 'out_invoice' AND upper(partner_name) = 'PÚBLICO EN GENERAL'
 )

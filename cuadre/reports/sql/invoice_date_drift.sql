@@ -1,7 +1,8 @@
 WITH issued AS (
     SELECT upper(uuid) AS uuid, min(issued_at)::DATE AS fiscal_date FROM fiscal_docs GROUP BY 1
 )
-SELECT m.id AS move_id, invoice_date, fiscal_date, (invoice_date - fiscal_date)::INTEGER AS days_off,
+SELECT m.id AS move_id, invoice_date, fiscal_date,
+    (invoice_date - fiscal_date)::INTEGER AS days_off,
     date_trunc('month', invoice_date) <> date_trunc('month', fiscal_date) AS other_month,
     (
         SELECT count(*)

@@ -1,6 +1,7 @@
 WITH sums AS (
     SELECT level, refund_key, sku_id, max(payment_date_last_modified) AS last_modified,
-        sum(paid_amt)::DECIMAL(18, 2) AS paid_amt, sum(refunded_amt)::DECIMAL(18, 2) AS refunded_amt,
+        sum(paid_amt)::DECIMAL(18, 2) AS paid_amt,
+        sum(refunded_amt)::DECIMAL(18, 2) AS refunded_amt,
         sum(shipping_amt)::DECIMAL(18, 2) AS shipping_amt, nullif(sum(sku_unit_price), 0) AS price
     FROM ${refunded_payment_rows}
     WHERE in_period

@@ -64,6 +64,8 @@ class Settings:
     batch_size: int = 1000
     # Order names held in one origin text. Longer lists continue in the `origin_pages` table.
     names_per_origin_page: int = 100_000
+    # To try out a job that creates documents, let it handle only this many orders, oldest first.
+    trial_orders: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("max_refund_units", "batch_size", "names_per_origin_page", "tolerance"):

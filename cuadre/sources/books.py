@@ -5,12 +5,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.operators.changes import apply_changes
 from cuadre.session import scratch_dir, split_skewed_joins
 from cuadre.sources.files import Folder
-from cuadre.sources.output import OutputFolder, Write
+from cuadre.sources.output import OutputFolder, Replace, Write
 from cuadre.sources.schemas import SOURCE_TABLES, SchemaError, schema_problems
 
 _SOURCE_MARK = "source"
+_ERP_MARK = "source_version"
+# Jobs change these and continue their ids, so they must not be swapped under an output folder.
+# Feeds, lists and files may be delivered anew at any time.
+_ERP_TABLES = ("sale_orders", "order_lines", "moves", "move_lines")
+
+
+class Update(Write):
+    """Give some rows, by `id`, new values in a few columns, without rewriting a wide table.
+
+    The values are kept in `<table>_updates` and laid over the table whenever it is read, until a
+    step replaces the table. All updates of one table must name the same columns.
+    """
 
 
 class Books:
@@ -30,14 +43,16 @@ class Books:
         while source := self._layers[-1].mark(_SOURCE_MARK):
             self._layers.append(OutputFolder(spark, source))
         self._snapshot = self._layers[-1].path
-        self._output = None if out_dir is None else self._open_output(out_dir)
+        self._output: OutputFolder | None = None
+        if out_dir is not None:
+            self._output = self._open_output(out_dir)
 
     def _open_output(self, out_dir: str) -> OutputFolder:
         output = OutputFolder(self.spark, out_dir)
         if any(output.path == layer.path for layer in self._layers):
             raise ValueError(f"{out_dir} is an input of this job; write to another folder")
-        if output.mark(_SOURCE_MARK) not in (None, self._data_dir):
-            raise ValueError(f"{out_dir} holds changes to {output.mark(_SOURCE_MARK)}")
+        if any(output.mark(name) not in (None, now) for name, now in self._provenance().items()):
+            raise ValueError(f"{out_dir} holds changes to another snapshot; write to a new folder")
         self._layers.insert(0, output)
         return output
 
@@ -55,6 +70,14 @@ class Books:
         """The table as it stands now. Source tables are read with their declared schema."""
         if table not in self:
             raise KeyError(f"the books hold no table {table!r}")
+        rows = self._stored(table)
+        if _updates_of(table) in self:
+            # Seeing that the ids are distinct, Spark drops the join if no updated column is read.
+            rows = apply_changes(rows, self._stored(_updates_of(table)).dropDuplicates(["id"]))
+        return rows
+
+    def _stored(self, table: str) -> DataFrame:
+        """The last whole version of the table, and the rows added since."""
         rows = None
         for layer in self._layers:
             if table in layer:
@@ -74,15 +97,22 @@ class Books:
         return self["work_lists"].where(F.col("list_name") == name)
 
     @cached_property
-    def input_stamp(self) -> str:
-        """Text that changes when an input table is delivered anew."""
+    def input_stamp(self) -> dict[str, str]:
+        """For each source table, text that changes when the table is delivered anew."""
         folder = Folder(self.spark, self._snapshot)
-        files = [
-            folder.stamp(f"{table}.parquet/_SUCCESS") or folder.stamp(f"{table}.parquet")
-            for table in SOURCE_TABLES
-        ]
         inputs = [layer for layer in self._layers if layer is not self._output]
-        return repr((files, [layer.parts(table) for layer in inputs for table in layer.tables]))
+
+        def stamp(table: str) -> str:
+            file = folder.stamp(f"{table}.parquet/_SUCCESS") or folder.stamp(f"{table}.parquet")
+            parts = [layer.parts(name) for layer in inputs for name in (table, _updates_of(table))]
+            return repr((file, parts))
+
+        return {table: stamp(table) for table in SOURCE_TABLES}
+
+    def _provenance(self) -> dict[str, str]:
+        """The marks that tie an output folder to the books that it changes."""
+        erp_stamp = " ".join(self.input_stamp[table] for table in _ERP_TABLES)
+        return {_SOURCE_MARK: self._data_dir, _ERP_MARK: erp_stamp}
 
     def check_schemas(self, tables: list[str]) -> None:
         """Raise `SchemaError` unless the snapshot's files have every declared column and type."""
@@ -96,7 +126,23 @@ class Books:
 
     def commit(self, writes: dict[str, Write], marks: dict[str, str | int] | None = None) -> None:
         """Change several tables together or not at all."""
-        self.output.commit(writes, {_SOURCE_MARK: self._data_dir} | (marks or {}))
+        stored = {}
+        for table, write in writes.items():
+            updates = _updates_of(table)
+            if isinstance(write, Update):
+                rows = write.rows
+                if updates in self:
+                    rows = rows.unionByName(self._stored(updates).join(rows, "id", "left_anti"))
+                stored[updates] = Replace(rows)
+            else:
+                stored[table] = write
+                if isinstance(write, Replace) and updates in self:
+                    stored[updates] = Replace(self._stored(updates).limit(0))
+        self.output.commit(stored, self._provenance() | (marks or {}))
+
+
+def _updates_of(table: str) -> str:
+    return f"{table}_updates"
 
 
 def _stack(older: DataFrame, newer: DataFrame | None) -> DataFrame:

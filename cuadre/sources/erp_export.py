@@ -41,12 +41,8 @@ def read_export_lines(files: DataFrame) -> DataFrame:
     Besides the record's columns it has `path`, `line_no`, `raw`, `valid`, and a struct `has` that
     says which fields the record mentions. On an invalid line the record's columns are null.
     """
-    text = F.make_valid_utf8(F.col("content").cast("string"))
     lines = (
-        files.where(F.col("path").startswith(EXPORT_FOLDER))
-        .select("path", F.posexplode(F.split(text, "\n")).alias("index", "raw"))
-        .where(F.col("raw") != "")
-        .select("path", (F.col("index") + 1).alias("line_no"), "raw", _record("raw").alias("json"))
+        _with_json(_split_lines(files))
         .withColumns(
             {
                 "id": _integer(F.col("json.id")),
@@ -78,26 +74,36 @@ def last_mention(field: str) -> Column:
     return F.max(F.when(F.col(f"has.{field}"), record))
 
 
-def _record(line: str) -> Column:
-    """The line's JSON object, or null unless the line is exactly one.
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving a line, so the lines of a large file are spread out."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return (
+        files.where(F.col("path").startswith(EXPORT_FOLDER))
+        .select("path", F.posexplode(F.split(text, "\n")).alias("index", "raw"))
+        .where(F.col("raw") != "")
+        .select("path", (F.col("index") + 1).alias("line_no"), "raw")
+        .repartition("path", "line_no")
+    )
+
+
+def _with_json(lines: DataFrame) -> DataFrame:
+    """Add `json`: the line's object, or null unless the line is exactly one object.
 
     Spark stops reading at the end of the first value, so the line is parsed inside a list, where
-    anything that trails the object is an error.
+    anything that trails the object is an error. Going through `inline` keeps the optimizer from
+    copying the parse into every filter on its result.
     """
-    wrapped = F.concat(F.lit('{"records": ['), line, F.lit('], "whole": true}'))
+    wrapped = F.concat(F.lit('{"records": ['), "raw", F.lit('], "whole": true}'))
     schema = f"records array<{RECORD_SCHEMA}>, whole boolean, broken string"
-    parsed = F.array(F.from_json(wrapped, schema, _STRICT_JSON))
-
-    def only_record(found: Column) -> Column:
-        sound = found["broken"].isNull() & found["whole"] & (F.size(found["records"]) == 1)
-        return F.when(sound, F.get(found["records"], 0))
-
-    return F.transform(parsed, only_record)[0]
+    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+    sound = F.col("broken").isNull() & F.col("whole") & (F.size("records") == 1)
+    return parsed.select(*lines.columns, F.when(sound, F.get("records", 0)).alias("json"))
 
 
 def _typed(value: Column, shape: str, data_type: str) -> Column:
     """The variant as `data_type` if its own type matches the pattern `shape`, else null."""
-    return F.when(F.schema_of_variant(value).rlike(f"^({shape})$"), value.try_cast(data_type))
+    fits = F.schema_of_variant(value).rlike(f"^({shape})$")
+    return F.when(fits, F.try_variant_get(value, "$", data_type))
 
 
 def _integer(value: Column) -> Column:
@@ -105,17 +111,16 @@ def _integer(value: Column) -> Column:
 
 
 def _text(value: Column) -> Column:
-    return F.nullif(_typed(value, "STRING", "string"), F.lit(""))
+    return F.when(value.cast("string") != "", _typed(value, "STRING", "string"))
 
 
 def _id_list(value: Column) -> Column:
-    ids = _typed(value, "ARRAY<(BIGINT|VOID)>", "array<bigint>")
-    return F.when(F.forall(ids, lambda item: item.isNotNull()), ids)
+    has_null = value.cast("string").contains("null")
+    return F.when(~has_null, _typed(value, "ARRAY<(BIGINT|VOID)>", "array<bigint>"))
 
 
 def _id_and_label(value: Column) -> tuple[Column, Column]:
     """The two halves of an `[id, label]` pair; both null for any other shape."""
-    items = value.try_cast("array<variant>")
-    key, label = _integer(F.get(items, 0)), _typed(F.get(items, 1), "STRING", "string")
-    is_pair = (F.size(items) == 2) & key.isNotNull() & label.isNotNull()
-    return F.when(is_pair, key), F.when(is_pair & (label != ""), label)
+    key, label, extra = (F.try_variant_get(value, f"$[{i}]", "variant") for i in range(3))
+    is_pair = _integer(key).isNotNull() & (F.schema_of_variant(label) == "STRING") & extra.isNull()
+    return F.when(is_pair, _integer(key)), F.when(is_pair, _text(label))

@@ -10,7 +10,7 @@ _KEY_CELLS = ("so_name", "folio", "move_id", "picking_id")
 
 
 def screen_key_lists(lists: DataFrame, books: Books) -> DataFrame:
-    """The list rows that are `blank`, `repeated` or `unknown`, with the first `status` that applies."""
+    """The rows that are `blank`, `repeated` or `unknown`; `status` is the first that applies."""
     cells = [column for column in lists.columns if column != "row_no"]
     firsts = lists.groupBy(*cells).agg(F.min("row_no").alias("row_no")).select("row_no")
     unknown = drop_keys(_listed_keys(lists), _known_keys(books), ["cell", "key"])
@@ -28,9 +28,9 @@ def screen_key_lists(lists: DataFrame, books: Books) -> DataFrame:
 
 
 def _listed_keys(lists: DataFrame) -> DataFrame:
-    """`(row_no, cell, key)` per filled key cell. Most cells are empty, and none of those is joined."""
+    """`(row_no, cell, key)` per filled key cell. Most cells are empty and never reach a join."""
     as_text = lists.select("row_no", *(F.col(cell).cast("string") for cell in _KEY_CELLS))
-    return as_text.unpivot("row_no", list(_KEY_CELLS), "cell", "key").where(F.col("key").isNotNull())
+    return as_text.unpivot("row_no", list(_KEY_CELLS), "cell", "key").dropna(subset="key")
 
 
 def _known_keys(books: Books) -> DataFrame:

@@ -36,13 +36,7 @@ def follow_fiscal_unit_coverage(
     """
     books = Books(spark, data_dir, out_dir)
     table = KeyedTable(books.output, "fiscal_unit_coverage", _COVERAGE, ["order_name"])
-    units = books["order_lines"].groupBy(F.col("order_id").alias("id")).agg(F.sum(billable_units()).alias("units"))
-    open_orders = stage(
-        books["sale_orders"]
-        .where(awaits_invoice())
-        .join(units, "id", "left")
-        .selectExpr("name AS order_name", "channel_order_reference AS folio", "nvl(units, 0) AS unit_count")
-    )
+    open_orders = stage(_units_to_invoice(books))
     rows = (
         landing.stream(spark, "fiscal_docs")
         .where((F.col("series") == settings.per_unit_series) & F.col("folio").isNotNull())
@@ -68,6 +62,19 @@ def follow_fiscal_unit_coverage(
     return table.read()
 
 
+def _units_to_invoice(books: Books) -> DataFrame:
+    """Each closed, uninvoiced order with the folio that its documents will carry and its units."""
+    lines = books["order_lines"].groupBy(F.col("order_id").alias("id"))
+    units = lines.agg(F.sum(billable_units()).alias("unit_count"))
+    return (
+        books["sale_orders"]
+        .where(awaits_invoice())
+        .join(units, "id", "left")
+        .selectExpr("name AS order_name", "channel_order_reference AS folio", "unit_count")
+        .fillna(0, ["unit_count"])
+    )
+
+
 def follow_fiscal_file_arrivals(
     spark: SparkSession, landing: Landing, out_dir: str | None = None, within_days: int = 7
 ) -> DataFrame:
@@ -77,7 +84,8 @@ def follow_fiscal_file_arrivals(
     time, and for a file its path and size. A batch matches anew only the uuids that it touches.
     """
     table = KeyedTable(open_output(spark, out_dir), "fiscal_file_arrivals", _ARRIVALS, ["path"])
-    issues = landing.stream(spark, "fiscal_docs").selectExpr("upper(uuid) AS uuid", "issued_at AS time")
+    documents = landing.stream(spark, "fiscal_docs")
+    issues = documents.selectExpr("upper(uuid) AS uuid", "issued_at AS time")
     files = xml_files(landing.stream(spark, "folder_files")).selectExpr(
         "uuid", "modified_at AS time", "path", "octet_length(content) AS size"
     )
@@ -100,7 +108,7 @@ def match_files_to_issues(sightings: DataFrame, within_days: int) -> DataFrame:
     """For each file, the earliest issue of its uuid in the days before it. Issues have no `path`.
 
     Each file is placed on its uuid's timeline at the start of that span, and the issue that comes
-    next is its only candidate. That is one row per file, however many issues and files share a uuid.
+    next is its only candidate: one row per file, however many issues and files share a uuid.
     """
     is_issue = F.col("path").isNull()
     span_start = F.col("time") - F.make_dt_interval(F.lit(within_days))

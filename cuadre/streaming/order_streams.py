@@ -12,7 +12,9 @@ from cuadre.streaming.upserts import DELETE, KeyedTable
 _STATES = record(id=ID, state=TEXT, last_write=TIME, record_count=ID)
 
 
-def follow_order_states(spark: SparkSession, landing: Landing, out_dir: str | None = None) -> DataFrame:
+def follow_order_states(
+    spark: SparkSession, landing: Landing, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each order's latest state. Unreadable lines are quarantined.
 
     The latest record by its own time decides, so one that arrives late never undoes a newer one.

@@ -70,7 +70,8 @@ def follow_weekly_refund_windows(
 
     A row that is delivered twice counts once. Rows without a time are quarantined.
     """
-    table = KeyedTable(open_output(spark, out_dir), "weekly_refund_windows", _WINDOWS, ["window_start"])
+    output = open_output(spark, out_dir)
+    table = KeyedTable(output, "weekly_refund_windows", _WINDOWS, ["window_start"])
     payments = landing.stream(spark, "payments")
     timed, refunded = F.col(MODIFIED).isNotNull(), F.col("refunded_amt") > 0
     windows = (
@@ -124,5 +125,6 @@ def follow_settlement_refund_status(
         orders = lookup(books["sale_orders"], changed, "channel_order_id")
         return orders.withColumns({"order_name": F.col("name"), "status": status})
 
-    catch_up(books.output, table.name, table.mirror(refunds, classify), rejected=rows.where(~readable))
+    writer = table.mirror(refunds, classify)
+    catch_up(books.output, table.name, writer, rejected=rows.where(~readable))
     return table.read()

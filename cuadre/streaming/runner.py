@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from cuadre.sources.output import OutputFolder
 from cuadre.sources.schemas import SOURCE_TABLES
 
+# By default Spark skips a file whose modification time is a week behind the newest one.
+_NEVER_TOO_OLD = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -18,8 +21,12 @@ class Landing:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's rows as they arrive, with its declared schema."""
-        reader = spark.readStream.schema(SOURCE_TABLES[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.path}/{table}")
+        return (
+            spark.readStream.schema(SOURCE_TABLES[table])
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("maxFileAge", _NEVER_TOO_OLD)
+            .parquet(f"{self.path}/{table}")
+        )
 
 
 def quarantine_path(output: OutputFolder, job: str) -> str:
