@@ -22,7 +22,7 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     }
     ids = "last.invoice_ids.invoice_ids"
     new_values["invoice_ids"] = ("invoice_ids", format_id_list(ids))
-    new_values["invoice_count"] = ("invoice_ids", F.coalesce(F.array_size(ids), F.lit(0)))
+    new_values["invoice_count"] = ("invoice_ids", F.array_size(ids))
     merged = {
         column: F.when(F.col(f"last.{field}").isNotNull(), value).otherwise(F.col(column))
         for column, (field, value) in new_values.items()
@@ -31,5 +31,6 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         orders.join(changes, "id", "full")
         .where(~F.col("deleted").eqNullSafe(True))
         .withColumns(merged)
+        .fillna(0, ["invoice_count"])
         .select(orders.columns)
     )

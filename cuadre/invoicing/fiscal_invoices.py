@@ -7,7 +7,7 @@ from cuadre.functions.erp import INVOICE
 from cuadre.ledger.documents import NewDocuments, complete_documents, lines_from_order
 from cuadre.ledger.e_invoices import attachment_entry, sent_record
 from cuadre.ledger.ids import last_ids
-from cuadre.ledger.numbering import name_documents
+from cuadre.ledger.numbering import document_name
 from cuadre.operators.ranking import with_position
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
@@ -40,7 +40,7 @@ def post_fiscal_invoices(
     It bills `quantity` of each order line that agrees with the pairing on `line_key`. The payment
     term is the order's unless one is given. Headers keep `attachment_id` and the XML's `path`.
     """
-    last = last_ids(books, "move", "line", "attachment", "edi_record")
+    last = last_ids(books, settings)
     term = F.col("payment_term_id") if payment_term_id is None else F.lit(payment_term_id)
     orders = books["sale_orders"].select(
         F.col("id").alias("order_id"),
@@ -56,6 +56,7 @@ def post_fiscal_invoices(
         {
             "move_id": F.col("position") + last.move,
             "attachment_id": F.col("position") + last.attachment,
+            "number": F.col("position") + last.sales_invoice,
         }
     )
     headers = ranked.withColumns(
@@ -72,10 +73,9 @@ def post_fiscal_invoices(
             "attachments": F.array(attachment_entry()),
             "edi_records": F.array(sent_record(F.col("position") + last.edi_record)),
         }
-    )
-    headers = name_documents(headers, books["moves"], settings.run_date)
+    ).withColumn("name", document_name(settings.run_date))
 
     order_lines = books["order_lines"].withColumn("order_line_id", F.col("id"))
     billed = order_lines.join(ranked.select(*line_key, "move_id", "invoice_date"), line_key)
     lines = lines_from_order(billed, quantity, "invoice_date")
-    return complete_documents(headers, lines, INVOICE, last.move, last.line, settings)
+    return complete_documents(headers, lines, INVOICE, last, settings)

@@ -1,5 +1,6 @@
 """Draft invoices that bill many orders at once to the generic customer."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from cuadre.sources.output import Write
 class GlobalInvoices:
     """The invoices of one run, and the writes that put them in the books."""
 
-    # The billed orders with their overall `position`, `batch_no` and `move_id`.
+    # The billed orders with their overall `position`, their `move_id` and their `place` on it.
     orders: DataFrame
     # Headers also have `batch_no` and `order_count`.
     documents: NewDocuments
@@ -36,20 +37,16 @@ def draft_global_invoices(
     orders: DataFrame,
     order_by: Ordering,
     settings: Settings,
-    batch_size: int | None = None,
+    batch_size: int = sys.maxsize,
 ) -> GlobalInvoices:
     """Bill every line of `orders` at its delivered quantity, on one invoice or in batches.
 
     `orders` has one row per `order_id` and `order_name`. No orders give no invoice.
     """
-    last = last_ids(books, "move", "line")
-    batch_no = batch_number("position", batch_size) if batch_size else F.lit(1).cast("long")
+    last = last_ids(books, settings)
+    batch_no = batch_number("position", batch_size)
     billed = with_position(orders, order_by).withColumns(
-        {
-            "batch_no": batch_no,
-            "move_id": batch_no + last.move,
-            "place": F.col("position") - (batch_no - 1) * (batch_size or 0),
-        }
+        {"move_id": batch_no + last.move, "place": F.col("position") - (batch_no - 1) * batch_size}
     )
     pages = origin_pages(billed, settings.names_per_origin_page)
     fields = {
@@ -64,21 +61,16 @@ def draft_global_invoices(
     }
     headers = (
         billed.groupBy("move_id")
-        .agg(F.max("batch_no").alias("batch_no"), F.count("*").alias("order_count"))
+        .agg(F.count("*").alias("order_count"))
+        .withColumn("batch_no", F.col("move_id") - last.move)
         .join(pages.where(F.col("page_no") == 1), "move_id")
         .withColumns({name: F.lit(value) for name, value in fields.items()})
     )
     places = billed.select("order_id", "move_id", "place")
     order_lines = books["order_lines"].join(places, "order_id")
     lines = lines_from_order(order_lines, "qty_delivered", "place")
-    documents = complete_documents(
-        headers,
-        lines.withColumn("invoice_date", F.lit(settings.run_date)),
-        INVOICE,
-        last.move,
-        last.line,
-        settings,
-        line_order=["place", "sequence", "source_line_id"],
-    )
+    dated = lines.withColumn("invoice_date", F.lit(settings.run_date))
+    line_order = ["place", "sequence", "source_line_id"]
+    documents = complete_documents(headers, dated, INVOICE, last, settings, line_order)
     writes = record_documents(books, documents, billed, pages.where(F.col("page_no") > 1))
     return GlobalInvoices(billed, documents, writes)

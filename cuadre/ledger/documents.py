@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import or_zero
 from cuadre.functions.erp import INVOICE
+from cuadre.ledger.ids import LastIds
 from cuadre.ledger.linking import link_changes, linked_invoice_ids
 from cuadre.ledger.messages import MESSAGES, audit_messages
 from cuadre.ledger.origins import ORIGIN_PAGES
@@ -75,22 +76,21 @@ def complete_documents(
     headers: DataFrame,
     lines: DataFrame,
     move_type: str,
-    last_move_id: int,
-    last_line_id: int,
+    last: LastIds,
     settings: Settings,
     line_order: Ordering = ("sequence", "source_line_id"),
 ) -> NewDocuments:
     """Price and number the lines, balance each document, and put the totals on its header.
 
-    The headers' `move_id`s run on from `last_move_id`. A header without lines gets totals of 0.
+    The headers' `move_id`s run on from `last.move`. A header without lines gets totals of 0.
     """
     accounts = settings.accounts
     # Debits are positive: an invoice credits revenue and tax, and a credit note undoes that.
     sign = -1 if move_type == INVOICE else 1
-    earlier_closing_lines = (F.col("move_id") - last_move_id - 1) * _CLOSING_LINES
+    earlier_closing_lines = (F.col("move_id") - last.move - 1) * _CLOSING_LINES
     printed = price_lines(with_position(lines, ["move_id", *line_order]), settings).withColumns(
         {
-            "id": F.col("position") + earlier_closing_lines + last_line_id,
+            "id": F.col("position") + earlier_closing_lines + last.line,
             "on_document": F.lit(True),
             "account_name": F.when(
                 F.col("display_type").isNull() | (F.col("net") != 0),
@@ -149,16 +149,16 @@ def record_documents(
     """
     headers = documents.headers.withColumn("id", F.col("move_id"))
     writes: dict[str, Write] = {}
-    described = conform(headers, _MESSAGE_FACTS)
+    messages = audit_messages(conform(headers, _MESSAGE_FACTS))
     if further_origins is not None:
         writes[ORIGIN_PAGES] = Append(further_origins)
-        pages = further_origins.withColumnRenamed("move_id", "id")
-        described = described.unionByName(conform(pages, _MESSAGE_FACTS))
+        pages = conform(further_origins.withColumnRenamed("move_id", "id"), _MESSAGE_FACTS)
+        messages = messages.unionByName(audit_messages(pages, continued=True))
     orders = linked_invoice_ids(books["sale_orders"], headers if links is None else links)
     return writes | {
         DOCUMENTS: Append(conform(headers, schemas.DOCUMENTS)),
         "moves": Append(conform(headers, schemas.MOVES)),
         "move_lines": Append(documents.lines),
-        MESSAGES: Append(audit_messages(described)),
+        MESSAGES: Append(messages),
         "sale_orders": Update(link_changes(orders)),
     }

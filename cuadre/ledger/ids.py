@@ -1,30 +1,36 @@
-"""Where the ERP's id sequences stand."""
+"""Where the ERP's sequences stand."""
 
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import union_all
+from cuadre.functions.erp import document_number, is_invoice
+from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
 
 class LastIds(NamedTuple):
-    """The highest id in use for each kind of record; 0 if there is none."""
+    """The highest value in use in each sequence; 0 if there is none."""
 
     move: int
-    line: int
     attachment: int
     edi_record: int
-
-
-def last_ids(books: Books, *kinds: str) -> LastIds:
-    """Look up the named fields of `LastIds` in one pass over their id columns; the rest are 0."""
-    sources = {
-        "move": ("moves", F.col("id")),
-        "line": ("move_lines", F.col("id")),
-        "attachment": ("moves", F.array_max("attachments.id")),
-        "edi_record": ("moves", F.array_max("edi_records.id")),
-    }
-    ids = union_all(books[sources[kind][0]].select(sources[kind][1].alias(kind)) for kind in kinds)
-    found = ids.agg(*(F.max(kind).alias(kind) for kind in kinds)).first().asDict()
-    return LastIds(*(found.get(kind) or 0 for kind in LastIds._fields))
+    # The number, not the id, of the last invoice in the sales journal.
+    sales_invoice: int
+    line: int = 0
+
+
+def last_ids(books: Books, settings: Settings, with_lines: bool = True) -> LastIds:
+    """Read the sequences in one job. Without `with_lines`, the largest table is left unread."""
+    in_sales_series = is_invoice() & (F.col("journal_id") == settings.sales_journal_id)
+    used = books["moves"].select(
+        F.col("id").alias("move"),
+        F.array_max("attachments.id").alias("attachment"),
+        F.array_max("edi_records.id").alias("edi_record"),
+        F.when(in_sales_series, document_number()).alias("sales_invoice"),
+    )
+    if with_lines:
+        lines = books["move_lines"].selectExpr("id AS line")
+        used = used.unionByName(lines, allowMissingColumns=True)
+    highest = used.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in used.columns))
+    return LastIds(**highest.first().asDict())

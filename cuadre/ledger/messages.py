@@ -22,11 +22,14 @@ def with_source_invoice(documents: DataFrame, moves: DataFrame) -> DataFrame:
     return notes.unionByName(documents.where(~reverses), allowMissingColumns=True)
 
 
-def audit_messages(documents: DataFrame) -> DataFrame:
-    """One message per document that names its orders and, for a credit note, its invoice."""
+def audit_messages(documents: DataFrame, continued: bool = False) -> DataFrame:
+    """One message per document that names its orders and, for a credit note, its invoice.
+
+    With `continued`, the rows are the further pages of global invoices' origin lists.
+    """
     kind = (
         F.when(is_credit_note(), "credit_note")
-        .when(F.size("orders") > 1, "global_invoice")
+        .when((F.size("orders") > 1) | continued, "global_invoice")
         .otherwise("invoice")
     )
     body = F.concat_ws(

@@ -16,22 +16,18 @@ def number_documents(
     drafts: DataFrame, moves: DataFrame, order_by: Ordering, run_date: date
 ) -> DataFrame:
     """Give each draft the next free `number` of its series, in order, and a `name` to match."""
-    return name_documents(with_group_position(drafts, SERIES, order_by), moves, run_date)
-
-
-def name_documents(drafts: DataFrame, moves: DataFrame, run_date: date) -> DataFrame:
-    """Like `number_documents`, for drafts that already have a `position` within their series."""
+    ranked = with_group_position(drafts, SERIES, order_by)
     last = moves.groupBy(*SERIES).agg(F.max(document_number()).alias("last_number"))
     return (
-        lookup(drafts, last, SERIES, "left")
+        lookup(ranked, last, SERIES, "left")
         .withColumn("number", F.coalesce("last_number", F.lit(0)) + F.col("position"))
-        .withColumn("name", _document_name(run_date))
-        .drop("last_number")
+        .withColumn("name", document_name(run_date))
+        .drop("last_number", "position")
     )
 
 
-def _document_name(run_date: date) -> Column:
-    """Such as `RINV-J1/2024/00042`. Type and journal are spelled out, so series never clash."""
+def document_name(run_date: date) -> Column:
+    """The name for a `number`, such as `RINV-J1/2024/00042`. No two series share a prefix."""
     prefix = (
         F.when(is_invoice(), "INV")
         .when(is_credit_note(), "RINV")

@@ -72,4 +72,4 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in `column` with the nodes that they were merged into."""
     targets = merged.select(F.col("node").alias(column), F.col("root").alias("_target"))
     relabelled = lookup(rows, targets, column, "left")
-    return relabelled.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return relabelled.withColumn(column, F.coalesce("_target", column)).select(rows.columns)

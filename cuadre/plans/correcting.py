@@ -149,7 +149,7 @@ def plan_attachments(books: Books, settings: Settings) -> Changes:
     """Attach the XML of every stamped move that lacks it."""
     moves, files = books["moves"], books["folder_files"]
     found = checkpoint(fiscal_records.find_missing_files(moves, files))
-    last = last_ids(books, "attachment", "edi_record")
+    last = last_ids(books, settings, with_lines=False)
     attached = stage(fiscal_records.attach_files(found.where(outcome_is("attached")), last))
     changes = attached.selectExpr("move_id AS id", "attachments", "edi_records")
     writes = {
@@ -181,9 +181,8 @@ def plan_edi_repair(books: Books, settings: Settings) -> Changes:
     moves = books["moves"]
     listed = listed_moves(books.work_list("repair_edi"), moves)
     found = checkpoint(fiscal_records.find_stuck_records(listed, settings))
-    changes = fiscal_records.replace_records(
-        found.where(outcome_is("repaired")), last_ids(books, "edi_record")
-    )
+    last = last_ids(books, settings, with_lines=False)
+    changes = fiscal_records.replace_records(found.where(outcome_is("repaired")), last)
     writes = {"moves": Replace(apply_changes(moves, stage(changes)))}
     return Changes(writes, found.drop("kept"), ["move_id"], outcome_is("repaired"))
 

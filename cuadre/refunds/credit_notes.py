@@ -26,7 +26,7 @@ def draft_credit_notes(
     settings: Settings,
 ) -> NewDocuments:
     """One draft note per credited order and invoice. Headers keep `rule` and `order_id`."""
-    last = last_ids(books, "move", "line")
+    last = last_ids(books, settings)
     created = verdicts.where(F.col("outcome") == CREATED)
     credited = _credited_invoices(books["moves"], created, rules)
     headers = with_position(
@@ -41,7 +41,7 @@ def draft_credit_notes(
     if partial := [rule for rule in rules if rule.is_partial]:
         lines.append(_unit_lines(books, headers.where(_made_by(partial)), units, partial, settings))
     dated = union_all(lines).withColumn("invoice_date", F.lit(settings.run_date))
-    return complete_documents(headers, dated, CREDIT_NOTE, last.move, last.line, settings)
+    return complete_documents(headers, dated, CREDIT_NOTE, last, settings)
 
 
 def _made_by(rules: Sequence[Rule]) -> Column:

@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what a SQL definition gives on the same tables."""
+"""Comparing a DataFrame with what SQL or brute force gives on the same tables."""
 
 from collections import Counter
 from pathlib import Path
@@ -39,6 +39,15 @@ def assert_same_rows(found: DataFrame | list, expected: DataFrame | list) -> Non
     )
 
 
+def lowest_connected(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """For each node of the edges, the lowest node that it is connected to, by brute force."""
+    lowest = {node: node for edge in edges for node in edge}
+    while uneven := [(a, b) for a, b in edges if lowest[a] != lowest[b]]:
+        for a, b in uneven:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
+
+
 def _bag(rows: DataFrame | list) -> Counter:
     return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
 

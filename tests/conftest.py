@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cuadre.session import build_session
+from tests.messy_books import write_messy_books
 from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that refuses cross joins, in a time zone on which no result may depend."""
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # The suite runs thousands of small queries, whose history would fill the default heap.
@@ -42,6 +44,12 @@ def small_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small books full of nulls, repeats, ties and dangling references."""
+    return write_messy_books(tmp_path_factory.mktemp("messy"), seed=1)
+
+
 @pytest.fixture
 def make_books(tmp_path: Path) -> Callable[..., str]:
     """Write books from lists of rows by table name; the other tables are empty."""

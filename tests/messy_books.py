@@ -171,7 +171,7 @@ class _Draw(random.Random):
             id,
             origin,
             total,
-            name=self.mostly(f"INV/2023/{number:05d}", "/", f"{number}", f"A/{number}x", f"A/{10**18}"),
+            name=self.mostly(f"INV/2023/{number:05d}", "/", "12", "A/12x", f"A/{10**18}"),
             move_type=self.mostly("out_invoice", "entry", "out_refund"),
             state=self.one("posted", "posted", "posted", "posted", "draft", "cancel"),
             partner_name=self.mostly("A Buyer", *_PARTNERS),
@@ -183,7 +183,7 @@ class _Draw(random.Random):
             reversed_entry_id=self.one(None, self.move_id()),
             cfdi_uuid=self.mostly(f"uuid-{id}", None, "", self.uuid()),
             usage=self.one("G03", None),
-            origin=self.mostly(f"04|{self.uuid()}", None, None, "", "04|", f"04|uuid-{id}", "1|a|b"),
+            origin=self.mostly(f"04|{self.uuid()}", None, None, "", "04|", f"4|uuid-{id}", "1|a|b"),
             payment_method_id=self.one(1, None),
             attachments=self.some(attachment),
             edi_records=self.some(edi_record),
@@ -262,7 +262,7 @@ class _Draw(random.Random):
             fields = {
                 "name": self.one("Ñu \"1\"\n", "", False, None, 5),
                 "state": self.one("sale", "done", "cancel", "", False, ["done"]),
-                "partner_id": self.one([4, "Ana"], [5, ""], False, [4], ["4", "Ana"], [4, "A", 1], 4),
+                "partner_id": self.one([4, "A"], [5, ""], False, [4], ["4", "A"], [4, "A", 1], 4),
                 "team_id": self.one([2, "Team"], False, None),
                 "amount_total": self.one(10, 2.675, 0.005, -1.005, 1e3, "10", False),
                 "invoice_ids": self.one([], [3, 1, 3], False, [1, "2"], [1, None], "[1]"),
