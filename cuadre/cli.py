@@ -43,6 +43,7 @@ _FLAGS = {
     "landing": {
         "--landing": {"required": True, "help": "folder in which the files arrive"},
         "--files-per-batch": {"type": int, "default": Landing.files_per_batch},
+        "--state-partitions": {"type": int, "help": "fixed for good at the stream's first start"},
     },
     "warehouse": {
         "--jdbc-url": {"required": True},
@@ -68,7 +69,7 @@ _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
         for rule in ALL_RULES
         if rule.number in flags.rules
     ],
-    "landing": lambda flags: Landing(flags.landing, flags.files_per_batch),
+    "landing": lambda flags: Landing(flags.landing, flags.files_per_batch, flags.state_partitions),
     "warehouse": lambda flags: Warehouse(
         flags.jdbc_url,
         json.loads(flags.jdbc_properties.read_text()) if flags.jdbc_properties else {},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.amounts import QUANTITY, total
 from cuadre.functions.dates import in_period, midnight
 from cuadre.functions.erp import is_goods
+from cuadre.operators.joins import keep_keys
 from cuadre.operators.ranking import first_per_key
 from cuadre.settings import Settings
 
@@ -73,7 +74,8 @@ def find_pickings(work_list: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("name").alias("order_name"),
         F.posexplode("pickings").alias("place", "picking"),
     ).withColumn("picking_id", F.col("picking.id"))
-    found = first_per_key(pickings, ["picking_id"], ["order_id", "place"])
+    wanted = keep_keys(pickings, listed, "picking_id")
+    found = first_per_key(wanted, ["picking_id"], ["order_id", "place"])
     state = F.col("picking.state")
     outcome = (
         F.when(F.col("order_id").isNull(), "picking_missing")

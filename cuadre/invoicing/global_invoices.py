@@ -68,7 +68,7 @@ def draft_global_invoices(
     )
     places = billed.select("order_id", "move_id", "place")
     order_lines = books["order_lines"].join(places, "order_id")
-    lines = lines_from_order(order_lines, "qty_delivered", "place")
+    lines = lines_from_order(order_lines, F.col("qty_delivered"), "place")
     dated = lines.withColumn("invoice_date", F.lit(settings.run_date))
     line_order = ["place", "sequence", "source_line_id"]
     documents = complete_documents(headers, dated, INVOICE, last, settings, line_order)

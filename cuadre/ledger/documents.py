@@ -47,14 +47,12 @@ class NewDocuments:
     lines: DataFrame
 
 
-def lines_from_order(order_lines: DataFrame, quantity: Column | str, *carried: str) -> DataFrame:
+def lines_from_order(order_lines: DataFrame, quantity: Column, *carried: str) -> DataFrame:
     """Document lines that bill `quantity` of each order line and link back to it.
 
     `order_lines` also has the `move_id` of the document; `carried` names further columns to keep.
     """
-    return order_lines.withColumn(
-        "quantity", F.col(quantity) if isinstance(quantity, str) else quantity
-    ).select(
+    return order_lines.select(
         "move_id",
         *carried,
         F.col("id").alias("source_line_id"),
@@ -63,7 +61,7 @@ def lines_from_order(order_lines: DataFrame, quantity: Column | str, *carried: s
         "name",
         "product_id",
         F.col("product_uom").alias("product_uom_id"),
-        F.col("quantity").cast(schemas.QUANTITY),
+        quantity.cast(schemas.QUANTITY).alias("quantity"),
         "price_unit",
         "discount",
         F.slice("tax_ids", 1, 1).alias("tax_ids"),

@@ -30,7 +30,8 @@ def last_ids(books: Books, settings: Settings, with_lines: bool = True) -> LastI
         F.when(in_sales_series, document_number()).alias("sales_invoice"),
     )
     if with_lines:
-        lines = books["move_lines"].selectExpr("id AS line")
+        # Lines can outlive their move, and a new move must not inherit them.
+        lines = books["move_lines"].selectExpr("id AS line", "move_id AS move")
         used = used.unionByName(lines, allowMissingColumns=True)
     highest = used.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in used.columns))
     return LastIds(**highest.first().asDict())

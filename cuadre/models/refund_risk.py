@@ -21,7 +21,9 @@ _FEATURES = 4096
 # An order's categories are hashed to this many before they are collected.
 _CATEGORY_BUCKETS = 256
 # A Gaussian prior on the weights: a trait needs some tens of orders before it moves a prediction.
-_PRIOR_PRECISION = 8.0
+_PRIOR_PRECISION = 16.0
+# Each iteration is a pass over the history; more than this barely changes the held-out error.
+_ITERATIONS = 15
 
 
 def refund_risk_model(
@@ -46,9 +48,8 @@ def refund_risk_model(
     path = books.output.fresh_path("models/refund_risk")
     _fit(orders.where(is_history), hasher).save(path)
     scores = LogisticRegressionModel.load(path).transform(orders.where(~is_history))
-    scores = scores.select(
-        F.col("id").alias("order_id"), "refunded", vector_to_array("probability")[1].alias("risk")
-    )
+    risk = F.round(vector_to_array("probability")[1], 4)
+    scores = scores.select(F.col("id").alias("order_id"), "refunded", risk.alias("risk"))
     books.commit({"refund_risk": Replace(scores)}, {MODEL_MARK: path})
     return books["refund_risk"]
 
@@ -102,6 +103,6 @@ def _fit(history: DataFrame, hasher: HashingTF) -> LogisticRegressionModel:
         "features", F.col("refunded").cast("double").alias("label")
     )
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / examples.count(), standardization=False, maxIter=40, tol=1e-5
+        regParam=_PRIOR_PRECISION / examples.count(), standardization=False, maxIter=_ITERATIONS
     )
     return regression.fit(examples)

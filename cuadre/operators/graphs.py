@@ -1,10 +1,14 @@
-"""Following chains and finding connected groups in a logarithmic number of joins."""
+"""Following chains and finding connected groups in a logarithmic number of joins.
+
+Every pass is stored as a table. A checkpoint would keep Spark's size estimate, which a self-join
+squares, and after some twenty passes merely computing that number stalls the planner.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import lookup
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import stage
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -19,9 +23,9 @@ def follow_parents(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("ended"),
     )
-    walks, open_before = checkpoint(walks), None
+    walks, open_before = stage(walks), None
     while True:
-        walks = checkpoint(_jump(walks))
+        walks = stage(_jump(walks))
         still_open = walks.where(~F.col("ended")).count()
         # Each pass ends the shallowest open walk that can end, so only rings outlast an idle one.
         if still_open in (0, open_before):
@@ -65,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _between_groups(edges: DataFrame) -> DataFrame:
     """Each edge once, from its higher node `a` to its lower node `b`, without loops."""
     oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return checkpoint(oriented.where(F.col("a") != F.col("b")).distinct())
+    return stage(oriented.where(F.col("a") != F.col("b")).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

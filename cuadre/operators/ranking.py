@@ -79,8 +79,7 @@ def with_group_position(
 
 def batch_number(position: Column | str, size: int) -> Column:
     """The batch, counted from 1, that a position falls in when every batch holds `size` rows."""
-    position = F.col(position) if isinstance(position, str) else position
-    return F.call_function("div", position - 1, F.lit(size)) + 1
+    return F.call_function("div", _column(position) - 1, F.lit(size)) + 1
 
 
 def top_per_group(
@@ -112,5 +111,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> D
 
 def ordered_list(value: Column | str, order_by: Ordering) -> Column:
     """Aggregate that lists a group's values in order. The caller bounds the size of the group."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(*order_by, value.alias("_value"))))["_value"]
+    entries = F.collect_list(F.struct(*order_by, _column(value).alias("_value")))
+    return F.sort_array(entries)["_value"]
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -239,10 +239,8 @@ def plan_delivery_sync(
     images = unlogged = deliveries.before_images(chosen, lines, settings)
     if QTY_AUDIT_LOG in books:
         unlogged = drop_keys(images, books[QTY_AUDIT_LOG], ["order_line", "date_modified"])
-    writes = {
-        QTY_AUDIT_LOG: Append(unlogged.select(images.columns)),
-        "order_lines": Replace(deliveries.deliver_in_full(chosen, lines)),
-    }
+    log = {QTY_AUDIT_LOG: Append(unlogged.select(images.columns))}
+    writes = {"order_lines": Replace(deliveries.deliver_in_full(chosen, lines))}
     was_right = F.col("qty_delivered") == F.col("product_uom_qty")
     report = images.withColumns(
         {
@@ -250,7 +248,7 @@ def plan_delivery_sync(
             "outcome": F.when(was_right, "already_delivered").otherwise("delivered"),
         }
     )
-    return Changes(writes, report, ["order_line"], outcome_is("delivered"))
+    return Changes(writes, report, ["order_line"], outcome_is("delivered"), write_ahead=log)
 
 
 def sync_delivered_qty(
@@ -258,7 +256,7 @@ def sync_delivered_qty(
 ) -> DataFrame:
     """Set delivered to ordered quantity on all lines of listed orders, and log how they stood.
 
-    The log and the new lines become visible together, so no line changes without its before-image.
+    The log is committed first, so no line changes without its before-image.
     """
     books = Books(spark, data_dir, out_dir)
     return run_step(books, "sync_delivered_qty", settings, plan_delivery_sync).drop("outcome")

@@ -1,9 +1,13 @@
-"""Running a job's changes exactly once, and keeping its report."""
+"""Committing a job's changes together with its report.
+
+Every plan is idempotent: applied to books that it has already changed, it changes nothing more.
+Remembering which steps are done therefore only saves time; it is never needed for correctness.
+"""
 
 import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,8 @@ from cuadre.sources.output import Append, Write
 
 logger = logging.getLogger(__name__)
 
+_LAST_STEP = "last_step"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -25,41 +31,41 @@ class Changes:
     # The report columns that say which input a row is about, and the rows that changed something.
     subject: list[str]
     acted: Column
+    # Writes that must be safely stored before any of the others starts, such as an audit log.
+    write_ahead: dict[str, Write] = field(default_factory=dict)
+
+
+Plan = Callable[..., Changes]
 
 
-def run_step(
-    books: Books, job: str, settings: Settings, plan: Callable[..., Changes], **options: object
-) -> DataFrame:
+def run_step(books: Books, job: str, settings: Settings, plan: Plan, **options) -> DataFrame:
     """Commit `plan(books, settings, **options)` with its report, and return that report.
 
-    A step that this output folder has already seen, with the same settings, options and input,
-    is not run again. That is how a stopped run resumes and why a rerun changes nothing.
+    The report is stored in `reports/<job>` under the run date. The plan is skipped if the very
+    same request was the last one that the output folder saw.
     """
-    table, run_date = report_table(job), settings.run_date
-    mark = f"{job}@{run_date}"
-    request = hashlib.sha256(repr((settings, options, books.input_stamp)).encode()).hexdigest()
-
-    def stored_report() -> DataFrame:
-        return books.output.read(table).where(F.col("run_date") == run_date).drop("run_date")
-
-    if books.output.mark(mark) == request:
-        logger.info("%s is already done in %s", mark, books.output.path)
-        return stored_report()
-
-    changes = plan(books, settings, **options)
-    report = changes.report
-    if books.output.mark(mark):
-        report = _with_earlier_actions(changes, stored_report())
-    dated = report.withColumn("run_date", F.lit(run_date))
-    report_write = Append(dated, partition_by=("run_date",), slot=run_date.isoformat())
-    books.commit(changes.writes | {table: report_write}, {mark: request})
-    logger.info("%s wrote %s in %s", mark, ", ".join(changes.writes), books.output.path)
-    return stored_report()
-
-
-def report_table(job: str) -> str:
-    """The output table that holds a job's reports, partitioned by run date."""
-    return f"reports/{job}"
+    request, mark = _request(books, job, settings, options), _mark(job, settings)
+    if books.output.mark(_LAST_STEP) != request:
+        changes = plan(books, settings, **options)
+        if changes.write_ahead:
+            books.commit(changes.write_ahead)
+        report = changes.report
+        if books.output.mark(mark):
+            report = _with_earlier_actions(changes, _stored_report(books, job, settings))
+        dated = report.withColumn("run_date", F.lit(settings.run_date))
+        write = Append(dated, partition_by=("run_date",), slot=settings.run_date.isoformat())
+        marks = {mark: request, _LAST_STEP: request}
+        books.commit(changes.writes | {_report_table(job): write}, marks)
+        logger.info("%s changed %s in %s", mark, ", ".join(changes.writes), books.output.path)
+    return _stored_report(books, job, settings)
+
+
+def resume_step(books: Books, job: str, settings: Settings, plan: Plan, **options) -> DataFrame:
+    """Like `run_step`, for one step of a longer run: once done, it stays done."""
+    if books.output.mark(_mark(job, settings)) != _request(books, job, settings, options):
+        return run_step(books, job, settings, plan, **options)
+    logger.info("%s is already done in %s", _mark(job, settings), books.output.path)
+    return _stored_report(books, job, settings)
 
 
 def outcome_is(outcome: str) -> Column:
@@ -67,11 +73,28 @@ def outcome_is(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
+def _mark(job: str, settings: Settings) -> str:
+    return f"{job}@{settings.run_date}"
+
+
+def _request(books: Books, job: str, settings: Settings, options: dict) -> str:
+    return hashlib.sha256(repr((job, settings, options, books.feed_stamp())).encode()).hexdigest()
+
+
+def _report_table(job: str) -> str:
+    return f"reports/{job}"
+
+
+def _stored_report(books: Books, job: str, settings: Settings) -> DataFrame:
+    reports = books.output.read(_report_table(job))
+    return reports.where(F.col("run_date") == settings.run_date).drop("run_date")
+
+
 def _with_earlier_actions(changes: Changes, earlier: DataFrame) -> DataFrame:
     """A second run on one date finds the first one's work done; the day's report still shows it."""
     done_before = drop_keys(
         earlier.where(changes.acted), changes.report.where(changes.acted), changes.subject
     )
-    return drop_keys(changes.report, done_before, changes.subject).unionByName(
-        keep_keys(earlier, done_before, changes.subject)
-    ).select(changes.report.columns)
+    kept = keep_keys(earlier, done_before, changes.subject)
+    fresh = drop_keys(changes.report, done_before, changes.subject)
+    return fresh.unionByName(kept).select(changes.report.columns)

@@ -112,7 +112,8 @@ def _headers(credited: DataFrame, rules: Sequence[Rule], settings: Settings) ->
 
 def _mirrored_lines(books: Books, notes: DataFrame) -> DataFrame:
     """Copies of the lines printed on each reversed invoice."""
-    printed = books["move_lines"].where("on_document")
+    booking = ("on_document", "account_name", "balance", "date", "date_maturity")
+    printed = books["move_lines"].where("on_document").drop(*booking)
     originals = printed.withColumnsRenamed({"id": "source_line_id", "move_id": "reversed_entry_id"})
     return originals.join(notes.select("reversed_entry_id", "move_id"), "reversed_entry_id")
 
@@ -120,7 +121,8 @@ def _mirrored_lines(books: Books, notes: DataFrame) -> DataFrame:
 def _whole_order_lines(books: Books, notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All lines of each order, at the ordered quantity."""
     lines = books["order_lines"].join(notes.select("order_id", "rule", "move_id"), "order_id")
-    return lines_from_order(lines.withColumn("discount", _discount(rules)), "product_uom_qty")
+    repriced = lines.withColumn("discount", _discount(rules))
+    return lines_from_order(repriced, F.col("product_uom_qty"))
 
 
 def _unit_lines(
@@ -133,9 +135,8 @@ def _unit_lines(
     from_refund = net_of_tax("refunded_amt", "quantity", settings.vat_rate)
     price = _per_rule(rules, lambda r: from_refund if r.prices_from_refund else F.col("price_unit"))
     lines = books["order_lines"].join(refunded, "id")
-    return lines_from_order(
-        lines.withColumns({"price_unit": price, "discount": _discount(rules)}), "quantity"
-    )
+    repriced = lines.withColumns({"price_unit": price, "discount": _discount(rules)})
+    return lines_from_order(repriced, F.col("quantity"))
 
 
 def _discount(rules: Sequence[Rule]) -> Column:

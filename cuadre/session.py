@@ -13,7 +13,12 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     _SPLIT_SKEWED_JOINS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Streams accept rows however late, so their state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages; the default cache of 100 classes compiles them over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -1,6 +1,7 @@
 """The seller's books: a snapshot of the source tables, plus what jobs have written on top."""
 
-from functools import cached_property
+import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,12 @@ class Books:
         self.spark = spark
         # Output folders of earlier jobs, newest first, down to the snapshot that they rest on.
         self._layers = [OutputFolder(spark, data_dir)]
-        self._data_dir = self._layers[0].path
         while source := self._layers[-1].mark(_SOURCE_MARK):
             self._layers.append(OutputFolder(spark, source))
         self._snapshot = self._layers[-1].path
         self._output: OutputFolder | None = None
+        # The marks that tie the output folder to the books that it changes.
+        self._provenance: dict[str, str] = {}
         if out_dir is not None:
             self._output = self._open_output(out_dir)
 
@@ -51,7 +53,8 @@ class Books:
         output = OutputFolder(self.spark, out_dir)
         if any(output.path == layer.path for layer in self._layers):
             raise ValueError(f"{out_dir} is an input of this job; write to another folder")
-        if any(output.mark(name) not in (None, now) for name, now in self._provenance().items()):
+        self._provenance = {_SOURCE_MARK: self._layers[0].path, _ERP_MARK: self._stamp(_ERP_TABLES)}
+        if any(output.mark(name) not in (None, now) for name, now in self._provenance.items()):
             raise ValueError(f"{out_dir} holds changes to another snapshot; write to a new folder")
         self._layers.insert(0, output)
         return output
@@ -96,25 +99,21 @@ class Books:
         """The rows of one of the accountants' lists."""
         return self["work_lists"].where(F.col("list_name") == name)
 
-    @cached_property
-    def input_stamp(self) -> dict[str, str]:
-        """For each source table, text that changes when the table is delivered anew."""
-        folder = Folder(self.spark, self._snapshot)
-        inputs = [layer for layer in self._layers if layer is not self._output]
-
-        def stamp(table: str) -> str:
-            file = folder.stamp(f"{table}.parquet/_SUCCESS") or folder.stamp(f"{table}.parquet")
-            parts = [layer.parts(name) for layer in inputs for name in (table, _updates_of(table))]
-            return repr((file, parts))
-
-        return {table: stamp(table) for table in SOURCE_TABLES}
+    def feed_stamp(self) -> str:
+        """Text that changes whenever a feed, the lists or the shared folder are delivered anew."""
+        return self._stamp([table for table in SOURCE_TABLES if table not in _ERP_TABLES])
 
-    def _provenance(self) -> dict[str, str]:
-        """The marks that tie an output folder to the books that it changes."""
-        erp_stamp = " ".join(self.input_stamp[table] for table in _ERP_TABLES)
-        return {_SOURCE_MARK: self._data_dir, _ERP_MARK: erp_stamp}
-
-    def check_schemas(self, tables: list[str]) -> None:
+    def _stamp(self, tables: Sequence[str]) -> str:
+        folder = Folder(self.spark, self._snapshot)
+        files = [
+            folder.stamp(f"{table}.parquet/_SUCCESS") or folder.stamp(f"{table}.parquet")
+            for table in tables
+        ]
+        names = [*tables, *map(_updates_of, tables)]
+        parts = [part for layer in self._layers for name in names for part in layer.parts(name)]
+        return hashlib.sha256(repr((files, parts)).encode()).hexdigest()
+
+    def check_schemas(self, tables: Sequence[str]) -> None:
         """Raise `SchemaError` unless the snapshot's files have every declared column and type."""
         problems = []
         for table in tables:
@@ -126,7 +125,7 @@ class Books:
 
     def commit(self, writes: dict[str, Write], marks: dict[str, str | int] | None = None) -> None:
         """Change several tables together or not at all."""
-        stored = {}
+        output, stored = self.output, {}
         for table, write in writes.items():
             updates = _updates_of(table)
             if isinstance(write, Update):
@@ -138,7 +137,7 @@ class Books:
                 stored[table] = write
                 if isinstance(write, Replace) and updates in self:
                     stored[updates] = Replace(self._stored(updates).limit(0))
-        self.output.commit(stored, self._provenance() | (marks or {}))
+        output.commit(stored, self._provenance | (marks or {}))
 
 
 def _updates_of(table: str) -> str:

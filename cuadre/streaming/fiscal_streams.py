@@ -11,11 +11,11 @@ from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_running_total
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
-from cuadre.sources.output import Append, open_output
+from cuadre.sources.output import open_output
 from cuadre.sources.schemas import ID, TEXT, TIME, record
 from cuadre.sources.shared_folder import xml_files
 from cuadre.streaming.runner import Landing, catch_up
-from cuadre.streaming.upserts import KeyedTable
+from cuadre.streaming.upserts import KeyedTable, append_or_compact
 
 _COVERAGE = record(order_name=TEXT, document_count=ID, unit_count=ID, last_issued=TIME, status=TEXT)
 _ARRIVALS = record(path=TEXT, uuid=TEXT, issued_at=TIME, delay_seconds=ID, size=ID)
@@ -58,8 +58,7 @@ def follow_fiscal_unit_coverage(
     def compare(changed: DataFrame) -> DataFrame:
         return lookup(open_orders, changed, "folio").withColumn("status", status)
 
-    catch_up(books.output, table.name, table.mirror(per_folio, compare))
-    return table.read()
+    return catch_up(landing, table, table.mirror(per_folio, compare))
 
 
 def _units_to_invoice(books: Books) -> DataFrame:
@@ -93,15 +92,16 @@ def follow_fiscal_file_arrivals(
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        touched = batch
+        # The batch is used several times, and its source holds whole files.
+        touched = batch = stage(batch)
         if _SIGHTINGS in table.output:
             touched = keep_keys(table.output.read(_SIGHTINGS), batch, "uuid").unionByName(batch)
         matched = match_files_to_issues(touched.distinct(), within_days)
-        table.upsert(matched, batch_id, also={_SIGHTINGS: Append(batch)})
+        seen = append_or_compact(table.output, _SIGHTINGS, batch, lambda rows: rows.distinct())
+        table.upsert(matched, batch_id, also={_SIGHTINGS: seen})
 
     sightings = files.unionByName(issues, allowMissingColumns=True)
-    catch_up(table.output, table.name, sightings.writeStream.foreachBatch(match_batch))
-    return table.read()
+    return catch_up(landing, table, sightings.writeStream.foreachBatch(match_batch))
 
 
 def match_files_to_issues(sightings: DataFrame, within_days: int) -> DataFrame:

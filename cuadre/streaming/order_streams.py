@@ -33,5 +33,4 @@ def follow_order_states(
         )
     )
     unreadable = lines.where(~F.col("valid")).select("path", "line_no", "raw")
-    catch_up(table.output, table.name, table.mirror(states), rejected=unreadable)
-    return table.read()
+    return catch_up(landing, table, table.mirror(states), rejected=unreadable)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.amounts import borderline, matches, or_zero, total
 from cuadre.functions.dates import day_of
 from cuadre.operators.joins import lookup
-from cuadre.operators.lineage import checkpoint
+from cuadre.operators.lineage import stage
 from cuadre.refunds.feeds import (
     MODIFIED,
     REFUND_GROUP,
@@ -53,14 +53,13 @@ def follow_payment_refund_totals(
     def add_batch(payments: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        added = checkpoint(payment_groups(payments, books["market_orders"]).select(_TOTALS.names))
-        before = table.read().join(added, REFUND_GROUP, "left_semi")
+        added = stage(payment_groups(payments, books["market_orders"]).select(_TOTALS.names))
+        before = table.read(only=added)
         merged = added.unionByName(before).groupBy(*REFUND_GROUP).agg(*merged_payment_totals())
         table.upsert(merged, batch_id)
 
     refunds = refunded_payments(landing.stream(spark, "payments"))
-    catch_up(books.output, table.name, refunds.writeStream.foreachBatch(add_batch))
-    return table.read()
+    return catch_up(landing, table, refunds.writeStream.foreachBatch(add_batch))
 
 
 def follow_weekly_refund_windows(
@@ -86,8 +85,7 @@ def follow_weekly_refund_windows(
         )
         .withColumn("window_start", day_of("window.start"))
     )
-    catch_up(table.output, table.name, table.mirror(windows), rejected=payments.where(~timed))
-    return table.read()
+    return catch_up(landing, table, table.mirror(windows), rejected=payments.where(~timed))
 
 
 def follow_settlement_refund_status(
@@ -126,5 +124,4 @@ def follow_settlement_refund_status(
         return orders.withColumns({"order_name": F.col("name"), "status": status})
 
     writer = table.mirror(refunds, classify)
-    catch_up(books.output, table.name, writer, rejected=rows.where(~readable))
-    return table.read()
+    return catch_up(landing, table, writer, rejected=rows.where(~readable))

@@ -1,5 +1,7 @@
 """Reading a landing folder as a stream, and running a job's streams until they have caught up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuadre.sources.output import OutputFolder
 from cuadre.sources.schemas import SOURCE_TABLES
+from cuadre.streaming.upserts import KeyedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # By default Spark skips a file whose modification time is a week behind the newest one.
 _NEVER_TOO_OLD = "36500d"
 
@@ -18,6 +22,8 @@ class Landing:
 
     path: str
     files_per_batch: int = 1000
+    # Spark fixes this for good at a stream's first start; by default, the shuffle partitions.
+    state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's rows as they arrive, with its declared schema."""
@@ -29,29 +35,43 @@ class Landing:
         )
 
 
-def quarantine_path(output: OutputFolder, job: str) -> str:
-    """Where a job sets unusable rows aside, as a plain Parquet folder."""
-    return f"{output.path}/quarantine/{job}"
+def quarantine_path(output: OutputFolder, table: str) -> str:
+    """Where a table's stream sets unusable rows aside, as a plain Parquet folder."""
+    return f"{output.path}/quarantine/{table}"
 
 
 def catch_up(
-    output: OutputFolder, job: str, writer: DataStreamWriter, rejected: DataFrame | None = None
-) -> None:
-    """Process whatever has arrived since the job last ran in `output`, batch by batch, then stop.
+    landing: Landing, table: KeyedTable, writer: DataStreamWriter, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Feed `table` whatever has arrived since the last call, batch by batch, and return it.
 
-    `rejected` rows go to the job's quarantine through Spark's file sink, which writes each once.
+    `rejected` rows go to the table's quarantine through Spark's file sink, which writes each once.
     """
-    writers = {job: writer}
+    output, writers = table.output, {table.name: writer}
     if rejected is not None:
-        sink = rejected.writeStream.format("parquet").option("path", quarantine_path(output, job))
-        writers[f"{job}_quarantine"] = sink
+        folder = quarantine_path(output, table.name)
+        sink = rejected.writeStream.format("parquet").option("path", folder)
+        writers[f"{table.name}_quarantine"] = sink
     queries = []
     try:
-        for name, stream in writers.items():
-            stream = stream.option("checkpointLocation", f"{output.path}/_streams/{name}")
-            queries.append(stream.trigger(availableNow=True).start())
+        with _state_partitions(output.spark, landing.state_partitions):
+            for name, stream in writers.items():
+                stream = stream.option("checkpointLocation", f"{output.path}/_streams/{name}")
+                queries.append(stream.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    return table.read()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream has no option for this; it copies the session's settings when it starts."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -14,7 +14,16 @@ from cuadre.sources.output import Append, OutputFolder, Replace, Write
 # Set this column to true on a row to remove its key from the table.
 DELETE = "_delete"
 _BATCH = "_batch"
-_MAX_PARTS = 16
+_MAX_PARTS = 32
+
+
+def append_or_compact(
+    output: OutputFolder, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+) -> Write:
+    """Add a batch's rows to a table or, once it has many parts, rewrite it through `compact`."""
+    if len(output.parts(table)) < _MAX_PARTS:
+        return Append(rows)
+    return Replace(compact(output.read(table).unionByName(rows)))
 
 
 class KeyedTable:
@@ -29,11 +38,15 @@ class KeyedTable:
         self._columns = schema.names
         self._stored_schema = StructType(list(schema)).add(DELETE, "boolean").add(_BATCH, "long")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if self.name not in self.output:
-            return conform(self.output.spark.range(0), self._stored_schema).select(self._columns)
-        return self._current(self.output.read(self.name)).select(self._columns)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `only`, just those of the keys that it holds."""
+        if self.name in self.output:
+            versions = self.output.read(self.name)
+        else:
+            versions = conform(self.output.spark.range(0), self._stored_schema)
+        if only is not None:
+            versions = versions.join(only, self.key, "left_semi")
+        return self._current(versions).select(self._columns)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch was committed. Spark delivers it again if it stopped just after."""
@@ -43,9 +56,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, also: dict[str, Write] | None = None) -> None:
         """Store a batch's rows, one per key, in one commit with the writes in `also`."""
         rows = conform(rows.withColumn(_BATCH, F.lit(batch_id)), self._stored_schema)
-        write: Write = Append(rows)
-        if len(self.output.parts(self.name)) >= _MAX_PARTS:
-            write = Replace(self._current(self.output.read(self.name).unionByName(rows)))
+        write = append_or_compact(self.output, self.name, rows, self._current)
         self.output.commit({self.name: write} | (also or {}), {f"{self.name}.batch": batch_id})
 
     def mirror(

@@ -146,3 +146,25 @@ def test_lists_are_applied_in_the_order_given(spark, faulty_books):
     assert_same_rows(report.select("move_id", "field"), [(1, "state")])
     with pytest.raises(ValueError, match="unknown correction lists"):
         plans.correction_run(spark, faulty_books, lists=["link"])
+
+
+def test_a_stop_between_log_and_lines_loses_and_repeats_nothing(
+    spark, faulty_books, out_dir, monkeypatch
+):
+    commit = Books.commit
+
+    def commit_or_crash(books, writes, marks=None):
+        if "order_lines" in writes:
+            raise OSError("crash made up for the test")
+        commit(books, writes, marks)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Books, "commit", commit_or_crash)
+        plans.sync_delivered_qty(spark, faulty_books, out_dir)
+    logged = Books(spark, out_dir)["qty_audit_log"]
+    assert_same_rows(logged.select("order_line", "qty_delivered"), [(1, 0)])
+
+    plans.sync_delivered_qty(spark, faulty_books, out_dir)
+    books = Books(spark, out_dir)
+    assert_same_rows(books["qty_audit_log"], logged)
+    assert_same_rows(books["order_lines"].select("id", "qty_delivered"), [(1, 2), (2, 0)])

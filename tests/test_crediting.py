@@ -200,3 +200,19 @@ def test_lists_and_a_trial_limit_narrow_a_run(spark, make_books):
 def test_rules_need_distinct_numbers(spark, make_books):
     with pytest.raises(ValueError, match="same number"):
         reports.refund_candidates(spark, make_books(), rules=ALL_RULES[:1] * 2)
+
+
+def test_an_invoice_posted_in_between_is_credited_on_the_same_day(spark, make_books, out_dir):
+    data_dir = make_books(
+        sale_orders=[order(1)],
+        moves=[invoice(1, "PV1", state="draft")],
+        move_lines=[move_line(1, 1), move_line(2, move_id=2)],
+        settlements=[settlement("M1", 116)],
+        work_lists=listed("post", "move_id", 1),
+    )
+    credit = plans.credit_full_individual_settlements
+    assert credit(spark, data_dir, out_dir).first().outcome == "not_posted"
+    plans.post_documents(spark, data_dir, out_dir)
+    assert credit(spark, data_dir, out_dir).first().outcome == "created"
+    # Id 2 is passed over, because a stray ledger line still points to it.
+    assert Books(spark, out_dir)["documents"].first().id == 3
