@@ -227,7 +227,7 @@ def product_refund_rates(
     goods = books["order_lines"].where(is_goods(settings))
     sold = goods.select("order_id", "product_id").distinct()
     rates = (
-        sold.join(orders.withColumnRenamed("id", "order_id"), "order_id")
+        lookup(sold, orders.withColumnRenamed("id", "order_id"), "order_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("order_count"), F.count_if("refunded").alias("refunded_orders"))
         .join(books["products"].selectExpr("id AS product_id", "category"), "product_id")

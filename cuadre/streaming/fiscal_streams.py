@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cuadre.functions.amounts import billable_units
 from cuadre.functions.dates import seconds_between
 from cuadre.functions.erp import awaits_invoice
+from cuadre.operators.as_of import with_next_event
 from cuadre.operators.joins import keep_keys, lookup
 from cuadre.operators.lineage import stage
-from cuadre.operators.ranking import with_running_total
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.output import open_output
@@ -96,7 +96,7 @@ def follow_fiscal_file_arrivals(
         touched = batch = stage(batch)
         if _SIGHTINGS in table.output:
             touched = keep_keys(table.output.read(_SIGHTINGS), batch, "uuid").unionByName(batch)
-        matched = match_files_to_issues(touched.distinct(), within_days)
+        matched = _match_files(touched, within_days)
         seen = append_or_compact(table.output, _SIGHTINGS, batch, lambda rows: rows.distinct())
         table.upsert(matched, batch_id, also={_SIGHTINGS: seen})
 
@@ -104,26 +104,17 @@ def follow_fiscal_file_arrivals(
     return catch_up(landing, table, sightings.writeStream.foreachBatch(match_batch))
 
 
-def match_files_to_issues(sightings: DataFrame, within_days: int) -> DataFrame:
-    """For each file, the earliest issue of its uuid in the days before it. Issues have no `path`.
-
-    Each file is placed on its uuid's timeline at the start of that span, and the issue that comes
-    next is its only candidate: one row per file, however many issues and files share a uuid.
-    """
-    is_issue = F.col("path").isNull()
-    span_start = F.col("time") - F.make_dt_interval(F.lit(within_days))
-    timeline = with_running_total(
-        sightings.withColumn("at", F.when(is_issue, F.col("time")).otherwise(span_start)),
-        ["uuid"],
-        ["at", F.asc_nulls_last("path")],
-        is_issue.cast("int"),
-        "issue_no",
+def _match_files(sightings: DataFrame, within_days: int) -> DataFrame:
+    """For each file, the earliest issue of its uuid in the days before it. Issues have no path."""
+    files = sightings.where(F.col("path").isNotNull()).withColumns(
+        {
+            "modified_at": F.col("time"),
+            "time": F.col("time") - F.make_dt_interval(F.lit(within_days)),
+        }
     )
-    issues = timeline.where(is_issue).selectExpr("uuid", "issue_no", "time AS issued_at")
+    issues = sightings.where(F.col("path").isNull())
     return (
-        timeline.where(~is_issue)
-        .withColumn("issue_no", F.col("issue_no") + 1)
-        .join(issues, ["uuid", "issue_no"])
-        .where(F.col("issued_at") <= F.col("time"))
-        .withColumn("delay_seconds", seconds_between("issued_at", "time"))
+        with_next_event(files, issues, "uuid", "time", "issued_at")
+        .where(F.col("issued_at") <= F.col("modified_at"))
+        .withColumn("delay_seconds", seconds_between("issued_at", "modified_at"))
     )

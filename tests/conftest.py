@@ -11,6 +11,12 @@ from cuadre.session import build_session
 from tests.messy_books import write_messy_books
 from tests.rows import write_tables
 
+# Plan small tables as large ones are planned: in several partitions, and without broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,10 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # The suite runs thousands of small queries, whose history would fill the default heap.
-        "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedJobs": "10",
-        "spark.ui.retainedStages": "10",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
@@ -79,10 +82,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plan small tables as large ones are planned: in several partitions, without broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    """Apply `AS_IF_LARGE` for one test."""
+    configure(AS_IF_LARGE)

@@ -1,5 +1,6 @@
 """Every job and report that has a SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,19 +9,36 @@ import cuadre
 from cuadre.cli import commands
 from cuadre.definitions import definition
 from tests.comparison import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 DEFINED = sorted(set(commands()) & {p.stem for p in Path(cuadre.__file__).parent.rglob("*.sql")})
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_matches_definition_on_sample_books(spark, sample_dir, name):
-    assert assert_matches_sql(commands()[name](spark, sample_dir), definition(name), sample_dir) > 0
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since each mostly waits on small stages.
+
+    The messy books are also planned as if they were large.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "messy_dir":
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
+
+    def compare(name):
+        return assert_matches_sql(commands()[name](session, data_dir), definition(name), data_dir)
+
+    selected = {item.name for item in request.session.items}
+    names = [n for n in DEFINED if f"test_matches_its_definition[{request.param}-{n}]" in selected]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_definition_on_messy_books(spark, messy_dir, name):
-    assert assert_matches_sql(commands()[name](spark, messy_dir), definition(name), messy_dir) > 0
+def test_matches_its_definition(comparisons, name):
+    rows_compared = comparisons[name].result()
+    assert rows_compared > 0
 
 
 def test_unknown_definition_is_an_error():
