@@ -164,7 +164,9 @@ def reinvoice_per_unit(
 ) -> DataFrame:
     """Invoice the folios on the list `reinvoice` unit by unit, even for invoiced orders.
 
-    Documents of any date count, and reach their order through the order register.
+    Documents of any date count, and reach their order through the order register. Only invoices
+    that these jobs created keep a document from being used again, not those in the ERP snapshot,
+    so take a folio off the list once its invoices have reached the ERP.
     """
     books = Books(spark, data_dir, out_dir)
     report = run_step(books, "reinvoice_per_unit", settings, plan_reinvoice)

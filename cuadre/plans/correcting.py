@@ -74,7 +74,7 @@ def plan_redate(books: Books, settings: Settings) -> Changes:
         F.col("invoice_date").alias("new_date"),
         F.col("invoice_payment_term_id").alias("new_term"),
     )
-    return Changes({"moves": write}, report, ["move_id"], outcome_is("redated"))
+    return Changes({"moves": write}, report, ["move_id"], ~F.equal_null("old_date", "new_date"))
 
 
 def redate_drafts(

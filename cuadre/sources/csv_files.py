@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-# Quotes are doubled inside quoted cells, which may span lines. Padding is part of the value.
+from cuadre.functions.text import base64_line
+
+# Quotes are doubled inside quoted cells, and padding is part of the value. Cells may span lines,
+# so each file is read by one task: deliver a large feed as many files.
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,5 +33,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of files that spreadsheets and `read_csv` can open."""
-    rows.write.options(**_DIALECT).csv(path)
+    """Write a new folder of files for spreadsheets, with lists as JSON and bytes as Base64."""
+    encoders = {ArrayType: F.to_json, StructType: F.to_json, BinaryType: base64_line}
+    encoded = {
+        field.name: encoders[type(field.dataType)](field.name)
+        for field in rows.schema
+        if type(field.dataType) in encoders
+    }
+    rows.withColumns(encoded).write.options(**_DIALECT).csv(path)

@@ -36,3 +36,10 @@ def test_a_report_takes_a_period_and_rules(make_books, tmp_path):
     folders = ["--data", data_dir, "--save", str(tmp_path / "report"), "--format", "csv"]
     main(["refund_candidates", *folders, "--period", "2024-02-01", "2024-02-29", "--rules", "3"])
     assert [row["order_name"] for row in saved_rows(tmp_path / "report")] == ["PV1"]
+
+
+def test_lists_are_saved_to_a_spreadsheet_as_json(make_books, tmp_path):
+    data_dir = make_books(sale_orders=[order(1)], moves=[credit_note(id, "PV1") for id in (8, 9)])
+    folders = ["--data", data_dir, "--save", str(tmp_path / "report")]
+    main(["overcredited_orders", *folders, "--format", "csv"])
+    assert [row["note_ids"] for row in saved_rows(tmp_path / "report")] == ["[8,9]"]

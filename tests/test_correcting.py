@@ -118,6 +118,13 @@ def test_a_correction_changes_only_its_cells_even_if_applied_twice(
     assert changed_cells(Books(spark, once), Books(spark, twice)) == {}
 
 
+@pytest.mark.parametrize("job", EXPECTED_CHANGES)
+def test_a_second_run_on_one_date_keeps_the_first_ones_report(spark, faulty_books, out_dir, job):
+    first = job(spark, faulty_books, out_dir)
+    plans.merge_order_changes(spark, faulty_books, out_dir)
+    assert_same_rows(job(spark, faulty_books, out_dir), first)
+
+
 def test_a_longer_list_logs_no_line_twice(spark, faulty_books, make_books, out_dir):
     plans.sync_delivered_qty(spark, faulty_books, out_dir)
     make_books(work_lists=listed("sync_delivered", "so_name", "PV1", "PV2"))
