@@ -57,7 +57,7 @@ class PieceEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._cut_at_spaces:
-            is_cut[self._word_edges(data)] = True
+            is_cut[self._word_edges(data, text_ends=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
 
         known = len(self._pieces)
@@ -72,11 +72,12 @@ class PieceEncoder:
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _word_edges(self, data: bytes) -> np.ndarray:
-        """The ASCII spaces that surely follow a word or precede one."""
+    def _word_edges(self, data: bytes, text_ends: np.ndarray) -> np.ndarray:
+        """The ASCII spaces that surely follow a word, or precede one in the same text."""
         spaces = 1 + np.flatnonzero(classify_bytes(data, _ASCII_SPACE)[1:-1].view(bool))
         values = np.frombuffer(data, np.uint8)
-        return spaces[self._ends_word[values[spaces - 1]] | self._begins_word[values[spaces + 1]]]
+        before_word = self._begins_word[values[spaces + 1]] & ~text_ends[spaces + 1]
+        return spaces[self._ends_word[values[spaces - 1]] | before_word]
 
 
 def id_type(packed: bool) -> str:
