@@ -80,8 +80,8 @@ def train_classifier(
 ) -> QualityModel:
     """Learn `labels(doc_id, quality)`, 0 or 1, from the texts of `docs(doc_id, text)`.
 
-    Null ids, null labels and labels without a document are ignored. Several labels of a document
-    count as their mean, and repeated rows once. With nothing to learn from, every score is 0.5.
+    Null ids, null labels and labels without a document are ignored. A repeated id counts once,
+    with its mean label and its greatest text. With nothing to learn from, every score is 0.5.
     The model does not depend on how the rows are ordered or partitioned.
     """
     spark = docs.sparkSession
@@ -166,10 +166,12 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    turn = F.xxhash64("doc_id", "text")
+    turn = F.xxhash64("doc_id", "text").alias("turn")
     labelled = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .select(F.pmod(turn, F.lit(training.shards)).alias("shard"), turn, "label", "text")
     )
     schema = "shard long, turn long, label double, slots array<int>, values array<float>"
@@ -191,7 +193,7 @@ def _learn_shard(shard: pa.Table, state: np.ndarray, training: Training) -> np.n
     sums, squares = state
     (all_slots, bounds), (all_values, _) = from_lists(shard["slots"]), from_lists(shard["values"])
     labels = shard["label"].to_numpy()
-    for row in np.unique(shard["turn"].to_numpy(), return_index=True)[1]:
+    for row in np.argsort(shard["turn"].to_numpy()):
         cells = slice(bounds[row], bounds[row + 1])
         slots, values = all_slots[cells], all_values[cells]
         before = squares[slots]
