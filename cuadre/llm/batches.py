@@ -21,7 +21,7 @@ def even_slices(sizes: np.ndarray, target: int) -> Iterator[slice]:
     """Runs of whole rows whose sizes add up to about `target`; a larger row is never cut."""
     ends = np.cumsum(sizes, dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    goals = np.linspace(0, total, -(-total // target) + 1)[1:-1]
+    goals = np.linspace(0, total, round(total / target) + 1)[1:-1]
     cuts = {0, *np.searchsorted(ends, goals, side="right").tolist(), len(ends)}
     return (slice(*bounds) for bounds in pairwise(sorted(cuts)))
 
@@ -32,7 +32,7 @@ def text_slices(texts: pa.Array, target_bytes: int) -> Iterator[slice]:
 
 
 def sized_batches(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `target_bytes` in their column `text`, or less."""
+    """The same rows in batches that hold about `target_bytes` in their column `text`."""
     for batch in batches:
         for rows in text_slices(batch["text"], target_bytes):
             yield batch[rows]

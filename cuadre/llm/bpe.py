@@ -2,27 +2,26 @@
 
 The vocabulary is a byte-level BPE file of the `tokenizers` library, and the results equal that
 library's. It supplies only the normaliser and the split into words; the merges are applied by
-`bpe_trie`, to the distinct words of each task. No text is shuffled. The file is read where the
-job is submitted and is broadcast, so executors need no copy of it.
+`bpe_trie`, to the distinct words that a worker meets. No text is shuffled. The file is read where
+the job is submitted and is broadcast, so executors need no copy of it.
 """
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cuadre.llm.batches import as_lists, from_lists, sized_batches, text_slices
+from cuadre.llm.batches import as_lists, from_lists, sized_batches
 from cuadre.llm.bpe_trie import TrieEncoder
-from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, steps_of
+from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, per_worker, steps_of
 
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -34,16 +33,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, name: str = "token_id
     A null or empty text has no ids. No special token is added, but one that is spelt out in the
     text gets its id. All other columns, repeated rows and empty tables pass through unchanged.
     """
-    definition = _share_definition(docs, tokenizer_path)
+    codec, others = _shared_codec(docs, tokenizer_path), docs.drop(name)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = None
-        for texts in batches:
-            codec = codec or _Codec(definition.value)
-            parts = (codec.encode(texts[rows]) for rows in text_slices(texts, BATCH_BYTES))
-            yield pa.concat_arrays([as_lists(*part) for part in parts])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, BATCH_BYTES):
+            yield batch.append_column(name, as_lists(*codec().encode(batch["text"])))
 
-    return docs.withColumn(name, F.arrow_udf(encode, "array<int>")("text"))
+    return others.mapInArrow(encode, others.withColumn(name, F.lit(None).cast("array<int>")).schema)
 
 
 def decode_documents(
@@ -54,13 +50,10 @@ def decode_documents(
     Null and unknown ids are skipped, and a null or empty list gives the empty text. If the file
     names no decoder, the tokens are written as they stand, with a space between them.
     """
-    definition = _share_definition(encoded, tokenizer_path)
+    codec = _shared_codec(encoded, tokenizer_path)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = None
-        for lists in batches:
-            codec = codec or _Codec(definition.value)
-            yield codec.decode(*from_lists(lists))
+    def decode(lists: pa.Array) -> pa.Array:
+        return codec().decode(*from_lists(lists))
 
     return encoded.withColumn(name, F.arrow_udf(decode, "string")(F.array_compact(ids)))
 
@@ -71,15 +64,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, packed: bool = False
     The cases are those of `encode_documents` and `decode_documents`. With `packed`, the ids are
     one binary value of little-endian unsigned 32-bit integers.
     """
-    definition = _share_definition(docs, tokenizer_path)
+    codec = _shared_codec(docs, tokenizer_path)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in sized_batches(batches, BATCH_BYTES):
-            codec = codec or _Codec(definition.value)
-            ids, bounds = codec.encode(batch["text"])
+            ids, bounds = codec().encode(batch["text"])
             yield pa.record_batch(
-                [batch["doc_id"], id_column(ids, bounds, packed), codec.decode(ids, bounds)],
+                [batch["doc_id"], id_column(ids, bounds, packed), codec().decode(ids, bounds)],
                 ["doc_id", "token_ids", "decoded"],
             )
 
@@ -88,8 +79,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, packed: bool = False
     )
 
 
-def _share_definition(rows: DataFrame, tokenizer_path: str) -> Broadcast:
-    """Broadcast a tokenizer file, whose size is fixed by its vocabulary, if it is supported."""
+def _shared_codec(rows: DataFrame, tokenizer_path: str) -> Callable[[], "_Codec"]:
+    """A function that gives tasks the codec of a tokenizer file, if that is supported."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     config = json.loads(definition)
     model, added = config["model"], config["added_tokens"]
@@ -100,11 +91,11 @@ def _share_definition(rows: DataFrame, tokenizer_path: str) -> Broadcast:
     options += [key for key in _UNSUPPORTED_IN_TOKENS if any(token[key] for token in added)]
     if options:
         raise ValueError(f"{tokenizer_path} uses options that are not supported: {options}")
-    return rows.sparkSession.sparkContext.broadcast(definition)
+    return per_worker(rows.sparkSession, definition, _Codec)
 
 
 class _Codec:
-    """One task's encoder and decoder."""
+    """One worker's encoder and decoder."""
 
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)
@@ -132,12 +123,11 @@ class _Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         parts = list(map(self._split, pieces))
         words = {part for part in chain.from_iterable(parts) if isinstance(part, str)}
         ids = self._merges.encode(words) | {number: [number] for number in self._special.values()}
-        lists = [[token for part in piece for token in ids[part]] for piece in parts]
-        return pa.array(lists, pa.list_(pa.int32()))
+        return [[token for part in piece for token in ids[part]] for piece in parts]
 
     def _split(self, piece: str) -> list[str | int]:
         """A piece's words in the byte-level alphabet, with the ids of special tokens among them."""

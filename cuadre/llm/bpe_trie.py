@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 _WORD_END_SHIFT = 0x200
 _NO_TOKEN = -1
 _NEVER = float("inf")
-_MEMO_SIZE = 1 << 18
+_MEMO_SIZE = 1 << 17
 
 
 class _Node:

@@ -1,13 +1,17 @@
 """Tokenizing a stream of texts by encoding each distinct piece of text only once.
 
 A piece is a stretch whose tokens do not depend on its neighbours: for the usual tokenizers, a word
-with the white space before it and the punctuation after it.
+with the white space before it, or the punctuation after it.
 """
 
 from collections.abc import Callable
+from string import punctuation
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from cuadre.llm.batches import (
     MEGABYTE,
@@ -21,63 +25,85 @@ from cuadre.llm.batches import (
 
 BATCH_BYTES = 4 * MEGABYTE
 
-_CACHE_BYTES = 32 * MEGABYTE
+_CACHE_BYTES = 64 * MEGABYTE
 _CACHE_PIECES = 1_000_000
+_NEW_PIECES_AT_ONCE = 20_000
 
 # The words of tokenizers that drop white space: contractions, letters, single digits, symbols.
 _WORDS_WITHOUT_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
 _ALL_SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
-_ASCII_SPACE = byte_classes(lambda byte: byte in WHITESPACE)
+
+_Encoder = TypeVar("_Encoder")
+
+
+def per_worker(
+    spark: SparkSession, definition: str, build: Callable[[str], _Encoder]
+) -> Callable[[], _Encoder]:
+    """A function that gives tasks `build(definition)`, made only once in each Python worker.
+
+    The definition, a tokenizer file of fixed size, is broadcast. A worker keeps a broadcast value
+    for as long as its tasks use it, so an encoder that is stored beside it keeps its cache.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> _Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = build(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class PieceEncoder:
-    """Remembers the token ids of the pieces that one task has met.
+    """Remembers the token ids of the pieces that it has met.
 
     `config` is the content of a `tokenizers` file. What is remembered is bounded: when the cache
     is full, its newer half, which holds the rarer pieces, is forgotten.
     """
 
     def __init__(self, config: dict) -> None:
-        self._cut_at_spaces = _breaks_at_spaces(config)
-        specials = [token["content"].encode() for token in config["added_tokens"]]
-        self._begins_word = ~np.isin(np.arange(256), [text[0] for text in _ALL_SPACES + specials])
-        self._ends_word = ~np.isin(np.arange(256), [space[-1] for space in _ALL_SPACES])
+        self._cut_rules = _cut_rules(config)
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(
-        self, texts: pa.Array, encode_new: Callable[[list[str]], pa.ListArray]
+        self, texts: pa.Array, encode_new: Callable[[list[str]], list[list[int]]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds of each text's share of them.
 
-        `encode_new` is given only the pieces that are not remembered.
+        `encode_new` is given only the pieces that are not remembered, some at a time and sorted.
         """
         data, bounds = text_bytes(texts)
+        before, after = (classify_bytes(data, side) for side in self._cut_rules)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = before[:-1] & after[1:]
         is_cut[bounds] = True
-        if self._cut_at_spaces:
-            is_cut[self._word_edges(data, text_ends=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
-
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
-        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
-        encoded = encode_new([piece.decode(errors="replace") for piece in new])
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, encoded])
-        ids = self._ids.take(numbered.indices[known:])
-
-        while len(self._ids) > _CACHE_PIECES or self._ids.nbytes > _CACHE_BYTES:
-            half = len(self._ids) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        ids = self._look_up(pieces.dictionary, encode_new).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _word_edges(self, data: bytes, text_ends: np.ndarray) -> np.ndarray:
-        """The ASCII spaces that surely follow a word, or precede one in the same text."""
-        spaces = 1 + np.flatnonzero(classify_bytes(data, _ASCII_SPACE)[1:-1].view(bool))
-        values = np.frombuffer(data, np.uint8)
-        before_word = self._begins_word[values[spaces + 1]] & ~text_ends[spaces + 1]
-        return spaces[self._ends_word[values[spaces - 1]] | before_word]
+    def _look_up(
+        self, distinct: pa.Array, encode_new: Callable[[list[str]], list[list[int]]]
+    ) -> pa.ListArray:
+        met = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        unmet = np.flatnonzero(places < 0)
+        unmet = unmet[pc.sort_indices(distinct.take(unmet)).to_numpy()]
+        places[unmet] = len(self._pieces) + np.arange(len(unmet))
+
+        new, lists = distinct.take(unmet), [self._ids]
+        for start in range(0, len(new), _NEW_PIECES_AT_ONCE):
+            some = new[start : start + _NEW_PIECES_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = encode_new([piece.decode(errors="replace") for piece in some])
+            lists.append(pa.array(encoded, self._ids.type))
+        pieces, ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays(lists)
+        kept = len(ids)
+        while kept > _CACHE_PIECES or ids[:kept].nbytes + pieces[:kept].nbytes > _CACHE_BYTES:
+            kept //= 2
+        self._pieces, self._ids = pieces[:kept], ids[:kept]
+        return ids.take(places)
 
 
 def id_type(packed: bool) -> str:
@@ -100,10 +126,27 @@ def steps_of(config: dict, part: str) -> list[dict]:
     return step.get("normalizers") or step.get("pretokenizers") or [step]
 
 
-def _breaks_at_spaces(config: dict) -> bool:
+def _cut_rules(config: dict) -> tuple[bytes, bytes]:
+    """Two tables of bits. A text may be cut between two bytes if their entries share one.
+
+    That is before white space if what precedes is surely none, and between a letter or digit and
+    a punctuation mark that no special token has.
+    """
+    if not _breaks_at_word_edges(config):
+        return bytes(256), bytes(256)
+    space_ends = {space[-1] for space in _ALL_SPACES}
+    marks = set(punctuation).difference(*(token["content"] for token in config["added_tokens"]))
+    return (
+        byte_classes(lambda byte: (byte not in space_ends) | bytes([byte]).isalnum() << 1),
+        byte_classes(lambda byte: (byte in WHITESPACE) | (chr(byte) in marks) << 1),
+    )
+
+
+def _breaks_at_word_edges(config: dict) -> bool:
     """Whether cutting at the edges of words is known not to change this tokenizer's output."""
     for token in config["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])):
+        sees_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if sees_neighbours or any(map(str.isspace, token["content"])):
             return False
     normalizers = steps_of(config, "normalizer")
     match steps_of(config, "pre_tokenizer"):

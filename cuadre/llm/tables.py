@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from cuadre.session import split_skewed_joins
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a corpus folder, in a session that splits hot join keys."""
+    """The table `<name>.parquet` of a corpus folder.
+
+    Unless the user has decided otherwise, the session is set to split hot join keys and to hand
+    texts to Python in small batches, whose buffers lie outside the memory that Spark manages.
+    """
     split_skewed_joins(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,7 +14,7 @@ All numbers are little-endian.
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -27,25 +27,22 @@ from tokenizers import Tokenizer
 
 from cuadre.llm.batches import bounds_of, even_slices, sized_batches
 from cuadre.llm.framing import frame, unframe
-from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type
+from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, per_worker
 from cuadre.llm.shared_files import DraftFile, read_file, read_ranges, write_file
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_running_total
 from cuadre.sources.files import Folder
 
 _HEAD, _HEAD_BYTES = "<q?B", 10
-_PIECES_PER_CALL = 1_000
+_PIECES_PER_CALL = 200
 _FILES = "records string, offsets string, n_records long, n_tokens long"
 _SPANS = "records string, offset long, length long, n_records long, start long"
 
+_Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def write_token_records(
-    docs: DataFrame,
-    folder: str,
-    tokenizer_path: str,
-    end_id: int,
-    documents_per_task: int = 25_000,
-    file_bytes: int = 1 << 28,
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_bytes: int = 1 << 28
 ) -> None:
     """Encode every whole text of `(doc_id, text)`, append `end_id`, and write it to a new folder.
 
@@ -58,19 +55,18 @@ def write_token_records(
     target = Folder(spark, folder)
     if target.exists("manifest"):
         raise FileExistsError(f"{folder} already holds token records")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), _library_encoder)
     folder = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = _framed_records(batches, definition.value, end_id)
+        records = _framed_records(batches, encoder(), end_id)
         for first in records:
             yield _write_file(chain([first], records), folder, file_bytes)
 
-    tasks = max(spark.sparkContext.defaultParallelism, -(-docs.count() // documents_per_task))
     order = ["doc_id", "text_hash"]
     files = stage(
         docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-        .repartitionByRange(tasks, *order)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _FILES)
         .withColumn("place", F.monotonically_increasing_id())
@@ -87,7 +83,11 @@ def read_token_records(spark: SparkSession, folder: str, packed: bool = False) -
     value of little-endian unsigned 32-bit integers.
     """
     folder = Folder(spark, folder).path
-    return _read_spans(_spans(spark, folder, BATCH_BYTES), folder, packed)
+
+    def read(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _read_spans(_list_spans(files, folder, BATCH_BYTES), folder, packed)
+
+    return _one_file_per_task(spark, folder).mapInArrow(read, _records_schema(packed))
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = False) -> DataFrame:
@@ -96,21 +96,30 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = Fa
     Only the index is shuffled; each record is then fetched by a range read.
     """
     folder = Folder(spark, folder).path
-    draw = F.xxhash64(F.lit(seed), "start")
-    return _read_spans(_spans(spark, folder, None).orderBy(draw, "start"), folder, packed)
+    return (
+        _one_file_per_task(spark, folder)
+        .mapInArrow(partial(_list_spans, folder=folder, span_bytes=None), _SPANS)
+        .orderBy(F.xxhash64(F.lit(seed), "start"), "start")
+        .mapInArrow(partial(_read_spans, folder=folder, packed=packed), _records_schema(packed))
+    )
 
 
-def _framed_records(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[tuple[bytes, int]]:
-    """Each document's frame, and the number of ids in it."""
+def _library_encoder(definition: str) -> _Encode:
     # Spark gives a task one core, whereas the library would start a thread for each of the host's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, pieces = Tokenizer.from_str(definition), PieceEncoder(json.loads(definition))
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    pieces = PieceEncoder(json.loads(definition))
+    return partial(pieces.encode, encode_new=partial(_encode_pieces, tokenizer))
+
+
+def _framed_records(
+    batches: Iterator[pa.RecordBatch], encode: _Encode, end_id: int
+) -> Iterator[tuple[bytes, int]]:
+    """Each document's frame, and the number of ids in it."""
     for batch in sized_batches(batches, BATCH_BYTES):
-        ids, bounds = pieces.encode(batch["text"], partial(_encode_pieces, tokenizer))
+        ids, bounds = encode(batch["text"])
         ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
         payloads = [
@@ -120,12 +129,12 @@ def _framed_records(
         yield from zip(frame(payloads), np.diff(bounds).tolist())
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
     lists = []
     for start in range(0, len(pieces), _PIECES_PER_CALL):
         some = pieces[start : start + _PIECES_PER_CALL]
         lists += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return pa.array(lists, pa.list_(pa.int32()))
+    return lists
 
 
 def _payload(doc_id: int | None, ids: np.ndarray) -> bytes:
@@ -154,38 +163,42 @@ def _write_file(
     return pa.RecordBatch.from_pylist([row])
 
 
-def _spans(spark: SparkSession, folder: str, span_bytes: int | None) -> DataFrame:
-    """Byte ranges of whole records that cover all files; without `span_bytes`, one per record."""
-
-    def from_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            index = np.frombuffer(read_file(folder, file["offsets"]), "<i8")
-            index = index.reshape(file["n_records"] + 1, 2)
-            cuts = np.arange(len(index))
-            if span_bytes:
-                cuts = [0, *(run.stop for run in even_slices(np.diff(index[:, 0]), span_bytes))]
-            offsets, tokens_before = index[cuts].T
-            spans = {
-                "records": pa.repeat(file["records"], len(cuts) - 1),
-                "offset": offsets[:-1],
-                "length": np.diff(offsets),
-                "n_records": np.diff(cuts),
-                "start": file["start"] + tokens_before[:-1],
-            }
-            yield pa.record_batch(spans)
-
+def _one_file_per_task(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest")
-    one_per_task = manifest.repartitionByRange(manifest.count() or 1, "start")
-    return one_per_task.mapInArrow(from_index, _SPANS)
-
+    return manifest.repartitionByRange(manifest.count() or 1, "start")
+
+
+def _records_schema(packed: bool) -> str:
+    return f"doc_id long, start long, token_ids {id_type(packed)}"
+
+
+def _list_spans(
+    files: Iterator[pa.RecordBatch], folder: str, span_bytes: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Byte ranges of whole records that cover the files; without `span_bytes`, one per record."""
+    for file in chain.from_iterable(batch.to_pylist() for batch in files):
+        index = np.frombuffer(read_file(folder, file["offsets"]), "<i8")
+        index = index.reshape(file["n_records"] + 1, 2)
+        cuts = np.arange(len(index))
+        if span_bytes:
+            cuts = [0, *(run.stop for run in even_slices(np.diff(index[:, 0]), span_bytes))]
+        offsets, tokens_before = index[cuts].T
+        spans = {
+            "records": pa.repeat(file["records"], len(cuts) - 1),
+            "offset": offsets[:-1],
+            "length": np.diff(offsets),
+            "n_records": np.diff(cuts),
+            "start": file["start"] + tokens_before[:-1],
+        }
+        yield pa.record_batch(spans)
 
-def _read_spans(spans: DataFrame, folder: str, packed: bool) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in even_slices(batch["length"].to_numpy(), BATCH_BYTES):
-                yield _parse_spans(batch[some].to_pydict(), folder, packed)
 
-    return spans.mapInArrow(read, f"doc_id long, start long, token_ids {id_type(packed)}")
+def _read_spans(
+    spans: Iterator[pa.RecordBatch], folder: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
+    for batch in spans:
+        for some in even_slices(batch["length"].to_numpy(), BATCH_BYTES):
+            yield _parse_spans(batch[some].to_pydict(), folder, packed)
 
 
 def _parse_spans(spans: dict[str, list], folder: str, packed: bool) -> pa.RecordBatch:

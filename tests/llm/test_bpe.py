@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, sample_texts, with_clas
 
 TRICKY = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "́", "'s", "'", "é"]
 TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "a", "aa", "the", "Σ", "İ"]
-TRICKY += ["!", "!!", "...", "-", "12", "🙂", "漢", "ing", "“", "à", "ha", "o"]
+TRICKY += ["!", "!!", "...", "-", "12", "🙂", "漢", "ing", "“", "à", "ha", "o", ",", "_", "=\u0338"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
