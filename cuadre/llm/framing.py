@@ -17,6 +17,7 @@ _POLYNOMIAL = 0x82F63B78
 _MASK_OFFSET = 0xA282EAD8
 _ALL_ONES = 0xFFFFFFFF
 _LANE_BYTES = 128
+_LANES_IN_CACHE = 4096
 _HEADER, _HEADER_BYTES = "<QI", 12
 _FOOTER, _FOOTER_BYTES = "<I", 4
 
@@ -54,8 +55,10 @@ def crc32c(messages: Sequence[bytes]) -> np.ndarray:
     padded = b"".join(bytes(n) + _PREAMBLE + text for n, text in zip(padding.tolist(), messages))
     lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
     of_lane = np.zeros(len(lanes), np.uint32)
-    for table, column in zip(_TABLES, lanes.T):
-        of_lane ^= table.take(column)
+    for start in range(0, len(lanes), _LANES_IN_CACHE):
+        some = slice(start, start + _LANES_IN_CACHE)
+        for table, column in zip(_TABLES, lanes[some].T):
+            of_lane[some] ^= table.take(column)
 
     bounds = bounds_of((sizes + padding) // _LANE_BYTES)
     remainders, unfinished = of_lane[bounds[:-1]], np.arange(len(messages))

@@ -4,7 +4,9 @@ A piece is a stretch whose tokens do not depend on its neighbours: for the usual
 with the white space before it, or the punctuation after it.
 """
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from string import punctuation
 from typing import TypeVar
 
@@ -25,14 +27,15 @@ from cuadre.llm.batches import (
 
 BATCH_BYTES = 4 * MEGABYTE
 
-_CACHE_BYTES = 64 * MEGABYTE
-_CACHE_PIECES = 1_000_000
-_NEW_PIECES_AT_ONCE = 20_000
+_CACHE_BYTES = 48 * MEGABYTE
 
 # The words of tokenizers that drop white space: contractions, letters, single digits, symbols.
 _WORDS_WITHOUT_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ALL_SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+# No character of two bytes that begins with one of these is white space.
+_LEADS_WITHOUT_SPACES = range(0xC3, 0xE0)
 
+EncodePieces = Callable[[list[str]], Iterable[list[int]]]
 _Encoder = TypeVar("_Encoder")
 
 
@@ -63,47 +66,61 @@ class PieceEncoder:
 
     def __init__(self, config: dict) -> None:
         self._cut_rules = _cut_rules(config)
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
 
-    def encode(
-        self, texts: pa.Array, encode_new: Callable[[list[str]], list[list[int]]]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encode_new: EncodePieces) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds of each text's share of them.
 
-        `encode_new` is given only the pieces that are not remembered, some at a time and sorted.
+        `encode_new` is given only the pieces that are not remembered.
         """
         data, bounds = text_bytes(texts)
-        before, after = (classify_bytes(data, side) for side in self._cut_rules)
+        second_last, last, following = (classify_bytes(data, rule) for rule in self._cut_rules)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = before[:-1] & after[1:]
+        is_cut[2:-1] = (second_last[:-2] | last[1:-1]) & following[2:]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._look_up(pieces.dictionary, encode_new).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _look_up(
-        self, distinct: pa.Array, encode_new: Callable[[list[str]], list[list[int]]]
-    ) -> pa.ListArray:
-        met = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        ids, ends = text_bytes(self._look_up(pieces.dictionary, encode_new).take(pieces.indices))
+        while self._pieces.size + self._ids.size > _CACHE_BYTES:
+            self._pieces.halve()
+            self._ids.halve()
+        return np.frombuffer(ids, np.int32), ends[np.searchsorted(cuts, bounds)] // 4
+
+    def _look_up(self, distinct: pa.Array, encode_new: EncodePieces) -> pa.Array:
+        """Each piece's ids as bytes. The large cache is scanned and the small batch is hashed."""
+        met = pc.index_in(self._pieces.view(), distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         unmet = np.flatnonzero(places < 0)
-        unmet = unmet[pc.sort_indices(distinct.take(unmet)).to_numpy()]
-        places[unmet] = len(self._pieces) + np.arange(len(unmet))
-
-        new, lists = distinct.take(unmet), [self._ids]
-        for start in range(0, len(new), _NEW_PIECES_AT_ONCE):
-            some = new[start : start + _NEW_PIECES_AT_ONCE].to_numpy(zero_copy_only=False)
-            encoded = encode_new([piece.decode(errors="replace") for piece in some])
-            lists.append(pa.array(encoded, self._ids.type))
-        pieces, ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays(lists)
-        kept = len(ids)
-        while kept > _CACHE_PIECES or ids[:kept].nbytes + pieces[:kept].nbytes > _CACHE_BYTES:
-            kept //= 2
-        self._pieces, self._ids = pieces[:kept], ids[:kept]
-        return ids.take(places)
+        places[unmet] = len(met) + np.arange(len(unmet))
+        new = distinct.take(unmet).to_numpy(zero_copy_only=False)
+        encoded = encode_new([piece.decode(errors="replace") for piece in new])
+        self._ids.extend([array("i", ids).tobytes() for ids in encoded])
+        self._pieces.extend(new)
+        return self._ids.view().take(places)
+
+
+class _ByteStrings:
+    """A compact list that grows in place. No view of it may be alive while it changes."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), array("i", [0])
+
+    @property
+    def size(self) -> int:
+        return len(self._data)
+
+    def view(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers)
+
+    def extend(self, items: Sequence[bytes]) -> None:
+        self._bounds.extend(accumulate(map(len, items), initial=self._bounds.pop()))
+        self._data += b"".join(items)
+
+    def halve(self) -> None:
+        del self._bounds[(len(self._bounds) + 1) // 2 :]
+        del self._data[self._bounds[-1] :]
 
 
 def id_type(packed: bool) -> str:
@@ -126,17 +143,26 @@ def steps_of(config: dict, part: str) -> list[dict]:
     return step.get("normalizers") or step.get("pretokenizers") or [step]
 
 
-def _cut_rules(config: dict) -> tuple[bytes, bytes]:
-    """Two tables of bits. A text may be cut between two bytes if their entries share one.
+def keeps_every_byte(config: dict) -> bool:
+    """Whether a tokenizer only splits a text into words, each with the space before it."""
+    match steps_of(config, "normalizer"), steps_of(config, "pre_tokenizer"):
+        case [], [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
+            return True
+    return False
+
+
+def _cut_rules(config: dict) -> tuple[bytes, bytes, bytes]:
+    """Bits for the two bytes before a place and the one after it. A shared bit allows a cut.
 
-    That is before white space if what precedes is surely none, and between a letter or digit and
-    a punctuation mark that no special token has.
+    That is before white space if the character before is surely none, and between a letter or
+    digit and a punctuation mark that no special token has.
     """
     if not _breaks_at_word_edges(config):
-        return bytes(256), bytes(256)
+        return bytes(256), bytes(256), bytes(256)
     space_ends = {space[-1] for space in _ALL_SPACES}
     marks = set(punctuation).difference(*(token["content"] for token in config["added_tokens"]))
     return (
+        byte_classes(lambda byte: byte in _LEADS_WITHOUT_SPACES),
         byte_classes(lambda byte: (byte not in space_ends) | bytes([byte]).isalnum() << 1),
         byte_classes(lambda byte: (byte in WHITESPACE) | (chr(byte) in marks) << 1),
     )
@@ -150,8 +176,6 @@ def _breaks_at_word_edges(config: dict) -> bool:
             return False
     normalizers = steps_of(config, "normalizer")
     match steps_of(config, "pre_tokenizer"):
-        case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
-            return not normalizers
         case [
             {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": words}},
             {"type": "ByteLevel"},
@@ -160,4 +184,4 @@ def _breaks_at_word_edges(config: dict) -> bool:
             return words == _WORDS_WITHOUT_SPACE and all(
                 step == squeeze or step["type"] in ("NFC", "Lowercase") for step in normalizers
             )
-    return False
+    return keeps_every_byte(config)

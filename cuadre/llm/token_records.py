@@ -11,8 +11,9 @@ An output folder holds
 All numbers are little-endian.
 """
 
+import codecs
 import json
-import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -27,14 +28,26 @@ from tokenizers import Tokenizer
 
 from cuadre.llm.batches import bounds_of, even_slices, sized_batches
 from cuadre.llm.framing import frame, unframe
-from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, per_worker
+from cuadre.llm.pieces import (
+    BATCH_BYTES,
+    PieceEncoder,
+    id_column,
+    id_type,
+    keeps_every_byte,
+    per_worker,
+)
 from cuadre.llm.shared_files import DraftFile, read_file, read_ranges, write_file
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_running_total
 from cuadre.sources.files import Folder
 
 _HEAD, _HEAD_BYTES = "<q?B", 10
-_PIECES_PER_CALL = 200
+_ONE_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 _FILES = "records string, offsets string, n_records long, n_tokens long"
 _SPANS = "records string, offset long, length long, n_records long, start long"
 
@@ -105,13 +118,21 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = Fa
 
 
 def _library_encoder(definition: str) -> _Encode:
-    # Spark gives a task one core, whereas the library would start a thread for each of the host's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    """The library's encoding. A piece that is plainly one word goes straight to its BPE model."""
+    config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    pieces = PieceEncoder(json.loads(definition))
-    return partial(pieces.encode, encode_new=partial(_encode_pieces, tokenizer))
+    is_word, merge = re.compile(_ONE_WORD).fullmatch, tokenizer.model.tokenize
+    specials = (token["content"] for token in config["added_tokens"])
+    words_stay_whole = keeps_every_byte(config) and not any(map(is_word, specials))
+
+    def encode(piece: str) -> list[int]:
+        if words_stay_whole and is_word(piece):
+            symbols, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_SYMBOLS)
+            return [token.id for token in merge(symbols)]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return partial(PieceEncoder(config).encode, encode_new=partial(map, encode))
 
 
 def _framed_records(
@@ -120,26 +141,15 @@ def _framed_records(
     """Each document's frame, and the number of ids in it."""
     for batch in sized_batches(batches, BATCH_BYTES):
         ids, bounds = encode(batch["text"])
-        ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
-        bounds = bounds + np.arange(len(bounds))
-        payloads = [
-            _payload(doc_id, ids[start:end])
-            for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist()))
-        ]
-        yield from zip(frame(payloads), np.diff(bounds).tolist())
-
-
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
-    lists = []
-    for start in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[start : start + _PIECES_PER_CALL]
-        lists += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return lists
-
-
-def _payload(doc_id: int | None, ids: np.ndarray) -> bytes:
-    width = 2 if ids.max() < 1 << 16 else 4
-    return struct.pack(_HEAD, doc_id or 0, doc_id is None, width) + bytes(ids.astype(f"<u{width}"))
+        texts = (ids[start:end] for start, end in pairwise(bounds.tolist()))
+        payloads = list(map(partial(_payload, end_id=end_id), batch["doc_id"].to_pylist(), texts))
+        yield from zip(frame(payloads), (np.diff(bounds) + 1).tolist())
+
+
+def _payload(doc_id: int | None, ids: np.ndarray, end_id: int) -> bytes:
+    width = 2 if ids.max(initial=end_id) < 1 << 16 else 4
+    head = struct.pack(_HEAD, doc_id or 0, doc_id is None, width)
+    return head + ids.astype(f"<u{width}").tobytes() + end_id.to_bytes(width, "little")
 
 
 def _write_file(

@@ -20,6 +20,11 @@ CLASHING_NAMES = (
     " token_ids n_tokens label length shard"
 ).split()
 
+# Bits of text whose tokens depend on what stands beside them.
+TRICKY = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "\u0301", "'s", "'", "é"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "a", "aa", "the", "Σ", "İ"]
+TRICKY += ["!", "!!", "...", "-", "12", "🙂", "漢", "ing", "“", "à", "ha", "o", ",", "_", "=\u0338"]
+
 
 def prose(seed: int, words: int) -> str:
     """A text of common and invented words that has no long passage in common with another."""

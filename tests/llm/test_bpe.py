@@ -18,11 +18,7 @@ from cuadre.llm.bpe import _Codec, decode_documents, encode_and_decode, encode_d
 from cuadre.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from cuadre.llm.tables import tokenizer_file
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_texts, with_clashing_columns
-
-TRICKY = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "́", "'s", "'", "é"]
-TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "a", "aa", "the", "Σ", "İ"]
-TRICKY += ["!", "!!", "...", "-", "12", "🙂", "漢", "ing", "“", "à", "ha", "o", ",", "_", "=\u0338"]
+from tests.llm.corpus import ODD_ROWS, TRICKY, documents, prose, sample_texts, with_clashing_columns
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -59,7 +55,7 @@ def test_every_token_of_the_vocabulary_as_a_word(both):
 
 
 def test_a_full_cache_changes_nothing(both, monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHE_PIECES", 50)
+    monkeypatch.setattr(pieces, "_CACHE_BYTES", 900)
     for seed in range(5):
         assert_agree(both, [prose(seed, 200)])
 

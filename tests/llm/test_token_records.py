@@ -5,16 +5,23 @@ import struct
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from cuadre.llm.batches import as_lists
 from cuadre.llm.framing import crc32c, frame, unframe
 from cuadre.llm.queries import BYTE_TOKENIZER, stored_token_records
 from cuadre.llm.tables import tokenizer_file
-from cuadre.llm.token_records import read_shuffled, read_token_records, write_token_records
+from cuadre.llm.token_records import (
+    _library_encoder,
+    read_shuffled,
+    read_token_records,
+    write_token_records,
+)
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_texts, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, TRICKY, documents, prose, sample_texts, with_clashing_columns
 
 
 def bitwise_crc32c(message):
@@ -53,6 +60,14 @@ def test_a_frame_has_masked_checksums_and_shows_any_damage():
             unframe(damaged)
 
 
+def test_encoding_by_pieces_equals_encoding_whole_texts(encode):
+    draw = random.Random(2)
+    parts = [*TRICKY, *map(chr, range(0xB0, 0x110))]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    encoder = _library_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
+    assert as_lists(*encoder(pa.array(texts))).to_pylist() == list(map(encode, texts))
+
+
 def test_all_rows_are_read_back_in_order(spark, make_corpus, small_sample_dir, encode):
     rows = ODD_ROWS + sample_texts(spark, small_sample_dir)[::-1] + [(500, "a<|endoftext|> b")]
     corpus = make_corpus(documents=with_clashing_columns(documents(spark, rows)))
