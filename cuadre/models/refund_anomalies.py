@@ -16,8 +16,9 @@ from cuadre.refunds.feeds import order_refunds
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 
-# Signals are graded in whole levels up to this one, which bounds the table of their frequencies.
-_TOP_LEVEL = 1000
+# Signals are graded in steps of about one percent, so even the widest has a few thousand levels.
+_LEVELS_PER_LOG = 100
+_BEYOND_ALL_LEVELS = 2**31 - 1
 # A buyer's refund share is taken over this many more orders than they placed, to damp small counts.
 _PRIOR_ORDERS = 3
 
@@ -59,12 +60,13 @@ def refund_anomaly_scores(
     return refunds.join(scores, ["order_name", "feed"])
 
 
-def _whole_level(level: Column) -> Column:
-    return F.floor(F.least(level, F.lit(_TOP_LEVEL))).cast("int")
+def _whole_level(value: Column) -> Column:
+    """The logarithmic level of a value, without a ceiling. Null is more extreme than any."""
+    return F.coalesce(F.floor(F.log1p(value) * _LEVELS_PER_LOG), F.lit(_BEYOND_ALL_LEVELS))
 
 
 def _surprises(signals: DataFrame) -> DataFrame:
-    """The surprise of each feed, signal and level: at most `_TOP_LEVEL` + 1 rows per signal."""
+    """The surprise of each feed, signal and level, a table that does not grow with the refunds."""
     signal = Window.partitionBy("feed", "signal")
     as_extreme = F.sum("count").over(signal.orderBy(F.desc("level")))
     return (

@@ -1,4 +1,4 @@
-"""Reports that trade a stated error for summaries of a fixed size."""
+"""Reports on sets too large to list, from sketches with a stated error or by selection."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import seconds_between, year_month
 from cuadre.functions.erp import is_confirmed
 from cuadre.operators.joins import keep_keys
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_running_total
+from cuadre.operators.selection import kth_smallest
 from cuadre.refunds.feeds import MODIFIED, refunded_payments
 from cuadre.sources.books import Books
 
@@ -14,9 +16,7 @@ from cuadre.sources.books import Books
 _HLL_PRECISION = 14
 # A frequent-items sketch of this size is off by less than 0.1% of all items.
 _TRACKED_SKUS = 4096
-# An order's refunds are summarised by this many; a rank is then off by at most 0.5%.
-_DELAYS_PER_ORDER = 200
-_PERCENTILES = (50, 90, 99)
+_PERCENTILES = {"max_delay": 100, "p50": 50, "p90": 90, "p99": 99}
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,38 +68,42 @@ def approx_frequent_refunded_skus(
 
 
 def approx_refund_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per order month, how many seconds after the order its refunds arrive.
+    """Tell, per order month, how many seconds after the order its refunds arrive.
 
-    A refund counts for every order with its marketplace id that was placed before it. The count
-    and the longest delay are exact, and each percentile is a delay that really occurred.
+    A refund counts for every order with its marketplace id that was placed before it. If many
+    orders and many refunds share an id, those pairs are too many to form. But an order's delays
+    are a sorted sequence, so the percentiles are selected from these, and come out exact.
     """
     books = Books(spark, data_dir)
-    delays = (
-        _weighted_delays(books["sale_orders"], refunded_payments(books["payments"]))
-        .groupBy("ym", "delay")
-        .agg(F.sum("weight").alias("weight"))
+    timeline = stage(_timeline(books["sale_orders"], refunded_payments(books["payments"])))
+    is_refund = F.col("is_refund") == 1
+    refunds = timeline.where(is_refund).selectExpr("key", "later AS rank", "time AS refunded_at")
+    orders = timeline.where(~is_refund & (F.col("later") > 0) & F.col("time").isNotNull())
+    orders = orders.withColumn("ym", year_month("time"))
+    # One row per calendar month is broadcast.
+    counts = F.broadcast(orders.groupBy("ym").agg(F.sum("later").alias("refund_count")))
+    sequences = (
+        orders.join(counts, "ym")
+        .withColumn("percent", F.explode(F.lit(list(_PERCENTILES.values()))))
+        .withColumns({"size": F.col("later"), "k": F.expr("(refund_count * percent + 99) div 100")})
     )
-    ranked = with_running_total(delays, ["ym"], ["delay"], F.col("weight"), "rank")
-    counts = ranked.groupBy("ym").agg(F.sum("weight").alias("refund_count"))
 
-    def percentile(percent: int) -> Column:
-        reached = F.col("rank") * 100 >= F.col("refund_count") * percent
-        return F.min(F.when(reached, F.col("delay"))).alias(f"p{percent}")
+    def delay_at(rows: DataFrame, index: Column, name: str) -> DataFrame:
+        paired = rows.withColumn("rank", F.col("later") - index).join(refunds, ["key", "rank"])
+        return paired.select(*rows.columns, seconds_between("time", "refunded_at").alias(name))
 
-    # One row per calendar month is broadcast.
-    return (
-        ranked.join(F.broadcast(counts), "ym")
-        .groupBy("ym", "refund_count")
-        .agg(F.max("delay").alias("max_delay"), *map(percentile, _PERCENTILES))
+    values = (
+        F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(name)
+        for name, percent in _PERCENTILES.items()
     )
+    selected = kth_smallest(sequences, ["ym", "refund_count", "percent"], delay_at)
+    return selected.groupBy("ym", "refund_count").agg(*values)
 
 
-def _weighted_delays(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """`(ym, delay, weight)` rows that stand for all pairs of an order and a later refund.
+def _timeline(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The orders and refunds of each marketplace id (`key`), latest first, with a running count.
 
-    If many orders and many refunds share an id, the pairs are too many to form. On one timeline
-    per id, latest first, a running count gives each refund its rank and each order the number of
-    refunds after it. Those are cut into even runs, and the latest of a run stands for the run.
+    `later` gives a refund its rank, and an order the number of refunds after it.
     """
     refunds = refunds.where(F.col(MODIFIED).isNotNull()).select(
         F.col("order_id").alias("key"),
@@ -110,32 +114,10 @@ def _weighted_delays(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     orders = orders.selectExpr(
         "channel_order_id AS key", "date_order AS time", "0 AS is_refund", "id"
     )
-    timeline = with_running_total(
+    return with_running_total(
         keep_keys(orders, refunds, "key").unionByName(refunds),
         ["key"],
         [F.desc("time"), F.desc("is_refund"), "id"],
         F.col("is_refund"),
         "later",
     )
-    runs = F.least("later", F.lit(_DELAYS_PER_ORDER))
-
-    def refunds_before(run: Column) -> Column:
-        return F.call_function("div", run * F.col("later"), runs)
-
-    run = F.col("run")
-    probes = (
-        timeline.where((F.col("is_refund") == 0) & (F.col("later") > 0))
-        .withColumn("run", F.explode(F.sequence(F.lit(0), runs - 1)))
-        .select(
-            "key",
-            F.col("time").alias("ordered_at"),
-            (refunds_before(run) + 1).alias("rank"),
-            (refunds_before(run + 1) - refunds_before(run)).alias("weight"),
-        )
-    )
-    ranked = timeline.where(F.col("is_refund") == 1).selectExpr("key", "later AS rank", "time")
-    return probes.join(ranked, ["key", "rank"]).select(
-        year_month("ordered_at").alias("ym"),
-        seconds_between("ordered_at", "time").alias("delay"),
-        "weight",
-    )

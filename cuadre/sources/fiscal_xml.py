@@ -23,9 +23,9 @@ def with_xml_fields(files: DataFrame) -> DataFrame:
 def _stamp_and_total(content: str) -> Column:
     """The root's Total and the first stamp's UUID, as written; nulls for anything ill-formed.
 
-    Spark's `xpath` fails the job on a broken file and `from_xml` accepts a wrong root or trailing
-    junk, so this is the one place that calls Python per row. The functions are nested so that they
-    travel to the executors by value.
+    Elements may be in any namespace. Spark's `xpath` fails the job on a broken file and `from_xml`
+    accepts a wrong root or trailing junk, so this calls Python per row. The functions are nested
+    so that they travel to the executors by value.
     """
 
     def attributes(document: bytes) -> tuple[str | None, str | None]:
@@ -35,8 +35,8 @@ def _stamp_and_total(content: str) -> Column:
             root = ElementTree.fromstring(document.decode("utf-8"))
         except (ElementTree.ParseError, ValueError):
             return None, None
-        stamp = root.find("Timbre[@UUID]")
-        if root.tag != "Comprobante" or stamp is None:
+        stamp = root.find("{*}Timbre[@UUID]")
+        if root.tag.rpartition("}")[2] != "Comprobante" or stamp is None:
             return None, None
         return stamp.get("UUID"), root.get("Total")
 

@@ -93,6 +93,16 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, make_books)
     )
 
 
+def test_ever_larger_refunds_score_ever_higher(spark, make_books):
+    times = {1: 1, 2: 10, 3: 11, 4: 10_000, 5: 10**9}
+    data_dir = make_books(
+        sale_orders=[order(id) for id in times],
+        settlements=[settlement(f"M{id}", 116 * factor) for id, factor in times.items()],
+    )
+    scores = models.refund_anomaly_scores(spark, data_dir).select("order_name", "score")
+    assert_same_rows(scores, [(f"PV{id}", math.log(5 / (6 - id))) for id in times])
+
+
 def test_every_refund_of_messy_books_gets_a_score(spark, messy_dir):
     scores = models.refund_anomaly_scores(spark, messy_dir).where("score >= 0")
     refunds = run_sql(definition("order_refund_totals"), messy_dir).select(["order_name", "feed"])

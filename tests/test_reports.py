@@ -21,9 +21,12 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def test_fiscal_files_are_judged_one_by_one(spark, make_books):
     stamps = b'<Timbre/><Timbre UUID="aa"/><Timbre UUID="bb"/>'
     good = b'<Comprobante Total="115.995">' + stamps + b"</Comprobante>"
-    # All but the first two contents are corrupted on purpose, for the test.
+    prefixed = b'<c:Comprobante xmlns:c="urn:x" Total="116"><c:Timbre UUID="aa"/></c:Comprobante>'
+    # All but the first four contents are corrupted on purpose, for the test.
     statuses = {
         good: "ok",
+        prefixed: "ok",
+        good.replace(b" Total", b' xmlns="urn:x" Total'): "ok",
         b'\xef\xbb\xbf<?xml version="1.0" encoding="UTF-8"?>\r\n' + good + b"\r\n": "ok",
         good.replace(b'"aa"', b'"cc"'): "wrong_uuid",
         good.replace(b"115.995", b"115.994"): "wrong_total",
@@ -149,6 +152,24 @@ def test_delay_percentiles_are_within_one_percent_of_their_rank(spark, request,
             assert first_rank - slack <= share * row.refund_count <= last_rank + slack
 
 
+def test_delay_percentiles_are_exact_when_orders_and_refunds_share_one_id(spark, make_books):
+    draw, start = random.Random(1), datetime(2023, 5, 25)
+    ordered = [start + timedelta(hours=draw.randrange(300)) for _ in range(300)]
+    refunded = [start + timedelta(minutes=draw.randrange(40_000)) for _ in range(1000)]
+    refunded += refunded[:1] * 500
+    data_dir = make_books(
+        sale_orders=[order(n, channel_order_id="M", date_order=t) for n, t in enumerate(ordered)],
+        payments=[payment("M", 1, time=time) for time in refunded],
+    )
+    expected = []
+    for month in (5, 6):
+        pairs = ((o, r) for o in ordered if o.month == month for r in refunded if r >= o)
+        delays = sorted(int((r - o).total_seconds()) for o, r in pairs)
+        ranks = [math.ceil(len(delays) * percent / 100) for percent in (100, 50, 90, 99)]
+        expected.append((202300 + month, len(delays), *(delays[rank - 1] for rank in ranks)))
+    assert_same_rows(reports.approx_refund_delay_percentiles(spark, data_dir), expected)
+
+
 def test_the_audit_sample_is_even_and_repeatable(spark, make_books):
     moves = [invoice(id, journal_id=id // 200) for id in range(4010)]
     moves += [invoice(5000, state="draft"), invoice(5001, invoice_date=None)]
