@@ -15,7 +15,7 @@ from cuadre import models, plans, reports, streaming
 from cuadre.corrections.move_fields import CORRECTION_LISTS
 from cuadre.refunds.rules import ALL_RULES
 from cuadre.session import build_session
-from cuadre.settings import DEFAULTS, Period
+from cuadre.settings import DEFAULTS, Period, Settings, read_settings
 from cuadre.sources.csv_files import write_csv
 from cuadre.sources.warehouse import Warehouse
 from cuadre.streaming.runner import Landing
@@ -28,11 +28,18 @@ _FLAGS = {
     "data_dir": {"--data": {"required": True, "help": "the books, or an earlier output folder"}},
     "out_dir": {"--out": {"required": True, "help": "output folder; give it again to resume"}},
     "csv_dir": {"--csv": {"required": True, "help": "folder of the CSV files to load"}},
+    "books_dir": {"--data": {"help": "the books whose jobs are to see the loaded rows"}},
+    "line_breaks": {
+        "--line-breaks": {"action": argparse.BooleanOptionalAction, "help": "cells span lines"}
+    },
+    "list_name": {"--list": {"required": True, "help": "name of the work list to replace"}},
+    "tree": {"--tree": {"required": True, "help": "root of the folder to load"}},
     "real_folder": {"--real-folder": {"action": "store_true", "help": "--data is the tree itself"}},
     "lists": {"--lists": {"nargs": "+", "choices": CORRECTION_LISTS, "default": CORRECTION_LISTS}},
     "settings": {
-        "--run-date": _DAY | {"default": DEFAULTS.run_date},
-        "--period": _DAY | {"nargs": 2, "default": (DEFAULTS.period.start, DEFAULTS.period.end)},
+        "--settings": {"type": Path, "help": "TOML file of settings; other flags override it"},
+        "--run-date": _DAY,
+        "--period": _DAY | {"nargs": 2},
         "--trial-orders": {"type": int, "help": "create documents for only this many orders"},
     },
     "rules": {
@@ -51,19 +58,29 @@ _FLAGS = {
     },
 }
 
+
+def _settings(flags: argparse.Namespace) -> Settings:
+    given = {
+        "run_date": flags.run_date,
+        "period": flags.period and Period(*flags.period),
+        "trial_orders": flags.trial_orders,
+    }
+    base = read_settings(flags.settings) if flags.settings else DEFAULTS
+    return replace(base, **{name: value for name, value in given.items() if value is not None})
+
+
 # How each parameter's value is made from the parsed flags.
 _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
     "data_dir": lambda flags: flags.data,
     "out_dir": lambda flags: flags.out,
     "csv_dir": lambda flags: flags.csv,
+    "books_dir": lambda flags: flags.data,
+    "line_breaks": lambda flags: flags.line_breaks,
+    "list_name": lambda flags: flags.list,
+    "tree": lambda flags: flags.tree,
     "real_folder": lambda flags: flags.real_folder,
     "lists": lambda flags: flags.lists,
-    "settings": lambda flags: replace(
-        DEFAULTS,
-        run_date=flags.run_date,
-        period=Period(*flags.period),
-        trial_orders=flags.trial_orders,
-    ),
+    "settings": _settings,
     "rules": lambda flags: [
         replace(rule, allow_list=flags.allow_list, deny_list=flags.deny_list)
         for rule in ALL_RULES

@@ -130,7 +130,8 @@ def post_drafts(work_list: DataFrame, moves: DataFrame, settings: Settings) -> D
         "row_no",
     )
     posts = F.col("outcome") == "posted"
-    numbered = number_documents(listed.where(posts), moves, ["row_no"], settings.run_date)
+    turn = ["row_no", "move_id"]
+    numbered = number_documents(listed.where(posts), moves, turn, settings.run_date)
     return numbered.unionByName(listed.where(~posts), allowMissingColumns=True).select(
         "move_id", "outcome", "journal_id", "move_type", "number", "name"
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.erp import awaits_invoice
 from cuadre.functions.text import contains_ci
-from cuadre.operators.joins import drop_keys, keep_keys
+from cuadre.ledger.billed import billed_lines
+from cuadre.operators.joins import drop_keys, flag_keys, keep_keys
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
@@ -13,7 +14,7 @@ from cuadre.sources.books import Books
 def screen_orders(names: DataFrame, orders: DataFrame, allow_invoiced: bool = False) -> DataFrame:
     """Add `order_id` and `rejection` to distinct `order_name`s; the latter is null if eligible."""
     rejection = F.when(F.col("order_id").isNull(), "order_missing").when(
-        F.col("state") != "done", "wrong_state"
+        ~F.col("state").eqNullSafe("done"), "wrong_state"
     )
     if not allow_invoiced:
         rejection = rejection.when(F.col("invoice_count") > 0, "already_invoiced")
@@ -23,6 +24,17 @@ def screen_orders(names: DataFrame, orders: DataFrame, allow_invoiced: bool = Fa
     )
 
 
+def orders_to_screen(books: Books, check_ledger: bool) -> DataFrame:
+    """The orders. With `check_ledger`, one counts as invoiced also if an invoice bills a line."""
+    orders = books["sale_orders"]
+    if not check_ledger:
+        return orders
+    billed = billed_lines(books).selectExpr("order_id AS id")
+    return flag_keys(orders, billed, "id", "is_billed", skewed=False).withColumn(
+        "invoice_count", F.greatest("invoice_count", F.col("is_billed").cast("int"))
+    )
+
+
 def marketplace_ids(books: Books) -> DataFrame:
     """The order register's distinct pairs of `order_name` and `marketplace_order_id`."""
     return books["order_xref"].select("order_name", "marketplace_order_id").distinct()

@@ -14,7 +14,7 @@ from cuadre.ledger.documents import (
     record_documents,
 )
 from cuadre.ledger.ids import last_ids
-from cuadre.ledger.origins import origin_pages
+from cuadre.ledger.origins import origin_lists
 from cuadre.operators.ranking import Ordering, batch_number, with_position
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
@@ -48,7 +48,6 @@ def draft_global_invoices(
     billed = with_position(orders, order_by).withColumns(
         {"move_id": batch_no + last.move, "place": F.col("position") - (batch_no - 1) * batch_size}
     )
-    pages = origin_pages(billed, settings.names_per_origin_page)
     fields = {
         "name": "/",
         "state": "draft",
@@ -63,7 +62,7 @@ def draft_global_invoices(
         billed.groupBy("move_id")
         .agg(F.count("*").alias("order_count"))
         .withColumn("batch_no", F.col("move_id") - last.move)
-        .join(pages.where(F.col("page_no") == 1), "move_id")
+        .join(origin_lists(billed), "move_id")
         .withColumns({name: F.lit(value) for name, value in fields.items()})
     )
     places = billed.select("order_id", "move_id", "place")
@@ -72,5 +71,4 @@ def draft_global_invoices(
     dated = lines.withColumn("invoice_date", F.lit(settings.run_date))
     line_order = ["place", "sequence", "source_line_id"]
     documents = complete_documents(headers, dated, INVOICE, last, settings, line_order)
-    writes = record_documents(books, documents, billed, pages.where(F.col("page_no") > 1))
-    return GlobalInvoices(billed, documents, writes)
+    return GlobalInvoices(billed, documents, record_documents(books, documents, billed))

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import QUANTITY, billable_units, total
 from cuadre.functions.dates import day_of
-from cuadre.invoicing.eligibility import screen_orders
+from cuadre.invoicing.eligibility import orders_to_screen, screen_orders
+from cuadre.ledger.billed import held_uuids
 from cuadre.ledger.documents import DOCUMENTS
-from cuadre.operators.joins import flag_keys, lookup
-from cuadre.operators.lineage import checkpoint, stage
-from cuadre.operators.ranking import first_per_key, with_group_position, with_running_total
+from cuadre.operators.joins import flag_keys, lookup, union_all
+from cuadre.operators.lineage import stage
+from cuadre.operators.ranking import (
+    explode_range,
+    first_per_key,
+    with_group_position,
+    with_running_total,
+)
 from cuadre.sources.books import Books
 from cuadre.sources.shared_folder import fiscal_file_index
 
@@ -24,8 +30,11 @@ _ISSUE_ORDER = ["issued_at", "uuid"]
 _ORDER = ["order_id", "order_name"]
 
 
-def unit_items(lines: DataFrame) -> DataFrame:
-    """One item per billable unit. Lines are ranked before they are expanded into units."""
+def unit_items(lines: DataFrame, billed: DataFrame | None = None) -> DataFrame:
+    """One item per billable unit. Lines are ranked before they are expanded into units.
+
+    With `billed_lines` as `billed`, that many of a line's first units are marked `is_billed`.
+    """
     counted = lines.select(
         *_ORDER,
         "sequence",
@@ -36,8 +45,13 @@ def unit_items(lines: DataFrame) -> DataFrame:
     ranked = with_running_total(
         counted, ["order_id"], ["sequence", "order_line_id"], F.col("units"), "last_unit"
     )
-    ordinal = F.explode(F.sequence(F.col("last_unit") - F.col("units") + 1, "last_unit"))
-    return ranked.select(*_ORDER, "order_line_id", "price_unit", ordinal.alias("ordinal"))
+    before, is_billed = F.col("last_unit") - F.col("units"), F.lit(False)
+    if billed is not None:
+        ranked = ranked.join(billed.drop("order_id"), "order_line_id", "left")
+        is_billed = F.col("ordinal") - before <= F.ceil("billed")
+    return explode_range(ranked, before + 1, F.col("last_unit"), "ordinal").select(
+        *_ORDER, "order_line_id", "price_unit", "ordinal", is_billed.alias("is_billed")
+    )
 
 
 def product_items(lines: DataFrame) -> DataFrame:
@@ -48,6 +62,7 @@ def product_items(lines: DataFrame) -> DataFrame:
         .agg(
             total("product_qty", QUANTITY).alias("quantity"),
             F.min(F.struct("sequence", "id")).alias("first_line"),
+            F.lit(False).alias("is_billed"),
         )
     )
     return with_group_position(products, ["order_id"], ["first_line"], "ordinal").drop("first_line")
@@ -58,25 +73,27 @@ def pair_by_ordinal(
     worklist: DataFrame,
     items_of: Callable[[DataFrame], DataFrame],
     allow_invoiced: bool = False,
+    check_ledger: bool = False,
 ) -> DataFrame:
     """The n-th item of an order takes its n-th document. A rejected order has only ordinal 0."""
-    worklist = checkpoint(worklist)
     names = worklist.select("order_name").distinct()
-    orders = stage(screen_orders(names, books["sale_orders"], allow_invoiced))
+    orders = stage(screen_orders(names, orders_to_screen(books, check_ledger), allow_invoiced))
     eligible = orders.where(F.col("rejection").isNull()).select(_ORDER)
 
     items = items_of(lookup(books["order_lines"].drop("order_name"), eligible, "order_id"))
-    documents = _with_files(books, lookup(worklist, eligible, "order_name"))
+    documents = _with_files(books, lookup(worklist, eligible, "order_name"), check_ledger)
     documents = with_group_position(documents, ["order_id"], _ISSUE_ORDER, "ordinal")
     outcome = (
         F.when(F.col("uuid").isNull(), "no_fiscal_doc")
         .when(F.col("has_item").isNull(), "unused_fiscal_doc")
+        .when(F.col("is_billed"), "already_invoiced")
         .otherwise(_document_outcome())
     )
     pairs = (
         items.withColumn("has_item", F.lit(True))
         .join(documents, [*_ORDER, "ordinal"], "full")
         .select(*items.columns, outcome.alias("outcome"), "uuid", "invoice_date", "path")
+        .drop("is_billed")
     )
     rejected = orders.where(F.col("rejection").isNotNull()).select(
         *_ORDER, F.col("rejection").alias("outcome"), F.lit(0).alias("ordinal")
@@ -86,24 +103,29 @@ def pair_by_ordinal(
     )
 
 
-def pair_whole_orders(books: Books, worklist: DataFrame) -> DataFrame:
+def pair_whole_orders(books: Books, worklist: DataFrame, check_ledger: bool = False) -> DataFrame:
     """Each order as a whole takes its first document."""
-    first = _with_files(books, first_per_key(worklist, ["order_name"], _ISSUE_ORDER))
-    orders = screen_orders(first, books["sale_orders"])
+    first = _with_files(books, first_per_key(worklist, ["order_name"], _ISSUE_ORDER), check_ledger)
+    orders = screen_orders(first, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(~F.col("has_lines"), "no_lines"), _document_outcome())
     return flag_keys(orders, books["order_lines"], "order_id", "has_lines", skewed=False).select(
         *_ORDER, outcome.alias("outcome"), "uuid", "invoice_date", "path"
     )
 
 
-def _with_files(books: Books, documents: DataFrame) -> DataFrame:
-    """Add each document's day, the path of its XML, and whether an earlier job invoiced it."""
+def _with_files(books: Books, documents: DataFrame, check_ledger: bool) -> DataFrame:
+    """Add each document's day, the path of its XML, and whether it is `used`.
+
+    It is if an earlier job invoiced it or, with `check_ledger`, if any uncancelled move holds it.
+    """
     documents = documents.join(fiscal_file_index(books["folder_files"]), "uuid", "left")
     documents = documents.withColumn("invoice_date", day_of("issued_at"))
-    if DOCUMENTS not in books:
+    used = [held_uuids(books)] if check_ledger else []
+    if DOCUMENTS in books:
+        used.append(books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid"))
+    if not used:
         return documents.withColumn("used", F.lit(False))
-    invoiced = books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid")
-    return flag_keys(documents, invoiced, "uuid", "used", skewed=False)
+    return flag_keys(documents, union_all(used), "uuid", "used", skewed=False)
 
 
 def _document_outcome() -> Column:

@@ -26,11 +26,18 @@ def register_route(books: Books) -> DataFrame:
     return _lowest_order(books["order_xref"], "marketplace_order_id", "order_name")
 
 
-def bridge_route(books: Books) -> DataFrame:
-    """The list `folio_bridge` ties the folio to a marketplace id in the order register."""
+def bridge_route(books: Books, only_list: str | None = None) -> DataFrame:
+    """The list `folio_bridge` ties the folio to a marketplace id in the order register.
+
+    With `only_list`, the marketplace id must also be on that work list.
+    """
     register = register_route(books).withColumnRenamed("folio", "marketplace_order_id")
-    bridged = lookup(books.work_list("folio_bridge"), register, "marketplace_order_id")
-    return _lowest_order(bridged, "folio", "order_name")
+    bridge = _listed(books.work_list("folio_bridge"), books, only_list, "marketplace_order_id")
+    return _lowest_order(lookup(bridge, register, "marketplace_order_id"), "folio", "order_name")
+
+
+def _listed(rows: DataFrame, books: Books, list_name: str | None, key: str) -> DataFrame:
+    return keep_keys(rows, books.work_list(list_name), key) if list_name else rows
 
 
 def _lowest_order(rows: DataFrame, folio: str, order_name: str) -> DataFrame:
@@ -55,18 +62,20 @@ def per_unit_worklist(books: Books, settings: Settings) -> DataFrame:
         & contains_ci("team_name", settings.per_unit_channel)
         & ~F.col("state").isin("draft", "sent", "cancel")
     )
-    return _work(_issued_in_period(books, settings), direct_route(orders), settings)
+    issued = _listed(_issued_in_period(books, settings), books, settings.per_unit_list, "folio")
+    return _work(issued, direct_route(orders), settings)
 
 
 def reinvoice_worklist(books: Books, settings: Settings) -> DataFrame:
     """The documents, of any date, whose folio is on the list `reinvoice`."""
-    listed = keep_keys(books["fiscal_docs"], books.work_list("reinvoice"), "folio")
+    listed = _listed(books["fiscal_docs"], books, "reinvoice", "folio")
     return _work(listed, register_route(books), settings)
 
 
 def bridge_worklist(books: Books, settings: Settings) -> DataFrame:
     """The period's documents that the folio bridge leads to an order."""
-    return _work(_issued_in_period(books, settings), bridge_route(books), settings)
+    route = bridge_route(books, settings.bridge_list)
+    return _work(_issued_in_period(books, settings), route, settings)
 
 
 def _issued_in_period(books: Books, settings: Settings) -> DataFrame:

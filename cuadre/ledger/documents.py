@@ -14,7 +14,6 @@ from cuadre.functions.erp import INVOICE
 from cuadre.ledger.ids import LastIds
 from cuadre.ledger.linking import link_changes, linked_invoice_ids
 from cuadre.ledger.messages import MESSAGES, audit_messages
-from cuadre.ledger.origins import ORIGIN_PAGES
 from cuadre.ledger.totals import price_lines, sum_lines
 from cuadre.operators.changes import conform
 from cuadre.operators.lineage import stage
@@ -135,25 +134,16 @@ def _closing_lines(headers: DataFrame, sign: int, settings: Settings) -> DataFra
 
 
 def record_documents(
-    books: Books,
-    documents: NewDocuments,
-    links: DataFrame | None = None,
-    further_origins: DataFrame | None = None,
+    books: Books, documents: NewDocuments, links: DataFrame | None = None
 ) -> dict[str, Write]:
     """The writes that put documents in the books: headers, lines, messages and order links.
 
     `links` holds `(order_id, move_id)`; by default each header links to its own `order_id`.
-    `further_origins` holds the later pages of long origin lists; each gets a message of its own.
     """
     headers = documents.headers.withColumn("id", F.col("move_id"))
-    writes: dict[str, Write] = {}
     messages = audit_messages(conform(headers, _MESSAGE_FACTS))
-    if further_origins is not None:
-        writes[ORIGIN_PAGES] = Append(further_origins)
-        pages = conform(further_origins.withColumnRenamed("move_id", "id"), _MESSAGE_FACTS)
-        messages = messages.unionByName(audit_messages(pages, continued=True))
     orders = linked_invoice_ids(books["sale_orders"], headers if links is None else links)
-    return writes | {
+    return {
         DOCUMENTS: Append(conform(headers, schemas.DOCUMENTS)),
         "moves": Append(conform(headers, schemas.MOVES)),
         "move_lines": Append(documents.lines),

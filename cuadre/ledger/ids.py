@@ -5,8 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from cuadre.functions.erp import document_number, is_invoice
+from cuadre.operators.changes import conform
+from cuadre.operators.joins import union_all
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
+from cuadre.sources.schemas import SOURCE_TABLES
 
 
 class LastIds(NamedTuple):
@@ -21,17 +24,31 @@ class LastIds(NamedTuple):
 
 
 def last_ids(books: Books, settings: Settings, with_lines: bool = True) -> LastIds:
-    """Read the sequences in one job. Without `with_lines`, the largest table is left unread."""
+    """Read the sequences. Without `with_lines`, the largest table is left unread.
+
+    A run scans each table once; its later steps read only what it has committed since.
+    """
     in_sales_series = is_invoice() & (F.col("journal_id") == settings.sales_journal_id)
-    used = books["moves"].select(
-        F.col("id").alias("move"),
-        F.array_max("attachments.id").alias("attachment"),
-        F.array_max("edi_records.id").alias("edi_record"),
-        F.when(in_sales_series, document_number()).alias("sales_invoice"),
-    )
+    sequences = {
+        "moves": [
+            F.col("id").alias("move"),
+            F.array_max("attachments.id").alias("attachment"),
+            F.array_max("edi_records.id").alias("edi_record"),
+            F.when(in_sales_series, document_number()).alias("sales_invoice"),
+        ]
+    }
     if with_lines:
         # Lines can outlive their move, and a new move must not inherit them.
-        lines = books["move_lines"].selectExpr("id AS line", "move_id AS move")
-        used = used.unionByName(lines, allowMissingColumns=True)
-    highest = used.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in used.columns))
-    return LastIds(**highest.first().asDict())
+        sequences["move_lines"] = [F.col("id").alias("line"), F.col("move_id").alias("move")]
+    scanned, highest = books.once(("last_ids", settings.sales_journal_id), lambda _: (set(), {}))
+    unseen = [
+        conform(rows, SOURCE_TABLES[table]).select(columns)
+        for table, columns in sequences.items()
+        for rows in (books.committed(table) if table in scanned else [books[table]])
+    ]
+    if unseen:
+        used = union_all(unseen)
+        for name, value in zip(used.columns, used.agg(*map(F.max, used.columns)).first()):
+            highest[name] = max(highest.get(name, 0), value or 0)
+        scanned.update(sequences)
+    return LastIds(**highest)

@@ -1,42 +1,40 @@
 """Origin lists: the comma-separated order names that say what an invoice bills."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import split_names
-from cuadre.operators.joins import keep_keys
 from cuadre.operators.ranking import batch_number, ordered_list
-from cuadre.sources.books import Books
 
-# Pages 2 and up of origin lists too long for one text. Page 1 is the move's `invoice_origin`.
-ORIGIN_PAGES = "origin_pages"
+_SEPARATOR = ", "
+_NAMES_PER_PIECE = 10_000
+# A Spark row holds under 2 GB, and the row of an audit message has the list in it several times.
+_MAX_ORIGIN_BYTES = 1 << 28
+_TOO_LONG = "one invoice cannot name this many orders; bill them with invoice_global_batches"
 
 
-def origin_pages(orders: DataFrame, names_per_page: int) -> DataFrame:
-    """Join the `order_name`s of each `move_id` with commas, in the order of their `place`.
+def origin_lists(orders: DataFrame) -> DataFrame:
+    """`(move_id, invoice_origin)`: all `order_name`s of each move, in the order of their `place`.
 
-    Returns `(move_id, page_no, invoice_origin)`. Paging bounds what one task has to hold, however
-    many orders an invoice bills.
+    Pieces of the list are sorted and joined side by side, so one task only strings them together.
+    A list too long for a Spark value stops the job; it is never cut.
     """
-    page_no = batch_number("place", names_per_page).cast("int").alias("page_no")
-    names = F.array_join(ordered_list("order_name", ["place"]), ", ")
-    return orders.groupBy("move_id", page_no).agg(names.alias("invoice_origin"))
-
-
-def origin_texts(books: Books, moves: DataFrame) -> DataFrame:
-    """`(move_id, page_no, invoice_origin)` for every page of the origin lists of `moves`."""
-    first = moves.select(F.col("id").alias("move_id"), F.lit(1).alias("page_no"), "invoice_origin")
-    if ORIGIN_PAGES not in books:
-        return first
-    return first.unionByName(keep_keys(books[ORIGIN_PAGES], first, "move_id"))
+    names = F.array_join(ordered_list("order_name", ["place"]), _SEPARATOR)
+    pieces = orders.groupBy("move_id", batch_number("place", _NAMES_PER_PIECE).alias("piece_no"))
+    size = F.sum(F.octet_length("piece")).over(Window.partitionBy("move_id"))
+    checked = F.when(size <= _MAX_ORIGIN_BYTES, F.col("piece")).otherwise(F.raise_error(_TOO_LONG))
+    return (
+        pieces.agg(names.alias("piece"))
+        .withColumn("piece", checked)
+        .groupBy("move_id")
+        .agg(F.array_join(ordered_list("piece", ["piece_no"]), _SEPARATOR).alias("invoice_origin"))
+    )
 
 
-def named_orders(books: Books, moves: DataFrame) -> DataFrame:
+def named_orders(moves: DataFrame) -> DataFrame:
     """`(invoice_id, order_name)`, once for each time that one of `moves` names an order.
 
     The list is split where it is read, so the long text never travels through a join.
     """
-    return origin_texts(books, moves).select(
-        F.col("move_id").alias("invoice_id"),
-        F.explode(split_names("invoice_origin")).alias("order_name"),
-    )
+    names = F.explode(split_names("invoice_origin"))
+    return moves.select(F.col("id").alias("invoice_id"), names.alias("order_name"))

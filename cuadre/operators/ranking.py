@@ -20,6 +20,7 @@ Ordering = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps the partition above this bit and counts rows below it.
 _ROW_BITS = 33
+_NUMBERS_PER_CHUNK = 10_000
 
 
 def with_position(rows: DataFrame, order_by: Ordering, name: str = "position") -> DataFrame:
@@ -77,6 +78,22 @@ def with_group_position(
     return with_running_total(rows, group_by, order_by, F.lit(1), name)
 
 
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from `first` up to `last`, which must not be lower.
+
+    Ranges are dealt out in chunks before they are expanded, so a long one keeps many tasks busy.
+    """
+    chunk = F.col("_chunk")
+    # Left to itself, Spark would size the tasks by the few rows of chunks and make only one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence(chunk, F.least(chunk + _NUMBERS_PER_CHUNK - 1, last))
+    return (
+        rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK))))
+        .repartition(tasks, *rows.columns, chunk)
+        .select(*rows.columns, F.explode(numbers).alias(name))
+    )
+
+
 def batch_number(position: Column | str, size: int) -> Column:
     """The batch, counted from 1, that a position falls in when every batch holds `size` rows."""
     return F.call_function("div", _column(position) - 1, F.lit(size)) + 1

@@ -45,8 +45,10 @@ from cuadre.plans.loading import (
     extract_warehouse_tables,
     flatten_file_tree,
     load_erp_export,
+    load_key_list,
     load_key_lists,
     load_settlement_feed,
+    load_shared_folder,
     merge_order_changes,
 )
 from cuadre.plans.quality import source_quality_report
@@ -77,8 +79,10 @@ __all__ = [
     "invoice_per_unit",
     "link_documents",
     "load_erp_export",
+    "load_key_list",
     "load_key_lists",
     "load_settlement_feed",
+    "load_shared_folder",
     "merge_order_changes",
     "month_end_close",
     "post_documents",

@@ -7,20 +7,26 @@ run report in one commit.
 
 An order is turned down as `order_missing`, `wrong_state` (not closed), `already_invoiced` or
 `no_lines`. A pairing fails as `no_fiscal_doc`, `unused_fiscal_doc` or `file_missing`.
+
+On their own, the jobs go by an order's invoice count. A plan's option `check_ledger` also turns
+down what the ledger's lines show as billed, and every uuid that an uncancelled move holds.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import first_tax, line_net
-from cuadre.invoicing.eligibility import screen_orders, sweepable_orders
+from cuadre.invoicing.eligibility import orders_to_screen, screen_orders, sweepable_orders
 from cuadre.invoicing.fiscal_invoices import post_fiscal_invoices
 from cuadre.invoicing.global_invoices import draft_global_invoices
 from cuadre.invoicing.pairing import pair_by_ordinal, pair_whole_orders, product_items, unit_items
 from cuadre.invoicing.routes import bridge_worklist, per_unit_worklist, reinvoice_worklist
+from cuadre.ledger.billed import billed_lines
 from cuadre.ledger.documents import record_documents
 from cuadre.ledger.e_invoices import ATTACHMENTS, attachment_rows
-from cuadre.operators.joins import flag_keys, keep_keys
+from cuadre.operators.joins import drop_keys, flag_keys, keep_keys
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import oldest_keys
 from cuadre.plans.steps import Changes, outcome_is, run_step
@@ -39,35 +45,51 @@ _PER_UNIT_COLUMNS = (
 )
 
 
-def plan_per_unit(books: Books, settings: Settings) -> Changes:
+def plan_per_unit(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
     """Invoice the per-unit marketplace's orders against the period's documents."""
-    pairs = pair_by_ordinal(books, per_unit_worklist(books, settings), unit_items)
+    worklist = stage(per_unit_worklist(books, settings))
+    books = books.of_orders(worklist)
+    pairs = pair_by_ordinal(books, worklist, unit_items, check_ledger=check_ledger)
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1), settings.immediate_term_id)
 
 
-def plan_reinvoice(books: Books, settings: Settings) -> Changes:
-    """Invoice the listed folios unit by unit, whether or not their orders have invoices."""
-    worklist = reinvoice_worklist(books, settings)
-    pairs = pair_by_ordinal(books, worklist, unit_items, allow_invoiced=True)
+def plan_reinvoice(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
+    """Invoice the listed folios unit by unit, whether or not their orders have invoices.
+
+    With `check_ledger`, only the units that no invoice bills yet.
+    """
+    worklist = stage(reinvoice_worklist(books, settings))
+    units = partial(unit_items, billed=billed_lines(books) if check_ledger else None)
+    books = books.of_orders(worklist)
+    pairs = pair_by_ordinal(books, worklist, units, allow_invoiced=True, check_ledger=check_ledger)
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1))
 
 
-def plan_per_order(books: Books, settings: Settings) -> Changes:
+def plan_per_order(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
     """Invoice whole orders against the documents that the folio bridge leads to."""
-    pairs = pair_whole_orders(books, bridge_worklist(books, settings))
+    worklist = _shared_bridge_worklist(books, settings)
+    books = books.of_orders(worklist)
+    pairs = pair_whole_orders(books, worklist, check_ledger)
     return _invoice(books, settings, pairs, ["order_id"], F.col("product_qty"))
 
 
-def plan_per_sku(books: Books, settings: Settings, min_documents: int = 1) -> Changes:
+def plan_per_sku(
+    books: Books, settings: Settings, min_documents: int = 1, check_ledger: bool = False
+) -> Changes:
     """Invoice product by product the bridged orders that have at least `min_documents`."""
-    worklist = bridge_worklist(books, settings)
+    worklist = _shared_bridge_worklist(books, settings)
     if min_documents > 1:
         enough = worklist.groupBy("order_name").count().where(F.col("count") >= min_documents)
-        worklist = keep_keys(worklist, enough, "order_name")
-    pairs = pair_by_ordinal(books, worklist, product_items)
+        worklist = stage(keep_keys(worklist, enough, "order_name"))
+    books = books.of_orders(worklist)
+    pairs = pair_by_ordinal(books, worklist, product_items, check_ledger=check_ledger)
     return _invoice(books, settings, pairs, ["order_id", "product_id"], F.col("product_qty"))
 
 
+def _shared_bridge_worklist(books: Books, settings: Settings) -> DataFrame:
+    return books.once(("bridge", settings), lambda whole: stage(bridge_worklist(whole, settings)))
+
+
 def _invoice(
     books: Books,
     settings: Settings,
@@ -91,7 +113,7 @@ def _invoice(
     return Changes(writes, report, ["order_name"], outcome_is("created"))
 
 
-def plan_global_invoice(books: Books, settings: Settings) -> Changes:
+def plan_global_invoice(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
     """Bill the eligible orders of the list `global_invoice` on one invoice, in list order."""
     names = (
         books.work_list("global_invoice")
@@ -100,7 +122,8 @@ def plan_global_invoice(books: Books, settings: Settings) -> Changes:
         .agg(F.min("row_no").alias("row_no"))
     )
     names = oldest_keys(names, "order_name", "row_no", settings.trial_orders)
-    screened = screen_orders(names, books["sale_orders"])
+    books = books.of_orders(names)
+    screened = screen_orders(names, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(F.col("has_lines"), "billed").otherwise("no_lines"))
     orders = stage(
         flag_keys(screened, books["order_lines"], "order_id", "has_lines", skewed=False).select(
@@ -108,8 +131,8 @@ def plan_global_invoice(books: Books, settings: Settings) -> Changes:
         )
     )
     invoice = draft_global_invoices(books, orders.where(outcome_is("billed")), ["row_no"], settings)
-    billed_lines = books["order_lines"].drop("order_name").join(invoice.orders, "order_id")
-    lines = billed_lines.select(
+    on_invoice = books["order_lines"].drop("order_name").join(invoice.orders, "order_id")
+    lines = on_invoice.select(
         "order_name",
         "outcome",
         F.col("position").alias("order_position"),
@@ -127,12 +150,14 @@ def plan_global_invoice(books: Books, settings: Settings) -> Changes:
     return Changes(invoice.writes, report, ["order_name"], outcome_is("billed"))
 
 
-def plan_global_batches(books: Books, settings: Settings) -> Changes:
+def plan_global_batches(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
     """Sweep the shipped orders that nothing covers into global invoices, oldest first."""
     waiting = sweepable_orders(books, settings)
-    orders = oldest_keys(waiting, "order_name", "shipped_at", settings.trial_orders)
+    if check_ledger:
+        waiting = drop_keys(waiting, billed_lines(books), "order_id", skewed=False)
+    orders = stage(oldest_keys(waiting, "order_name", "shipped_at", settings.trial_orders))
     invoices = draft_global_invoices(
-        books, orders, ["shipped_at", "order_name"], settings, settings.batch_size
+        books.of_orders(orders), orders, ["shipped_at", "order_name"], settings, settings.batch_size
     )
     report = invoices.documents.headers.select(
         "batch_no",

@@ -1,5 +1,7 @@
 """The month-end close: every routine job, in the order in which each feeds the next."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +13,31 @@ from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.schemas import SOURCE_TABLES
 
+# A credit note must name its invoice's fiscal document, so refunds wait until there is one.
+CLOSE_RULES = tuple(replace(rule, waits_for_stamp=True) for rule in ALL_RULES)
+
+# Nobody reviews a routine step, so it bills nothing that the ledger shows as billed.
+_GUARDED = {"check_ledger": True}
+
 # Job name, plan and the plan's options.
 CLOSE_STEPS = (
     # Invoices bill delivered quantities, so those are put right first.
     ("sync_delivered_qty", correcting.plan_delivery_sync, {"undelivered": True}),
+    # The one step that takes invoiced orders goes first, while the ledger is as the close found it.
+    ("reinvoice_per_unit", billing.plan_reinvoice, _GUARDED),
     # Orders with fiscal documents of their own are invoiced before the rest are swept up.
-    ("invoice_per_unit", billing.plan_per_unit, {}),
-    ("reinvoice_per_unit", billing.plan_reinvoice, {}),
+    ("invoice_per_unit", billing.plan_per_unit, _GUARDED),
     # A bridged order with several documents was billed by product, one with a single one whole.
-    ("invoice_per_sku", billing.plan_per_sku, {"min_documents": 2}),
-    ("invoice_per_order", billing.plan_per_order, {}),
-    ("invoice_global", billing.plan_global_invoice, {}),
-    ("invoice_global_batches", billing.plan_global_batches, {}),
+    ("invoice_per_sku", billing.plan_per_sku, _GUARDED | {"min_documents": 2}),
+    ("invoice_per_order", billing.plan_per_order, _GUARDED),
+    ("invoice_global", billing.plan_global_invoice, _GUARDED),
+    ("invoice_global_batches", billing.plan_global_batches, _GUARDED),
     # Only posted invoices can be reversed.
-    ("post_documents", correcting.plan_posting, {}),
-    ("credit_note_run", crediting.plan_credit_notes, {"rules": ALL_RULES}),
+    ("post_documents", correcting.plan_posting, {"own_invoices": True, "defer": True}),
+    ("credit_note_run", crediting.plan_credit_notes, {"rules": CLOSE_RULES}),
     # A repaired e-invoice record needs an attachment to point to.
-    ("attach_fiscal_files", correcting.plan_attachments, {}),
+    ("attach_fiscal_files", correcting.plan_attachments, {"defer": True}),
+    # This step rewrites the moves, once, with all the changes deferred so far.
     ("repair_edi_records", correcting.plan_edi_repair, {}),
 )
 
@@ -37,6 +47,10 @@ def month_end_close(
 ) -> DataFrame:
     """Close the books: fix deliveries, invoice by every route, post, credit, and repair records.
 
+    No unit is billed and no uuid is used that the ledger already has. The close's global invoices
+    are posted and numbered, and a refund is reported as `not_stamped` and left for a later close
+    until its invoice has a fiscal document.
+
     Each step sees what the earlier ones wrote and commits on its own, so a stopped close resumes
     where it was when it is started again with the same `out_dir`. Returns the number of report
     rows per step and outcome; the full reports are under `reports/` in the output folder.

@@ -4,6 +4,7 @@ Each job writes a new version of the tables that it changes, and its run report,
 Blank, repeated and unknown list entries never stop a job.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,33 @@ from cuadre.corrections.move_fields import (
     listed_moves,
     post_drafts,
 )
+from cuadre.functions.erp import is_invoice, is_posted
+from cuadre.ledger.documents import DOCUMENTS
 from cuadre.ledger.e_invoices import ATTACHMENTS, attachment_rows
 from cuadre.ledger.ids import last_ids
 from cuadre.ledger.linking import link_changes, linked_invoice_ids
+from cuadre.ledger.numbering import SERIES
 from cuadre.operators.changes import apply_changes
 from cuadre.operators.joins import drop_keys, keep_keys, union_all
 from cuadre.operators.lineage import checkpoint, stage
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
-from cuadre.sources.books import Books
-from cuadre.sources.output import Append, Replace
+from cuadre.sources.books import Books, Update
+from cuadre.sources.output import Append, Replace, Write
 
 QTY_AUDIT_LOG = "qty_audit_log"
 
+# The fields of a move that deferred changes may set.
+_DEFERRED_FIELDS = ("name", "state", "attachments", "edi_records")
+
+
+def _change_moves(moves: DataFrame, changes: DataFrame, defer: bool) -> Write:
+    """Rewrite `moves` with the changes, or with `defer` store them for a later step's rewrite."""
+    if not defer:
+        return Replace(apply_changes(moves, changes))
+    unchanged = moves.drop(*changes.drop("id").columns)
+    return Update(unchanged.join(changes, "id").select("id", *SERIES, *_DEFERRED_FIELDS))
+
 
 def _correct(books: Books, settings: Settings, *lists: str) -> tuple[DataFrame, Replace]:
     """The moves with their old and new values, and the write of the new table."""
@@ -127,14 +142,22 @@ def cascade_invoice_date(
     return run_step(books, "cascade_invoice_date", settings, plan_date_cascade)
 
 
-def plan_posting(books: Books, settings: Settings) -> Changes:
-    """Post and number the drafts on the list `post`."""
-    moves = books["moves"]
-    report = stage(post_drafts(books.work_list("post"), moves, settings))
+def plan_posting(
+    books: Books, settings: Settings, own_invoices: bool = False, defer: bool = False
+) -> Changes:
+    """Post and number the drafts on the list `post`, then perhaps those that jobs have invoiced."""
+    moves, drafts = books["moves"], books.work_list("post").select("move_id", "row_no")
+    own_invoices = own_invoices and DOCUMENTS in books
+    if own_invoices:
+        own = books[DOCUMENTS].where(is_invoice() & ~is_posted())
+        drafts = drafts.union(own.select("id", F.lit(sys.maxsize)))
+    report = stage(post_drafts(drafts, moves, settings))
     posted = report.where(outcome_is("posted")).selectExpr(
         "move_id AS id", "name", "'posted' AS state"
     )
-    writes = {"moves": Replace(apply_changes(moves, posted))}
+    writes = {"moves": _change_moves(moves, posted, defer)}
+    if own_invoices:
+        writes[DOCUMENTS] = Replace(apply_changes(books[DOCUMENTS], posted))
     return Changes(writes, report, ["move_id"], outcome_is("posted"))
 
 
@@ -145,7 +168,7 @@ def post_documents(
     return run_step(Books(spark, data_dir, out_dir), "post_documents", settings, plan_posting)
 
 
-def plan_attachments(books: Books, settings: Settings) -> Changes:
+def plan_attachments(books: Books, settings: Settings, defer: bool = False) -> Changes:
     """Attach the XML of every stamped move that lacks it."""
     moves, files = books["moves"], books["folder_files"]
     found = checkpoint(fiscal_records.find_missing_files(moves, files))
@@ -154,7 +177,7 @@ def plan_attachments(books: Books, settings: Settings) -> Changes:
     changes = attached.selectExpr("move_id AS id", "attachments", "edi_records")
     writes = {
         ATTACHMENTS: Append(attachment_rows(attached, files)),
-        "moves": Replace(apply_changes(moves, changes)),
+        "moves": _change_moves(moves, changes, defer),
     }
     report = attached.unionByName(found.where(~outcome_is("attached")), allowMissingColumns=True)
     report = report.select("move_id", "uuid", "outcome", "attachment_id")

@@ -7,6 +7,7 @@ named with RINV is never picked up. The other outcomes are:
 - `not_in_invoice`: the global invoice that the order links to does not name it;
 - `already_credited`: the order has a credit note, or an earlier rule is giving it one;
 - `not_posted`: the order has no posted invoice to reverse;
+- `not_stamped`: the rule waits for the invoice's fiscal document, as in the month-end close;
 - `created`.
 """
 
@@ -63,6 +64,8 @@ def plan_credit_notes(books: Books, settings: Settings, rules: Sequence[Rule]) -
     verdicts = stage(
         oldest_keys(judgement.verdicts, "order_name", "refund_date", settings.trial_orders)
     )
+    if any(rule.is_partial for rule in rules):
+        books = books.of_orders(verdicts.where(outcome_is(CREATED)))
     notes = draft_credit_notes(books, verdicts, judgement.units, rules, settings)
     report = _report(verdicts, judgement.units, notes, rules)
     return Changes(record_documents(books, notes), report, ["order_name"], outcome_is(CREATED))

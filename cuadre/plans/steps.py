@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.joins import drop_keys, keep_keys
 from cuadre.settings import Settings
-from cuadre.sources.books import Books
+from cuadre.sources.books import FEED_TABLES, Books
 from cuadre.sources.output import Append, Write
 
 logger = logging.getLogger(__name__)
 
-_LAST_STEP = "last_step"
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -41,30 +39,20 @@ Plan = Callable[..., Changes]
 def run_step(books: Books, job: str, settings: Settings, plan: Plan, **options) -> DataFrame:
     """Commit `plan(books, settings, **options)` with its report, and return that report.
 
-    The report is stored in `reports/<job>` under the run date. The plan is skipped if the very
-    same request was the last one that the output folder saw.
+    The report is stored in `reports/<job>` under the run date. Every run reads its input anew.
     """
-    request, mark = _request(books, job, settings, options), _mark(job, settings)
-    if books.output.mark(_LAST_STEP) != request:
-        changes = plan(books, settings, **options)
-        if changes.write_ahead:
-            books.commit(changes.write_ahead)
-        report = changes.report
-        if books.output.mark(mark):
-            report = _with_earlier_actions(changes, _stored_report(books, job, settings))
-        dated = report.withColumn("run_date", F.lit(settings.run_date))
-        write = Append(dated, partition_by=("run_date",), slot=settings.run_date.isoformat())
-        marks = {mark: request, _LAST_STEP: request}
-        books.commit(changes.writes | {_report_table(job): write}, marks)
-        logger.info("%s changed %s in %s", mark, ", ".join(changes.writes), books.output.path)
+    _commit(books, job, settings, plan(books, settings, **options), "done")
     return _stored_report(books, job, settings)
 
 
 def resume_step(books: Books, job: str, settings: Settings, plan: Plan, **options) -> DataFrame:
-    """Like `run_step`, for one step of a longer run: once done, it stays done."""
-    if books.output.mark(_mark(job, settings)) != _request(books, job, settings, options):
-        return run_step(books, job, settings, plan, **options)
-    logger.info("%s is already done in %s", _mark(job, settings), books.output.path)
+    """Like `run_step`, for one step of a longer run: it stays done until a feed or list changes."""
+    feeds = books.once("feed_stamp", lambda whole: whole.stamp(FEED_TABLES))
+    request = hashlib.sha256(repr((job, settings, options, feeds)).encode()).hexdigest()
+    if books.output.mark(_mark(job, settings)) == request:
+        logger.info("%s is already done in %s", _mark(job, settings), books.output.path)
+    else:
+        _commit(books, job, settings, plan(books, settings, **options), request)
     return _stored_report(books, job, settings)
 
 
@@ -77,8 +65,17 @@ def _mark(job: str, settings: Settings) -> str:
     return f"{job}@{settings.run_date}"
 
 
-def _request(books: Books, job: str, settings: Settings, options: dict) -> str:
-    return hashlib.sha256(repr((job, settings, options, books.feed_stamp())).encode()).hexdigest()
+def _commit(books: Books, job: str, settings: Settings, changes: Changes, note: str) -> None:
+    """Store a step's changes and its report, and leave `note` under the job's mark."""
+    mark, report = _mark(job, settings), changes.report
+    if changes.write_ahead:
+        books.commit(changes.write_ahead)
+    if books.output.mark(mark):
+        report = _with_earlier_actions(changes, _stored_report(books, job, settings))
+    dated = report.withColumn("run_date", F.lit(settings.run_date))
+    write = Append(dated, partition_by=("run_date",), slot=settings.run_date.isoformat())
+    books.commit(changes.writes | {_report_table(job): write}, {mark: note})
+    logger.info("%s changed %s in %s", mark, ", ".join(changes.writes), books.output.path)
 
 
 def _report_table(job: str) -> str:

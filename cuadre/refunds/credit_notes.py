@@ -10,6 +10,7 @@ from cuadre.functions.erp import CREDIT_NOTE, is_invoice, is_posted
 from cuadre.ledger.documents import NewDocuments, complete_documents, lines_from_order
 from cuadre.ledger.ids import last_ids
 from cuadre.operators.joins import lookup, union_all
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_position
 from cuadre.refunds.rules import CASE, CREATED, FROM_INVOICE, Rule
 from cuadre.settings import Settings
@@ -35,7 +36,7 @@ def draft_credit_notes(
 
     lines = []
     if mirroring := [rule for rule in rules if rule.mirrors_invoices]:
-        lines.append(_mirrored_lines(books, headers.where(_made_by(mirroring))))
+        lines.append(stage(_mirrored_lines(books, headers.where(_made_by(mirroring)))))
     if whole := [rule for rule in rules if rule.is_global and not rule.is_partial]:
         lines.append(_whole_order_lines(books, headers.where(_made_by(whole)), whole))
     if partial := [rule for rule in rules if rule.is_partial]:

@@ -63,6 +63,8 @@ class Rule:
     carries_discount: bool = False
     # Treat an order as credited even if its note was cancelled.
     counts_cancelled_notes: bool = False
+    # Hold a note back while its invoice is a draft or has no fiscal document to relate it to.
+    waits_for_stamp: bool = False
     # Work lists of order names: take only the orders on one, and none of those on the other.
     allow_list: str | None = None
     deny_list: str | None = None
@@ -172,13 +174,15 @@ def _with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) ->
         "has_note": is_live_credit_note(),
         "had_note": is_credit_note(),
         "has_posted_invoice": is_invoice() & is_posted(),
+        "has_unstamped_invoice": is_invoice() & is_posted() & ~_is_stamped(),
         "refund_matches_move": _either_matches("amount_total", settings),
     }
+    move = F.struct("id", _is_stamped().alias("stamped"))
     own = lookup(moves.withColumnRenamed("invoice_origin", "order_name"), refunds, "order_name")
     summary = own.groupBy(*CASE).agg(
         *(F.bool_or(test).alias(name) for name, test in flags.items()),
-        F.min(F.when(bills_order, F.col("id"))).alias("own_invoice_id"),
-        F.min(F.when(bills_order & ~is_generic(settings), F.col("id"))).alias("named_invoice_id"),
+        F.min(F.when(bills_order, move)).alias("own_invoice"),
+        F.min(F.when(bills_order & ~is_generic(settings), move)).alias("named_invoice"),
     )
     return refunds.join(summary, CASE, "left").fillna(False, list(flags))
 
@@ -186,8 +190,12 @@ def _with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) ->
 def _with_global_invoice(cases: DataFrame, books: Books, settings: Settings) -> DataFrame:
     """Add the total of the order's first move, if generic, and whether it names the order."""
     generic = books["moves"].where(is_generic(settings))
-    totals = generic.selectExpr("id AS first_invoice_id", "amount_total AS global_total")
-    members = named_orders(books, generic).withColumnRenamed("invoice_id", "first_invoice_id")
+    totals = generic.select(
+        F.col("id").alias("first_invoice_id"),
+        F.col("amount_total").alias("global_total"),
+        _is_stamped().alias("global_stamped"),
+    )
+    members = named_orders(generic).withColumnRenamed("invoice_id", "first_invoice_id")
     cases = cases.join(totals, "first_invoice_id", "left")
     return flag_keys(cases, members, members.columns, "named_in_global", skewed=False)
 
@@ -214,7 +222,7 @@ def _verdict(rule: Rule, settings: Settings) -> Column:
     if rule.mirrors_invoices:
         invoice_id, fits = F.lit(None).cast("long"), F.col("refund_matches_move")
     elif not rule.is_global:
-        invoice_id = F.col("named_invoice_id" if rule.needs_named_customer else "own_invoice_id")
+        invoice_id = _own_invoice(rule)["id"]
         fits = F.col("has_units") & invoice_id.isNotNull()
     elif rule.is_partial:
         invoice_id = F.col("first_invoice_id")
@@ -247,9 +255,26 @@ def _outcome(rule: Rule) -> Column:
     guards.append(F.when(credited, "already_credited"))
     if rule.mirrors_invoices:
         guards.append(F.when(~F.col("has_posted_invoice"), "not_posted"))
+    if rule.waits_for_stamp:
+        guards.append(F.when(_lacks_stamp(rule), "not_stamped"))
     return F.coalesce(*guards, F.lit(CREATED))
 
 
+def _own_invoice(rule: Rule) -> Column:
+    return F.col("named_invoice" if rule.needs_named_customer else "own_invoice")
+
+
+def _is_stamped() -> Column:
+    return F.col("cfdi_uuid").isNotNull() & ~F.col("state").eqNullSafe("draft")
+
+
+def _lacks_stamp(rule: Rule) -> Column:
+    """An invoice that the rule would credit is not stamped."""
+    if rule.mirrors_invoices:
+        return F.col("has_unstamped_invoice")
+    return ~(F.col("global_stamped") if rule.is_global else _own_invoice(rule)["stamped"])
+
+
 def _first_note_wins(verdicts: DataFrame) -> DataFrame:
     """Once a rule credits an order, later rules find it credited. An order has a row per rule."""
     creates = F.col("outcome") == CREATED

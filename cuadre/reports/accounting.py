@@ -150,7 +150,7 @@ def global_invoice_membership(
         .select(pair)
     )
     mentions = linked.withColumn("is_link", F.lit(True)).unionByName(
-        named_orders(books, invoices).withColumn("is_link", F.lit(False))
+        named_orders(invoices).withColumn("is_link", F.lit(False))
     )
     status = (
         F.when(F.col("times_named") == 0, "not_named")

@@ -1,8 +1,10 @@
 """The business parameters of a run: dates, tolerances, accounts and ERP ids."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,9 @@ class Settings:
     # The marketplace that issues one fiscal document per unit, and the series it uses.
     per_unit_channel: str = "bodrexa"
     per_unit_series: str = "PGA"
+    # Lists that narrow invoicing: per unit to their folios, by bridge to their marketplace ids.
+    per_unit_list: str | None = None
+    bridge_list: str | None = None
 
     sales_journal_id: int = 1
     company_id: int = 1
@@ -62,15 +67,24 @@ class Settings:
 
     # Orders per swept global invoice, rows per work-list batch and lines per exported page.
     batch_size: int = 1000
-    # Order names held in one origin text. Longer lists continue in the `origin_pages` table.
-    names_per_origin_page: int = 100_000
     # To try out a job that creates documents, let it handle only this many orders, oldest first.
     trial_orders: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("max_refund_units", "batch_size", "names_per_origin_page", "tolerance"):
+        for name in ("max_refund_units", "batch_size", "tolerance"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive, not {getattr(self, name)}")
 
 
 DEFAULTS = Settings()
+
+
+def read_settings(path: str | Path) -> Settings:
+    """Settings from a TOML file, with `period` and `accounts` as tables. Others keep defaults."""
+    values = tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+    if "period" in values:
+        values["period"] = Period(**values["period"])
+    if "accounts" in values:
+        codes = tuple(values["accounts"].pop("cost_codes", Accounts.cost_codes))
+        values["accounts"] = Accounts(**values["accounts"], cost_codes=codes)
+    return Settings(**values)

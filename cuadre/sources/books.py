@@ -1,12 +1,15 @@
 """The seller's books: a snapshot of the source tables, plus what jobs have written on top."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
+from copy import copy
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.changes import apply_changes
+from cuadre.operators.lineage import stage
 from cuadre.session import scratch_dir, split_skewed_joins
 from cuadre.sources.files import Folder
 from cuadre.sources.output import OutputFolder, Replace, Write
@@ -17,6 +20,9 @@ _ERP_MARK = "source_version"
 # Jobs change these and continue their ids, so they must not be swapped under an output folder.
 # Feeds, lists and files may be delivered anew at any time.
 _ERP_TABLES = ("sale_orders", "order_lines", "moves", "move_lines")
+FEED_TABLES = tuple(table for table in SOURCE_TABLES if table not in _ERP_TABLES)
+
+_Value = TypeVar("_Value")
 
 
 class Update(Write):
@@ -46,6 +52,9 @@ class Books:
         self._output: OutputFolder | None = None
         # The marks that tie the output folder to the books that it changes.
         self._provenance: dict[str, str] = {}
+        self._stand_ins: dict[str, DataFrame] = {}
+        self._remembered: dict[Hashable, object] = {}
+        self._committed: dict[str, list[str]] = {}
         if out_dir is not None:
             self._output = self._open_output(out_dir)
 
@@ -53,7 +62,10 @@ class Books:
         output = OutputFolder(self.spark, out_dir)
         if any(output.path == layer.path for layer in self._layers):
             raise ValueError(f"{out_dir} is an input of this job; write to another folder")
-        self._provenance = {_SOURCE_MARK: self._layers[0].path, _ERP_MARK: self._stamp(_ERP_TABLES)}
+        snapshot = Folder(self.spark, self._snapshot)
+        files = [snapshot.stamp(f"{table}.parquet") for table in _ERP_TABLES]
+        version = _digest(files, self._parts(_ERP_TABLES))
+        self._provenance = {_SOURCE_MARK: self._layers[0].path, _ERP_MARK: version}
         if any(output.mark(name) not in (None, now) for name, now in self._provenance.items()):
             raise ValueError(f"{out_dir} holds changes to another snapshot; write to a new folder")
         self._layers.insert(0, output)
@@ -73,6 +85,8 @@ class Books:
         """The table as it stands now. Source tables are read with their declared schema."""
         if table not in self:
             raise KeyError(f"the books hold no table {table!r}")
+        if table in self._stand_ins:
+            return self._stand_ins[table]
         rows = self._stored(table)
         if _updates_of(table) in self:
             # Seeing that the ids are distinct, Spark drops the join if no updated column is read.
@@ -99,19 +113,41 @@ class Books:
         """The rows of one of the accountants' lists."""
         return self["work_lists"].where(F.col("list_name") == name)
 
-    def feed_stamp(self) -> str:
-        """Text that changes whenever a feed, the lists or the shared folder are delivered anew."""
-        return self._stamp([table for table in SOURCE_TABLES if table not in _ERP_TABLES])
-
-    def _stamp(self, tables: Sequence[str]) -> str:
-        folder = Folder(self.spark, self._snapshot)
-        files = [
-            folder.stamp(f"{table}.parquet/_SUCCESS") or folder.stamp(f"{table}.parquet")
-            for table in tables
-        ]
+    def of_orders(self, order_names: DataFrame) -> "Books":
+        """The same books for reading, with only the orders that a column `order_name` names.
+
+        Those orders, without notes and transfers, and their lines are stored once, so that a job
+        which looks at them many times scans neither table again.
+        """
+        names = order_names.selectExpr("order_name AS name").distinct()
+        headers = self["sale_orders"].drop("note", "pickings")
+        orders = stage(headers.join(names, "name", "left_semi"))
+        ids = orders.selectExpr("id AS order_id")
+        lines = stage(self["order_lines"].join(ids, "order_id", "left_semi"))
+        return self._with_stand_ins({"sale_orders": orders, "order_lines": lines})
+
+    def _with_stand_ins(self, tables: dict[str, DataFrame]) -> "Books":
+        view = copy(self)
+        view._stand_ins = tables
+        return view
+
+    def once(self, key: Hashable, compute: Callable[["Books"], _Value]) -> _Value:
+        """What `compute` made of the whole books when first asked, for a run's steps to share."""
+        if key not in self._remembered:
+            self._remembered[key] = compute(self._with_stand_ins({}))
+        return self._remembered[key]
+
+    def stamp(self, tables: Sequence[str]) -> str:
+        """Text that changes whenever a data file of these tables is added, changed or removed."""
+        snapshot = Folder(self.spark, self._snapshot)
+        paths = [self._snapshot_path(t) for t in tables if snapshot.exists(f"{t}.parquet")]
+        files = self.spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
+        listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return _digest(listing[0], self._parts(tables))
+
+    def _parts(self, tables: Sequence[str]) -> list[str]:
         names = [*tables, *map(_updates_of, tables)]
-        parts = [part for layer in self._layers for name in names for part in layer.parts(name)]
-        return hashlib.sha256(repr((files, parts)).encode()).hexdigest()
+        return [part for layer in self._layers for name in names for part in layer.parts(name)]
 
     def check_schemas(self, tables: Sequence[str]) -> None:
         """Raise `SchemaError` unless the snapshot's files have every declared column and type."""
@@ -137,7 +173,19 @@ class Books:
                 stored[table] = write
                 if isinstance(write, Replace) and updates in self:
                     stored[updates] = Replace(self._stored(updates).limit(0))
+        before = {table: set(output.parts(table)) for table in stored}
         output.commit(stored, self._provenance | (marks or {}))
+        for table, old_parts in before.items():
+            self._committed.setdefault(table, []).extend(set(output.parts(table)) - old_parts)
+
+    def committed(self, table: str) -> list[DataFrame]:
+        """The rows and the updates that were committed to a table since these books were opened."""
+        names = [name for name in (table, _updates_of(table)) if name in self._committed]
+        return [self.output.read(name, self._committed[name]) for name in names]
+
+
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()
 
 
 def _updates_of(table: str) -> str:

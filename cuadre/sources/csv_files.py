@@ -6,32 +6,43 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from cuadre.functions.text import base64_line
 
-# Quotes are doubled inside quoted cells, and padding is part of the value. Cells may span lines,
-# so each file is read by one task: deliver a large feed as many files.
+# Quotes are doubled inside quoted cells, and padding is part of the value.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool | None = True
+) -> DataFrame:
     """Read files with a header against `schema`, adding the column `source_file`.
 
     Empty cells are null. A header that does not match the schema, or a cell that does not fit its
     type, stops the job; declare a column as text to deal with bad cells row by row.
+
+    `line_breaks` says whether quoted cells may span lines. If so, each file is read by one task;
+    if not, a large file is read by many. With None, a quick parallel scan finds out.
     """
+    if line_breaks is None:
+        open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+        line_breaks = not spark.read.text(path).where(open_quote).isEmpty()
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     texts = [field.name for field in schema if field.dataType == StringType()]
     return (
-        reader.csv(path)
+        reader.csv(path, multiLine=line_breaks)
         .withColumn("source_file", F.col("_metadata.file_path"))
         .withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first file."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True).columns
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files for spreadsheets, with lists as JSON and bytes as Base64."""
     encoders = {ArrayType: F.to_json, StructType: F.to_json, BinaryType: base64_line}

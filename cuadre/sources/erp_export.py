@@ -90,13 +90,17 @@ def _with_json(lines: DataFrame) -> DataFrame:
     """Add `json`: the line's object, or null unless the line is exactly one object.
 
     Spark stops reading at the end of the first value, so the line is parsed inside a list, where
-    anything that trails the object is an error. Going through `inline` keeps the optimizer from
-    copying the parse into every filter on its result.
+    anything that trails the object is an error. A line that closes that list itself is found out
+    by a second list, in which a further element must be reached. Going through `inline` keeps the
+    optimizer from copying the parse into every filter on its result.
     """
-    wrapped = F.concat(F.lit('{"records": ['), "raw", F.lit('], "whole": true}'))
-    schema = f"records array<{RECORD_SCHEMA}>, whole boolean, broken string"
+    # Without this, a repeated key inside one field's value makes the whole line unreadable.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    leaves_list_open = F.json_array_length(F.concat(F.lit("["), "raw", F.lit(", 0]"))) == 2
+    wrapped = F.concat(F.lit('{"records": ['), "raw", F.lit("]}"))
+    schema = f"records array<{RECORD_SCHEMA}>, broken string"
     parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    sound = F.col("broken").isNull() & F.col("whole") & (F.size("records") == 1)
+    sound = F.col("broken").isNull() & (F.size("records") == 1) & leaves_list_open
     return parsed.select(*lines.columns, F.when(sound, F.get("records", 0)).alias("json"))
 
 

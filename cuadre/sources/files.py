@@ -1,7 +1,10 @@
 """Small control files on whichever file system Spark is configured to reach."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +25,19 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
-    def stamp(self, name: str) -> tuple[int, int] | None:
-        """The size and modification time of an entry, or None if there is none."""
+    def stamp(self, name: str) -> tuple[int, int, int] | None:
+        """An entry's number of files, their size and its modification time; None if absent."""
         if not self.exists(name):
             return None
-        status = self._fs.getFileStatus(self._child(name))
-        return status.getLen(), status.getModificationTime()
+        content = self._fs.getContentSummary(self._child(name))
+        changed = self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return content.getFileCount(), content.getLength(), changed
+
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The folder as an Arrow file system and a path in it, which Python tasks can use."""
+        if self.path.startswith("file:"):
+            return fs.LocalFileSystem(), re.sub("^file:/*", "/", self.path)
+        return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.path), safe=":/@"))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -38,7 +48,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. It never replaces another."""
+        """Create a file that readers see whole or not at all, unless it is already there.
+
+        Only HDFS makes that test and the creation one step; elsewhere, keep to a single writer.
+        """
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:

@@ -1,14 +1,37 @@
-"""Screening the accountants' work lists before any job uses them."""
+"""Reading the accountants' work lists, and screening them before any job uses them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.operators.changes import conform
 from cuadre.operators.joins import drop_keys, union_all
+from cuadre.operators.ranking import with_position
 from cuadre.sources.books import Books
+from cuadre.sources.csv_files import read_csv, read_header
+from cuadre.sources.schemas import TEXT, WORK_LISTS, SchemaError, record
 
 _KEY_CELLS = ("so_name", "folio", "move_id", "picking_id")
 
 
+def read_sheet(spark: SparkSession, path: str, list_name: str, after_row: int) -> DataFrame:
+    """One list as rows of `work_lists`, numbered in file order from `after_row` on.
+
+    The header says which cells the sheet has; one is enough. Other columns are ignored.
+    """
+    cells = {f.name: f.dataType for f in WORK_LISTS if f.name not in ("row_no", "list_name")}
+    header = read_header(spark, path)
+    if not cells.keys() & header:
+        raise SchemaError(f"{path} has none of the columns {', '.join(cells)}")
+    sheet = read_csv(spark, path, record(**{name: cells.get(name, TEXT) for name in header}))
+    sheet = sheet.select(
+        *(cells.keys() & header), "source_file", F.monotonically_increasing_id().alias("line")
+    )
+    rows = with_position(sheet, ["source_file", "line"]).withColumns(
+        {"row_no": F.col("position") + after_row, "list_name": F.lit(list_name)}
+    )
+    return conform(rows, WORK_LISTS)
+
+
 def screen_key_lists(lists: DataFrame, books: Books) -> DataFrame:
     """The rows that are `blank`, `repeated` or `unknown`; `status` is the first that applies."""
     cells = [column for column in lists.columns if column != "row_no"]

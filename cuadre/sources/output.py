@@ -7,9 +7,10 @@ stops half-way leaves no trace in any table. Nothing is ever overwritten or dele
 
 import json
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,16 @@ class Write:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     slot: str | None = None
+    supersedes: tuple[str, ...] = ()
+    options: dict[str, str] = field(default_factory=dict)
 
 
 class Append(Write):
-    """Add the rows to the table. With a `slot`, they supersede the rows added under it before."""
+    """Add the rows to the table.
+
+    They take the place of the rows added before under their `slot`, and of the parts, as
+    `OutputFolder.parts` names them, in `supersedes`.
+    """
 
 
 class Replace(Write):
@@ -76,34 +83,39 @@ class OutputFolder:
         return table in self and self._manifest["tables"][table]["replaced"]
 
     def parts(self, table: str) -> list[str]:
-        """The folders that hold the table's current rows, for any tool to read."""
+        """The folders that hold the table's current rows, oldest first, for any tool to read."""
         entry = self._manifest["tables"].get(table, {"parts": {}})
         return [f"{self.path}/{table}/{part}" for part in entry["parts"].values()]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of the last commit. Later commits do not change the returned rows."""
+    def read(self, table: str, parts: Sequence[str] = ()) -> DataFrame:
+        """The table, or some of its `parts`. Later commits do not change the returned rows."""
         if table not in self:
             raise KeyError(f"{self.path} holds no table {table!r}, only {self.tables}")
         entry = self._manifest["tables"][table]
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
-        return reader.load(self.parts(table), entry["format"]).drop("commit")
+        return reader.load(list(parts or self.parts(table)), entry["format"]).drop("commit")
 
     def fresh_path(self, name: str) -> str:
         """An unused path in the folder for something that is not a table, such as a model."""
         return f"{self.path}/{name}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, writes: dict[str, Write], marks: dict[str, str | int] | None = None) -> None:
-        """Write the tables side by side, then make all of them and the marks visible at once."""
+    def commit(
+        self,
+        writes: dict[str, Write],
+        marks: dict[str, str | int] | None = None,
+        in_turn: bool = False,
+    ) -> None:
+        """Write the tables, side by side or `in_turn`, then make them and the marks visible."""
         version = self._version + 1
         part = f"commit=v{version:06d}-{uuid.uuid4().hex[:12]}"
 
         def save(table: str) -> None:
             write = writes[table]
             writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
-            writer.save(f"{self.path}/{table}/{part}")
+            writer.options(**write.options).save(f"{self.path}/{table}/{part}")
 
-        with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
+        with ThreadPoolExecutor(max_workers=1 if in_turn else len(writes) or 1) as pool:
             tasks = [pool.submit(inheritable_thread_target(self.spark)(save), t) for t in writes]
             for task in tasks:
                 task.result()
@@ -119,7 +131,10 @@ class OutputFolder:
                     "parts": {},
                     "schema": write.rows.schema.jsonValue(),
                 }
-            manifest["tables"][table]["parts"][write.slot or part] = part
+            entry = manifest["tables"][table]
+            gone = {folder.rpartition("/")[2] for folder in write.supersedes}
+            entry["parts"] = {slot: old for slot, old in entry["parts"].items() if old not in gone}
+            entry["parts"][write.slot or part] = part
         self._folder.publish_text(_manifest_name(version), json.dumps(manifest))
         self._version, self._manifest = version, manifest
 

@@ -1,37 +1,65 @@
 """The shared folder: fiscal XML files and ERP exports in a tree of any depth."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import base_name
+from cuadre.operators.joins import union_all
+from cuadre.operators.lineage import stage
 from cuadre.sources.files import Folder
+from cuadre.sources.schemas import FOLDER_FILES
 
 _XML = ".XML"
+_BYTES_PER_BATCH = 1 << 24
 
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a real folder as a `folder_files` table, with paths relative to `root`.
+    """Read a real folder as a `folder_files` table, with paths relative to `root` and UTC times.
 
-    Spark hides files whose names begin with `.` or `_`. It lists empty files but does not scan
-    them, so they are added from its listing, without a modification time.
+    Every file counts, whatever its name and even if empty; Spark's own reader would hide some.
+    Executors list the tree level by level and read the files, so no name passes through the
+    submitting process. The task functions are nested so that they travel by value.
     """
-    root = Folder(spark, root).path
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listing = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-
-    def relative(path: Column) -> Column:
-        scheme = r"^\w[\w+.-]*:/+"
-        root_length = F.length(F.regexp_replace(F.lit(root), scheme, ""))
-        return F.substr(F.regexp_replace(path, scheme, ""), root_length + 2).alias("path")
-
-    listed = listing.select(relative(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    scanned = scan.select(
-        relative(F.col("path")),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-    empty = listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
-    return scanned.unionByName(empty, allowMissingColumns=True)
+    files, top = Folder(spark, root).for_tasks()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = files.get_file_info(fs.FileSelector(folder))
+            found = [e for e in found if e.type in (fs.FileType.File, fs.FileType.Directory)]
+            columns = {
+                "path": pa.array([entry.path for entry in found], pa.string()),
+                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+                "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
+            }
+            yield pa.record_batch(columns)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                with files.open_input_stream(path, compression=None) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(top).alias("path"))
+    while count := folders.count():
+        entries = folders.repartition(min(count, tasks), "path").mapInArrow(
+            list_folders, "path string, modified_at timestamp_ntz, is_file boolean"
+        )
+        levels.append(stage(entries))
+        folders = levels[-1].where(~F.col("is_file"))
+    listed = union_all(levels).where("is_file").drop("is_file").repartition(tasks, "path")
+    relative = F.substr("path", F.lit(len(top.rstrip("/")) + 2))
+    return listed.mapInArrow(read_files, FOLDER_FILES).withColumn("path", relative)
 
 
 def xml_files(files: DataFrame) -> DataFrame:

@@ -1,0 +1,73 @@
+"""Stored tables from which a micro-batch reads little more than the rows of its own keys.
+
+Rows are sorted by a bucket of their key and written in small Parquet pages. A batch asks for its
+buckets, and Parquet's statistics skip all other pages. The parts that batches add are merged in
+tiers, so a row is rewritten only a logarithmic number of times and the parts stay few.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cuadre.sources.books import Books
+from cuadre.sources.output import Append, OutputFolder, Replace, Write
+
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 14
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_PARTS_PER_TIER = 8
+
+
+def rows_near(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a bucket with a row of `batch`, among them all of its keys."""
+    # At most `_BUCKETS` numbers are collected. No bucket is -1, but the list must not be empty.
+    buckets = [-1, *batch.agg(F.collect_set(_bucket(key))).first()[0]]
+    return stored.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})").drop(_BUCKET)
+
+
+def add_batch(
+    output: OutputFolder,
+    table: str,
+    key: Sequence[str],
+    rows: DataFrame,
+    batch_id: int,
+    compact: Callable[[DataFrame, bool], DataFrame],
+) -> Write:
+    """The write that adds a batch's rows to a table, merged with the parts of every full tier.
+
+    `compact` thins out the merged rows, and is told whether they are the whole table.
+    """
+    merged, batches = 0, batch_id + 1
+    while batches % _PARTS_PER_TIER == 0:
+        merged, batches = merged + _PARTS_PER_TIER - 1, batches // _PARTS_PER_TIER
+    parts = output.parts(table)
+    newest = tuple(parts[max(len(parts) - merged, 0) :])
+    if newest:
+        rows = output.read(table, newest).drop(_BUCKET).unionByName(rows)
+        rows = _spread(compact(rows, len(newest) == len(parts)), key)
+    return Append(_sorted(rows, key), supersedes=newest, options=_SMALL_PAGES)
+
+
+def clustered_copy(
+    books: Books, name: str, key: Sequence[str], rows: DataFrame, made_from: Sequence[str]
+) -> DataFrame:
+    """`rows` as a stored table for `rows_near`, written anew when a table `made_from` changes."""
+    mark, stamp = f"{name}.made_from", books.stamp(made_from)
+    if books.output.mark(mark) != stamp:
+        write = Replace(_sorted(_spread(rows, key), key), options=_SMALL_PAGES)
+        books.commit({name: write}, {mark: stamp})
+    return books.output.read(name)
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
+
+
+def _spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep each bucket in one file, unless it is so large that Spark has to split it."""
+    return rows.withColumn(_BUCKET, _bucket(key)).hint("rebalance", _BUCKET)
+
+
+def _sorted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_BUCKET, _bucket(key)).sortWithinPartitions(_BUCKET)

@@ -14,8 +14,9 @@ from cuadre.sources.books import Books
 from cuadre.sources.output import open_output
 from cuadre.sources.schemas import ID, TEXT, TIME, record
 from cuadre.sources.shared_folder import xml_files
+from cuadre.streaming.clustered import add_batch, clustered_copy, rows_near
 from cuadre.streaming.runner import Landing, catch_up
-from cuadre.streaming.upserts import KeyedTable, append_or_compact
+from cuadre.streaming.upserts import KeyedTable
 
 _COVERAGE = record(order_name=TEXT, document_count=ID, unit_count=ID, last_issued=TIME, status=TEXT)
 _ARRIVALS = record(path=TEXT, uuid=TEXT, issued_at=TIME, delay_seconds=ID, size=ID)
@@ -36,7 +37,9 @@ def follow_fiscal_unit_coverage(
     """
     books = Books(spark, data_dir, out_dir)
     table = KeyedTable(books.output, "fiscal_unit_coverage", _COVERAGE, ["order_name"])
-    open_orders = stage(_units_to_invoice(books))
+    open_orders = clustered_copy(
+        books, "units_by_folio", ["folio"], _units_to_invoice(books), ["sale_orders", "order_lines"]
+    )
     rows = (
         landing.stream(spark, "fiscal_docs")
         .where((F.col("series") == settings.per_unit_series) & F.col("folio").isNotNull())
@@ -56,7 +59,8 @@ def follow_fiscal_unit_coverage(
     )
 
     def compare(changed: DataFrame) -> DataFrame:
-        return lookup(open_orders, changed, "folio").withColumn("status", status)
+        orders = rows_near(open_orders, changed, ["folio"])
+        return lookup(orders, changed, "folio").withColumn("status", status)
 
     return catch_up(landing, table, table.mirror(per_folio, compare))
 
@@ -95,9 +99,12 @@ def follow_fiscal_file_arrivals(
         # The batch is used several times, and its source holds whole files.
         touched = batch = stage(batch)
         if _SIGHTINGS in table.output:
-            touched = keep_keys(table.output.read(_SIGHTINGS), batch, "uuid").unionByName(batch)
+            earlier = rows_near(table.output.read(_SIGHTINGS), batch, ["uuid"])
+            touched = keep_keys(earlier, batch, "uuid").unionByName(batch)
         matched = _match_files(touched, within_days)
-        seen = append_or_compact(table.output, _SIGHTINGS, batch, lambda rows: rows.distinct())
+        seen = add_batch(
+            table.output, _SIGHTINGS, ["uuid"], batch, batch_id, lambda rows, _: rows.distinct()
+        )
         table.upsert(matched, batch_id, also={_SIGHTINGS: seen})
 
     sightings = files.unionByName(issues, allowMissingColumns=True)

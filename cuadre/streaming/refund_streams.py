@@ -23,6 +23,7 @@ from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.output import open_output
 from cuadre.sources.schemas import DATE, ID, MONEY, TEXT, TIME, record
+from cuadre.streaming.clustered import clustered_copy, rows_near
 from cuadre.streaming.runner import Landing, catch_up
 from cuadre.streaming.upserts import KeyedTable
 
@@ -45,15 +46,20 @@ def follow_payment_refund_totals(
     """Keep refund totals per marketplace order and pack up to date as payments arrive.
 
     A batch is summed per order before it meets `market_orders`, which a streaming plan cannot do
-    ahead of a second aggregation. So the stored table itself is the state that batches add to.
+    ahead of a second aggregation. So the stored table itself is the state that batches add to. Of
+    both tables, a batch reads only the buckets of its own keys.
     """
     books = Books(spark, data_dir, out_dir)
     table = KeyedTable(books.output, "payment_refund_totals", _TOTALS, REFUND_GROUP)
+    market_orders = clustered_copy(
+        books, "market_orders_by_id", ["order_id"], books["market_orders"], ["market_orders"]
+    )
 
     def add_batch(payments: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        added = stage(payment_groups(payments, books["market_orders"]).select(_TOTALS.names))
+        listed = rows_near(market_orders, payments, ["order_id"])
+        added = stage(payment_groups(payments, listed).select(_TOTALS.names))
         before = table.read(only=added)
         merged = added.unionByName(before).groupBy(*REFUND_GROUP).agg(*merged_payment_totals())
         table.upsert(merged, batch_id)
@@ -118,9 +124,12 @@ def follow_settlement_refund_status(
         .when(F.col("refund") < F.col("amount_total"), "partial")
         .otherwise("over")
     )
+    key = ["channel_order_id"]
+    totals = books["sale_orders"].select(*key, "name", "amount_total")
+    totals = clustered_copy(books, "order_totals_by_channel_id", key, totals, ["sale_orders"])
 
     def classify(changed: DataFrame) -> DataFrame:
-        orders = lookup(books["sale_orders"], changed, "channel_order_id")
+        orders = lookup(rows_near(totals, changed, key), changed, key)
         return orders.withColumns({"order_name": F.col("name"), "status": status})
 
     writer = table.mirror(refunds, classify)

@@ -9,28 +9,19 @@ from pyspark.sql.types import StructType
 
 from cuadre.operators.changes import conform
 from cuadre.operators.lineage import checkpoint
-from cuadre.sources.output import Append, OutputFolder, Replace, Write
+from cuadre.sources.output import OutputFolder, Write
+from cuadre.streaming.clustered import add_batch, rows_near
 
 # Set this column to true on a row to remove its key from the table.
 DELETE = "_delete"
 _BATCH = "_batch"
-_MAX_PARTS = 32
-
-
-def append_or_compact(
-    output: OutputFolder, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
-) -> Write:
-    """Add a batch's rows to a table or, once it has many parts, rewrite it through `compact`."""
-    if len(output.parts(table)) < _MAX_PARTS:
-        return Append(rows)
-    return Replace(compact(output.read(table).unionByName(rows)))
 
 
 class KeyedTable:
     """One current row per key. A batch writes only the rows that it changes.
 
-    Readers take each key's row from the latest batch that has one, and every `_MAX_PARTS` batches
-    the table is rewritten without the superseded rows. Writing a batch twice changes nothing.
+    Readers take each key's row from the latest batch that has one, and superseded rows are left
+    out whenever parts are merged. Writing a batch twice changes nothing.
     """
 
     def __init__(self, output: OutputFolder, name: str, schema: StructType, key: Sequence[str]):
@@ -40,12 +31,11 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those of the keys that it holds."""
-        if self.name in self.output:
-            versions = self.output.read(self.name)
-        else:
-            versions = conform(self.output.spark.range(0), self._stored_schema)
+        if self.name not in self.output:
+            return conform(self.output.spark.range(0), self._stored_schema).select(self._columns)
+        versions = self.output.read(self.name)
         if only is not None:
-            versions = versions.join(only, self.key, "left_semi")
+            versions = rows_near(versions, only, self.key).join(only, self.key, "left_semi")
         return self._current(versions).select(self._columns)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -56,7 +46,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, also: dict[str, Write] | None = None) -> None:
         """Store a batch's rows, one per key, in one commit with the writes in `also`."""
         rows = conform(rows.withColumn(_BATCH, F.lit(batch_id)), self._stored_schema)
-        write = append_or_compact(self.output, self.name, rows, self._current)
+        write = add_batch(self.output, self.name, self.key, rows, batch_id, self._current)
         self.output.commit({self.name: write} | (also or {}), {f"{self.name}.batch": batch_id})
 
     def mirror(
@@ -73,6 +63,7 @@ class KeyedTable:
 
         return totals.writeStream.outputMode("update").foreachBatch(write)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame, whole: bool = True) -> DataFrame:
+        """Each key's latest row. Deletions must be kept unless these are all of the versions."""
         latest = versions.groupBy(*self.key).agg(F.max_by(F.struct("*"), _BATCH).alias("row"))
-        return latest.select("row.*").where(~F.col(DELETE).eqNullSafe(True))
+        return latest.select("row.*").where(~(F.col(DELETE).eqNullSafe(True) & whole))

@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "500",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
@@ -35,16 +36,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample books of a few thousand orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_samples() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
     """Sample books of a few hundred orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_samples() / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,12 @@ import base64
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cuadre import Settings, plans, reports
+from cuadre.invoicing.pairing import unit_items
+from cuadre.ledger import origins
 from cuadre.sources.books import Books
 from tests.comparison import assert_same_rows
 from tests.rows import GENERIC, file, fiscal_doc, invoice, listed, order, order_line, shipment
@@ -102,6 +106,16 @@ def test_order_lines_go_on_the_right_invoice(spark, documented_books, out_dir, j
     assert_same_rows(lines.select("move_id", "sale_line_ids", "quantity"), billed)
 
 
+@pytest.mark.parametrize(("key", "routes"), [("R1", ["per_unit", "bridge"]), ("R2", [])])
+def test_key_lists_narrow_the_routes(spark, documented_books, make_books, key, routes):
+    bridge = {"list_name": "folio_bridge", "marketplace_order_id": "R1", "folio": "R1"}
+    keys = listed("folios", "folio", key) + listed("ids", "marketplace_order_id", key)
+    make_books(work_lists=[bridge, *keys])
+    settings = Settings(per_unit_list="folios", bridge_list="ids")
+    work = reports.fiscal_invoice_worklist(spark, documented_books, settings)
+    assert_same_rows(work.select("route"), [(route,) for route in routes])
+
+
 @pytest.fixture
 def shipped_books(make_books):
     """Five shipped orders of one line each; the highest was shipped and listed first."""
@@ -129,17 +143,47 @@ def test_a_global_invoice_bills_each_listed_order_once(spark, shipped_books, out
     assert outcomes == {"already_invoiced": 5, "order_missing": 1}
 
 
-def test_a_long_origin_list_continues_on_further_pages(spark, shipped_books, out_dir):
-    plans.invoice_global(spark, shipped_books, out_dir, Settings(names_per_origin_page=2))
+def test_a_very_long_origin_list_is_whole_in_header_and_message(spark, make_books, out_dir):
+    ids = range(100_050, 0, -1)
+    names, line = [f"PV{id}" for id in ids], {"qty_delivered": 1, "price_unit": 1}
+    data_dir = make_books(
+        sale_orders=[{"id": id, "name": f"PV{id}", "state": "done"} for id in ids],
+        order_lines=[{"id": id, "order_id": id} | line for id in ids],
+        work_lists=listed("global_invoice", "so_name", *names),
+    )
+    plans.invoice_global(spark, data_dir, out_dir)
     books = Books(spark, out_dir)
-    assert books["moves"].first().invoice_origin == "PV5, PV4"
-    assert_same_rows(books["origin_pages"], [(1, 2, "PV3, PV2"), (1, 3, "PV1")])
-    assert_same_rows(
-        books["messages"].select("kind", "order_count"),
-        [("global_invoice", 2), ("global_invoice", 2), ("global_invoice", 1)],
+    (move,), (document,), (message,) = (
+        books[table].collect() for table in ("moves", "documents", "messages")
     )
-    membership = reports.global_invoice_membership(spark, out_dir)
-    assert_same_rows(membership.select("status"), [("ok",)] * 5)
+    assert move.invoice_origin.split(", ") == document.invoice_origin.split(", ") == names
+    assert message.order_count == len(names) and message.body.count(move.invoice_origin) == 1
+
+
+def test_an_origin_too_long_for_one_value_stops_the_job(spark, shipped_books, out_dir, monkeypatch):
+    monkeypatch.setattr(origins, "_MAX_ORIGIN_BYTES", 20)
+    with pytest.raises(PySparkException, match="invoice_global_batches"):
+        plans.invoice_global(spark, shipped_books, out_dir)
+    assert "documents" not in Books(spark, shipped_books, out_dir)
+
+
+def test_an_order_without_a_state_is_not_billed(spark, make_books):
+    data_dir = make_books(
+        sale_orders=[order(1, state=None)],
+        order_lines=[order_line(1, 1)],
+        work_lists=listed("global_invoice", "so_name", "PV1"),
+    )
+    assert_same_rows(plans.invoice_global(spark, data_dir).select("outcome"), [("wrong_state",)])
+
+
+def test_a_line_of_millions_of_units_is_expanded_in_many_tasks(spark, make_books):
+    lines = [order_line(1, 1, quantity=5), order_line(2, 1, quantity=3_000_000), order_line(3, 1)]
+    units = unit_items(Books(spark, make_books(order_lines=lines))["order_lines"])
+    per_task = [rows for _, rows in units.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 4 and max(per_task) < 1_000_000
+    ordinals = units.groupBy("order_line_id").agg(*(f("ordinal") for f in (F.min, F.max, F.sum)))
+    expected = [(1, 1, 5), (2, 6, 3_000_005), (3, 3_000_006, 3_000_006)]
+    assert_same_rows(ordinals, [(id, a, b, sum(range(a, b + 1))) for id, a, b in expected])
 
 
 @pytest.mark.usefixtures("as_if_large")

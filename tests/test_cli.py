@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from cuadre.cli import build_parser, commands, main
+from cuadre.settings import Accounts, read_settings
 from tests.rows import credit_note, invoice, listed, order, settlement
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -38,6 +39,25 @@ def test_a_report_takes_a_period_and_rules(make_books, tmp_path):
     assert [row["order_name"] for row in saved_rows(tmp_path / "report")] == ["PV1"]
 
 
+def test_settings_come_from_a_file_and_flags_override_them(make_books, tmp_path):
+    data_dir = make_books(
+        sale_orders=[order(1)],
+        moves=[invoice(1, "PV1")],
+        settlements=[settlement("M1", 118, "9/2/2024")],
+    )
+    settings = tmp_path / "shop.toml"
+    settings.write_text(
+        "tolerance = 2.50\n"
+        "period = {start = 2020-01-01, end = 2020-01-31}\n"
+        'accounts = {revenue = "400 Sales", cost_codes = ["500"]}\n'
+    )
+    assert read_settings(settings).accounts == Accounts("400 Sales", cost_codes=("500",))
+    folders = ["--data", data_dir, "--save", str(tmp_path / "report"), "--format", "csv"]
+    flags = ["--settings", str(settings), "--period", "2024-02-01", "2024-02-29", "--rules", "3"]
+    main(["refund_candidates", *folders, *flags])
+    assert [row["order_name"] for row in saved_rows(tmp_path / "report")] == ["PV1"]
+
+
 def test_lists_are_saved_to_a_spreadsheet_as_json(make_books, tmp_path):
     data_dir = make_books(sale_orders=[order(1)], moves=[credit_note(id, "PV1") for id in (8, 9)])
     folders = ["--data", data_dir, "--save", str(tmp_path / "report")]

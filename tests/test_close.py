@@ -1,17 +1,19 @@
 """A month-end close that is stopped half-way and resumed leaves consistent books."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cuadre import plans, reports
-from cuadre.plans.close import CLOSE_STEPS
+from cuadre.plans.close import CLOSE_RULES, CLOSE_STEPS
 from cuadre.sources.books import Books
 from cuadre.sources.files import Folder
 from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module")
-def closed_dir(spark, small_sample_dir, tmp_path_factory):
+def closed_dir(spark, sample_dir, tmp_path_factory):
     """The close first dies when its fourth step has written its files but not published them."""
     out_dir = str(tmp_path_factory.mktemp("closed"))
     publish = Folder.publish_text
@@ -23,8 +25,8 @@ def closed_dir(spark, small_sample_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(Folder, "publish_text", publish_or_crash)
-        plans.month_end_close(spark, small_sample_dir, out_dir)
-    plans.month_end_close(spark, small_sample_dir, out_dir)
+        plans.month_end_close(spark, sample_dir, out_dir)
+    plans.month_end_close(spark, sample_dir, out_dir)
     return out_dir
 
 
@@ -33,8 +35,8 @@ def closed(spark, closed_dir):
     return Books(spark, closed_dir)
 
 
-def test_the_summary_accounts_for_every_new_document(spark, small_sample_dir, closed_dir, closed):
-    summary = plans.month_end_close(spark, small_sample_dir, closed_dir).collect()
+def test_the_summary_accounts_for_every_new_document(spark, sample_dir, closed_dir, closed):
+    summary = plans.month_end_close(spark, sample_dir, closed_dir).collect()
     assert {row.step for row in summary} == {job for job, _, _ in CLOSE_STEPS}
 
     invoices = [row for row in summary if "invoice" in row.step and row.outcome == "created"]
@@ -43,7 +45,7 @@ def test_the_summary_accounts_for_every_new_document(spark, small_sample_dir, cl
     assert new["out_invoice"] == sum(row.row_count for row in invoices) + on_the_listed_orders
     notes = closed["reports/credit_note_run"].agg(F.count_distinct("move_id")).first()[0]
     assert new["out_refund"] == notes > 0
-    moves_before = Books(spark, small_sample_dir)["moves"].count()
+    moves_before = Books(spark, sample_dir)["moves"].count()
     assert closed["moves"].count() == moves_before + sum(new.values())
 
 
@@ -79,10 +81,56 @@ def test_new_documents_are_linked_to_exactly_the_orders_they_name(closed):
     assert_same_rows(linked, named)
 
 
-def test_numbering_gains_no_gap_or_repeat(spark, small_sample_dir, closed_dir):
-    before = reports.document_number_gaps(spark, small_sample_dir)
+def test_numbering_gains_no_gap_or_repeat(spark, sample_dir, closed_dir):
+    before = reports.document_number_gaps(spark, sample_dir)
     assert_same_rows(reports.document_number_gaps(spark, closed_dir), before)
 
 
 def test_no_refund_is_left_to_credit(spark, closed_dir):
-    assert reports.refund_candidates(spark, closed_dir).where("outcome = 'created'").isEmpty()
+    candidates = reports.refund_candidates(spark, closed_dir, rules=CLOSE_RULES)
+    assert candidates.where("outcome = 'created'").isEmpty()
+
+
+def test_no_further_uuid_is_reused(spark, sample_dir, closed_dir):
+    before, after = (
+        reports.fiscal_ledger_reconciliation(spark, folder).where("status = 'uuid_reused'")
+        for folder in (sample_dir, closed_dir)
+    )
+    assert_same_rows(after, before)
+
+
+def test_no_unit_is_billed_that_was_billed_before(closed):
+    live = closed["moves"].where("move_type = 'out_invoice' AND state != 'cancel'")
+    is_new = F.col("move_id") >= closed["documents"].agg(F.min("id")).first()[0]
+    billed_again = (
+        closed["move_lines"]
+        .where("on_document AND quantity > 0")
+        .join(live.selectExpr("id AS move_id"), "move_id")
+        .select("move_id", "quantity", F.explode("sale_line_ids").alias("id"))
+        .groupBy("id")
+        .agg(F.sum("quantity").alias("billed"), F.count_distinct(is_new).alias("ages"))
+        .where("ages = 2")
+        .join(closed["order_lines"], "id")
+    )
+    assert billed_again.where("billed > greatest(product_uom_qty, qty_delivered)").isEmpty()
+
+
+def test_own_invoices_are_posted_and_refunds_wait_for_their_stamp(closed):
+    invoices = closed["documents"].where("move_type = 'out_invoice'").select("id", "name", "state")
+    assert invoices.where("state != 'posted' OR name = '/'").isEmpty()
+    assert invoices.join(closed["moves"], invoices.columns, "left_anti").isEmpty()
+    notes = closed["documents"].where("move_type = 'out_refund'")
+    assert notes.where("origin IS NULL OR payment_reference = '/'").isEmpty()
+    waiting = closed["reports/credit_note_run"].where("outcome = 'not_stamped'")
+    assert not waiting.join(invoices, waiting.invoice_id == invoices.id).isEmpty()
+
+
+def test_a_straight_close_gives_the_same_books_and_rewrites_the_moves_once(
+    spark, sample_dir, closed, out_dir
+):
+    plans.month_end_close(spark, sample_dir, out_dir)
+    straight = Books(spark, out_dir)
+    for table in ("moves", "move_lines", "sale_orders", "order_lines", "documents", "attachments"):
+        assert_same_rows(straight[table], closed[table])
+    parts = [spark.read.parquet(str(part)) for part in Path(out_dir, "moves").iterdir()]
+    assert sum(not part.where("id = 1").isEmpty() for part in parts) == 1

@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 
 from cuadre import Settings, plans, reports
+from cuadre.plans.crediting import plan_credit_notes
+from cuadre.plans.steps import resume_step, run_step
 from cuadre.refunds.rules import ALL_RULES, FULL_GLOBAL_PAYMENTS, FULL_INDIVIDUAL_PAYMENTS
 from cuadre.sources.books import Books
 from tests.comparison import assert_same_rows
+from tests.metering import metered
 from tests.rows import (
     GENERIC,
     credit_note,
@@ -22,6 +25,7 @@ from tests.rows import (
     payment,
     product,
     settlement,
+    write_rows,
 )
 
 
@@ -167,6 +171,30 @@ def test_a_late_refund_is_added_to_the_days_report(spark, refunded_books, make_b
     assert Books(spark, out_dir)["documents"].count() == 2
 
 
+@pytest.mark.parametrize("step", [run_step, resume_step])
+def test_a_part_file_added_to_a_finished_feed_is_credited(spark, make_books, tmp_path, step):
+    feed = tmp_path / "books" / "settlements.parquet"
+    write_rows(feed / "part-0.parquet", "settlements", [])
+    (feed / "_SUCCESS").touch()
+    data_dir = make_books(sale_orders=[order(1)], moves=[invoice(1, "PV1")])
+
+    def credit():
+        books = Books(spark, data_dir, str(tmp_path / "out"))
+        return step(books, "credit", Settings(), plan_credit_notes, rules=ALL_RULES[2:3])
+
+    assert credit().isEmpty()
+    write_rows(feed / "part-1.parquet", "settlements", [settlement("M1", 116)])
+    assert_same_rows(credit().select("order_name", "outcome"), [("PV1", "created")])
+
+
+@pytest.mark.parametrize("job", [plans.credit_note_run, plans.invoice_per_unit])
+def test_a_job_scans_each_order_table_at_most_twice(spark, small_sample_dir, job):
+    with metered(spark) as work:
+        job(spark, small_sample_dir)
+    for table in ("sale_orders", "order_lines"):
+        assert 0 < work.rows_by_table[table] <= 2 * Books(spark, small_sample_dir)[table].count()
+
+
 def test_stopping_after_a_rule_changes_nothing(spark, small_sample_dir, tmp_path):
     straight, resumed = str(tmp_path / "straight"), str(tmp_path / "resumed")
     expected = plans.credit_note_run(spark, small_sample_dir, straight)

@@ -1,6 +1,7 @@
 """Loading from the warehouse, CSV files, ERP exports and a real folder; exports and checks."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,10 +14,24 @@ from pyspark.sql import functions as F
 from cuadre import Settings, plans
 from cuadre.sources.books import Books
 from cuadre.sources.csv_files import read_csv, write_csv
-from cuadre.sources.schemas import SchemaError
+from cuadre.sources.schemas import SETTLEMENTS, SchemaError
 from cuadre.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.rows import change, export, file, fiscal_doc, invoice, market_order, move_line, order
+from tests.rows import (
+    change,
+    export,
+    file,
+    fiscal_doc,
+    invoice,
+    listed,
+    market_order,
+    move_line,
+    order,
+    order_line,
+    settlement,
+)
+
+SETTLEMENT_HEADER = "order_id,date_text,total,fees\n"
 
 
 @pytest.fixture
@@ -41,6 +56,21 @@ def test_warehouse_tables_arrive_unchanged(spark, messy_dir, warehouse, out_dir)
         assert_same_rows(Books(spark, out_dir)[table], books[table])
 
 
+def test_warehouse_slices_stay_even_and_within_the_limit(spark, make_books, warehouse):
+    keys = [None] * 200 + ["it's common"] * 200 + [f"M{n}" for n in range(200)]
+    rows = [settlement(key, n) for n, key in enumerate(keys)] + [settlement("M0", 10**12)]
+    rows += [settlement(f"N{n}", 0, total=None) for n in range(200)]
+    table = Books(spark, make_books(settlements=rows))["settlements"]
+    table.write.jdbc(warehouse.url, "settlements")
+
+    found = warehouse.read(spark, "settlements")
+    assert_same_rows(found, table)
+    assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) <= 60
+    limited = replace(warehouse, max_connections=3).read(spark, "settlements")
+    assert limited.rdd.getNumPartitions() == 3
+    assert_same_rows(limited, table)
+
+
 def test_a_warehouse_table_without_a_declared_column_is_refused(spark, warehouse):
     spark.range(1).write.jdbc(warehouse.url, "products")
     with pytest.raises(SchemaError, match="lacks the columns category, default_code, name"):
@@ -54,6 +84,72 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), rows.schema).drop("source_file"), rows)
 
 
+def test_a_large_csv_is_split_unless_a_cell_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    path, text = tmp_path / "feed.csv", SETTLEMENT_HEADER + '"M,""1""",5/1/2024,1,2\n' * 1000
+    path.write_text(text)
+    rows = read_csv(spark, str(path), SETTLEMENTS, line_breaks=None)
+    assert rows.rdd.getNumPartitions() > 3
+    assert_same_rows(rows.select("order_id"), [('M,"1"',)] * 1000)
+
+    path.write_text(text + '"M\n2",5/1/2024,1,2\n')
+    rows = read_csv(spark, str(path), SETTLEMENTS, line_breaks=None)
+    assert_same_rows(rows.select("order_id"), [('M,"1"',)] * 1000 + [("M\n2",)])
+
+
+def test_a_one_column_sheet_leads_to_a_global_invoice(spark, make_books, tmp_path, out_dir):
+    data_dir = make_books(
+        sale_orders=[order(id) for id in (1, 2, 3)],
+        order_lines=[order_line(id, id) for id in (1, 2, 3)],
+        work_lists=listed("global_invoice", "so_name", "PV3") + listed("post", "move_id", 5),
+    )
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("so_name\nPV2\nPV9\nPV1\nPV2\n")
+    flagged = plans.load_key_list(spark, data_dir, str(sheet), "global_invoice", out_dir)
+    statuses = enumerate(["ok", "unknown", "ok", "repeated"], start=21)
+    assert_same_rows(flagged.select("row_no", "status"), list(statuses))
+
+    plans.invoice_global(spark, data_dir, out_dir)
+    books = Books(spark, out_dir)
+    assert books["moves"].first().invoice_origin == "PV2, PV1"
+    assert books.work_list("post").count() == 1
+
+
+def test_a_settlement_file_leads_to_a_credit_note(spark, make_books, tmp_path, out_dir):
+    data_dir = make_books(sale_orders=[order(1)], moves=[invoice(1, "PV1")])
+    feed = tmp_path / "feed.csv"
+    feed.write_text(SETTLEMENT_HEADER + "M1,5/1/2024,-106,10\n")
+    for _ in range(2):
+        plans.load_settlement_feed(spark, str(feed), out_dir, books_dir=data_dir)
+    credited = plans.credit_full_individual_settlements(spark, data_dir, out_dir)
+    assert_same_rows(credited.select("refund", "outcome"), [(116, "created")])
+
+
+def test_a_changed_settlement_file_adds_just_its_new_rows(spark, tmp_path, out_dir):
+    feed = tmp_path / "feed.csv"
+    for delivered, loaded in [("AA", "AA"), ("AAAB", "AAAB"), ("CD", "AAABCD")]:
+        feed.write_text(SETTLEMENT_HEADER + "".join(f"{id},5/1/2024,1,2\n" for id in delivered))
+        rows = plans.load_settlement_feed(spark, str(feed), out_dir).collect()
+        assert "".join(sorted(row.order_id for row in rows)) == loaded
+
+
+def test_a_delivery_and_a_real_folder_lead_to_an_invoice(spark, make_books, tmp_path, out_dir):
+    delivery = Books(spark, make_books(fiscal_docs=[fiscal_doc("aa", "R1")]))["fiscal_docs"]
+    delivery = spark.createDataFrame(delivery.collect(), delivery.schema)
+    data_dir = make_books(
+        sale_orders=[order(1, channel="Bodrexa", team_name="Bodrexa")],
+        order_lines=[order_line(1, 1)],
+        fiscal_docs=[],
+    )
+    (tmp_path / "tree" / "may").mkdir(parents=True)
+    (tmp_path / "tree" / "may" / "aa.xml").write_bytes(b"abc")
+    plans.append_fiscal_delivery(delivery, 1, out_dir, books_dir=data_dir)
+    plans.load_shared_folder(spark, data_dir, str(tmp_path / "tree"), out_dir)
+    assert plans.invoice_per_unit(spark, data_dir, out_dir).first().outcome == "created"
+    attachment = Books(spark, out_dir)["attachments"].first()
+    assert (attachment.name, attachment.datas) == ("aa.xml", "YWJj")
+
+
 def test_key_lists_are_flagged_and_become_the_books_lists(spark, make_books, tmp_path, out_dir):
     csv = tmp_path / "lists.csv"
     csv.write_bytes(
@@ -126,6 +222,16 @@ def test_export_lines_that_are_not_exactly_one_record_are_quarantined(spark, mak
     assert_same_rows(quarantine, [*enumerate(broken, start=1), (1, "��")])
 
 
+def test_a_line_cannot_close_its_wrapper_but_may_repeat_a_key_in_a_value(spark, make_books):
+    good = json.dumps(change(1, name="PV1"))
+    # These lines are corrupted on purpose, for the test.
+    tails = ['], "whole": true} junk', '], "other": [1', ", 0]} junk", "]"]
+    repeated_key = '{"note": {"a": [{"b": 1, "b": 2}], "a": 2}, ' + good[1:]
+    files = [export("a", repeated_key, *(good + tail for tail in tails))]
+    lines = plans.load_erp_export(spark, make_books(folder_files=files))
+    assert_same_rows(lines.where("valid").select("line_no", "name", "note"), [(1, "PV1", None)])
+
+
 def test_merged_orders_keep_their_other_columns_and_deleted_ones_stay_gone(
     spark, make_books, out_dir
 ):
@@ -152,6 +258,9 @@ def test_a_real_folder_is_flattened_like_its_table(spark, make_books, tmp_path):
         "c+%20/x.xml": b"1",
         "reenvío 2/b/X.XML": b"\xff\x00",
         "e +.xml": b"",
+        "a/_y.xml": b"2",
+        "a/.z.gz": b"3",
+        "_old/.deep/w.xml": b"",
     }
     root = tmp_path / "shared folder"
     for path, content in contents.items():
@@ -162,6 +271,9 @@ def test_a_real_folder_is_flattened_like_its_table(spark, make_books, tmp_path):
     expected = [
         ("x.xml", "reenvío 2/b/X.XML", b"\xff\x00", 2, 3, 2),
         ("e +.xml", "e +.xml", b"", 0, 1, 1),
+        ("_y.xml", "a/_y.xml", b"2", 1, 1, 1),
+        (".z.gz", "a/.z.gz", b"3", 1, 1, 1),
+        ("w.xml", "_old/.deep/w.xml", b"", 0, 1, 1),
     ]
     assert_same_rows(plans.flatten_file_tree(spark, str(root), real_folder=True), expected)
     assert_same_rows(plans.flatten_file_tree(spark, data_dir), expected)

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from cuadre import streaming
 from cuadre.sources.output import OutputFolder
 from cuadre.sources.schemas import ID, record
-from cuadre.streaming import upserts
+from cuadre.streaming import clustered
 from cuadre.streaming.runner import Landing, quarantine_path
 from cuadre.streaming.upserts import DELETE, KeyedTable
 from tests import rows
 from tests.comparison import assert_same_rows
+from tests.metering import metered
 from tests.rows import change, export, file, fiscal_doc, order, order_line, payment, settlement
 
 
@@ -130,7 +131,7 @@ def test_late_records_undo_neither_a_newer_state_nor_a_delete(spark, out_dir, re
 
 
 def test_compaction_keeps_only_current_rows(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(upserts, "_MAX_PARTS", 2)
+    monkeypatch.setattr(clustered, "_PARTS_PER_TIER", 3)
     table = KeyedTable(OutputFolder(spark, out_dir), "t", record(id=ID, value=ID), ["id"])
     assert table.read().isEmpty()
     table.upsert(spark.range(3).selectExpr("id", "0 AS value"), 0)
@@ -138,3 +139,39 @@ def test_compaction_keeps_only_current_rows(spark, out_dir, monkeypatch):
     table.upsert(spark.range(1, 2).selectExpr("id", "2 AS value"), 2)
     assert_same_rows(table.read(), [(1, 2), (2, 0)])
     assert table.output.read("t").count() == 2
+
+
+def test_merging_newer_parts_keeps_a_delete_and_leaves_older_parts(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(clustered, "_PARTS_PER_TIER", 2)
+    table = KeyedTable(OutputFolder(spark, out_dir), "t", record(id=ID), ["id"])
+    for batch_id in range(4):
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    (oldest,) = table.output.parts("t")
+    table.upsert(spark.range(1).selectExpr("id", f"true AS {DELETE}"), 4)
+    table.upsert(spark.range(5, 6), 5)
+    assert table.output.parts("t")[:-1] == [oldest]
+    assert_same_rows(table.read(), [(1,), (2,), (3,), (5,)])
+
+
+def test_a_small_batch_reads_little_of_a_large_history(spark, make_books, out_dir, tmp_path):
+    ids = [f"M{number}" for number in range(60_000)]
+    data_dir = make_books(market_orders=list(map(rows.market_order, ids)))
+    landing = Landing(str(tmp_path / "landing"))
+
+    def deliver_and_follow(name, ids):
+        deliveries = {
+            "payments": [payment(id, 1) for id in ids],
+            "fiscal_docs": list(map(fiscal_doc, ids)),
+            "folder_files": [file(f"{name}/{id}.xml") for id in ids],
+        }
+        for table, table_rows in deliveries.items():
+            rows.write_rows(tmp_path / "landing" / table / f"{name}.parquet", table, table_rows)
+        totals = streaming.follow_payment_refund_totals(spark, data_dir, landing, out_dir)
+        return totals, streaming.follow_fiscal_file_arrivals(spark, landing, out_dir)
+
+    deliver_and_follow("history", ids)
+    with metered(spark) as work:
+        totals, arrivals = deliver_and_follow("late", ["M7"])
+    assert 0 < work.rows_read < len(ids) / 4
+    assert_same_rows(totals.where("row_count > 1").select("refund_key"), [("M7",)])
+    assert arrivals.count() == len(ids) + 1
