@@ -56,7 +56,7 @@ def clustered_copy(
     mark, stamp = f"{name}.made_from", books.stamp(made_from)
     if books.output.mark(mark) != stamp:
         write = Replace(_sorted(_spread(rows, key), key), options=_SMALL_PAGES)
-        books.commit({name: write}, {mark: stamp})
+        books.output.commit({name: write}, {mark: stamp})
     return books.output.read(name)
 
 

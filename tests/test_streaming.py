@@ -89,6 +89,16 @@ def test_only_an_orders_last_refund_status_remains(spark, make_books, out_dir, r
     assert quarantined(spark, out_dir, "settlement_refund_status").count() == 2
 
 
+def test_a_stream_sees_orders_that_were_delivered_anew(spark, make_books, out_dir, tmp_path):
+    landing = Landing(str(tmp_path / "landing"))
+    for id in (1, 2):
+        data_dir = make_books(sale_orders=[order(number) for number in range(1, id + 1)])
+        path = tmp_path / "landing" / "settlements" / f"{id}.parquet"
+        rows.write_rows(path, "settlements", [settlement(f"M{id}", 116)])
+        statuses = streaming.follow_settlement_refund_status(spark, data_dir, landing, out_dir)
+    assert_same_rows(statuses.select("order_name", "status"), [("PV1", "full"), ("PV2", "full")])
+
+
 def test_a_repeated_document_moves_the_time_but_not_the_count(spark, make_books, out_dir, replay):
     data_dir = make_books(sale_orders=[order(1)], order_lines=[order_line(1, 1, quantity=2)])
     coverage = replay(
