@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cuadre.llm.batches import MEGABYTE, byte_classes, sized_batches, split_words, text_function
 

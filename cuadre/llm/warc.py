@@ -6,7 +6,6 @@ capture index gives. An archive folder holds the `*.warc.gz` files and that inde
 
 import base64
 import hashlib
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
