@@ -1,4 +1,4 @@
-"""Compact binary forms of arrays of unsigned numbers, for shuffling them."""
+"""Compact binary forms of arrays of numbers, for shuffling them."""
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ def decompress(data: bytes, dtype: type) -> np.ndarray:
 
 
 def pack_runs(values: np.ndarray, bounds: np.ndarray, low_bytes: int = 0) -> pa.StructArray:
-    """A value of the type `RUN` for each run of numbers, at no extra cost per run.
+    """A value of the type `RUN` for each run of unsigned numbers, at no extra cost per run.
 
     `low` holds the lowest `low_bytes` of each number as they are. `high` holds the rest in groups
     of seven bits, with the eighth set while more follow.

@@ -28,6 +28,7 @@ from cuadre.llm.batches import (
     text_bytes,
     text_function,
 )
+from cuadre.llm.packing import compress, decompress
 from cuadre.operators.lineage import stage
 
 THRESHOLD = 0.5
@@ -86,20 +87,19 @@ def train_classifier(
     """
     spark = docs.sparkSession
     examples = stage(_examples(docs, labels, training))
-    state = np.zeros((2, 1 << training.hash_bits))
+    state = compress(np.zeros(2 << training.hash_bits, np.float32))
     for _ in range(training.passes):
         shared = spark.sparkContext.broadcast(state)
 
         def learn(shard: pa.Table) -> pa.Table:
-            return pa.table({"state": [_learn_shard(shard, shared.value, training).tobytes()]})
+            return _as_row(_learn_shard(shard, _open_state(shared.value), training))
 
-        # One state of fixed size is collected for each shard.
-        learnt = examples.groupBy("shard").applyInArrow(learn, "state binary").collect()
+        # There is one state of fixed size for each shard, and only their mean is collected.
+        states = examples.groupBy("shard").applyInArrow(learn, "state binary")
+        for row in states.groupBy().applyInArrow(_average, "state binary").collect():
+            state = bytes(row.state)
         shared.unpersist()
-        if learnt:
-            states = [np.frombuffer(row.state).reshape(state.shape) for row in sorted(learnt)]
-            state = np.mean(states, axis=0)
-    return QualityModel(_weights(*state, training), training)
+    return QualityModel(_weights(*_open_state(state), training).astype(np.float32), training)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -187,9 +187,20 @@ def _featurise(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterato
         )
 
 
+def _open_state(packed: bytes) -> np.ndarray:
+    return decompress(packed, np.float32).reshape(2, -1).astype(np.float64)
+
+
+def _as_row(state: np.ndarray) -> pa.Table:
+    return pa.table({"state": [compress(state.astype(np.float32).ravel())]})
+
+
+def _average(states: pa.Table) -> pa.Table:
+    return _as_row(sum(map(_open_state, sorted(states["state"].to_pylist()))) / len(states))
+
+
 def _learn_shard(shard: pa.Table, state: np.ndarray, training: Training) -> np.ndarray:
     """One pass over a shard. The state holds each slot's adjusted and squared gradient sums."""
-    state = state.copy()
     sums, squares = state
     (all_slots, bounds), (all_values, _) = from_lists(shard["slots"]), from_lists(shard["values"])
     labels = shard["label"].to_numpy()
