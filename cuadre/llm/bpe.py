@@ -23,6 +23,7 @@ from cuadre.llm.batches import as_lists, from_lists, sized_batches
 from cuadre.llm.bpe_trie import TrieEncoder
 from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, per_worker, steps_of
 
+_PIECES_PER_TRIE = 30_000
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -123,11 +124,13 @@ class _Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        parts = list(map(self._split, pieces))
-        words = {part for part in chain.from_iterable(parts) if isinstance(part, str)}
-        ids = self._merges.encode(words) | {number: [number] for number in self._special.values()}
-        return [[token for part in piece for token in ids[part]] for piece in parts]
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+        specials = {number: [number] for number in self._special.values()}
+        for start in range(0, len(pieces), _PIECES_PER_TRIE):
+            parts = list(map(self._split, pieces[start : start + _PIECES_PER_TRIE]))
+            words = {part for part in chain.from_iterable(parts) if isinstance(part, str)}
+            ids = self._merges.encode(words) | specials
+            yield from ([token for part in piece for token in ids[part]] for piece in parts)
 
     def _split(self, piece: str) -> list[str | int]:
         """A piece's words in the byte-level alphabet, with the ids of special tokens among them."""
