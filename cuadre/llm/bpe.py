@@ -34,13 +34,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, name: str = "token_id
     A null or empty text has no ids. No special token is added, but one that is spelt out in the
     text gets its id. All other columns, repeated rows and empty tables pass through unchanged.
     """
-    codec, others = _shared_codec(docs, tokenizer_path), docs.drop(name)
+    codec = _shared_codec(docs, tokenizer_path)
+    blank = docs.withColumn(name, F.lit(None).cast("array<int>"))
+    place = blank.columns.index(name)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, BATCH_BYTES):
-            yield batch.append_column(name, as_lists(*codec().encode(batch["text"])))
+            yield batch.set_column(place, name, as_lists(*codec().encode(batch["text"])))
 
-    return others.mapInArrow(encode, others.withColumn(name, F.lit(None).cast("array<int>")).schema)
+    return blank.mapInArrow(encode, blank.schema)
 
 
 def decode_documents(
