@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cuadre.llm.batches import as_lists, from_lists, sized_batches
+from cuadre.llm.batches import MEGABYTE, as_lists, from_lists, sized_batches
 from cuadre.llm.bpe_trie import TrieEncoder
-from cuadre.llm.pieces import BATCH_BYTES, PieceEncoder, id_column, id_type, per_worker, steps_of
+from cuadre.llm.pieces import PieceEncoder, id_column, id_type, per_worker, steps_of
 
-_PIECES_PER_TRIE = 30_000
+_BATCH_BYTES = 2 * MEGABYTE
+_PIECES_PER_TRIE = 15_000
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -39,7 +40,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, name: str = "token_id
     place = blank.columns.index(name)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, BATCH_BYTES):
+        for batch in sized_batches(batches, _BATCH_BYTES):
             yield batch.set_column(place, name, as_lists(*codec().encode(batch["text"])))
 
     return blank.mapInArrow(encode, blank.schema)
@@ -70,7 +71,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, packed: bool = False
     codec = _shared_codec(docs, tokenizer_path)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, BATCH_BYTES):
+        for batch in sized_batches(batches, _BATCH_BYTES):
             ids, bounds = codec().encode(batch["text"])
             yield pa.record_batch(
                 [batch["doc_id"], id_column(ids, bounds, packed), codec().decode(ids, bounds)],
@@ -102,7 +103,8 @@ class _Codec:
 
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)
-        steps = Tokenizer.from_str(definition)
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        steps = Tokenizer.from_str(json.dumps(config | {"model": no_model, "added_tokens": []}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._decoder = steps.decoder
         self._merges = TrieEncoder(config["model"])

@@ -75,7 +75,7 @@ class TrieEncoder:
         self._tokens = {spelling: (token, len(spelling)) for token, spelling in spellings.items()}
         self._openings = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
         self._may_follow = lru_cache(_MEMO_SIZE)(self._stay_apart)
-        self._endings = lru_cache(_MEMO_SIZE)(self._tokens_ending)
+        self._endings = lru_cache(_MEMO_SIZE // 2)(self._tokens_ending)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each non-empty word, which is written in the byte-level alphabet."""
