@@ -2,12 +2,13 @@
 
 1. Windows of the sizes of the benchmark's items slide over every text, and each gets the SimHash
    of its word pairs. Sizes are rounded down to a few classes and a text's windows begin only every
-   few words; to make up for that, an item is fingerprinted at every offset.
+   few words; to make up for that, an item is fingerprinted at every offset. It also gets windows
+   of the size of the longest run of words that an edited copy must keep.
 2. A fingerprint is cut into four blocks. Two that are within the radius have a block that differs
    in at most a quarter of it, so an equi-join with every such variant of the items' blocks finds
    all of them (multi-index hashing, Norouzi et al. 2012).
-3. Each hit aligns an item with a stretch of text of just its length. The exact weighted share of
-   the item's shingles in that stretch decides.
+3. Each hit aligns an item with the text. The stretches of just the item's length that begin near
+   there are examined, and the exact weighted share of its shingles in the best one decides.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from cuadre.operators.lineage import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # In word pairs. The sizes are odd, so that no bit of a fingerprint is decided by a tie.
-_WINDOW_SIZES = (1, 3, 5, 9, 13, 19, 27, 39, 55)
+_WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
 _LONGEST_STRIDE = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
@@ -54,9 +55,11 @@ def find_contamination(
 
     `docs` has `(doc_id, text)` and `benchmark` has `(item_id, text)`; other columns are ignored.
     Words are runs of letters and digits in any case, so punctuation and layout make no difference.
-    A copy that is verbatim, or has one word replaced, added or left out and still meets the
-    threshold, is always found; with more edits, when a window stays within the radius. The row is
-    that of the most similar stretch, the first if tied, with words counted from 0.
+    A verbatim copy is always found. So is one that still meets the threshold with any number of
+    words replaced, added or left out, unless the item repeats itself. Other copies, such as
+    reordered ones, are found when a window stays within the radius. The row is that of the most
+    similar stretch that begins with one of the item's shingles, the first if tied, with words
+    counted from 0.
 
     Null texts, and texts or items shorter than a shingle, match nothing. Repeated rows count once,
     ids may be null, and if either table is empty so is the result.
@@ -171,41 +174,68 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         .distinct()
     )
     rows = docs.select(_identity("doc_id").alias("row"), "text")
-    alignments = stage(_alignments(rows, items, matching))
+    weighted = stage(_weighted_shingles(items, matching))
+    tolerant = items.join(weighted.select("item", "may_lose"), "item")
+    alignments = stage(_alignments(rows, stage(tolerant), matching))
     # Listed apart, the few texts with a hit can often be picked out without shuffling the others.
     hit = stage(alignments.select(F.xxhash64("row").alias("tag")).distinct())
-    stretches = (
+    surroundings = (
         rows.join(hit, F.xxhash64("row") == F.col("tag"), "left_semi")
         .select("row", _words().alias("words"))
         .dropDuplicates(["row"])
         .join(alignments, "row")
-        .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("n_words")))
+        .withColumn("words", F.slice("words", F.col("earliest") + 1, F.expr("n_words + leeway")))
+        .withColumn("found", _shingles(matching.shingle_words))
     )
-    shared_weight = F.aggregate(
-        "by_weight",
-        F.lit(0.0),
-        lambda total, some: total + some.weight * F.size(F.array_intersect(some.shingles, "found")),
-    )
-    best_stretch = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     return (
-        lookup(
-            stretches.withColumn("found", _shingles(matching.shingle_words)),
-            _weighted_shingles(items, matching.shingle_words),
-            "item",
-        )
-        .withColumn("similarity", F.round(shared_weight / F.col("total_weight"), 9))
-        .where(F.col("similarity") >= matching.threshold)
+        lookup(surroundings, weighted, "item")
+        .select("row", "item", _best_stretch(matching).alias("best"))
         .groupBy("row", "item")
-        .agg(best_stretch.alias("first_word"), F.max("similarity").alias("similarity"))
+        .agg(F.max("best").alias("best"))
+        .select("row", "item", (-F.col("best.earliness")).alias("first_word"), "best.similarity")
+        .where(F.col("similarity") >= matching.threshold)
     )
 
 
+def _best_stretch(matching: Matching) -> Column:
+    """`(similarity, earliness)` of the best stretch of `found`; the latter is minus its first word.
+
+    No stretch can hold more of the item than all of `found` does. That ceiling ends the search at
+    once for a chance hit, and at the first stretch for most copies.
+    """
+
+    def share(shingles: Column) -> Column:
+        def add(total: Column, some: Column) -> Column:
+            return total + some.weight * F.size(F.array_intersect(some.shingles, shingles))
+
+        return F.round(F.aggregate("by_weight", F.lit(0.0), add) / F.col("total_weight"), 9)
+
+    def ranked(similarity: Column, first_word: Column) -> Column:
+        return F.struct(similarity.alias("similarity"), (-first_word).alias("earliness"))
+
+    def examine(search: Column, shift: Column) -> Column:
+        is_open = (search.ceiling >= matching.threshold) & (search.best.similarity < search.ceiling)
+        first = F.get("found", shift)
+        begins = F.exists("by_weight", lambda some: F.array_contains(some.shingles, first))
+        stretch = F.slice("found", shift + 1, F.col("n_words") - matching.shingle_words + 1)
+        best = F.greatest(search.best, ranked(share(stretch), F.col("earliest") + shift))
+        return F.when(is_open & begins, search.withField("best", best)).otherwise(search)
+
+    nothing = ranked(F.lit(0.0), F.lit(0))
+    start = F.struct(nothing.alias("best"), share(F.col("found")).alias("ceiling"))
+    return F.aggregate(F.sequence(F.lit(0), "leeway"), start, examine).best
+
+
 def _alignments(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """`(row, item, first_word, n_words)`: the stretches that have a window close to an item's."""
-    n_words = F.size("words")
-    intact = _intact_words(n_words, matching)
-    fewest_pairs = items.agg(F.min(intact - 1)).first()[0] or 1
-    stride = max(1, min(_LONGEST_STRIDE, fewest_pairs // 3))
+    """`(row, item, n_words, earliest, leeway)` for the places with a window close to an item's.
+
+    Words that were added or left out shift a copy against its window, so it may begin at the word
+    `earliest` or at any of the next `leeway`.
+    """
+    n_words, may_lose = F.size("words"), F.col("may_lose")
+    intact = _intact_words(n_words, may_lose, matching.shingle_words)
+    shortest_run = items.agg(F.min(intact)).first()[0] or 1
+    stride = max(1, min(_LONGEST_STRIDE, shortest_run // 3))
 
     def size_within(words: Column) -> Column:
         """The largest window of which one surely begins and ends inside a run of these words."""
@@ -223,23 +253,44 @@ def _alignments(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     )
     windows = window_fingerprints(rows.select("row", _words().alias("words")), sizes, stride)
     hits = within_radius(windows, item_windows.select("size", "target").distinct(), matching)
-    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("first_word")
-    aligned = hits.join(item_windows, ["size", "target"])
-    return aligned.select("row", "item", first_word, "n_words").distinct()
+    first_word = F.col("start") - F.col("offset")
+    earliest = F.greatest(first_word - may_lose, F.lit(0))
+    leeway = F.greatest(first_word + may_lose - earliest, F.lit(0))
+    return (
+        hits.join(item_windows, ["size", "target"])
+        .select("row", "item", "n_words", earliest.alias("earliest"), leeway.alias("leeway"))
+        .distinct()
+    )
 
 
-def _intact_words(n_words: Column, matching: Matching) -> Column:
-    """How many of an item's words stay in a row after any one edit that the threshold allows."""
-    shingles = n_words - matching.shingle_words + 1
-    may_lose = F.floor(F.round(shingles * (1 - matching.threshold), 9)).cast("int")
-    at_an_end, in_the_middle = n_words - may_lose, F.floor(n_words / 2).cast("int")
-    run = F.when(may_lose < matching.shingle_words, at_an_end).otherwise(in_the_middle)
-    return F.greatest(run, F.lit(matching.shingle_words))
+def _intact_words(n_words: Column, may_lose: Column, shingle_words: int) -> Column:
+    """How many of an item's words surely stay in a row in a copy that lacks `may_lose` shingles.
+
+    Every break in the copy costs the shingles that reach across it. That bounds the number of
+    runs, and the longest of them has at least an even share of the shingles that are kept.
+    """
+    overlap = shingle_words - 1
+    runs = F.floor(may_lose / overlap) + 1
+    kept = F.greatest(n_words - overlap - may_lose, F.lit(1))
+    return F.ceil(kept / runs).cast("int") + overlap
+
+
+def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
+    """`(item, by_weight, total_weight, may_lose)`, with its distinct shingles grouped by weight.
+
+    `may_lose` is the most shingles that a copy can lack and still meet the threshold.
+    """
 
+    def lose(so_far: Column, lightest: Column) -> Column:
+        affordable = F.floor(F.round(so_far.spare / lightest.weight, 6)).cast("int")
+        count = F.least(affordable, F.size(lightest.shingles))
+        spare = so_far.spare - count * lightest.weight
+        return F.struct(spare.alias("spare"), (so_far.lost + count).alias("lost"))
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """`(item, by_weight, total_weight)`, with the item's distinct shingles grouped by weight."""
-    shingles = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle")).distinct()
+    spare = F.col("total_weight") * (1 - matching.threshold)
+    losses = F.aggregate("by_weight", F.struct(spare.alias("spare"), F.lit(0).alias("lost")), lose)
+    shingle = F.explode(_shingles(matching.shingle_words)).alias("shingle")
+    shingles = items.select("item", shingle).distinct()
     rarity = F.log1p(items.count() / F.count("*")).alias("weight")
     return (
         lookup(shingles, shingles.groupBy("shingle").agg(rarity), "shingle")
@@ -250,6 +301,7 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("by_weight"),
             F.sum(F.col("weight") * F.size("shingles")).alias("total_weight"),
         )
+        .withColumn("may_lose", losses.lost)
     )
 
 

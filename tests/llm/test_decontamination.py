@@ -74,6 +74,39 @@ def test_every_copy_with_at_most_one_edit_is_found(spark, lengths):
     assert_same_rows(found.drop("first_word"), brute_force(rows, items))
 
 
+def edited(draw, item, edits):
+    words = item.split()
+    for _ in range(edits):
+        place = draw.randrange(len(words))
+        word = words[place]
+        words[place : place + 1] = draw.choice([[], ["other"], ["extra", word], [word, word]])
+    return " ".join(words)
+
+
+def test_copies_with_many_edits_equal_brute_force(spark):
+    draw = random.Random(5)
+    items = [(length, prose(length, length)) for length in (24, 27, 50, 64, 110, 200, 400)]
+    rows = []
+    for length, item in items * 60:
+        seed, quoted = 1000 + len(rows), edited(draw, item, length // 24 + draw.randrange(2))
+        rows.append((seed, f"{prose(seed, seed % 7)} {quoted} {prose(2 * seed, seed % 3)}"))
+    expected = brute_force(rows, items)
+    assert 100 < len(expected) < len(rows) - 100
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert_same_rows(found.drop("first_word"), expected)
+
+
+def test_a_question_is_found_without_the_instruction_that_all_items_share(spark):
+    instruction = prose(7, 25)
+    items = [(n, f"{instruction} {prose(100 + n, 30)}") for n in range(200)]
+    rows = [(n, f"{prose(n, n)} {prose(100 + n, 30)} {prose(50 + n, 9)}") for n in range(8, 40)]
+    docs = documents(spark, [*rows, (99, instruction)])
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS))
+    expected = [(n, item_id, n, similarity) for n, item_id, similarity in brute_force(rows, items)]
+    assert 10 < len(expected) < len(rows)
+    assert_same_rows(found, expected)
+
+
 def test_window_fingerprints_are_majorities_of_word_pairs(spark):
     words = prose(9, 70).split()
     hashes = [
