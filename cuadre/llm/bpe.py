@@ -23,7 +23,7 @@ from cuadre.llm.batches import MEGABYTE, as_lists, from_lists, sized_batches
 from cuadre.llm.bpe_trie import TrieEncoder
 from cuadre.llm.pieces import PieceEncoder, id_column, id_type, per_worker, steps_of
 
-_BATCH_BYTES = 2 * MEGABYTE
+_BATCH_BYTES = MEGABYTE
 _PIECES_PER_TRIE = 15_000
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")

@@ -9,13 +9,14 @@ without a merge reaching across the two: that one is the node's last token.
 from collections.abc import Iterable
 from functools import lru_cache
 
+import ahocorasick
 from tokenizers.pre_tokenizers import ByteLevel
 
 # The last symbol of a word is moved this far, out of the byte alphabet, if word ends are marked.
 _WORD_END_SHIFT = 0x200
 _NO_TOKEN = -1
 _NEVER = float("inf")
-_MEMO_SIZE = 1 << 17
+_MEMO_SIZE = 1 << 16
 
 
 class _Node:
@@ -72,10 +73,12 @@ class TrieEncoder:
                 self._ranks[left, right], self._origins[token] = rank, (rank, left, right)
                 spellings[token] = spellings[left] + spellings[right]
         self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._tokens = {spelling: (token, len(spelling)) for token, spelling in spellings.items()}
-        self._openings = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
+        self._longest = max(self._lengths.values())
+        self._tokens = ahocorasick.Automaton()
+        for token, spelling in spellings.items():
+            self._tokens.add_word(spelling, token)
+        self._tokens.make_automaton()
         self._may_follow = lru_cache(_MEMO_SIZE)(self._stay_apart)
-        self._endings = lru_cache(_MEMO_SIZE // 2)(self._tokens_ending)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each non-empty word, which is written in the byte-level alphabet."""
@@ -84,24 +87,24 @@ class TrieEncoder:
             root.insert(word[:-1] + chr(ord(word[-1]) + self._shift)).word = word
 
         encodings = {}
-        endings, may_follow = self._endings, self._may_follow
+        lengths, may_follow = self._lengths, self._may_follow
         # last[n] is the last token of the first n symbols on the path to the node in hand.
         last = [_NO_TOKEN]
         pending = [(root, 0, "")]
         while pending:
             node, depth, tail = pending.pop()
             del last[depth + 1 :]
-            for symbol in node.edge:
-                depth += 1
-                tail, candidates = endings(tail + symbol)
-                for token, length in candidates:
-                    if length == depth or may_follow(last[depth - length], token):
+            # A token that ends on this edge may begin in the tail of the path before it.
+            symbols, first_depth = tail + node.edge, depth - len(tail) + 1
+            for end, token in self._tokens.iter(symbols):
+                if first_depth + end == len(last):
+                    before = last[-lengths[token]]
+                    if before == _NO_TOKEN or may_follow(before, token):
                         last.append(token)
-                        break
             if node.word is not None:
                 encodings[node.word] = self._read_back(last)
             for child in node.children.values():
-                pending.append((child, depth, tail))
+                pending.append((child, len(last) - 1, symbols[-self._longest :]))
         return encodings
 
     def _read_back(self, last: list[int]) -> list[int]:
@@ -111,13 +114,6 @@ class TrieEncoder:
             depth -= self._lengths[last[depth]]
         return ids[::-1]
 
-    def _tokens_ending(self, tail: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The longest end of `tail` that may grow into a token, and the tokens that end it."""
-        while tail not in self._openings:
-            tail = tail[1:]
-        ends = (tail[start:] for start in range(len(tail)))
-        return tail, tuple(self._tokens[end] for end in ends if end in self._tokens)
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the text of two tokens gives just these two.
 
