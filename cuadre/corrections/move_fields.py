@@ -1,4 +1,4 @@
-"""Corrections to the date, payment term and state of listed moves."""
+"""Corrections to the date, payment term, state and name of listed moves."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.erp import is_cost_line
-from cuadre.ledger.numbering import number_documents
+from cuadre.functions.text import base_name
+from cuadre.ledger.numbering import document_name, number_documents
 from cuadre.operators.joins import lookup
 from cuadre.settings import Settings
 
 CORRECTION_LISTS = ("redate", "payment_term", "real_date", "post")
-CORRECTED_FIELDS = ("invoice_date", "invoice_payment_term_id", "state")
+CORRECTED_FIELDS = ("invoice_date", "invoice_payment_term_id", "state", "name")
 
 
 def listed_moves(work_list: DataFrame, moves: DataFrame) -> DataFrame:
@@ -49,6 +50,9 @@ def correct_moves(
         .groupBy(F.col("move_id").alias("id"))
         .agg(_real_date(), *(F.bool_or(F.col("list_name") == n).alias(f"on_{n}") for n in effects))
     )
+    if "post" in lists:
+        posted = post_drafts(work_lists.where(F.col("list_name") == "post"), moves, settings)
+        requests = requests.join(posted.selectExpr("move_id AS id", "number"), "id", "left")
     rows = moves.join(requests, "id", "left").withColumns(
         {f"old_{field}": F.col(field) for field in CORRECTED_FIELDS}
         | {f"{field}_set_by": F.lit(None).cast("string") for field in CORRECTED_FIELDS}
@@ -72,7 +76,7 @@ def _effects(settings: Settings) -> dict[str, tuple[Column, dict[str, Column]]]:
         "redate": (is_draft, due_now | {"invoice_date": F.lit(settings.run_date)}),
         "payment_term": (F.lit(True), due_now),
         "real_date": (real_date.isNotNull(), due_now | {"invoice_date": real_date}),
-        "post": (is_draft, {"state": F.lit("posted")}),
+        "post": (is_draft, {"state": F.lit("posted"), "name": document_name(settings.run_date)}),
     }
 
 
@@ -83,18 +87,24 @@ def _real_date() -> Column:
 
 
 def changed_fields(corrected: DataFrame) -> DataFrame:
-    """One row per move and field that `correct_moves` left different, with both values as text."""
+    """One row per move and field that `correct_moves` left different, with both values as text.
+
+    A new name is given as its bare number; `move_name` has the whole final name on every row.
+    """
+    number = F.ltrim(base_name("name"), F.lit("0"))
     fields = [
         F.struct(
             F.lit(field).alias("field"),
             F.col(f"old_{field}").cast("string").alias("old_value"),
-            F.col(field).cast("string").alias("new_value"),
+            (number if field == "name" else F.col(field).cast("string")).alias("new_value"),
+            F.col("name").alias("move_name"),
             F.col(f"{field}_set_by").alias("list_name"),
+            F.equal_null(f"old_{field}", field).alias("is_same"),
         )
         for field in CORRECTED_FIELDS
     ]
     changes = corrected.select(F.col("id").alias("move_id"), F.inline(F.array(*fields)))
-    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changes.where(~F.col("is_same")).drop("is_same")
 
 
 def cascade_dates(

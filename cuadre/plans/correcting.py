@@ -70,7 +70,7 @@ def correction_run(
 ) -> DataFrame:
     """Apply several correction lists to the moves in one snapshot and report every changed field.
 
-    The list `post` only changes the state here; `post_documents` also assigns numbers.
+    The list `post` numbers its drafts as `post_documents` does, under the dates corrected so far.
     """
     books = Books(spark, data_dir, out_dir)
     report = run_step(books, "correction_run", settings, plan_corrections, lists=tuple(lists))

@@ -6,6 +6,14 @@ WITH requests AS (
     GROUP BY ALL
 ), judged AS (
     SELECT *, state = 'draft' AND 'redate' IN lists AS redated FROM moves JOIN requests USING (id)
+), numbered AS (
+    SELECT move_id, number, name AS new_name FROM ${post_documents} WHERE outcome = 'posted'
+), names AS (
+    SELECT id AS move_id, name AS old_name, number,
+        year(coalesce(real_date, if(redated, NULL, invoice_date), DATE '2024-03-01')) AS year,
+        coalesce(regexp_replace(new_name, '/\d+/', '/' || year || '/'), name) AS move_name
+    FROM judged
+    LEFT JOIN numbered ON id = numbered.move_id
 ), settings AS (
     SELECT id AS move_id, 'invoice_date' AS field, invoice_date::VARCHAR AS old_value,
         coalesce(real_date::VARCHAR, '2024-03-01') AS new_value,
@@ -21,7 +29,10 @@ WITH requests AS (
     UNION ALL
     SELECT id, 'state', state, 'posted', if(state = 'draft' AND 'post' IN lists, 'post', NULL)
     FROM judged
+    UNION ALL
+    SELECT move_id, 'name', old_name, number::VARCHAR, 'post' FROM names WHERE number IS NOT NULL
 )
-SELECT *, DATE '2024-03-01' AS run_date
+SELECT move_id, field, old_value, new_value, move_name, list_name, DATE '2024-03-01' AS run_date
 FROM settings
+JOIN names USING (move_id)
 WHERE list_name IS NOT NULL AND old_value IS DISTINCT FROM new_value

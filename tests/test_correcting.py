@@ -65,7 +65,12 @@ EXPECTED_CHANGES = {
         ("move_lines", 2): {"date_maturity": REAL_DATE},
     },
     plans.correction_run: {
-        ("moves", 1): {"invoice_date": RUN_DATE, "invoice_payment_term_id": 1, "state": "posted"},
+        ("moves", 1): {
+            "invoice_date": RUN_DATE,
+            "invoice_payment_term_id": 1,
+            "state": "posted",
+            "name": "RINV-J1/2024/00001",
+        },
         ("moves", 2): {"invoice_date": REAL_DATE, "invoice_payment_term_id": 1},
         ("moves", 3): {"invoice_payment_term_id": 1},
     },
@@ -143,14 +148,32 @@ def test_a_rerun_keeps_the_reports_of_other_dates(spark, faulty_books, out_dir):
     assert_same_rows(plans.correction_run(spark, faulty_books, out_dir, lists=["redate"]), first)
     assert_same_rows(
         Books(spark, out_dir)["reports/correction_run"].selectExpr("day(run_date)", "list_name"),
-        [(1, "redate"), (1, "redate"), (2, "payment_term"), (2, "post")],
+        [(1, "redate"), (1, "redate"), (2, "payment_term"), (2, "post"), (2, "post")],
     )
     assert any(Path(out_dir).glob("reports/correction_run/*/run_date=2024-03-01/*.parquet"))
 
 
+def test_a_correction_run_numbers_drafts_in_list_order(spark, make_books):
+    draft = {"name": "/", "state": "draft"}
+    data_dir = make_books(
+        moves=[invoice(1, **draft), invoice(2, **draft), invoice(9, state="cancel")],
+        work_lists=listed("post", "move_id", 2, 9, 1, 2) + listed("payment_term", "move_id", 9),
+    )
+    assert_same_rows(
+        plans.correction_run(spark, data_dir).drop("run_date"),
+        [
+            (2, "state", "draft", "posted", "INV-J1/2023/00010", "post"),
+            (2, "name", "/", "10", "INV-J1/2023/00010", "post"),
+            (1, "state", "draft", "posted", "INV-J1/2023/00011", "post"),
+            (1, "name", "/", "11", "INV-J1/2023/00011", "post"),
+            (9, "invoice_payment_term_id", None, "1", "INV/2023/00009", "payment_term"),
+        ],
+    )
+
+
 def test_lists_are_applied_in_the_order_given(spark, faulty_books):
     report = plans.correction_run(spark, faulty_books, lists=["post", "redate"])
-    assert_same_rows(report.select("move_id", "field"), [(1, "state")])
+    assert_same_rows(report.select("move_id", "field"), [(1, "state"), (1, "name")])
     with pytest.raises(ValueError, match="unknown correction lists"):
         plans.correction_run(spark, faulty_books, lists=["link"])
 
