@@ -21,6 +21,7 @@ from cuadre.reports.fiscal import (
     invoice_date_drift,
     near_folio_matches,
 )
+from cuadre.reports.note_review import credit_note_review
 from cuadre.reports.orders import (
     billing_clusters,
     oldest_uninvoiced_shipments,
@@ -56,6 +57,7 @@ __all__ = [
     "approx_refund_delay_percentiles",
     "audit_sample",
     "billing_clusters",
+    "credit_note_review",
     "credit_refund_mismatches",
     "document_number_gaps",
     "document_totals",
