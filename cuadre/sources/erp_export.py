@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import MONEY
 from cuadre.functions.dates import parse_timestamp
+from cuadre.sources.json_lines import NUMBER, json_integer, json_text, json_value, with_json
 
 EXPORT_FOLDER = "erp/"
 
@@ -28,12 +29,6 @@ FIELD_COLUMNS = {
 }
 VALUE_COLUMNS = [column for columns in FIELD_COLUMNS.values() for column in columns]
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
-
 
 def read_export_lines(files: DataFrame) -> DataFrame:
     """One typed row per non-empty line of the export files; works on streams too.
@@ -42,11 +37,11 @@ def read_export_lines(files: DataFrame) -> DataFrame:
     says which fields the record mentions. On an invalid line the record's columns are null.
     """
     lines = (
-        _with_json(_split_lines(files))
+        with_json(_split_lines(files), RECORD_SCHEMA)
         .withColumns(
             {
-                "id": _integer(F.col("json.id")),
-                "write_date": parse_timestamp(_text(F.col("json.write_date"))),
+                "id": json_integer(F.col("json.id")),
+                "write_date": parse_timestamp(json_text(F.col("json.write_date"))),
             }
         )
         .withColumn("valid", F.col("id").isNotNull() & F.col("write_date").isNotNull())
@@ -54,14 +49,14 @@ def read_export_lines(files: DataFrame) -> DataFrame:
     values = {
         "id": F.col("id"),
         "write_date": F.col("write_date"),
-        "deleted": F.coalesce(_typed(F.col("json.deleted"), "BOOLEAN", "boolean"), F.lit(False)),
-        "name": _text(F.col("json.name")),
-        "state": _text(F.col("json.state")),
+        "deleted": F.coalesce(json_value(F.col("json.deleted"), "BOOLEAN", "boolean"), F.lit(False)),
+        "name": json_text(F.col("json.name")),
+        "state": json_text(F.col("json.state")),
         **dict(zip(FIELD_COLUMNS["partner_id"], _id_and_label(F.col("json.partner_id")))),
         **dict(zip(FIELD_COLUMNS["team_id"], _id_and_label(F.col("json.team_id")))),
-        "amount_total": _typed(F.col("json.amount_total"), "BIGINT|DOUBLE|DECIMAL.*", MONEY),
+        "amount_total": json_value(F.col("json.amount_total"), NUMBER, MONEY),
         "invoice_ids": _id_list(F.col("json.invoice_ids")),
-        "note": _text(F.col("json.note")),
+        "note": json_text(F.col("json.note")),
         "has": F.struct(*(F.col(f"json.{f}").isNotNull().alias(f) for f in FIELD_COLUMNS)),
     }
     typed = (F.when(F.col("valid"), value).alias(name) for name, value in values.items())
@@ -86,45 +81,14 @@ def _split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_json(lines: DataFrame) -> DataFrame:
-    """Add `json`: the line's object, or null unless the line is exactly one object.
-
-    Spark stops reading at the end of the first value, so the line is parsed inside a list, where
-    anything that trails the object is an error. A line that closes that list itself is found out
-    by a second list, in which a further element must be reached. Going through `inline` keeps the
-    optimizer from copying the parse into every filter on its result.
-    """
-    # Without this, a repeated key inside one field's value makes the whole line unreadable.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    leaves_list_open = F.json_array_length(F.concat(F.lit("["), "raw", F.lit(", 0]"))) == 2
-    wrapped = F.concat(F.lit('{"records": ['), "raw", F.lit("]}"))
-    schema = f"records array<{RECORD_SCHEMA}>, broken string"
-    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    sound = F.col("broken").isNull() & (F.size("records") == 1) & leaves_list_open
-    return parsed.select(*lines.columns, F.when(sound, F.get("records", 0)).alias("json"))
-
-
-def _typed(value: Column, shape: str, data_type: str) -> Column:
-    """The variant as `data_type` if its own type matches the pattern `shape`, else null."""
-    fits = F.schema_of_variant(value).rlike(f"^({shape})$")
-    return F.when(fits, F.try_variant_get(value, "$", data_type))
-
-
-def _integer(value: Column) -> Column:
-    return _typed(value, "BIGINT", "long")
-
-
-def _text(value: Column) -> Column:
-    return F.when(value.cast("string") != "", _typed(value, "STRING", "string"))
-
-
 def _id_list(value: Column) -> Column:
     has_null = value.cast("string").contains("null")
-    return F.when(~has_null, _typed(value, "ARRAY<(BIGINT|VOID)>", "array<bigint>"))
+    return F.when(~has_null, json_value(value, "ARRAY<(BIGINT|VOID)>", "array<bigint>"))
 
 
 def _id_and_label(value: Column) -> tuple[Column, Column]:
     """The two halves of an `[id, label]` pair; both null for any other shape."""
     key, label, extra = (F.try_variant_get(value, f"$[{i}]", "variant") for i in range(3))
-    is_pair = _integer(key).isNotNull() & (F.schema_of_variant(label) == "STRING") & extra.isNull()
-    return F.when(is_pair, _integer(key)), F.when(is_pair, _text(label))
+    is_labelled = F.schema_of_variant(label) == "STRING"
+    is_pair = json_integer(key).isNotNull() & is_labelled & extra.isNull()
+    return F.when(is_pair, json_integer(key)), F.when(is_pair, json_text(label))
