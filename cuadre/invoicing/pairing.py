@@ -74,6 +74,7 @@ def pair_by_ordinal(
     items_of: Callable[[DataFrame], DataFrame],
     allow_invoiced: bool = False,
     check_ledger: bool = False,
+    check_uuids: bool = False,
 ) -> DataFrame:
     """The n-th item of an order takes its n-th document. A rejected order has only ordinal 0."""
     names = worklist.select("order_name").distinct()
@@ -81,7 +82,8 @@ def pair_by_ordinal(
     eligible = orders.where(F.col("rejection").isNull()).select(_ORDER)
 
     items = items_of(lookup(books["order_lines"].drop("order_name"), eligible, "order_id"))
-    documents = _with_files(books, lookup(worklist, eligible, "order_name"), check_ledger)
+    documents = lookup(worklist, eligible, "order_name")
+    documents = _with_files(books, documents, check_ledger or check_uuids)
     documents = with_group_position(documents, ["order_id"], _ISSUE_ORDER, "ordinal")
     outcome = (
         F.when(F.col("uuid").isNull(), "no_fiscal_doc")
@@ -103,9 +105,12 @@ def pair_by_ordinal(
     )
 
 
-def pair_whole_orders(books: Books, worklist: DataFrame, check_ledger: bool = False) -> DataFrame:
+def pair_whole_orders(
+    books: Books, worklist: DataFrame, check_ledger: bool = False, check_uuids: bool = False
+) -> DataFrame:
     """Each order as a whole takes its first document."""
-    first = _with_files(books, first_per_key(worklist, ["order_name"], _ISSUE_ORDER), check_ledger)
+    first = first_per_key(worklist, ["order_name"], _ISSUE_ORDER)
+    first = _with_files(books, first, check_ledger or check_uuids)
     orders = screen_orders(first, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(~F.col("has_lines"), "no_lines"), _document_outcome())
     return flag_keys(orders, books["order_lines"], "order_id", "has_lines", skewed=False).select(
@@ -113,14 +118,14 @@ def pair_whole_orders(books: Books, worklist: DataFrame, check_ledger: bool = Fa
     )
 
 
-def _with_files(books: Books, documents: DataFrame, check_ledger: bool) -> DataFrame:
+def _with_files(books: Books, documents: DataFrame, check_uuids: bool) -> DataFrame:
     """Add each document's day, the path of its XML, and whether it is `used`.
 
-    It is if an earlier job invoiced it or, with `check_ledger`, if any uncancelled move holds it.
+    It is if an earlier job invoiced it or, with `check_uuids`, if any uncancelled move holds it.
     """
     documents = documents.join(fiscal_file_index(books["folder_files"]), "uuid", "left")
     documents = documents.withColumn("invoice_date", day_of("issued_at"))
-    used = [held_uuids(books)] if check_ledger else []
+    used = [held_uuids(books)] if check_uuids else []
     if DOCUMENTS in books:
         used.append(books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid"))
     if not used:

@@ -21,6 +21,16 @@ def direct_route(orders: DataFrame) -> DataFrame:
     return _lowest_order(orders, "channel_order_reference", "name")
 
 
+def per_unit_route(books: Books, settings: Settings) -> DataFrame:
+    """The direct route to the confirmed orders of the marketplace that bills unit by unit."""
+    orders = books["sale_orders"].where(
+        contains_ci("channel", settings.per_unit_channel)
+        & contains_ci("team_name", settings.per_unit_channel)
+        & ~F.col("state").isin("draft", "sent", "cancel")
+    )
+    return direct_route(orders)
+
+
 def register_route(books: Books) -> DataFrame:
     """The folio is a marketplace id in the warehouse's order register."""
     return _lowest_order(books["order_xref"], "marketplace_order_id", "order_name")
@@ -57,13 +67,8 @@ def fiscal_worklist(fiscal_docs: DataFrame, route: DataFrame, *per: str) -> Data
 
 def per_unit_worklist(books: Books, settings: Settings) -> DataFrame:
     """The period's documents for confirmed orders of the marketplace that bills unit by unit."""
-    orders = books["sale_orders"].where(
-        contains_ci("channel", settings.per_unit_channel)
-        & contains_ci("team_name", settings.per_unit_channel)
-        & ~F.col("state").isin("draft", "sent", "cancel")
-    )
-    issued = _listed(_issued_in_period(books, settings), books, settings.per_unit_list, "folio")
-    return _work(issued, direct_route(orders), settings)
+    issued = _listed(issued_in_period(books, settings), books, settings.per_unit_list, "folio")
+    return _work(issued, per_unit_route(books, settings), settings)
 
 
 def reinvoice_worklist(books: Books, settings: Settings) -> DataFrame:
@@ -75,10 +80,11 @@ def reinvoice_worklist(books: Books, settings: Settings) -> DataFrame:
 def bridge_worklist(books: Books, settings: Settings) -> DataFrame:
     """The period's documents that the folio bridge leads to an order."""
     route = bridge_route(books, settings.bridge_list)
-    return _work(_issued_in_period(books, settings), route, settings)
+    return _work(issued_in_period(books, settings), route, settings)
 
 
-def _issued_in_period(books: Books, settings: Settings) -> DataFrame:
+def issued_in_period(books: Books, settings: Settings) -> DataFrame:
+    """The fiscal documents that the period's invoicing may use."""
     return books["fiscal_docs"].where(in_period("issued_at", settings.period))
 
 

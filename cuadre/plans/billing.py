@@ -9,7 +9,8 @@ An order is turned down as `order_missing`, `wrong_state` (not closed), `already
 `no_lines`. A pairing fails as `no_fiscal_doc`, `unused_fiscal_doc` or `file_missing`.
 
 On their own, the jobs go by an order's invoice count. A plan's option `check_ledger` also turns
-down what the ledger's lines show as billed, and every uuid that an uncancelled move holds.
+down what the ledger's lines show as billed, and every uuid that an uncancelled move holds;
+`check_uuids` turns down only the latter.
 """
 
 from functools import partial
@@ -45,11 +46,15 @@ _PER_UNIT_COLUMNS = (
 )
 
 
-def plan_per_unit(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
+def plan_per_unit(
+    books: Books, settings: Settings, check_ledger: bool = False, check_uuids: bool = False
+) -> Changes:
     """Invoice the per-unit marketplace's orders against the period's documents."""
     worklist = stage(per_unit_worklist(books, settings))
     books = books.of_orders(worklist)
-    pairs = pair_by_ordinal(books, worklist, unit_items, check_ledger=check_ledger)
+    pairs = pair_by_ordinal(
+        books, worklist, unit_items, check_ledger=check_ledger, check_uuids=check_uuids
+    )
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1), settings.immediate_term_id)
 
 
@@ -65,11 +70,13 @@ def plan_reinvoice(books: Books, settings: Settings, check_ledger: bool = False)
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1))
 
 
-def plan_per_order(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
+def plan_per_order(
+    books: Books, settings: Settings, check_ledger: bool = False, check_uuids: bool = False
+) -> Changes:
     """Invoice whole orders against the documents that the folio bridge leads to."""
     worklist = _shared_bridge_worklist(books, settings)
     books = books.of_orders(worklist)
-    pairs = pair_whole_orders(books, worklist, check_ledger)
+    pairs = pair_whole_orders(books, worklist, check_ledger, check_uuids)
     return _invoice(books, settings, pairs, ["order_id"], F.col("product_qty"))
 
 

@@ -61,6 +61,11 @@ def outcome_is(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
+def report_table(job: str) -> str:
+    """The table that holds a job's reports of all run dates."""
+    return f"reports/{job}"
+
+
 def _mark(job: str, settings: Settings) -> str:
     return f"{job}@{settings.run_date}"
 
@@ -74,16 +79,12 @@ def _commit(books: Books, job: str, settings: Settings, changes: Changes, note:
         report = _with_earlier_actions(changes, _stored_report(books, job, settings))
     dated = report.withColumn("run_date", F.lit(settings.run_date))
     write = Append(dated, partition_by=("run_date",), slot=settings.run_date.isoformat())
-    books.commit(changes.writes | {_report_table(job): write}, {mark: note})
+    books.commit(changes.writes | {report_table(job): write}, {mark: note})
     logger.info("%s changed %s in %s", mark, ", ".join(changes.writes), books.output.path)
 
 
-def _report_table(job: str) -> str:
-    return f"reports/{job}"
-
-
 def _stored_report(books: Books, job: str, settings: Settings) -> DataFrame:
-    reports = books.output.read(_report_table(job))
+    reports = books.output.read(report_table(job))
     return reports.where(F.col("run_date") == settings.run_date).drop("run_date")
 
 

@@ -52,6 +52,7 @@ class Books:
         self._output: OutputFolder | None = None
         # The marks that tie the output folder to the books that it changes.
         self._provenance: dict[str, str] = {}
+        self._given: dict[str, DataFrame] = {}
         self._stand_ins: dict[str, DataFrame] = {}
         self._remembered: dict[Hashable, object] = {}
         self._committed: dict[str, list[str]] = {}
@@ -126,9 +127,17 @@ class Books:
         lines = stage(self["order_lines"].join(ids, "order_id", "left_semi"))
         return self._with_stand_ins({"sale_orders": orders, "order_lines": lines})
 
+    def with_inputs(self, **tables: DataFrame) -> "Books":
+        """The same books and output folder, in which jobs read these rows for the named feeds."""
+        view = copy(self)
+        view._output, view._provenance = self.output, self._provenance
+        view._given = view._stand_ins = self._given | tables
+        view._remembered = {}
+        return view
+
     def _with_stand_ins(self, tables: dict[str, DataFrame]) -> "Books":
         view = copy(self)
-        view._stand_ins = tables
+        view._stand_ins = self._given | tables
         return view
 
     def once(self, key: Hashable, compute: Callable[["Books"], _Value]) -> _Value:
