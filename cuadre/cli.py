@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from cuadre import models, plans, reports, streaming
 from cuadre.corrections.move_fields import CORRECTION_LISTS
+from cuadre.plans.sheet_billing import ROUTES
 from cuadre.refunds.rules import ALL_RULES
 from cuadre.session import build_session
 from cuadre.settings import DEFAULTS, Period, Settings, read_settings
@@ -34,6 +35,12 @@ _FLAGS = {
     },
     "list_name": {"--list": {"required": True, "help": "name of the work list to replace"}},
     "tree": {"--tree": {"required": True, "help": "root of the folder to load"}},
+    "export_dir": {"--exports": {"required": True, "help": "folder of the ERP's exports"}},
+    "xml_dir": {"--xml": {"help": "folder tree of the fiscal XML, in place of the books' table"}},
+    "sheets": {
+        f"--{name}-sheet": {"metavar": "CSV", "help": f"sheet with the column {route.column}"}
+        for name, route in ROUTES.items()
+    },
     "real_folder": {"--real-folder": {"action": "store_true", "help": "--data is the tree itself"}},
     "lists": {"--lists": {"nargs": "+", "choices": CORRECTION_LISTS, "default": CORRECTION_LISTS}},
     "settings": {
@@ -78,6 +85,11 @@ _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
     "line_breaks": lambda flags: flags.line_breaks,
     "list_name": lambda flags: flags.list,
     "tree": lambda flags: flags.tree,
+    "export_dir": lambda flags: flags.exports,
+    "xml_dir": lambda flags: flags.xml,
+    "sheets": lambda flags: {
+        name: path for name in ROUTES if (path := getattr(flags, f"{name}_sheet"))
+    },
     "real_folder": lambda flags: flags.real_folder,
     "lists": lambda flags: flags.lists,
     "settings": _settings,

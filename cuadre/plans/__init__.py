@@ -39,7 +39,9 @@ from cuadre.plans.crediting import (
     credit_partial_individual_payments,
     credit_partial_individual_settlements,
 )
+from cuadre.plans.erp_documents import load_erp_documents
 from cuadre.plans.exporting import export_nested_documents, provenance_messages, split_list_batches
+from cuadre.plans.intake import settlement_intake_run
 from cuadre.plans.loading import (
     append_fiscal_delivery,
     extract_warehouse_tables,
@@ -52,6 +54,7 @@ from cuadre.plans.loading import (
     merge_order_changes,
 )
 from cuadre.plans.quality import source_quality_report
+from cuadre.plans.sheet_billing import invoice_run
 
 __all__ = [
     "append_fiscal_delivery",
@@ -77,7 +80,9 @@ __all__ = [
     "invoice_per_order",
     "invoice_per_sku",
     "invoice_per_unit",
+    "invoice_run",
     "link_documents",
+    "load_erp_documents",
     "load_erp_export",
     "load_key_list",
     "load_key_lists",
@@ -91,6 +96,7 @@ __all__ = [
     "reinvoice_per_unit",
     "repair_edi_records",
     "set_payment_term",
+    "settlement_intake_run",
     "source_quality_report",
     "split_list_batches",
     "sync_delivered_qty",
