@@ -3,18 +3,18 @@
 1. Windows of the sizes of the benchmark's items slide over every text, and each gets the SimHash
    of its word pairs. Sizes are rounded down to a few classes and a text's windows begin only every
    few words; to make up for that, an item is fingerprinted at every offset. It also gets windows
-   of the size of the longest run of words that an edited copy must keep.
+   of the size of the longest run of words that an edited or reordered copy must keep.
 2. A fingerprint is cut into four blocks. Two that are within the radius have a block that differs
    in at most a quarter of it, so an equi-join with every such variant of the items' blocks finds
    all of them (multi-index hashing, Norouzi et al. 2012).
-3. Each hit aligns an item with the text. The stretches of just the item's length that begin near
-   there are examined, and the exact weighted share of its shingles in the best one decides.
+3. Every stretch of just the item's length that contains a hit is examined, and the exact weighted
+   share of the item's shingles in the best one decides.
 """
 
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import lookup
@@ -55,11 +55,9 @@ def find_contamination(
 
     `docs` has `(doc_id, text)` and `benchmark` has `(item_id, text)`; other columns are ignored.
     Words are runs of letters and digits in any case, so punctuation and layout make no difference.
-    A verbatim copy is always found. So is one that still meets the threshold with any number of
-    words replaced, added or left out, unless the item repeats itself. Other copies, such as
-    reordered ones, are found when a window stays within the radius. The row is that of the most
-    similar stretch that begins with one of the item's shingles, the first if tied, with words
-    counted from 0.
+    Every stretch of an item's length that meets the threshold is found, whether words were
+    replaced, added, left out or moved. The row is that of the most similar stretch that begins with
+    one of the item's shingles, the first if tied, with words counted from 0.
 
     Null texts, and texts or items shorter than a shingle, match nothing. Repeated rows count once,
     ids may be null, and if either table is empty so is the result.
@@ -176,6 +174,7 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     rows = docs.select(_identity("doc_id").alias("row"), "text")
     weighted = stage(_weighted_shingles(items, matching))
     tolerant = items.join(weighted.select("item", "may_lose"), "item")
+    tolerant = tolerant.join(_break_costs(items, matching.shingle_words), "item")
     alignments = stage(_alignments(rows, stage(tolerant), matching))
     # Listed apart, the few texts with a hit can often be picked out without shuffling the others.
     hit = stage(alignments.select(F.xxhash64("row").alias("tag")).distinct())
@@ -229,11 +228,10 @@ def _best_stretch(matching: Matching) -> Column:
 def _alignments(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """`(row, item, n_words, earliest, leeway)` for the places with a window close to an item's.
 
-    Words that were added or left out shift a copy against its window, so it may begin at the word
-    `earliest` or at any of the next `leeway`.
+    A part of a copy may have been moved anywhere in it, so the copy may be any stretch that
+    contains the window. Such stretches begin at the word `earliest` or at any of the next `leeway`.
     """
-    n_words, may_lose = F.size("words"), F.col("may_lose")
-    intact = _intact_words(n_words, may_lose, matching.shingle_words)
+    n_words, intact = F.size("words"), _intact_words(matching.shingle_words)
     shortest_run = items.agg(F.min(intact)).first()[0] or 1
     stride = max(1, min(_LONGEST_STRIDE, shortest_run // 3))
 
@@ -247,32 +245,70 @@ def _alignments(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     in_use = sized.select(F.explode("own_sizes")).distinct().collect()
     sizes = sorted(size for (size,) in in_use) or [_WINDOW_SIZES[0]]
     item_windows = stage(
-        window_fingerprints(sized, sizes, stride=1)
+        window_fingerprints(sized.drop("break_costs"), sizes, stride=1)
         .where(F.array_contains("own_sizes", F.col("size")))
-        .withColumnsRenamed({"start": "offset", "fingerprint": "target"})
+        .select("item", "n_words", "size", F.col("fingerprint").alias("target"))
+        .distinct()
     )
     windows = window_fingerprints(rows.select("row", _words().alias("words")), sizes, stride)
     hits = within_radius(windows, item_windows.select("size", "target").distinct(), matching)
-    first_word = F.col("start") - F.col("offset")
-    earliest = F.greatest(first_word - may_lose, F.lit(0))
-    leeway = F.greatest(first_word + may_lose - earliest, F.lit(0))
-    return (
+    earliest = F.greatest(F.expr("start + size + 1 - n_words"), F.lit(0))
+    return _merge_ranges(
         hits.join(item_windows, ["size", "target"])
-        .select("row", "item", "n_words", earliest.alias("earliest"), leeway.alias("leeway"))
+        .select("row", "item", "n_words", earliest.alias("low"), F.col("start").alias("high"))
         .distinct()
     )
 
 
-def _intact_words(n_words: Column, may_lose: Column, shingle_words: int) -> Column:
-    """How many of an item's words surely stay in a row in a copy that lacks `may_lose` shingles.
+def _merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Unite the overlapping ranges `(low, high)` of a row and an item as `(earliest, leeway)`."""
+    in_order = Window.partitionBy("row", "item").orderBy("low", "high")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reached.isNull() | (F.col("low") > reached), F.col("low"))
+    return (
+        ranges.withColumn("opening", opening)
+        .withColumn("earliest", F.max("opening").over(in_order))
+        .groupBy("row", "item", "n_words", "earliest")
+        .agg((F.max("high") - F.col("earliest")).alias("leeway"))
+    )
+
+
+def _intact_words(shingle_words: int) -> Column:
+    """How many of an item's `words` surely stay in a row in a copy that lacks `may_lose` shingles.
 
-    Every break in the copy costs the shingles that reach across it. That bounds the number of
-    runs, and the longest of them has at least an even share of the shingles that are kept.
+    A stretch has only so much room besides the shingles that it must keep, and every break in the
+    copy uses up one of the `break_costs`. That bounds the number of runs, in whatever order they
+    stand, and the longest of them has at least an even share of the shingles that are kept.
     """
+
+    def split(so_far: Column, cost: Column) -> Column:
+        room = so_far.room - cost
+        return F.struct(room.alias("room"), (so_far.runs + (room >= 0).cast("int")).alias("runs"))
+
     overlap = shingle_words - 1
-    runs = F.floor(may_lose / overlap) + 1
-    kept = F.greatest(n_words - overlap - may_lose, F.lit(1))
-    return F.ceil(kept / runs).cast("int") + overlap
+    kept = F.greatest(F.size("break_costs") - F.col("may_lose"), F.lit(1))
+    unbroken = F.struct((F.size("words") - overlap - kept).alias("room"), F.lit(1).alias("runs"))
+    return F.ceil(kept / F.aggregate("break_costs", unbroken, split).runs).cast("int") + overlap
+
+
+def _break_costs(items: DataFrame, shingle_words: int) -> DataFrame:
+    """`(item, break_costs)`: the fewest shingles spoilt by a break after each distinct shingle.
+
+    A break spoils the shingles that reach across it, but two runs can share words that the item
+    has twice. So only a shingle's endings that occur once count. The costs are in ascending order.
+    """
+    lengths = range(1, shingle_words)
+    phrases = items.select("item", F.explode(F.concat(*map(_shingles, lengths))).alias("phrase"))
+    endings = F.array(*(F.substring_index("shingle", " ", -length) for length in lengths))
+    return (
+        items.select("item", F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle"))
+        .withColumn("phrase", F.explode(endings))
+        .join(phrases.groupBy("item", "phrase").count(), ["item", "phrase"])
+        .groupBy("item", "shingle")
+        .agg(F.count_if(F.col("count") == 1).cast("int").alias("cost"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("cost")).alias("break_costs"))
+    )
 
 
 def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:

@@ -96,6 +96,58 @@ def test_copies_with_many_edits_equal_brute_force(spark):
     assert_same_rows(found.drop("first_word"), expected)
 
 
+def assert_copies_equal_brute_force(spark, items, copies, at_least):
+    rows = [
+        (seed, f"{prose(seed, seed % 41)} {' '.join(words)} {prose(2 * seed, seed % 3)}")
+        for seed, words in enumerate(copies, 1000)
+    ]
+    expected = brute_force(rows, items)
+    assert len(expected) >= at_least
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert_same_rows(found.drop("first_word"), expected)
+
+
+def test_swapped_halves_and_moved_sentences_equal_brute_force(spark):
+    draw = random.Random(6)
+    items = [(length, prose(length, length)) for length in (24, 38, 59, 70, 130, 300)]
+    copies = []
+    for length, item in items * 20:
+        words = item.split()
+        a, b, c = sorted(draw.sample(range(length + 1), 3))
+        copies += [words[b:] + words[:b], words[:a] + words[b:c] + words[a:b] + words[c:]]
+    assert_copies_equal_brute_force(spark, items, copies, at_least=180)
+
+
+def test_reordered_copies_of_items_that_repeat_themselves_equal_brute_force(spark):
+    draw = random.Random(7)
+    items, copies = [], []
+    for shared in range(1, 7):
+        refrain = prose(shared, shared).split()
+        verses = [[f"w{shared}x{verse}x{n}" for n in range(3)] + refrain for verse in range(12)]
+        items.append((shared, " ".join(sum(verses, refrain))))
+        for _ in range(30):
+            a, b = draw.sample(range(len(verses)), 2)
+            verses[a], verses[b] = verses[b], verses[a]
+            copies.append(sum(verses, refrain))
+    chant = prose(8, 6).split()
+    items.append((8, " ".join(chant * 10)))
+    assert_copies_equal_brute_force(spark, items, [*copies, chant + chant[:3]], at_least=60)
+
+
+def test_the_best_of_several_copies_counts_and_distant_halves_do_not(spark):
+    question, answer = prose(60, 19), prose(61, 19)
+    swapped, between = f"{answer} {question}", prose(62, 200)
+    rows = [
+        (1, f"{between} {swapped} {between} {swapped}"),
+        (2, f"{swapped} {between} {question} {answer}"),
+        (3, f"{swapped} {swapped}"),
+        (4, f"{answer} {between} {question}"),
+    ]
+    benchmark = spark.createDataFrame([(9, f"{question} {answer}")], ITEMS)
+    expected = [(1, 9, 200, round(30 / 34, 9)), (2, 9, 238, 1.0), (3, 9, 19, 1.0)]
+    assert_same_rows(find_contamination(documents(spark, rows), benchmark), expected)
+
+
 def test_a_question_is_found_without_the_instruction_that_all_items_share(spark):
     instruction = prose(7, 25)
     items = [(n, f"{instruction} {prose(100 + n, 30)}") for n in range(200)]
