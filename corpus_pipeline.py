@@ -48,9 +48,14 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, `token_ids` and `n_tokens` in every row. A null text has no tokens."""
-    encoded = encode_documents(docs, tokenizer_file(WORD_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add, or replace, `token_ids`, `n_tokens` and `decoded_sha256` in every row.
+
+    The last is the digest of the text that the ids decode to. A null text has no tokens, and
+    decodes to the empty text.
+    """
+    encoded = encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decoded="decoded_sha256")
+    count, digest = F.size("token_ids").cast("long"), F.sha2("decoded_sha256", 256)
+    return encoded.withColumns({"n_tokens": count, "decoded_sha256": digest})
 
 
 STAGES = [

@@ -29,19 +29,30 @@ _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges"
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, name: str = "token_ids") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, name: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """Add, or replace, a column with the token ids of the whole `text`.
 
     A null or empty text has no ids. No special token is added, but one that is spelt out in the
     text gets its id. All other columns, repeated rows and empty tables pass through unchanged.
+
+    `decoded` names a further column for what `decode_documents` makes of the ids. It is filled in
+    the same pass, so a task needs no second worker with a vocabulary of its own.
     """
     codec = _shared_codec(docs, tokenizer_path)
     blank = docs.withColumn(name, F.lit(None).cast("array<int>"))
-    place = blank.columns.index(name)
+    if decoded is not None:
+        blank = blank.withColumn(decoded, F.lit(None).cast("string"))
+    columns = blank.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
-            yield batch.set_column(place, name, as_lists(*codec().encode(batch["text"])))
+            ids, bounds = codec().encode(batch["text"])
+            if decoded is not None:
+                texts = codec().decode(ids, bounds)
+                batch = batch.set_column(columns.index(decoded), decoded, texts)
+            yield batch.set_column(columns.index(name), name, as_lists(ids, bounds))
 
     return blank.mapInArrow(encode, blank.schema)
 

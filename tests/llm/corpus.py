@@ -17,7 +17,7 @@ _COMMON_WORDS = ["the", "the", "of", "and", "to"]
 # Names that the operators use for results and for columns of their own.
 CLASHING_NAMES = (
     "row doc count score fingerprint words start size key content payload owner secrets found"
-    " token_ids n_tokens label length shard"
+    " token_ids n_tokens decoded decoded_sha256 label length shard"
 ).split()
 
 # Bits of text whose tokens depend on what stands beside them.

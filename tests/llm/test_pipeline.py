@@ -1,5 +1,7 @@
 """The whole pipeline, on a sample with planted cases and on an empty corpus."""
 
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +42,16 @@ def test_each_stage_takes_effect(spark, make_corpus, small_sample_dir):
         assert row.text is None or row.n_chars == len(row.text)
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark, small_sample_dir):
+    rows = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), small_sample_dir).collect()
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    assert len(rows) == len(ODD_ROWS)
+    for row in rows:
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert (row.token_ids, row.decoded_sha256) == (ids, sha256(decoded.encode()).hexdigest())
+
+
 def test_an_empty_corpus(spark, make_corpus, small_sample_dir):
     corpus = corpus_of(spark, make_corpus, small_sample_dir, documents(spark, []))
     assert corpus_pipeline.run(spark, corpus).collect() == []
