@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame
 
 from cuadre.session import scratch_dir, shared_dir
 
+# Parquet looks at the size of a row group only every hundred rows, and a reader takes it in whole.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store `rows` with their partitions and their order intact, and read them back."""
@@ -11,13 +19,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Store `rows` as a table and read them back.
 
     Unlike a checkpoint, a table has a known size. Use it for a change set: if that turns out small,
-    Spark broadcasts it and the large table that it applies to is never shuffled.
+    Spark broadcasts it and the large table that it applies to is never shuffled. With
+    `large_rows`, of megabytes each, neither writer nor reader holds more than a few at a time.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
