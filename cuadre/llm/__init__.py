@@ -9,7 +9,10 @@
 | `licenses` | label documents by the license notices in them |
 | `language_model` | score documents with an n-gram model of the corpus |
 | `neighbours` | search embeddings for their nearest neighbours |
+| `lexical_search` | rank documents for text queries by BM25 |
+| `infilling` | rearrange texts for fill-in-the-middle training |
 | `bpe` | encode texts as token ids and decode them |
+| `best_fit` | pack documents into sequences of a fixed length |
 | `token_records` | write token ids to record files and read them in any order |
 | `warc`, `capture_index` | archive web pages and fetch them by URL |
 | `queries` | each operator applied to a folder of tables |

@@ -107,6 +107,12 @@ def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def concat_ranges(starts: np.ndarray | int, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after another."""
+    bounds = bounds_of(ends - starts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One list for each run of `values` between consecutive bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

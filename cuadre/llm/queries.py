@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm import quality
+from cuadre.llm.best_fit import pack_documents
 from cuadre.llm.bpe import encode_and_decode
 from cuadre.llm.decontamination import find_contamination
+from cuadre.llm.infilling import restored_text, with_infilling
 from cuadre.llm.language_model import score_with_corpus_model
+from cuadre.llm.lexical_search import rank_documents
 from cuadre.llm.licenses import scan_licenses
 from cuadre.llm.neighbours import build_index, nearest_neighbours
 from cuadre.llm.secrets import KINDS, scan_secrets
@@ -24,6 +27,7 @@ from cuadre.session import scratch_dir
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+SEQUENCE_TOKENS = 1024
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +155,38 @@ def stored_token_records(
     )
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences, and report each piece's checksum and place."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    placed = pack_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS, packed=True)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    return rank_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, and digests of its output and of that undone."""
+    infilled = with_infilling(read_table(spark, data_dir, "documents"))
+    return infilled.select("doc_id", "infilled.*").select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _held_out_for_quality() -> Column:
     return in_fold(1, 3)
 

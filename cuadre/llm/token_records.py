@@ -68,7 +68,7 @@ def write_token_records(
     target = Folder(spark, folder)
     if target.exists("manifest"):
         raise FileExistsError(f"{folder} already holds token records")
-    encoder = per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), _library_encoder)
+    encoder = per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), library_encoder)
     folder = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = Fa
     )
 
 
-def _library_encoder(definition: str) -> _Encode:
+def library_encoder(definition: str) -> _Encode:
     """The library's encoding. A piece that is plainly one word goes straight to its BPE model."""
     config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     tokenizer.no_truncation()
