@@ -58,12 +58,9 @@ def before_images(orders: DataFrame, lines: DataFrame, settings: Settings) -> Da
     )
 
 
-def deliver_in_full(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `order_lines` table with every line of `orders` delivered as ordered."""
-    chosen = orders.selectExpr("id AS order_id", "true AS chosen")
-    delivered = F.when(F.col("chosen"), F.col("product_uom_qty")).otherwise(F.col("qty_delivered"))
-    joined = lines.join(chosen, "order_id", "left")
-    return joined.withColumn("qty_delivered", delivered).select(lines.columns)
+def deliver_in_full(images: DataFrame) -> DataFrame:
+    """The changes to `order_lines` that deliver the lines of these `before_images` as ordered."""
+    return images.selectExpr("order_line AS id", "product_uom_qty AS qty_delivered")
 
 
 def find_pickings(work_list: DataFrame, orders: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def find_pickings(work_list: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def finish_pickings(orders: DataFrame, validated: DataFrame) -> DataFrame:
-    """The `sale_orders` table with the transfers at `(order_id, place)` marked done."""
+    """The same orders, with the transfers at `(order_id, place)` marked done."""
     places = validated.groupBy(F.col("order_id").alias("id")).agg(
         F.collect_list("place").alias("places")
     )

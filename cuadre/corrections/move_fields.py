@@ -39,8 +39,8 @@ def correct_moves(
 ) -> DataFrame:
     """Apply the named lists in turn, with one join for all of them.
 
-    Every move is returned. For each corrected field, `old_<field>` keeps the original value and
-    `<field>_set_by` names the last list that set it.
+    The listed moves are returned. For each corrected field, `old_<field>` keeps the original value
+    and `<field>_set_by` names the last list that set it.
     """
     effects = _effects(settings)
     if unknown := sorted(set(lists) - set(effects)):
@@ -53,7 +53,7 @@ def correct_moves(
     if "post" in lists:
         posted = post_drafts(work_lists.where(F.col("list_name") == "post"), moves, settings)
         requests = requests.join(posted.selectExpr("move_id AS id", "number"), "id", "left")
-    rows = moves.join(requests, "id", "left").withColumns(
+    rows = moves.join(requests, "id").withColumns(
         {f"old_{field}": F.col(field) for field in CORRECTED_FIELDS}
         | {f"{field}_set_by": F.lit(None).cast("string") for field in CORRECTED_FIELDS}
     )
@@ -86,6 +86,12 @@ def _real_date() -> Column:
     return F.max_by("new_date", F.when(dated, F.col("row_no"))).alias("real_date")
 
 
+def field_changes(corrected: DataFrame) -> DataFrame:
+    """The changes to `moves` for those rows of `correct_moves` that ended up different."""
+    same = F.least(*(F.equal_null(f"old_{field}", field) for field in CORRECTED_FIELDS))
+    return corrected.where(~same).select("id", *CORRECTED_FIELDS)
+
+
 def changed_fields(corrected: DataFrame) -> DataFrame:
     """One row per move and field that `correct_moves` left different, with both values as text.
 
@@ -107,15 +113,9 @@ def changed_fields(corrected: DataFrame) -> DataFrame:
     return changes.where(~F.col("is_same")).drop("is_same")
 
 
-def cascade_dates(
-    move_lines: DataFrame, moves: DataFrame, real_dates: DataFrame, settings: Settings
-) -> DataFrame:
-    """Every ledger line, re-dated where its move has a `real_date`, beside its old dates."""
-    dates = (
-        real_dates.groupBy("move_id")
-        .agg(_real_date())
-        .join(moves.selectExpr("id AS move_id"), "move_id", "left_semi")
-    )
+def cascade_dates(move_lines: DataFrame, corrected: DataFrame, settings: Settings) -> DataFrame:
+    """Every ledger line beside its old dates, re-dated where `correct_moves` found a real date."""
+    dates = corrected.selectExpr("id AS move_id", "real_date")
     exempt = is_cost_line(settings)
     return lookup(move_lines, dates, "move_id", "left").withColumns(
         {

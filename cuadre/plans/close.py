@@ -33,11 +33,10 @@ CLOSE_STEPS = (
     ("invoice_global", billing.plan_global_invoice, _GUARDED),
     ("invoice_global_batches", billing.plan_global_batches, _GUARDED),
     # Only posted invoices can be reversed.
-    ("post_documents", correcting.plan_posting, {"own_invoices": True, "defer": True}),
+    ("post_documents", correcting.plan_posting, {"own_invoices": True}),
     ("credit_note_run", crediting.plan_credit_notes, {"rules": CLOSE_RULES}),
     # A repaired e-invoice record needs an attachment to point to.
-    ("attach_fiscal_files", correcting.plan_attachments, {"defer": True}),
-    # This step rewrites the moves, once, with all the changes deferred so far.
+    ("attach_fiscal_files", correcting.plan_attachments, {}),
     ("repair_edi_records", correcting.plan_edi_repair, {}),
 )
 

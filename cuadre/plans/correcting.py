@@ -1,22 +1,25 @@
 """Jobs that fix existing records in bulk, driven by the accountants' work lists.
 
-Each job writes a new version of the tables that it changes, and its run report, in one commit.
+Each job writes anew the partitions in which it changes a row, and its run report, in one commit.
 Blank, repeated and unknown list entries never stop a job.
 """
 
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.corrections import deliveries, fiscal_records
 from cuadre.corrections.move_fields import (
+    CORRECTED_FIELDS,
     CORRECTION_LISTS,
     cascade_dates,
     changed_fields,
     correct_moves,
     draft_outcome,
+    field_changes,
     listed_moves,
     post_drafts,
 )
@@ -31,28 +34,20 @@ from cuadre.operators.joins import drop_keys, keep_keys, union_all
 from cuadre.operators.lineage import checkpoint, stage
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
-from cuadre.sources.books import Books, Update
+from cuadre.sources.books import Books
 from cuadre.sources.output import Append, Replace, Write
 
 QTY_AUDIT_LOG = "qty_audit_log"
 
-# The fields of a move that deferred changes may set.
-_DEFERRED_FIELDS = ("name", "state", "attachments", "edi_records")
+# What corrections read of a move, and what their reports show.
+_MOVE_FIELDS = ("id", *SERIES, *CORRECTED_FIELDS, "team_name", "edi_state")
 
 
-def _change_moves(moves: DataFrame, changes: DataFrame, defer: bool) -> Write:
-    """Rewrite `moves` with the changes, or with `defer` store them for a later step's rewrite."""
-    if not defer:
-        return Replace(apply_changes(moves, changes))
-    unchanged = moves.drop(*changes.drop("id").columns)
-    return Update(unchanged.join(changes, "id").select("id", *SERIES, *_DEFERRED_FIELDS))
-
-
-def _correct(books: Books, settings: Settings, *lists: str) -> tuple[DataFrame, Replace]:
-    """The moves with their old and new values, and the write of the new table."""
-    moves = books["moves"]
-    corrected = correct_moves(moves, books["work_lists"], lists, settings)
-    return corrected, Replace(corrected.select(moves.columns))
+def _correct(books: Books, settings: Settings, *lists: str) -> tuple[DataFrame, Write]:
+    """The listed moves with their old and new values, and the write of those that differ."""
+    moves = books["moves"].select(*_MOVE_FIELDS)
+    corrected = stage(correct_moves(moves, books["work_lists"], lists, settings))
+    return corrected, books.set_fields("moves", field_changes(corrected))
 
 
 def plan_corrections(books: Books, settings: Settings, lists: Sequence[str]) -> Changes:
@@ -120,15 +115,20 @@ def set_payment_term(
 
 def plan_date_cascade(books: Books, settings: Settings) -> Changes:
     """Re-date the moves on the list `real_date` together with their ledger lines."""
-    _, write = _correct(books, settings, "real_date")
+    corrected, write = _correct(books, settings, "real_date")
+    cascade = partial(cascade_dates, corrected=corrected, settings=settings)
     lines = books["move_lines"]
-    cascaded = cascade_dates(lines, books["moves"], books.work_list("real_date"), settings)
-    report = cascaded.where(F.col("real_date").isNotNull()).selectExpr(
-        "id AS line_id", "move_id", "exempt", "old_date", "old_maturity", "date", "date_maturity"
+    report = stage(
+        cascade(lines)
+        .where(F.col("real_date").isNotNull())
+        .select("id", "move_id", "exempt", "old_date", "old_maturity", "date", "date_maturity")
     )
-    writes = {"moves": write, "move_lines": Replace(cascaded.select(lines.columns))}
     moved = (F.col("date") != F.col("old_date")) | ~F.equal_null("date_maturity", "old_maturity")
-    return Changes(writes, report, ["line_id"], moved)
+    redated = books.rewrite(
+        "move_lines", report.where(moved), lambda rows: cascade(rows).select(lines.columns)
+    )
+    writes = {"moves": write, "move_lines": redated}
+    return Changes(writes, report.withColumnRenamed("id", "line_id"), ["line_id"], moved)
 
 
 def cascade_invoice_date(
@@ -142,9 +142,7 @@ def cascade_invoice_date(
     return run_step(books, "cascade_invoice_date", settings, plan_date_cascade)
 
 
-def plan_posting(
-    books: Books, settings: Settings, own_invoices: bool = False, defer: bool = False
-) -> Changes:
+def plan_posting(books: Books, settings: Settings, own_invoices: bool = False) -> Changes:
     """Post and number the drafts on the list `post`, then perhaps those that jobs have invoiced."""
     moves, drafts = books["moves"], books.work_list("post").select("move_id", "row_no")
     own_invoices = own_invoices and DOCUMENTS in books
@@ -155,7 +153,7 @@ def plan_posting(
     posted = report.where(outcome_is("posted")).selectExpr(
         "move_id AS id", "name", "'posted' AS state"
     )
-    writes = {"moves": _change_moves(moves, posted, defer)}
+    writes = {"moves": books.set_fields("moves", posted)}
     if own_invoices:
         writes[DOCUMENTS] = Replace(apply_changes(books[DOCUMENTS], posted))
     return Changes(writes, report, ["move_id"], outcome_is("posted"))
@@ -168,7 +166,7 @@ def post_documents(
     return run_step(Books(spark, data_dir, out_dir), "post_documents", settings, plan_posting)
 
 
-def plan_attachments(books: Books, settings: Settings, defer: bool = False) -> Changes:
+def plan_attachments(books: Books, settings: Settings) -> Changes:
     """Attach the XML of every stamped move that lacks it."""
     moves, files = books["moves"], books["folder_files"]
     found = checkpoint(fiscal_records.find_missing_files(moves, files))
@@ -177,7 +175,7 @@ def plan_attachments(books: Books, settings: Settings, defer: bool = False) -> C
     changes = attached.selectExpr("move_id AS id", "attachments", "edi_records")
     writes = {
         ATTACHMENTS: Append(attachment_rows(attached, files)),
-        "moves": _change_moves(moves, changes, defer),
+        "moves": books.set_fields("moves", changes),
     }
     report = attached.unionByName(found.where(~outcome_is("attached")), allowMissingColumns=True)
     report = report.select("move_id", "uuid", "outcome", "attachment_id")
@@ -201,12 +199,11 @@ def attach_fiscal_files(
 
 def plan_edi_repair(books: Books, settings: Settings) -> Changes:
     """Replace the stuck e-invoice records of the moves on the list `repair_edi`."""
-    moves = books["moves"]
-    listed = listed_moves(books.work_list("repair_edi"), moves)
+    listed = listed_moves(books.work_list("repair_edi"), books["moves"])
     found = checkpoint(fiscal_records.find_stuck_records(listed, settings))
     last = last_ids(books, settings, with_lines=False)
     changes = fiscal_records.replace_records(found.where(outcome_is("repaired")), last)
-    writes = {"moves": Replace(apply_changes(moves, stage(changes)))}
+    writes = {"moves": books.set_fields("moves", stage(changes))}
     return Changes(writes, found.drop("kept"), ["move_id"], outcome_is("repaired"))
 
 
@@ -236,7 +233,7 @@ def plan_links(books: Books, settings: Settings) -> Changes:
         (F.size("new_ids") - F.size("old_ids")).alias("added"),
         F.size("new_ids").alias("invoice_count"),
     )
-    writes = {"sale_orders": Replace(apply_changes(orders, link_changes(linked)))}
+    writes = {"sale_orders": books.set_fields("sale_orders", link_changes(linked))}
     return Changes(writes, report, ["order_name"], F.col("added") > 0)
 
 
@@ -259,12 +256,13 @@ def plan_delivery_sync(
         found = deliveries.undelivered_orders(orders, lines, settings)
         names.append(stage(found.selectExpr("order_name AS name")))
     chosen = keep_keys(orders, union_all(names), "name", skewed=False)
-    images = unlogged = deliveries.before_images(chosen, lines, settings)
+    images = unlogged = stage(deliveries.before_images(chosen, lines, settings))
     if QTY_AUDIT_LOG in books:
         unlogged = drop_keys(images, books[QTY_AUDIT_LOG], ["order_line", "date_modified"])
     log = {QTY_AUDIT_LOG: Append(unlogged.select(images.columns))}
-    writes = {"order_lines": Replace(deliveries.deliver_in_full(chosen, lines))}
     was_right = F.col("qty_delivered") == F.col("product_uom_qty")
+    changes = deliveries.deliver_in_full(images.where(~was_right))
+    writes = {"order_lines": books.set_fields("order_lines", changes)}
     report = images.withColumns(
         {
             "new_qty_delivered": F.col("product_uom_qty"),
@@ -301,10 +299,11 @@ def plan_pickings(books: Books, settings: Settings) -> Changes:
     """Finish the stock transfers on the list `validate_picking`."""
     orders = books["sale_orders"]
     found = stage(deliveries.find_pickings(books.work_list("validate_picking"), orders))
-    finished = deliveries.finish_pickings(orders, found.where(outcome_is("validated")))
+    validated = found.where(outcome_is("validated"))
+    finish = partial(deliveries.finish_pickings, validated=validated)
+    write = books.rewrite("sale_orders", validated.selectExpr("order_id AS id"), finish)
     report = found.drop("order_id", "place")
-    writes = {"sale_orders": Replace(finished)}
-    return Changes(writes, report, ["picking_id"], outcome_is("validated"))
+    return Changes({"sale_orders": write}, report, ["picking_id"], outcome_is("validated"))
 
 
 def validate_pickings(

@@ -3,24 +3,26 @@
 import hashlib
 from collections.abc import Callable, Hashable, Sequence
 from copy import copy
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.changes import apply_changes
+from cuadre.operators.joins import union_all
 from cuadre.operators.lineage import stage
 from cuadre.session import scratch_dir, split_skewed_joins
 from cuadre.sources.files import Folder
-from cuadre.sources.output import OutputFolder, Replace, Write
-from cuadre.sources.schemas import SOURCE_TABLES, SchemaError, schema_problems
+from cuadre.sources.id_ranges import IdRanges
+from cuadre.sources.output import OutputFolder, Replace, Rewrite, Write
+from cuadre.sources.schemas import ERP_TABLES, LINES_OF, SOURCE_TABLES, SchemaError, schema_problems
 
 _SOURCE_MARK = "source"
 _ERP_MARK = "source_version"
-# Jobs change these and continue their ids, so they must not be swapped under an output folder.
-# Feeds, lists and files may be delivered anew at any time.
-_ERP_TABLES = ("sale_orders", "order_lines", "moves", "move_lines")
-FEED_TABLES = tuple(table for table in SOURCE_TABLES if table not in _ERP_TABLES)
+# These may be delivered anew at any time. The ERP's tables must not be swapped under an output
+# folder, because jobs change them and continue their ids.
+FEED_TABLES = tuple(table for table in SOURCE_TABLES if table not in ERP_TABLES)
 
 _Value = TypeVar("_Value")
 
@@ -29,7 +31,7 @@ class Update(Write):
     """Give some rows, by `id`, new values in a few columns, without rewriting a wide table.
 
     The values are kept in `<table>_updates` and laid over the table whenever it is read, until a
-    step replaces the table. All updates of one table must name the same columns.
+    step rewrites their rows. All updates of one table must name the same columns.
     """
 
 
@@ -64,8 +66,8 @@ class Books:
         if any(output.path == layer.path for layer in self._layers):
             raise ValueError(f"{out_dir} is an input of this job; write to another folder")
         snapshot = Folder(self.spark, self._snapshot)
-        files = [snapshot.stamp(f"{table}.parquet") for table in _ERP_TABLES]
-        version = _digest(files, self._parts(_ERP_TABLES))
+        files = [snapshot.stamp(f"{table}.parquet") for table in ERP_TABLES]
+        version = _digest(files, self._parts(ERP_TABLES))
         self._provenance = {_SOURCE_MARK: self._layers[0].path, _ERP_MARK: version}
         if any(output.mark(name) not in (None, now) for name, now in self._provenance.items()):
             raise ValueError(f"{out_dir} holds changes to another snapshot; write to a new folder")
@@ -88,24 +90,93 @@ class Books:
             raise KeyError(f"the books hold no table {table!r}")
         if table in self._stand_ins:
             return self._stand_ins[table]
-        rows = self._stored(table)
+        return self.read_ranges(table, None)
+
+    def read_ranges(self, table: str, ranges: IdRanges | None) -> DataFrame:
+        """The table's current rows in some ranges of ids; with None, all of them."""
+        rows = self._stored(table, ranges)
         if _updates_of(table) in self:
             # Seeing that the ids are distinct, Spark drops the join if no updated column is read.
-            rows = apply_changes(rows, self._stored(_updates_of(table)).dropDuplicates(["id"]))
+            updates = self._stored(_updates_of(table), ranges).dropDuplicates(["id"])
+            rows = apply_changes(rows, updates)
         return rows
 
-    def _stored(self, table: str) -> DataFrame:
-        """The last whole version of the table, and the rows added since."""
-        rows = None
+    def _stored(self, table: str, ranges: IdRanges | None = None) -> DataFrame:
+        pieces = self.pieces(table, ranges)
+        if table in SOURCE_TABLES:
+            declared = SOURCE_TABLES[table].names
+            pieces = [p if p.columns == declared else p.select(declared) for p in pieces]
+        return reduce(DataFrame.unionByName, pieces)
+
+    def pieces(self, table: str, ranges: IdRanges | None = None) -> list[DataFrame]:
+        """What each folder, from the oldest on, adds to a table, with all the columns it stores.
+
+        That is the last whole version and the rows written since, each without the ranges of ids
+        that a later folder has rewritten.
+        """
+        if table in self._given:
+            return [self._given[table]]
+        pieces, conditions = [], [ranges.hold_id()] if ranges else []
+
+        def add(rows: DataFrame) -> None:
+            pieces.insert(0, reduce(DataFrame.where, conditions, rows))
+
         for layer in self._layers:
+            if giants_of(table) in layer:
+                add(layer.read(giants_of(table)))
             if table in layer:
-                rows = _stack(layer.read(table), rows)
-                if layer.was_replaced(table):
-                    return rows
+                add(layer.read_ranges(table, ranges))
+            if layer.was_replaced(table):
+                return pieces
+            if layer.rewritten(table).numbers:
+                conditions.append(~layer.rewritten(table).hold_id())
         if table in SOURCE_TABLES:
-            reader = self.spark.read.schema(SOURCE_TABLES[table])
-            rows = _stack(reader.parquet(self._snapshot_path(table)), rows)
-        return rows
+            add(self.spark.read.schema(SOURCE_TABLES[table]).parquet(self._snapshot_path(table)))
+        return pieces
+
+    def with_lines(
+        self, table: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """What `combine(headers, lines)` makes of the orders or the moves, header by header.
+
+        On books that `arrange_books` has bucketed it is called twice, and may join and group by
+        the header's id without a shuffle in the first call. The second gets the headers with lines
+        outside the buckets: giant ones, which are still split, and those that jobs have changed.
+        """
+        line_table, key = LINES_OF[table]
+        base = next((layer for layer in self._layers if layer.was_replaced(line_table)), None)
+        if line_table in self._stand_ins or not (base and base.is_bucketed(line_table)):
+            return combine(self[table], self[line_table])
+        headers, (bucketed, *outside) = self[table], self.pieces(line_table)
+        loose = union_all(outside).select(F.col(key).alias("loose_id")).distinct()
+
+        def those(rows: DataFrame, column: str, how: str) -> DataFrame:
+            return rows.join(loose, F.col(column) == F.col("loose_id"), how)
+
+        if any(line_table in layer for layer in self._layers[: self._layers.index(base)]):
+            outside.append(those(bucketed, key, "left_semi"))
+        # As in `lookup`, hiding the headers' partitioning lets Spark split a join on a giant one.
+        loose_headers = those(headers, "id", "left_semi").withColumn("id", F.greatest("id", "id"))
+        in_place = combine(those(headers, "id", "left_anti"), those(bucketed, key, "left_anti"))
+        return in_place.unionByName(combine(loose_headers, union_all(outside)))
+
+    def ranges_changed_since(self, older: "Books", table: str) -> IdRanges | None:
+        """The ranges outside which an ERP table is as in `older`; None if it may differ anywhere.
+
+        That is known where these books are output folders on top of the older ones.
+        """
+        paths = [layer.path for layer in self._layers]
+        if older._layers[0].path not in paths:
+            return None
+        newer = self._layers[: paths.index(older._layers[0].path)]
+        width, numbers = self._layers[0].ids_per_range, frozenset()
+        for layer in newer:
+            if layer.was_replaced(table) or layer.ids_per_range != width:
+                return None
+            numbers |= layer.rewritten(table).numbers
+            for name in {table, _updates_of(table)}.intersection(layer.tables):
+                numbers |= IdRanges.touched_by(layer.read(name), width).numbers
+        return IdRanges(width, numbers)
 
     def _snapshot_path(self, table: str) -> str:
         return f"{self._snapshot}/{table}.parquet"
@@ -168,6 +239,20 @@ class Books:
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def rewrite(
+        self, table: str, ids: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> Rewrite:
+        """The write that passes an ERP table through `change`, but only its touched partitions.
+
+        `change` may update, delete and insert the rows whose `id` is in `ids`, and no others.
+        """
+        ranges = IdRanges.touched_by(ids, self.output.ids_per_range)
+        return Rewrite(change(self.read_ranges(table, ranges)), ranges=ranges)
+
+    def set_fields(self, table: str, changes: DataFrame) -> Rewrite:
+        """The write that gives rows, by `id`, the values in `changes`, which is read twice."""
+        return self.rewrite(table, changes, lambda rows: apply_changes(rows, changes))
+
     def commit(self, writes: dict[str, Write], marks: dict[str, str | int] | None = None) -> None:
         """Change several tables together or not at all."""
         output, stored = self.output, {}
@@ -182,6 +267,8 @@ class Books:
                 stored[table] = write
                 if isinstance(write, Replace) and updates in self:
                     stored[updates] = Replace(self._stored(updates).limit(0))
+                if isinstance(write, Rewrite) and updates in self:
+                    stored[updates] = Replace(self._stored(updates).where(~write.ranges.hold_id()))
         before = {table: set(output.parts(table)) for table in stored}
         output.commit(stored, self._provenance | (marks or {}))
         for table, old_parts in before.items():
@@ -201,5 +288,6 @@ def _updates_of(table: str) -> str:
     return f"{table}_updates"
 
 
-def _stack(older: DataFrame, newer: DataFrame | None) -> DataFrame:
-    return older if newer is None else older.unionByName(newer)
+def giants_of(table: str) -> str:
+    """The table that keeps the lines of giant headers out of a line table's buckets."""
+    return f"{table}_of_giants"

@@ -1,5 +1,6 @@
 """Small control files on whichever file system Spark is configured to reach."""
 
+import os
 import re
 import uuid
 from urllib.parse import quote
@@ -25,6 +26,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """What a subfolder with a bounded number of entries holds."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))
+
     def stamp(self, name: str) -> tuple[int, int, int] | None:
         """An entry's number of files, their size and its modification time; None if absent."""
         if not self.exists(name):
@@ -48,15 +53,23 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all, unless it is already there.
+        """Create a file that readers see whole or not at all, or raise `FileExistsError`.
 
-        Only HDFS makes that test and the creation one step; elsewhere, keep to a single writer.
+        Of several runs that race for one name, exactly one succeeds. A mounted file system renames
+        over whatever is there, so it is asked for a link instead, which it refuses. HDFS refuses
+        the rename. An object store that only imitates renaming needs a single writer.
         """
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        try:
+            if self.path.startswith("file:"):
+                _, root = self.for_tasks()
+                os.link(f"{root}/{draft}", f"{root}/{name}")
+            elif self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
+                raise FileExistsError(f"{self.path}/{name}")
+        finally:
+            self._fs.delete(self._child(draft), False)

@@ -3,6 +3,8 @@
 A step writes each table to a new subfolder and then publishes one small JSON manifest that lists
 the subfolders that now make up every table. Readers follow the latest manifest, so a step that
 stops half-way leaves no trace in any table. Nothing is ever overwritten or deleted.
+
+The ERP's tables are partitioned by id (see `id_ranges`), and the manifest lists their partitions.
 """
 
 import json
@@ -17,12 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cuadre.session import scratch_dir, split_skewed_joins
+from cuadre.sources.buckets import Buckets
 from cuadre.sources.files import Folder
+from cuadre.sources.id_ranges import DEFAULT_WIDTH, ID_RANGE, IDS_PER_RANGE, IdRanges, range_number
+from cuadre.sources.schemas import ERP_TABLES
+
+
+class ConcurrentRunError(FileExistsError):
+    """Another run has committed to the output folder since this one read it."""
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table. Use `Append` or `Replace`."""
+    """Rows for one table. Use `Append`, `Replace` or `Rewrite`."""
 
     rows: DataFrame
     partition_by: tuple[str, ...] = ()
@@ -40,21 +49,37 @@ class Append(Write):
     """
 
 
+@dataclass(frozen=True)
 class Replace(Write):
-    """Make the rows the table's whole content."""
+    """Make the rows the table's whole content. A table in `buckets` takes no later changes."""
+
+    buckets: Buckets | None = None
+
+
+@dataclass(frozen=True, kw_only=True)
+class Rewrite(Write):
+    """Make the rows the whole content of some partitions of an ERP table. See `Books.rewrite`."""
+
+    ranges: IdRanges
 
 
 class OutputFolder:
-    """The tables that steps have written under one path. One run at a time may write to it."""
+    """The tables that steps have written under one path.
+
+    A commit claims the next manifest's name. So of two runs that worked from the same state, and
+    would hand out the same ids and numbers, the slower one fails with `ConcurrentRunError`.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._version = self._latest_version()
-        self._manifest = {"tables": {}, "marks": {}}
+        width = int(spark.conf.get(IDS_PER_RANGE, str(DEFAULT_WIDTH)))
+        self._manifest = {"tables": {}, "marks": {}, "ids_per_range": width}
         if self._version:
-            self._manifest = json.loads(self._folder.read_text(_manifest_name(self._version)))
+            self._manifest |= json.loads(self._folder.read_text(_manifest_name(self._version)))
+        self.ids_per_range: int = self._manifest["ids_per_range"]
 
     def _latest_version(self) -> int:
         """Manifests are numbered without gaps, so a doubling search finds the last one."""
@@ -82,19 +107,40 @@ class OutputFolder:
         """Whether some step wrote the whole table, rather than only rows to add."""
         return table in self and self._manifest["tables"][table]["replaced"]
 
+    def rewritten(self, table: str) -> IdRanges:
+        """The ranges of ids for which this folder holds all of the table's rows."""
+        return IdRanges(self.ids_per_range, frozenset(self._entry(table).get("rewritten", ())))
+
+    def is_bucketed(self, table: str) -> bool:
+        """Whether the table is stored in `Buckets`."""
+        return bool(self._entry(table).get("buckets"))
+
     def parts(self, table: str) -> list[str]:
         """The folders that hold the table's current rows, oldest first, for any tool to read."""
-        entry = self._manifest["tables"].get(table, {"parts": {}})
-        return [f"{self.path}/{table}/{part}" for part in entry["parts"].values()]
+        return [f"{self.path}/{table}/{part}" for part in self._entry(table)["parts"].values()]
+
+    def _entry(self, table: str) -> dict:
+        return self._manifest["tables"].get(table, {"parts": {}})
 
-    def read(self, table: str, parts: Sequence[str] = ()) -> DataFrame:
+    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table, or some of its `parts`. Later commits do not change the returned rows."""
         if table not in self:
             raise KeyError(f"{self.path} holds no table {table!r}, only {self.tables}")
-        entry = self._manifest["tables"][table]
+        entry, parts = self._entry(table), self.parts(table) if parts is None else list(parts)
         schema = StructType.fromJson(entry["schema"])
+        if self.is_bucketed(table):
+            return Buckets(*entry["buckets"]).read(self.spark, *parts, schema)
+        if not parts:
+            return self.spark.read.schema(schema).parquet()
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
-        return reader.load(list(parts or self.parts(table)), entry["format"]).drop("commit")
+        return reader.load(parts, entry["format"]).drop("commit", ID_RANGE)
+
+    def read_ranges(self, table: str, ranges: IdRanges | None) -> DataFrame:
+        """The table, perhaps without partitions that lie outside `ranges`."""
+        if ranges is None or ranges.width != self.ids_per_range:
+            return self.read(table)
+        wanted = ranges.numbers | {None}
+        return self.read(table, [part for part in self.parts(table) if _range_of(part) in wanted])
 
     def fresh_path(self, name: str) -> str:
         """An unused path in the folder for something that is not a table, such as a model."""
@@ -109,16 +155,14 @@ class OutputFolder:
         """Write the tables, side by side or `in_turn`, then make them and the marks visible."""
         version = self._version + 1
         part = f"commit=v{version:06d}-{uuid.uuid4().hex[:12]}"
-
-        def save(table: str) -> None:
-            write = writes[table]
-            writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
-            writer.options(**write.options).save(f"{self.path}/{table}/{part}")
-
+        if bucketed := list(filter(self.is_bucketed, writes)):
+            raise ValueError(f"{self.path} holds {bucketed} in buckets; write to another folder")
         with ThreadPoolExecutor(max_workers=1 if in_turn else len(writes) or 1) as pool:
-            tasks = [pool.submit(inheritable_thread_target(self.spark)(save), t) for t in writes]
-            for task in tasks:
-                task.result()
+            tasks = [
+                pool.submit(inheritable_thread_target(self.spark)(self._save), table, write, part)
+                for table, write in writes.items()
+            ]
+            saved = {table: task.result() for table, task in zip(writes, tasks)}
 
         manifest = deepcopy(self._manifest)
         manifest["marks"].update(marks or {})
@@ -128,16 +172,45 @@ class OutputFolder:
                 manifest["tables"][table] = {
                     "format": write.format,
                     "replaced": replaces,
+                    "buckets": write.buckets if replaces else None,
                     "parts": {},
                     "schema": write.rows.schema.jsonValue(),
                 }
             entry = manifest["tables"][table]
             gone = {folder.rpartition("/")[2] for folder in write.supersedes}
+            if isinstance(write, Rewrite):
+                gone = {p for p in entry["parts"].values() if _range_of(p) in write.ranges.numbers}
+                entry["rewritten"] = sorted(self.rewritten(table).numbers | write.ranges.numbers)
             entry["parts"] = {slot: old for slot, old in entry["parts"].items() if old not in gone}
-            entry["parts"][write.slot or part] = part
-        self._folder.publish_text(_manifest_name(version), json.dumps(manifest))
+            entry["parts"] |= {write.slot or folder: folder for folder in saved[table]}
+        try:
+            self._folder.publish_text(_manifest_name(version), json.dumps(manifest))
+        except FileExistsError as error:
+            raise ConcurrentRunError(
+                f"another run has written to {self.path}, so this step was not kept; start it again"
+            ) from error
         self._version, self._manifest = version, manifest
 
+    def _save(self, table: str, write: Write, part: str) -> list[str]:
+        """Write the rows, and return the folders below the table's that the manifest is to list."""
+        rows, path = write.rows, f"{self.path}/{table}/{part}"
+        if isinstance(write, Replace) and write.buckets:
+            write.buckets.write(rows, path)
+            return [part]
+        if table not in ERP_TABLES:
+            writer = rows.write.format(write.format).partitionBy(*write.partition_by)
+            writer.options(**write.options).save(path)
+            return [part]
+        if isinstance(write, Rewrite) and not write.ranges.numbers:
+            return []
+        rows = rows.withColumn(ID_RANGE, range_number(self.ids_per_range))
+        # New rows have consecutive ids. Any others would leave a file per task in each partition.
+        if not isinstance(write, Append):
+            rows = rows.hint("rebalance", ID_RANGE)
+        rows.write.partitionBy(ID_RANGE).parquet(path)
+        folders = [f"{part}/{name}" for name in self._folder.names_in(f"{table}/{part}")]
+        return [folder for folder in folders if _range_of(folder) is not None]
+
 
 def open_output(spark: SparkSession, out_dir: str | None) -> OutputFolder:
     """The output folder of a job: `out_dir`, or a fresh one under `spark.checkpoint.dir`."""
@@ -147,3 +220,8 @@ def open_output(spark: SparkSession, out_dir: str | None) -> OutputFolder:
 
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:06d}.json"
+
+
+def _range_of(part: str) -> int | None:
+    column, _, value = part.rpartition("/")[2].partition("=")
+    return int(value) if column == ID_RANGE else None

@@ -173,6 +173,11 @@ SOURCE_TABLES = {
     "work_lists": WORK_LISTS,
 }
 
+# The tables that mirror the ERP's records, each by its `id`. The others are feeds, lists and files.
+ERP_TABLES = ("sale_orders", "order_lines", "moves", "move_lines")
+# For each table of headers, the table of its lines and the column there that names the header.
+LINES_OF = {"sale_orders": ("order_lines", "order_id"), "moves": ("move_lines", "move_id")}
+
 # The header of a new document: its row in `moves` and the further fields that the ERP asks for.
 DOCUMENTS = record(
     **{field.name: field.dataType for field in MOVES},

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cuadre.session import build_session
+from cuadre.sources.id_ranges import IDS_PER_RANGE
 from tests.messy_books import write_messy_books
 from tests.rows import write_tables
 
@@ -15,6 +16,7 @@ from tests.rows import write_tables
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    IDS_PER_RANGE: "200",
 }
 
 
@@ -79,12 +81,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     def apply(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Measuring how much a piece of work reads, from Spark's event log."""
+"""Measuring how much a piece of work reads, shuffles and writes, from Spark's event log."""
 
 import json
 import re
@@ -14,9 +14,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The rows that file scans gave, by the name of the snapshot table; None for other files."""
+    """The rows that file scans gave, by the name of the snapshot table; None for other files.
+
+    `rows_written` counts those that commits stored, by table.
+    """
 
     rows_by_table: Counter = field(default_factory=Counter)
+    rows_written: Counter = field(default_factory=Counter)
+    shuffled_bytes: int = 0
 
     @property
     def rows_read(self) -> int:
@@ -42,20 +47,28 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         context.removeSparkListener(listener)
         listener.stop()
     lines = (line for log in folder.rglob("*metered") if log.is_file() for line in log.open())
-    tables = {}
+    tables, targets = {}, {}
     for event in map(json.loads, lines):
-        tables.update(_scan_counters(event.get("sparkPlanInfo")))
+        for node, counter in _row_counters(event.get("sparkPlanInfo")):
+            if node["nodeName"].startswith("Scan parquet"):
+                table = re.search(r"/(\w+)\.parquet", node["metadata"]["Location"])
+                tables[counter] = table and table[1]
+            elif target := re.search(r"RelationCommand .*/(\w+)/commit=", node["simpleString"]):
+                targets[counter] = target[1]
+        for counter, rows in event.get("accumUpdates", []):
+            if counter in targets:
+                work.rows_written[targets[counter]] += rows
+        if metrics := event.get("Task Metrics"):
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         for counter in event.get("Task Info", {}).get("Accumulables", []):
             if counter["ID"] in tables:
                 work.rows_by_table[tables[counter["ID"]]] += int(counter["Update"])
 
 
-def _scan_counters(plan: dict | None) -> Iterator[tuple[int, str | None]]:
+def _row_counters(plan: dict | None) -> Iterator[tuple[dict, int]]:
     if plan:
-        if plan["nodeName"].startswith("Scan parquet"):
-            table = re.search(r"/(\w+)\.parquet", plan["metadata"]["Location"])
-            for metric in plan["metrics"]:
-                if metric["name"] == "number of output rows":
-                    yield metric["accumulatorId"], table and table[1]
+        for metric in plan["metrics"]:
+            if metric["name"] == "number of output rows":
+                yield plan, metric["accumulatorId"]
         for child in plan["children"]:
-            yield from _scan_counters(child)
+            yield from _row_counters(child)

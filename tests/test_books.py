@@ -1,13 +1,18 @@
 """Output folders and the books on top of them: what a commit makes visible, and when."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cuadre import plans
 from cuadre.sources.books import Books, Update
-from cuadre.sources.output import Append, OutputFolder, Replace
+from cuadre.sources.files import Folder
+from cuadre.sources.output import Append, ConcurrentRunError, OutputFolder, Replace
 from tests.comparison import assert_same_rows
-from tests.rows import invoice, order
+from tests.rows import invoice, listed, order, order_line
 
 
 def test_appends_add_and_slots_and_replacements_supersede(spark, out_dir):
@@ -45,6 +50,42 @@ def test_the_slower_of_two_runs_in_one_folder_fails(spark, out_dir):
     assert OutputFolder(spark, out_dir).read("t").count() == 1
 
 
+def test_of_many_racers_for_one_name_exactly_one_succeeds(spark, tmp_path):
+    racers, start = [Folder(spark, tmp_path) for _ in range(6)], Barrier(6)
+
+    def publish(number, name):
+        start.wait()
+        racers[number].publish_text(name, str(number))
+
+    names = [f"{number:02d}.json" for number in range(25)]
+    with ThreadPoolExecutor(len(racers)) as pool:
+        for name in names:
+            attempts = [pool.submit(publish, number, name) for number in range(len(racers))]
+            winners = [str(n) for n, attempt in enumerate(attempts) if not attempt.exception()]
+            assert winners == [racers[0].read_text(name)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == names
+
+
+def test_two_runs_that_commit_at_once_do_not_both_invoice(spark, make_books, out_dir, monkeypatch):
+    data_dir = make_books(
+        sale_orders=[order(1)],
+        order_lines=[order_line(1, 1)],
+        work_lists=listed("global_invoice", "so_name", "PV1"),
+    )
+    publish, both_ready = Folder.publish_text, Barrier(2, timeout=120)
+
+    def publish_together(folder, name, text):
+        both_ready.wait()
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patch, ThreadPoolExecutor(2) as pool:
+        patch.setattr(Folder, "publish_text", publish_together)
+        runs = [pool.submit(plans.invoice_global, spark, data_dir, out_dir) for _ in range(2)]
+        assert {type(run.exception()) for run in runs} == {type(None), ConcurrentRunError}
+    plans.invoice_global(spark, data_dir, out_dir)
+    assert_same_rows(Books(spark, out_dir)["moves"].select("id", "invoice_origin"), [(1, "PV1")])
+
+
 def test_an_output_folder_can_be_the_next_jobs_input(spark, make_books, tmp_path):
     first = Books(spark, make_books(moves=[invoice(1)]), str(tmp_path / "año 1"))
     first.commit({"moves": Append(first["moves"].withColumn("id", F.col("id") + 1))})

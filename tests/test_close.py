@@ -1,7 +1,5 @@
 """A month-end close that is stopped half-way and resumed leaves consistent books."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from cuadre import plans, reports
 from cuadre.plans.close import CLOSE_RULES, CLOSE_STEPS
 from cuadre.sources.books import Books
 from cuadre.sources.files import Folder
+from cuadre.sources.id_ranges import IDS_PER_RANGE
 from tests.comparison import assert_same_rows
 
 
@@ -125,12 +124,12 @@ def test_own_invoices_are_posted_and_refunds_wait_for_their_stamp(closed):
     assert not waiting.join(invoices, waiting.invoice_id == invoices.id).isEmpty()
 
 
-def test_a_straight_close_gives_the_same_books_and_rewrites_the_moves_once(
-    spark, sample_dir, closed, out_dir
+def test_a_straight_close_in_small_partitions_gives_the_same_books(
+    spark, sample_dir, closed, out_dir, configure
 ):
+    configure({IDS_PER_RANGE: "500"})
     plans.month_end_close(spark, sample_dir, out_dir)
     straight = Books(spark, out_dir)
     for table in ("moves", "move_lines", "sale_orders", "order_lines", "documents", "attachments"):
         assert_same_rows(straight[table], closed[table])
-    parts = [spark.read.parquet(str(part)) for part in Path(out_dir, "moves").iterdir()]
-    assert sum(not part.where("id = 1").isEmpty() for part in parts) == 1
+    assert len(straight.pieces("moves")[-1].inputFiles()) > 3
