@@ -18,6 +18,7 @@ from cuadre.refunds.rules import ALL_RULES
 from cuadre.session import build_session
 from cuadre.settings import DEFAULTS, Period, Settings, read_settings
 from cuadre.sources.csv_files import write_csv
+from cuadre.sources.erp_export import ALL_FIELDS
 from cuadre.sources.warehouse import Warehouse
 from cuadre.streaming.runner import Landing
 
@@ -43,10 +44,12 @@ _FLAGS = {
     },
     "real_folder": {"--real-folder": {"action": "store_true", "help": "--data is the tree itself"}},
     "lists": {"--lists": {"nargs": "+", "choices": CORRECTION_LISTS, "default": CORRECTION_LISTS}},
+    "fields": {"--fields": {"nargs": "+", "choices": ALL_FIELDS, "default": ALL_FIELDS}},
     "settings": {
         "--settings": {"type": Path, "help": "TOML file of settings; other flags override it"},
         "--run-date": _DAY,
         "--period": _DAY | {"nargs": 2},
+        "--shared-folder": {"help": "tree of XML and exports, in place of the books' table"},
         "--trial-orders": {"type": int, "help": "create documents for only this many orders"},
     },
     "rules": {
@@ -70,6 +73,7 @@ def _settings(flags: argparse.Namespace) -> Settings:
     given = {
         "run_date": flags.run_date,
         "period": flags.period and Period(*flags.period),
+        "shared_folder": flags.shared_folder,
         "trial_orders": flags.trial_orders,
     }
     base = read_settings(flags.settings) if flags.settings else DEFAULTS
@@ -92,6 +96,7 @@ _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
     },
     "real_folder": lambda flags: flags.real_folder,
     "lists": lambda flags: flags.lists,
+    "fields": lambda flags: flags.fields,
     "settings": _settings,
     "rules": lambda flags: [
         replace(rule, allow_list=flags.allow_list, deny_list=flags.deny_list)

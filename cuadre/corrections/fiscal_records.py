@@ -15,13 +15,13 @@ from cuadre.ledger.ids import LastIds
 from cuadre.operators.joins import lookup
 from cuadre.operators.ranking import with_position
 from cuadre.settings import Settings
-from cuadre.sources.shared_folder import fiscal_file_index
+from cuadre.sources.shared_folder import SharedFolder, fiscal_file_index
 
 # The tax authority's usage code for sales without fiscal effect, as to the generic customer.
 _GENERIC_USAGE = "S01"
 
 
-def find_missing_files(moves: DataFrame, files: DataFrame) -> DataFrame:
+def find_missing_files(moves: DataFrame, folder: SharedFolder) -> DataFrame:
     """An outcome per move with a uuid, beside the `path` of its XML and the move's own lists."""
     stamped = moves.where(F.col("cfdi_uuid").isNotNull()).selectExpr(
         "id AS move_id", "upper(cfdi_uuid) AS uuid", "attachments", "edi_records"
@@ -32,7 +32,7 @@ def find_missing_files(moves: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("path").isNull(), "file_missing")
         .otherwise("attached")
     )
-    return lookup(stamped, fiscal_file_index(files), "uuid", "left").withColumn("outcome", outcome)
+    return lookup(stamped, fiscal_file_index(folder), "uuid", "left").withColumn("outcome", outcome)
 
 
 def attach_files(to_attach: DataFrame, last: LastIds) -> DataFrame:

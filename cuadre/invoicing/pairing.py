@@ -23,8 +23,9 @@ from cuadre.operators.ranking import (
     with_group_position,
     with_running_total,
 )
+from cuadre.settings import Settings
 from cuadre.sources.books import Books
-from cuadre.sources.shared_folder import fiscal_file_index
+from cuadre.sources.shared_folder import fiscal_file_index, shared_folder
 
 _ISSUE_ORDER = ["issued_at", "uuid"]
 _ORDER = ["order_id", "order_name"]
@@ -70,6 +71,7 @@ def product_items(lines: DataFrame) -> DataFrame:
 
 def pair_by_ordinal(
     books: Books,
+    settings: Settings,
     worklist: DataFrame,
     items_of: Callable[[DataFrame], DataFrame],
     allow_invoiced: bool = False,
@@ -83,7 +85,7 @@ def pair_by_ordinal(
 
     items = items_of(lookup(books["order_lines"].drop("order_name"), eligible, "order_id"))
     documents = lookup(worklist, eligible, "order_name")
-    documents = _with_files(books, documents, check_ledger or check_uuids)
+    documents = _with_files(books, settings, documents, check_ledger or check_uuids)
     documents = with_group_position(documents, ["order_id"], _ISSUE_ORDER, "ordinal")
     outcome = (
         F.when(F.col("uuid").isNull(), "no_fiscal_doc")
@@ -106,11 +108,15 @@ def pair_by_ordinal(
 
 
 def pair_whole_orders(
-    books: Books, worklist: DataFrame, check_ledger: bool = False, check_uuids: bool = False
+    books: Books,
+    settings: Settings,
+    worklist: DataFrame,
+    check_ledger: bool = False,
+    check_uuids: bool = False,
 ) -> DataFrame:
     """Each order as a whole takes its first document."""
     first = first_per_key(worklist, ["order_name"], _ISSUE_ORDER)
-    first = _with_files(books, first, check_ledger or check_uuids)
+    first = _with_files(books, settings, first, check_ledger or check_uuids)
     orders = screen_orders(first, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(~F.col("has_lines"), "no_lines"), _document_outcome())
     return flag_keys(orders, books["order_lines"], "order_id", "has_lines", skewed=False).select(
@@ -118,12 +124,14 @@ def pair_whole_orders(
     )
 
 
-def _with_files(books: Books, documents: DataFrame, check_uuids: bool) -> DataFrame:
+def _with_files(
+    books: Books, settings: Settings, documents: DataFrame, check_uuids: bool
+) -> DataFrame:
     """Add each document's day, the path of its XML, and whether it is `used`.
 
     It is if an earlier job invoiced it or, with `check_uuids`, if any uncancelled move holds it.
     """
-    documents = documents.join(fiscal_file_index(books["folder_files"]), "uuid", "left")
+    documents = documents.join(fiscal_file_index(shared_folder(books, settings)), "uuid", "left")
     documents = documents.withColumn("invoice_date", day_of("issued_at"))
     used = [held_uuids(books)] if check_uuids else []
     if DOCUMENTS in books:

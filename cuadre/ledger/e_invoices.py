@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import base64_line, base_name
+from cuadre.sources.shared_folder import SharedFolder
 
 ATTACHMENTS = "attachments"
 
@@ -44,13 +45,12 @@ def sent_record(record_id: Column) -> Column:
     )
 
 
-def attachment_rows(wanted: DataFrame, files: DataFrame) -> DataFrame:
+def attachment_rows(wanted: DataFrame, folder: SharedFolder) -> DataFrame:
     """Rows for the `attachments` table from `(move_id, attachment_id, path)`.
 
     This is the only point at which file contents are read. They are encoded but never parsed.
     """
-    references = wanted.select("move_id", "attachment_id", "path")
-    return references.join(files.select("path", "content"), "path").select(
+    return folder.fetch(wanted.select("move_id", "attachment_id", "path")).select(
         F.col("attachment_id").alias("id"),
         base_name().alias("name"),
         F.lit(MOVE_MODEL).alias("res_model"),

@@ -34,6 +34,7 @@ from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.output import Append
+from cuadre.sources.shared_folder import shared_folder
 
 _PER_UNIT_COLUMNS = (
     "order_name",
@@ -53,7 +54,7 @@ def plan_per_unit(
     worklist = stage(per_unit_worklist(books, settings))
     books = books.of_orders(worklist)
     pairs = pair_by_ordinal(
-        books, worklist, unit_items, check_ledger=check_ledger, check_uuids=check_uuids
+        books, settings, worklist, unit_items, check_ledger=check_ledger, check_uuids=check_uuids
     )
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1), settings.immediate_term_id)
 
@@ -66,7 +67,9 @@ def plan_reinvoice(books: Books, settings: Settings, check_ledger: bool = False)
     worklist = stage(reinvoice_worklist(books, settings))
     units = partial(unit_items, billed=billed_lines(books) if check_ledger else None)
     books = books.of_orders(worklist)
-    pairs = pair_by_ordinal(books, worklist, units, allow_invoiced=True, check_ledger=check_ledger)
+    pairs = pair_by_ordinal(
+        books, settings, worklist, units, allow_invoiced=True, check_ledger=check_ledger
+    )
     return _invoice(books, settings, pairs, ["order_line_id"], F.lit(1))
 
 
@@ -76,7 +79,7 @@ def plan_per_order(
     """Invoice whole orders against the documents that the folio bridge leads to."""
     worklist = _shared_bridge_worklist(books, settings)
     books = books.of_orders(worklist)
-    pairs = pair_whole_orders(books, worklist, check_ledger, check_uuids)
+    pairs = pair_whole_orders(books, settings, worklist, check_ledger, check_uuids)
     return _invoice(books, settings, pairs, ["order_id"], F.col("product_qty"))
 
 
@@ -89,7 +92,7 @@ def plan_per_sku(
         enough = worklist.groupBy("order_name").count().where(F.col("count") >= min_documents)
         worklist = stage(keep_keys(worklist, enough, "order_name"))
     books = books.of_orders(worklist)
-    pairs = pair_by_ordinal(books, worklist, product_items, check_ledger=check_ledger)
+    pairs = pair_by_ordinal(books, settings, worklist, product_items, check_ledger=check_ledger)
     return _invoice(books, settings, pairs, ["order_id", "product_id"], F.col("product_qty"))
 
 
@@ -109,7 +112,7 @@ def _invoice(
     pairs = stage(pairs)
     created = pairs.where(outcome_is("created"))
     invoices = post_fiscal_invoices(books, created, line_key, quantity, settings, payment_term_id)
-    files = attachment_rows(invoices.headers, books["folder_files"])
+    files = attachment_rows(invoices.headers, shared_folder(books, settings))
     results = invoices.headers.selectExpr(
         "uuid", "move_id", "name AS invoice_name", "line_count", "amount_untaxed", "amount_total"
     )

@@ -36,6 +36,7 @@ from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.output import Append, Replace, Write
+from cuadre.sources.shared_folder import shared_folder
 
 QTY_AUDIT_LOG = "qty_audit_log"
 
@@ -168,13 +169,13 @@ def post_documents(
 
 def plan_attachments(books: Books, settings: Settings) -> Changes:
     """Attach the XML of every stamped move that lacks it."""
-    moves, files = books["moves"], books["folder_files"]
-    found = checkpoint(fiscal_records.find_missing_files(moves, files))
+    folder = shared_folder(books, settings)
+    found = checkpoint(fiscal_records.find_missing_files(books["moves"], folder))
     last = last_ids(books, settings, with_lines=False)
     attached = stage(fiscal_records.attach_files(found.where(outcome_is("attached")), last))
     changes = attached.selectExpr("move_id AS id", "attachments", "edi_records")
     writes = {
-        ATTACHMENTS: Append(attachment_rows(attached, files)),
+        ATTACHMENTS: Append(attachment_rows(attached, folder)),
         "moves": books.set_fields("moves", changes),
     }
     report = attached.unionByName(found.where(~outcome_is("attached")), allowMissingColumns=True)

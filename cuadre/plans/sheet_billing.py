@@ -13,7 +13,6 @@ from cuadre.ledger.e_invoices import ATTACHMENTS
 from cuadre.ledger.totals import price_lines
 from cuadre.operators.changes import conform
 from cuadre.operators.joins import flag_keys, keep_keys, lookup, union_all
-from cuadre.operators.lineage import stage
 from cuadre.plans import billing
 from cuadre.plans.loading import FISCAL_REGISTRY, unregistered_documents
 from cuadre.plans.steps import Changes, Plan, outcome_is, run_step
@@ -23,7 +22,6 @@ from cuadre.sources.csv_files import read_header
 from cuadre.sources.key_lists import read_sheet
 from cuadre.sources.output import Append, Replace
 from cuadre.sources.schemas import DATE, ID, MONEY, TEXT, SchemaError, record
-from cuadre.sources.shared_folder import read_folder_tree
 
 INVOICE_SHEETS = "invoice_sheets"
 
@@ -97,8 +95,9 @@ def invoice_run(
     `sheets` gives the path of the sheet for each route that is to run: `unit` has the column
     `folio`, `order` has `marketplace_order_id` and `global` has `so_name`. The books' fiscal
     documents are added to the registry, and invoices are made from that. Their XML comes from the
-    folder tree `xml_dir`, or else from the books. An order that one route bills is invoiced for
-    the next, and no invoice takes a uuid that an uncancelled move holds.
+    folder tree `xml_dir`, where only the files of new invoices are opened, or else from the books.
+    An order that one route bills is invoiced for the next, and no invoice takes a uuid that an
+    uncancelled move holds.
 
     Returns one row per new invoice and order, with its attachment and that order's lines and
     total. `reports/invoice_run` has an outcome per key, and `reports/invoice_run_<route>` one per
@@ -106,9 +105,12 @@ def invoice_run(
     """
     if not sheets or sheets.keys() - ROUTES.keys():
         raise ValueError(f"give sheets for some of the routes {', '.join(ROUTES)}")
-    books = _with_handover(Books(spark, data_dir, out_dir), sheets, xml_dir)
+    books = _with_handover(Books(spark, data_dir, out_dir), sheets)
     settings = replace(
-        settings, per_unit_list=ROUTES["unit"].list_name, bridge_list=ROUTES["order"].list_name
+        settings,
+        per_unit_list=ROUTES["unit"].list_name,
+        bridge_list=ROUTES["order"].list_name,
+        shared_folder=xml_dir or settings.shared_folder,
     )
     reports = {
         name: run_step(books, f"invoice_run_{name}", settings, route.plan)
@@ -123,7 +125,7 @@ def invoice_run(
     return conform(billed, _BILLED_ORDERS)
 
 
-def _with_handover(books: Books, sheets: Mapping[str, str], xml_dir: str | None) -> Books:
+def _with_handover(books: Books, sheets: Mapping[str, str]) -> Books:
     """Store the sheets and the new fiscal documents, and return books that read from them."""
     spark, output, rows = books.spark, books.output, []
     for name, path in sheets.items():
@@ -140,7 +142,6 @@ def _with_handover(books: Books, sheets: Mapping[str, str], xml_dir: str | None)
     return books.with_inputs(
         work_lists=books["work_lists"].where(~from_sheet).unionByName(output.read(INVOICE_SHEETS)),
         fiscal_docs=output.read(FISCAL_REGISTRY).drop("delivery"),
-        folder_files=stage(read_folder_tree(spark, xml_dir)) if xml_dir else books["folder_files"],
     )
 
 

@@ -16,6 +16,7 @@ from cuadre.operators.joins import drop_keys, keep_keys
 from cuadre.settings import Settings
 from cuadre.sources.books import FEED_TABLES, Books
 from cuadre.sources.output import Append, Write
+from cuadre.sources.shared_folder import shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ def run_step(books: Books, job: str, settings: Settings, plan: Plan, **options)
 
 def resume_step(books: Books, job: str, settings: Settings, plan: Plan, **options) -> DataFrame:
     """Like `run_step`, for one step of a longer run: it stays done until a feed or list changes."""
-    feeds = books.once("feed_stamp", lambda whole: whole.stamp(FEED_TABLES))
+    feeds = books.once("feed_stamp", lambda whole: _input_stamp(whole, settings))
     request = hashlib.sha256(repr((job, settings, options, feeds)).encode()).hexdigest()
     if books.output.mark(_mark(job, settings)) == request:
         logger.info("%s is already done in %s", _mark(job, settings), books.output.path)
@@ -66,6 +67,15 @@ def report_table(job: str) -> str:
     return f"reports/{job}"
 
 
+def _input_stamp(books: Books, settings: Settings) -> str:
+    """Text that changes with the feeds, the lists and the files of a real shared folder."""
+    stamp = books.stamp(FEED_TABLES)
+    if settings.shared_folder is not None:
+        listing = shared_folder(books, settings).listing
+        stamp += str(listing.agg(F.bit_xor(F.xxhash64("path", "modified_at"))).first()[0])
+    return stamp
+
+
 def _mark(job: str, settings: Settings) -> str:
     return f"{job}@{settings.run_date}"
 

@@ -15,7 +15,7 @@ from cuadre.operators.ranking import first_per_key, ordered_list
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.fiscal_xml import with_xml_fields
-from cuadre.sources.shared_folder import xml_files
+from cuadre.sources.shared_folder import shared_folder, xml_files
 
 
 def _registry(books: Books) -> DataFrame:
@@ -80,11 +80,13 @@ def fiscal_ledger_reconciliation(
     )
 
 
-def fiscal_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_file_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Verify that each XML in the shared folder is readable and is the document its name claims."""
     books = Books(spark, data_dir)
     registry = _registry(books).withColumnRenamed("total", "xml_total")
-    files = with_xml_fields(xml_files(books["folder_files"]))
+    files = with_xml_fields(xml_files(shared_folder(books, settings).files))
     files = flag_keys(files, registry, "uuid", "is_registered")
     files = flag_keys(files, registry, ["uuid", "xml_total"], "total_agrees")
     status = (

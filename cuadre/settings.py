@@ -59,6 +59,9 @@ class Settings:
     per_unit_list: str | None = None
     bridge_list: str | None = None
 
+    # A real folder tree from which jobs take XML and exports, in place of the table `folder_files`.
+    shared_folder: str | None = None
+
     sales_journal_id: int = 1
     company_id: int = 1
     partner_bank_id: int = 1

@@ -1,22 +1,19 @@
 """The ERP's export of order changes: one JSON object per line, where `false` means unset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import MONEY
 from cuadre.functions.dates import parse_timestamp
 from cuadre.sources.json_lines import NUMBER, json_integer, json_text, json_value, with_json
+from cuadre.sources.shared_folder import SharedFolder
 
-EXPORT_FOLDER = "erp/"
-
-# Any field may hold `false` in place of its value, so each is declared as a variant and its shape
-# is checked when it is typed. A variant also tells an absent field from one that is null.
-RECORD_SCHEMA = (
-    "struct<id: variant, write_date: variant, deleted: variant, name: variant, state: variant,"
-    " partner_id: variant, team_id: variant, amount_total: variant, invoice_ids: variant,"
-    " note: variant>"
-)
+EXPORT_FOLDER = "erp"
 
+# What every record is read for, whichever other fields are asked for.
+KEY_COLUMNS = ("id", "write_date", "deleted")
 # The typed columns that each exported field gives.
 FIELD_COLUMNS = {
     "name": ("name",),
@@ -27,17 +24,24 @@ FIELD_COLUMNS = {
     "invoice_ids": ("invoice_ids",),
     "note": ("note",),
 }
-VALUE_COLUMNS = [column for columns in FIELD_COLUMNS.values() for column in columns]
+ALL_FIELDS = tuple(FIELD_COLUMNS)
 
 
-def read_export_lines(files: DataFrame) -> DataFrame:
+def read_export_lines(folder: SharedFolder, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """One typed row per non-empty line of the export files; works on streams too.
 
-    Besides the record's columns it has `path`, `line_no`, `raw`, `valid`, and a struct `has` that
-    says which fields the record mentions. On an invalid line the record's columns are null.
+    It has `path`, `line_no`, `raw` and `valid`, then the record's key columns and those of
+    `fields`, and a struct `has` that says which of these the record mentions. Other fields are
+    skipped by the parser. On an invalid line the record's columns are null.
     """
+    if not fields or set(fields) - set(ALL_FIELDS):
+        raise ValueError(f"choose some of the fields {', '.join(ALL_FIELDS)}")
+    fields = [field for field in ALL_FIELDS if field in fields]
+    # Any field may hold `false` in place of its value, so each is declared as a variant and its
+    # shape is checked when it is typed. A variant also tells an absent field from one that is null.
+    declared = ", ".join(f"{field}: variant" for field in (*KEY_COLUMNS, *fields))
     lines = (
-        with_json(_split_lines(files), RECORD_SCHEMA)
+        with_json(folder.lines(EXPORT_FOLDER).where(F.col("raw") != ""), f"struct<{declared}>")
         .withColumns(
             {
                 "id": json_integer(F.col("json.id")),
@@ -49,7 +53,7 @@ def read_export_lines(files: DataFrame) -> DataFrame:
     values = {
         "id": F.col("id"),
         "write_date": F.col("write_date"),
-        "deleted": F.coalesce(json_value(F.col("json.deleted"), "BOOLEAN", "boolean"), F.lit(False)),
+        "deleted": json_value(F.col("json.deleted"), "BOOLEAN", "boolean").eqNullSafe(True),
         "name": json_text(F.col("json.name")),
         "state": json_text(F.col("json.state")),
         **dict(zip(FIELD_COLUMNS["partner_id"], _id_and_label(F.col("json.partner_id")))),
@@ -57,9 +61,10 @@ def read_export_lines(files: DataFrame) -> DataFrame:
         "amount_total": json_value(F.col("json.amount_total"), NUMBER, MONEY),
         "invoice_ids": _id_list(F.col("json.invoice_ids")),
         "note": json_text(F.col("json.note")),
-        "has": F.struct(*(F.col(f"json.{f}").isNotNull().alias(f) for f in FIELD_COLUMNS)),
+        "has": F.struct(*(F.col(f"json.{f}").isNotNull().alias(f) for f in fields)),
     }
-    typed = (F.when(F.col("valid"), value).alias(name) for name, value in values.items())
+    names = [*KEY_COLUMNS, *(column for field in fields for column in FIELD_COLUMNS[field]), "has"]
+    typed = (F.when(F.col("valid"), values[name]).alias(name) for name in names)
     return lines.select("path", "line_no", "raw", "valid", *typed)
 
 
@@ -69,18 +74,6 @@ def last_mention(field: str) -> Column:
     return F.max(F.when(F.col(f"has.{field}"), record))
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
-    """Parsing costs far more than moving a line, so the lines of a large file are spread out."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return (
-        files.where(F.col("path").startswith(EXPORT_FOLDER))
-        .select("path", F.posexplode(F.split(text, "\n")).alias("index", "raw"))
-        .where(F.col("raw") != "")
-        .select("path", (F.col("index") + 1).alias("line_no"), "raw")
-        .repartition("path", "line_no")
-    )
-
-
 def _id_list(value: Column) -> Column:
     has_null = value.cast("string").contains("null")
     return F.when(~has_null, json_value(value, "ARRAY<(BIGINT|VOID)>", "array<bigint>"))

@@ -1,6 +1,13 @@
-"""The shared folder: fiscal XML files and ERP exports in a tree of any depth."""
+"""The shared folder: fiscal XML files and ERP exports in a tree of any depth.
 
+Jobs decide by the files' paths alone, and fetch the content of only those that they end up using.
+"""
+
+import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -8,58 +15,146 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import base_name
-from cuadre.operators.joins import union_all
+from cuadre.operators.joins import drop_keys, union_all
 from cuadre.operators.lineage import stage
+from cuadre.settings import Settings
+from cuadre.sources.books import Books
 from cuadre.sources.files import Folder
-from cuadre.sources.schemas import FOLDER_FILES
+from cuadre.sources.row_numbers import with_row_numbers
 
 _XML = ".XML"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 _BYTES_PER_BATCH = 1 << 24
+_NAMES_PER_BATCH = 10_000
+
+
+class FolderTable:
+    """The folder as rows of `(path, modified_at, content)`, in a table or a stream."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self.files = files
+        self.listing = files.select("path", "modified_at")
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add to each row the `content` of the file at its `path`."""
+        return wanted.join(self.files.select("path", "content"), "path")
+
+    def lines(self, subfolder: str) -> DataFrame:
+        """`(path, line_no, raw)` for the lines, as line feeds end them, of a subfolder's files."""
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        # Parsing costs far more than moving a line, so the lines of a large file are spread out.
+        return (
+            self.files.where(F.col("path").startswith(f"{subfolder}/"))
+            .select("path", F.posexplode(F.split(text, "\n")).alias("index", "raw"))
+            .select("path", (F.col("index") + 1).alias("line_no"), "raw")
+            .repartition("path", "line_no")
+        )
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a real folder as a `folder_files` table, with paths relative to `root` and UTC times.
+class FolderTree:
+    """A real folder, with the interface of `FolderTable`. Paths are relative and times in UTC.
 
     Every file counts, whatever its name and even if empty; Spark's own reader would hide some.
-    Executors list the tree level by level and read the files, so no name passes through the
-    submitting process. The task functions are nested so that they travel by value.
+    Executors list the tree and read the files, so no name passes through the submitting process.
+    The task functions are nested so that they travel by value.
     """
-    files, top = Folder(spark, root).for_tasks()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = files.get_file_info(fs.FileSelector(folder))
-            found = [e for e in found if e.type in (fs.FileType.File, fs.FileType.Directory)]
-            columns = {
-                "path": pa.array([entry.path for entry in found], pa.string()),
-                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
-            }
-            yield pa.record_batch(columns)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                with files.open_input_stream(path, compression=None) as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-                if size >= _BYTES_PER_BATCH or end == len(batch):
-                    rows = batch[end - len(contents) : end]
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(top).alias("path"))
-    while count := folders.count():
-        entries = folders.repartition(min(count, tasks), "path").mapInArrow(
-            list_folders, "path string, modified_at timestamp_ntz, is_file boolean"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._folder = spark, Folder(spark, root)
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """`(path, modified_at)` of all files, listed level by level and stored. None is opened."""
+        files, top = self._folder.for_tasks()
+
+        def entries_of(folder: str) -> Iterator[list[fs.FileInfo]]:
+            if not isinstance(files, fs.LocalFileSystem):
+                yield files.get_file_info(fs.FileSelector(folder))
+                return
+            with os.scandir(folder) as entries:
+                while paths := [entry.path for entry in islice(entries, _NAMES_PER_BATCH)]:
+                    yield files.get_file_info(paths)
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folders = (path for batch in batches for path in batch["path"].to_pylist())
+            for entries in (some for folder in folders for some in entries_of(folder)):
+                found = [e for e in entries if e.type in (fs.FileType.File, fs.FileType.Directory)]
+                columns = {
+                    "path": pa.array([entry.path for entry in found], pa.string()),
+                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+                    "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
+                }
+                yield pa.record_batch(columns)
+
+        levels, folders = [], self._spark.range(1, numPartitions=1).select(F.lit(top).alias("path"))
+        while count := folders.count():
+            entries = folders.repartition(min(count, self._tasks), "path").mapInArrow(
+                list_folders, "path string, modified_at timestamp_ntz, is_file boolean"
+            )
+            levels.append(stage(entries))
+            folders = levels[-1].where(~F.col("is_file"))
+        relative = F.substr("path", F.lit(len(top.rstrip("/")) + 2)).alias("path")
+        return union_all(levels).where("is_file").select(relative, "modified_at")
+
+    @property
+    def files(self) -> DataFrame:
+        """The whole folder as a `folder_files` table."""
+        return self.fetch(self.listing)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add to each row the `content` of the file at its `path`, and open no other.
+
+        Rows are dealt out before the files are read, so no content is shuffled. A file that has
+        vanished since it was listed fails the job.
+        """
+        files, top = self._folder.for_tasks()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents, size = [], 0
+                for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                    with files.open_input_stream(f"{top}/{path}", compression=None) as file:
+                        contents.append(file.read())
+                    size += len(contents[-1])
+                    if size >= _BYTES_PER_BATCH or end == len(batch):
+                        rows = batch[end - len(contents) : end]
+                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        contents, size = [], 0
+
+        schema = wanted.withColumn("content", F.lit(None).cast("binary")).schema
+        return wanted.repartition(self._tasks, *wanted.columns).mapInArrow(read_files, schema)
+
+    def lines(self, subfolder: str) -> DataFrame:
+        """The rows of `FolderTable.lines`. A file of any size is read by as many tasks as it needs.
+
+        Only the files that Spark hides, such as those whose name begins with a dot, are read whole.
+        """
+        tree = FolderTree(self._spark, f"{self._folder.path}/{subfolder}")
+        text = self._spark.read.text(tree._folder.path, lineSep="\n", recursiveFileLookup=True)
+        # Spark gives a file's place as a URI, in which a plus sign stands for itself.
+        place = F.url_decode(F.regexp_replace("source_file", r"\+", "%2B"))
+        place = F.regexp_replace(place, _SCHEME_AND_HOST, "")
+        root = re.sub(_SCHEME_AND_HOST, "", self._folder.path).rstrip("/")
+        scanned = with_row_numbers(text, "line_no").select(
+            F.substr(place, F.lit(len(root) + 2)).alias("path"),
+            F.col("line_no").cast("int"),
+            F.make_valid_utf8("value").alias("raw"),
         )
-        levels.append(stage(entries))
-        folders = levels[-1].where(~F.col("is_file"))
-    listed = union_all(levels).where("is_file").drop("is_file").repartition(tasks, "path")
-    relative = F.substr("path", F.lit(len(top.rstrip("/")) + 2))
-    return listed.mapInArrow(read_files, FOLDER_FILES).withColumn("path", relative)
+        listed = tree.listing.withColumn("path", F.concat(F.lit(f"{subfolder}/"), "path"))
+        hidden = FolderTable(self.fetch(drop_keys(listed, scanned, "path", skewed=False)))
+        return scanned.unionByName(hidden.lines(subfolder))
+
+
+SharedFolder = FolderTable | FolderTree
+
+
+def shared_folder(books: Books, settings: Settings) -> SharedFolder:
+    """The real folder that the settings name, listed once per run, or else the books' table."""
+    if settings.shared_folder is None:
+        return FolderTable(books["folder_files"])
+    root = settings.shared_folder
+    return books.once(("shared_folder", root), lambda _: FolderTree(books.spark, root))
 
 
 def xml_files(files: DataFrame) -> DataFrame:
@@ -69,12 +164,9 @@ def xml_files(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(_XML)).withColumn("uuid", uuid)
 
 
-def fiscal_file_index(files: DataFrame) -> DataFrame:
-    """`(uuid, path)`: where each fiscal document's XML is. Of several, the greatest path wins.
-
-    File contents are not read; join on `path` for the few that are needed.
-    """
-    return xml_files(files).groupBy("uuid").agg(F.max("path").alias("path"))
+def fiscal_file_index(folder: SharedFolder) -> DataFrame:
+    """`(uuid, path)`: where each fiscal document's XML is. Of several, the greatest path wins."""
+    return xml_files(folder.listing).groupBy("uuid").agg(F.max("path").alias("path"))
 
 
 def flatten_files(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.sources.erp_export import last_mention, read_export_lines
 from cuadre.sources.output import open_output
 from cuadre.sources.schemas import ID, TEXT, TIME, record
+from cuadre.sources.shared_folder import FolderTable
 from cuadre.streaming.runner import Landing, catch_up
 from cuadre.streaming.upserts import DELETE, KeyedTable
 
@@ -21,7 +22,7 @@ def follow_order_states(
     A deleted id stays in the stream's state, so no later record can bring it back.
     """
     table = KeyedTable(open_output(spark, out_dir), "order_states", _STATES, ["id"])
-    lines = read_export_lines(landing.stream(spark, "folder_files"))
+    lines = read_export_lines(FolderTable(landing.stream(spark, "folder_files")))
     states = (
         lines.where("valid")
         .groupBy("id")
