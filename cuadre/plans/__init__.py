@@ -52,6 +52,7 @@ from cuadre.plans.loading import (
     load_settlement_feed,
     load_shared_folder,
     merge_order_changes,
+    partition_settlement_feed,
 )
 from cuadre.plans.quality import source_quality_report
 from cuadre.plans.sheet_billing import invoice_run
@@ -90,6 +91,7 @@ __all__ = [
     "load_shared_folder",
     "merge_order_changes",
     "month_end_close",
+    "partition_settlement_feed",
     "post_documents",
     "provenance_messages",
     "redate_drafts",

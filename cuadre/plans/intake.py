@@ -5,17 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.operators.changes import conform
 from cuadre.operators.joins import union_all
 from cuadre.plans.crediting import plan_credit_notes
-from cuadre.plans.loading import SETTLEMENT_FILES, SETTLEMENT_ROWS, settlement_writes
+from cuadre.plans.loading import SETTLEMENT_FILES, settlement_writes
 from cuadre.plans.steps import Changes, outcome_is, report_table, run_step
 from cuadre.refunds.feeds import SETTLEMENTS, order_refunds
 from cuadre.refunds.rules import ALL_RULES, CREATED
 from cuadre.settings import DEFAULTS, Settings
-from cuadre.sources import schemas
 from cuadre.sources.books import Books
-from cuadre.sources.output import Append, Replace
+from cuadre.sources.output import Replace
 
 SETTLEMENT_RULES = tuple(rule for rule in ALL_RULES if rule.feed == SETTLEMENTS)
 
@@ -38,7 +36,8 @@ def settlement_intake_run(
     Run it with the same `out_dir` whenever files arrive: the rows that are new in `csv_dir` are
     the next delivery, and without any the last one is judged again. The settlement rules see all
     good rows loaded so far. These take the place of the snapshot's `settlements`, so that no row
-    counts twice. An order that has a note gets no other, even if its refund grows.
+    counts twice. An order that has a note gets no other, even if its refund grows. A known file may
+    grow at its end; any other change to it raises `ChangedFileError`.
 
     Returns all notes so far, one row per order and invoice, with the `refund` that the rule saw
     and the `final_refund` as it stands now. Where the two differ, a person should look.
@@ -74,11 +73,10 @@ def _load_delivery(books: Books, csv_dir: str, line_breaks: bool | None) -> None
     writes, last = settlement_writes(output, csv_dir, line_breaks), output.mark(_LOADED) or 0
     if last and writes[SETTLEMENT_FILES].rows.isEmpty():
         return
-    good = [writes[SETTLEMENT_ROWS].rows]
-    if not last and SETTLEMENT_ROWS in output:
-        good.append(output.read(SETTLEMENT_ROWS))
-    rows = conform(union_all(good), schemas.SETTLEMENTS)
-    writes["settlements"] = Append(rows) if last else Replace(rows)
+    if not last:
+        good = writes[SETTLEMENTS]
+        earlier = [output.read(SETTLEMENTS)] if SETTLEMENTS in output else []
+        writes[SETTLEMENTS] = Replace(union_all([good.rows, *earlier]), good.partition_by)
     books.commit(writes, {_LOADED: last + 1})
 
 

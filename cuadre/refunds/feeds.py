@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import MONEY, total
-from cuadre.functions.dates import day_of, in_period, parse_day_first
+from cuadre.functions.dates import day_of, in_period, parse_day_first, year_month
 from cuadre.functions.erp import first_invoice_id
 from cuadre.operators.joins import keep_keys, lookup, union_all
 from cuadre.settings import Period
@@ -26,6 +26,8 @@ FEEDS = (PAYMENTS, SETTLEMENTS)
 NO_PACK = "None"
 MODIFIED = "payment_date_last_modified"
 REFUND_GROUP = ["level", "refund_key"]
+# The column, yyyymm, by which parsed settlements are partitioned.
+MONTH = "ym"
 
 _PAYMENT_AMOUNTS = ("paid_amt", "refunded_amt", "shipping_amt")
 
@@ -81,9 +83,26 @@ def parse_settlements(settlements: DataFrame) -> DataFrame:
     return settlements.withColumns({"refund_date": parse_day_first("date_text"), "refund": refund})
 
 
-def refunded_settlements(settlements: DataFrame, period: Period | None = None) -> DataFrame:
-    """The rows that pay a buyer back. Rows where money returns to the seller are not netted."""
-    refunded = parse_settlements(settlements).where(F.col("refund") > 0)
+def by_month(parsed: DataFrame) -> DataFrame:
+    """Parsed settlements, ready to be stored in partitions by `MONTH`."""
+    return parsed.withColumn(MONTH, year_month("refund_date")).hint("rebalance", MONTH)
+
+
+def refunded_settlements(books: Books, period: Period | None = None) -> DataFrame:
+    """The rows that pay a buyer back. Rows where money returns to the seller are not netted.
+
+    Of rows that were stored `by_month`, only the period's months are read and no date is parsed.
+    """
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        if MONTH not in rows.columns:
+            rows = parse_settlements(rows)
+        elif period:
+            first, last = (day.year * 100 + day.month for day in (period.start, period.end))
+            rows = rows.where(F.col(MONTH).between(first, last))
+        return rows.select("order_id", "refund_date", "refund")
+
+    refunded = union_all(map(parsed, books.pieces(SETTLEMENTS))).where(F.col("refund") > 0)
     return refunded.where(in_period("refund_date", period)) if period else refunded
 
 
@@ -170,7 +189,7 @@ def _payment_refunds(books: Books, period: Period, by_sku: DataFrame | None) ->
 
 def _settlement_refunds(books: Books, period: Period) -> DataFrame:
     return (
-        refunded_settlements(books["settlements"], period)
+        refunded_settlements(books, period)
         .groupBy(F.col("order_id").alias("refund_key"))
         .agg(total("refund").alias("gross"), F.max("refund_date").alias("refund_date"))
         .withColumns({"feed": F.lit(SETTLEMENTS), "level": F.lit("order"), "net": F.col("gross")})
@@ -180,7 +199,7 @@ def _settlement_refunds(books: Books, period: Period) -> DataFrame:
 def refunded_order_ids(books: Books) -> DataFrame:
     """The `id`, perhaps twice, of every order that either feed has ever refunded anything on."""
     paid_back = refunded_payments(books["payments"]).select("order_id")
-    settled = refunded_settlements(books["settlements"]).select("order_id")
+    settled = refunded_settlements(books).select("order_id")
     packs = keep_keys(books["market_orders"], paid_back, "order_id").select("pack_id")
     keys = union_all(
         ids.toDF("refund_key").withColumn("level", F.lit(level))

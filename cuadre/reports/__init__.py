@@ -36,6 +36,7 @@ from cuadre.reports.refund_feeds import (
     orphan_refunds,
     payment_refunds_by_sku,
     refunds_by_status,
+    settlement_refunds,
 )
 from cuadre.reports.refund_review import (
     credit_refund_mismatches,
@@ -84,6 +85,7 @@ __all__ = [
     "refund_candidates",
     "refund_unit_combinations",
     "refunds_by_status",
+    "settlement_refunds",
     "sku_unit_prices",
     "stuck_e_invoices",
     "unbilled_backlog_daily",

@@ -19,6 +19,19 @@ from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 
 
+def settlement_refunds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Total the settlement feed's refunds of the period per marketplace order, known or not."""
+    refunded = refunded_settlements(Books(spark, data_dir), settings.period)
+    return refunded.groupBy("order_id").agg(
+        F.count("*").alias("row_count"),
+        total("refund").alias("refund"),
+        F.min("refund_date").alias("first_date"),
+        F.max("refund_date").alias("last_date"),
+    )
+
+
 def payment_refunds_by_sku(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -113,7 +126,7 @@ def orphan_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*payments.columns, reason.alias("reason"))
     )
 
-    settled = refunded_settlements(books["settlements"]).where(F.col("order_id").isNotNull())
+    settled = refunded_settlements(books).where(F.col("order_id").isNotNull())
     known = books["sale_orders"].selectExpr("channel_order_id AS order_id")
     settlements = per_order(settled, SETTLEMENTS, "refund")
     lost_settlements = drop_keys(settlements, known, "order_id", skewed=False)

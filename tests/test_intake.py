@@ -1,9 +1,14 @@
 """Settlement files become credit notes, delivery by delivery. All files are made up."""
 
+import re
+
 import pytest
 
 from cuadre.plans import intake, settlement_intake_run
+from cuadre.refunds.feeds import refunded_settlements
+from cuadre.settings import DEFAULTS
 from cuadre.sources.books import Books
+from cuadre.sources.growing_files import ChangedFileError
 from tests.comparison import assert_same_rows
 from tests.rows import invoice, move_line, order, order_line, settlement
 
@@ -51,3 +56,26 @@ def test_a_stop_a_grown_file_and_a_replay_credit_each_order_once(
             (2, "PV3", "not_posted"),
         ],
     )
+
+
+def test_the_second_half_of_a_refund_under_an_old_name_is_refused_rather_than_lost(
+    spark, make_books, tmp_path, out_dir, capsys
+):
+    data_dir = make_books(
+        sale_orders=[order(1)], moves=[invoice(1, "PV1")], move_lines=[move_line(1, 1)]
+    )
+
+    def deliver(name, *rows):
+        (tmp_path / name).write_text("\n".join(["order_id,date_text,total,fees", *rows]))
+        return settlement_intake_run(spark, data_dir, str(tmp_path / name), out_dir)
+
+    half = "M1,1/6/2023,-58,0"
+    assert deliver("feed.csv", half, "M9,1/6/2020,-5,0").isEmpty()
+    with pytest.raises(ChangedFileError, match="feed.csv"):
+        deliver("feed.csv", half)
+    assert_same_rows(deliver("feed2.csv", half), [("PV1", 1, 2, 3, 116, 116, 116)])
+
+    refunded_settlements(Books(spark, out_dir), DEFAULTS.period).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*>= 202301.*<= 202401", plan)
+    assert "date_text" not in plan

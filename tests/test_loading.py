@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre import Settings, plans
+from cuadre import Period, Settings, plans, reports
 from cuadre.sources.books import Books
 from cuadre.sources.csv_files import read_csv, write_csv
+from cuadre.sources.growing_files import ChangedFileError
 from cuadre.sources.schemas import SETTLEMENTS, SchemaError
 from cuadre.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
+from tests.metering import metered
 from tests.rows import (
     change,
     export,
@@ -125,12 +127,45 @@ def test_a_settlement_file_leads_to_a_credit_note(spark, make_books, tmp_path, o
     assert_same_rows(credited.select("refund", "outcome"), [(116, "created")])
 
 
-def test_a_changed_settlement_file_adds_just_its_new_rows(spark, tmp_path, out_dir):
+def test_a_settlement_file_may_be_replayed_or_grow_but_not_change(spark, tmp_path, out_dir):
+    feed = tmp_path / "inbox" / "año feed.csv"
+    feed.parent.mkdir()
+
+    def deliver(ids):
+        feed.write_text(SETTLEMENT_HEADER + "".join(f"{id},5/1/2024,1,2\n" for id in ids))
+        rows = plans.load_settlement_feed(spark, str(feed.parent), out_dir, line_breaks=False)
+        return "".join(sorted(row.order_id for row in rows.collect()))
+
+    assert [deliver(ids) for ids in ("AB", "AB", "ABAC")] == ["AB", "AB", "AABC"]
+    shrunk, emptied, corrected, reordered, reused = "ABA", "", "ABAD", "BAAC", "DABAC"
+    for ids in (shrunk, emptied, corrected, reordered, reused):
+        with pytest.raises(ChangedFileError, match="feed.csv changed"):
+            deliver(ids)
+    assert deliver("ABACA") == "AAABC"
+
+
+def test_a_large_settlement_file_that_grew_adds_its_tail(spark, tmp_path, out_dir, configure):
     feed = tmp_path / "feed.csv"
-    for delivered, loaded in [("AA", "AA"), ("AAAB", "AAAB"), ("CD", "AAABCD")]:
-        feed.write_text(SETTLEMENT_HEADER + "".join(f"{id},5/1/2024,1,2\n" for id in delivered))
-        rows = plans.load_settlement_feed(spark, str(feed), out_dir).collect()
-        assert "".join(sorted(row.order_id for row in rows)) == loaded
+    for count, split in [(2000, "8k"), (2500, "11k")]:
+        configure({"spark.sql.files.maxPartitionBytes": split})
+        feed.write_text(SETTLEMENT_HEADER + "".join(f"M{n},5/1/2024,1,2\n" for n in range(count)))
+        loaded = plans.load_settlement_feed(spark, str(feed), out_dir)
+    assert_same_rows(loaded.select("order_id"), [(f"M{n}",) for n in range(2500)])
+
+
+def test_a_feed_stored_by_month_is_read_only_in_the_period(spark, make_books, tmp_path, out_dir):
+    rows = [settlement("M1", month, f"9/{month}/2023") for month in range(1, 13)]
+    data_dir = make_books(settlements=[*rows, settlement("M1", 99, "soon")])
+    plans.partition_settlement_feed(spark, data_dir, out_dir)
+    assert_same_rows(Books(spark, out_dir)["settlements"], Books(spark, data_dir)["settlements"])
+    (tmp_path / "late.csv").write_text(SETTLEMENT_HEADER + "M1,1/6/2023,0,50\nM1,1/9/2023,0,70\n")
+    plans.load_settlement_feed(spark, str(tmp_path / "late.csv"), out_dir, data_dir)
+
+    settings = Settings(period=Period(date(2023, 5, 10), date(2023, 6, 30)))
+    with metered(spark) as work:
+        refunds = reports.settlement_refunds(spark, out_dir, settings).collect()
+    assert refunds == [("M1", 2, 56, date(2023, 6, 1), date(2023, 6, 9))]
+    assert work.rows_read == 3
 
 
 def test_a_delivery_and_a_real_folder_lead_to_an_invoice(spark, make_books, tmp_path, out_dir):
@@ -189,7 +224,7 @@ def test_settlement_files_are_loaded_once_each(spark, tmp_path, out_dir):
     )
     quarantine = Books(spark, out_dir)["settlement_quarantine"].select("date_text", "total_text")
     assert_same_rows(quarantine, [("5/1/2024", "n/a"), ("31/2/2024", "1")])
-    months = {folder.name for folder in Path(out_dir).glob("settlement_rows/*/ym=*")}
+    months = {folder.name for folder in Path(out_dir).glob("settlements/*/ym=*")}
     assert months == {"ym=202401", "ym=202402"}
 
 
