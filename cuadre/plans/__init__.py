@@ -55,6 +55,7 @@ from cuadre.plans.loading import (
     partition_settlement_feed,
 )
 from cuadre.plans.quality import source_quality_report
+from cuadre.plans.reviewed_credits import credit_saved_candidates, save_refund_candidates
 from cuadre.plans.sheet_billing import invoice_run
 
 __all__ = [
@@ -72,6 +73,7 @@ __all__ = [
     "credit_partial_global_settlements",
     "credit_partial_individual_payments",
     "credit_partial_individual_settlements",
+    "credit_saved_candidates",
     "export_nested_documents",
     "extract_warehouse_tables",
     "fix_undelivered_orders",
@@ -97,6 +99,7 @@ __all__ = [
     "redate_drafts",
     "reinvoice_per_unit",
     "repair_edi_records",
+    "save_refund_candidates",
     "set_payment_term",
     "settlement_intake_run",
     "source_quality_report",

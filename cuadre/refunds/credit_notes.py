@@ -1,6 +1,6 @@
 """Drafting the credit notes that the rules call for."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cuadre.ledger.ids import last_ids
 from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_position
-from cuadre.refunds.rules import CASE, CREATED, FROM_INVOICE, Rule
+from cuadre.refunds.rules import CASE, CREATED, FROM_INVOICE, Rule, per_rule
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
@@ -49,11 +49,6 @@ def _made_by(rules: Sequence[Rule]) -> Column:
     return F.col("rule").isin([rule.number for rule in rules])
 
 
-def _per_rule(rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
-    """For each row, the value that its rule prescribes."""
-    return F.coalesce(*(F.when(F.col("rule") == rule.number, value(rule)) for rule in rules))
-
-
 def _credited_invoices(moves: DataFrame, created: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each credited order beside the move, or for a reversal all the invoices, to be credited."""
     invoices = moves.withColumnRenamed("id", "invoice_id")
@@ -76,16 +71,16 @@ def _headers(credited: DataFrame, rules: Sequence[Rule], settings: Settings) ->
             setting = getattr(rule.profile, name)
             return F.col(name) if setting == FROM_INVOICE else F.lit(setting)
 
-        return _per_rule(rules, value).cast(credited.schema[name].dataType).alias(name)
+        return per_rule(rules, value).cast(credited.schema[name].dataType).alias(name)
 
     def team_field(name: str) -> Column:
         def value(rule: Rule) -> Column:
             source = F.col(name if rule.mirrors_invoices else f"order_{name}")
             return F.when(F.lit(rule.profile.sets_team), source)
 
-        return _per_rule(rules, value).alias(name)
+        return per_rule(rules, value).alias(name)
 
-    relation = _per_rule(rules, lambda rule: F.lit(rule.profile.relation).cast("string"))
+    relation = per_rule(rules, lambda rule: F.lit(rule.profile.relation).cast("string"))
     return credited.select(
         *CASE,
         "rule",
@@ -134,7 +129,7 @@ def _unit_lines(
         F.col("order_line_id").alias("id"), "rule", "move_id", "quantity", "refunded_amt"
     )
     from_refund = net_of_tax("refunded_amt", "quantity", settings.vat_rate)
-    price = _per_rule(rules, lambda r: from_refund if r.prices_from_refund else F.col("price_unit"))
+    price = per_rule(rules, lambda r: from_refund if r.prices_from_refund else F.col("price_unit"))
     lines = books["order_lines"].join(refunded, "id")
     repriced = lines.withColumns({"price_unit": price, "discount": _discount(rules)})
     return lines_from_order(repriced, F.col("quantity"))

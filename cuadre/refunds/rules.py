@@ -5,7 +5,7 @@ rules are judged in one pass: the evidence is joined to the refunded orders once
 a predicate on the resulting row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,8 +136,7 @@ def judge_refunds(books: Books, rules: Sequence[Rule], settings: Settings) -> Ju
         cases = flag_keys(cases, units, CASE, "has_units", skewed=False)
     if any(rule.is_global for rule in rules):
         cases = _with_global_invoice(cases, books, settings)
-    if lists := {name for rule in rules for name in (rule.allow_list, rule.deny_list) if name}:
-        cases = _with_lists(cases, books["work_lists"], sorted(lists))
+    cases = with_lists(cases, books, rules)
 
     found = F.array_compact(F.array(*(_verdict(rule, settings) for rule in rules)))
     cases = cases.withColumn("verdicts", found)
@@ -165,19 +164,30 @@ def _refunds_and_units(
     return refunds, checkpoint(union_all(units))
 
 
+def per_rule(rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
+    """For each row, the value that its `rule` prescribes."""
+    return F.coalesce(*(F.when(F.col("rule") == rule.number, value(rule)) for rule in rules))
+
+
+def own_move_flags() -> dict[str, Column]:
+    """What `guarded_outcome` asks about an order, each as a test that any of its moves may pass."""
+    return {
+        "has_note": is_live_credit_note(),
+        "had_note": is_credit_note(),
+        "has_posted_invoice": is_invoice() & is_posted(),
+        "has_unstamped_invoice": is_invoice() & is_posted() & ~is_stamped(),
+    }
+
+
 def _with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:
     """Summarise, for each case, the moves whose origin is exactly the order's name."""
     tolerance = settings.tolerance
     bills_order = matches("amount_total", "order_total", tolerance)
-    flags = {
+    flags = own_move_flags() | {
         "has_rinv": has_reversal_name(),
-        "has_note": is_live_credit_note(),
-        "had_note": is_credit_note(),
-        "has_posted_invoice": is_invoice() & is_posted(),
-        "has_unstamped_invoice": is_invoice() & is_posted() & ~_is_stamped(),
         "refund_matches_move": _either_matches("amount_total", settings),
     }
-    move = F.struct("id", _is_stamped().alias("stamped"))
+    move = F.struct("id", is_stamped().alias("stamped"))
     own = lookup(moves.withColumnRenamed("invoice_origin", "order_name"), refunds, "order_name")
     summary = own.groupBy(*CASE).agg(
         *(F.bool_or(test).alias(name) for name, test in flags.items()),
@@ -193,17 +203,21 @@ def _with_global_invoice(cases: DataFrame, books: Books, settings: Settings) ->
     totals = generic.select(
         F.col("id").alias("first_invoice_id"),
         F.col("amount_total").alias("global_total"),
-        _is_stamped().alias("global_stamped"),
+        is_stamped().alias("global_stamped"),
     )
     members = named_orders(generic).withColumnRenamed("invoice_id", "first_invoice_id")
     cases = cases.join(totals, "first_invoice_id", "left")
     return flag_keys(cases, members, members.columns, "named_in_global", skewed=False)
 
 
-def _with_lists(cases: DataFrame, work_lists: DataFrame, names: list[str]) -> DataFrame:
-    """Add `lists`: those of the named work lists that have the order on them."""
+def with_lists(cases: DataFrame, books: Books, rules: Sequence[Rule]) -> DataFrame:
+    """Add `lists`, if the rules name any work lists: those that have the order on them."""
+    names = {name for rule in rules for name in (rule.allow_list, rule.deny_list) if name}
+    if not names:
+        return cases
     listed = (
-        work_lists.where(F.col("list_name").isin(names))
+        books["work_lists"]
+        .where(F.col("list_name").isin(sorted(names)))
         .groupBy(F.col("so_name").alias("order_name"))
         .agg(F.collect_set("list_name").alias("lists"))
     )
@@ -211,6 +225,12 @@ def _with_lists(cases: DataFrame, work_lists: DataFrame, names: list[str]) -> Da
     return joined.withColumn("lists", F.coalesce("lists", F.array()))
 
 
+def passes_lists(rule: Rule) -> Column:
+    """The order is on the rule's allow list, if it has one, and not on its deny list."""
+    passes = F.array_contains("lists", rule.allow_list) if rule.allow_list else F.lit(True)
+    return passes & ~F.array_contains("lists", rule.deny_list) if rule.deny_list else passes
+
+
 def _either_matches(amount: str, settings: Settings) -> Column:
     """The refund matches the amount, with or without the buyer's shipping."""
     return matches("gross", amount, settings.tolerance) | matches("net", amount, settings.tolerance)
@@ -234,20 +254,20 @@ def _verdict(rule: Rule, settings: Settings) -> Column:
             & differs("global_total", "gross", tolerance)
             & differs("global_total", "net", tolerance)
         )
-    if rule.allow_list:
-        fits &= F.array_contains("lists", rule.allow_list)
-    if rule.deny_list:
-        fits &= ~F.array_contains("lists", rule.deny_list)
+    stamped = F.col("global_stamped") if rule.is_global else _own_invoice(rule)["stamped"]
     verdict = F.struct(
         F.lit(rule.number).alias("rule"),
         invoice_id.alias("invoice_id"),
-        _outcome(rule).alias("outcome"),
+        guarded_outcome(rule, stamped).alias("outcome"),
     )
-    return F.when((F.col("feed") == rule.feed) & fits, verdict)
+    return F.when((F.col("feed") == rule.feed) & fits & passes_lists(rule), verdict)
+
 
+def guarded_outcome(rule: Rule, invoice_stamped: Column) -> Column:
+    """The first guard that stops the note, or `created`.
 
-def _outcome(rule: Rule) -> Column:
-    """The first guard that stops the note, or `created`."""
+    It reads the `own_move_flags` and, for a global rule, `named_in_global`.
+    """
     guards = []
     if rule.is_global:
         guards.append(F.when(~F.col("named_in_global"), "not_in_invoice"))
@@ -256,7 +276,8 @@ def _outcome(rule: Rule) -> Column:
     if rule.mirrors_invoices:
         guards.append(F.when(~F.col("has_posted_invoice"), "not_posted"))
     if rule.waits_for_stamp:
-        guards.append(F.when(_lacks_stamp(rule), "not_stamped"))
+        unstamped = F.col("has_unstamped_invoice") if rule.mirrors_invoices else ~invoice_stamped
+        guards.append(F.when(unstamped, "not_stamped"))
     return F.coalesce(*guards, F.lit(CREATED))
 
 
@@ -264,17 +285,11 @@ def _own_invoice(rule: Rule) -> Column:
     return F.col("named_invoice" if rule.needs_named_customer else "own_invoice")
 
 
-def _is_stamped() -> Column:
+def is_stamped() -> Column:
+    """The move has a fiscal document that a credit note can be related to."""
     return F.col("cfdi_uuid").isNotNull() & ~F.col("state").eqNullSafe("draft")
 
 
-def _lacks_stamp(rule: Rule) -> Column:
-    """An invoice that the rule would credit is not stamped."""
-    if rule.mirrors_invoices:
-        return F.col("has_unstamped_invoice")
-    return ~(F.col("global_stamped") if rule.is_global else _own_invoice(rule)["stamped"])
-
-
 def _first_note_wins(verdicts: DataFrame) -> DataFrame:
     """Once a rule credits an order, later rules find it credited. An order has a row per rule."""
     creates = F.col("outcome") == CREATED
