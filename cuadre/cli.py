@@ -51,6 +51,7 @@ _FLAGS = {
         "--run-date": _DAY,
         "--period": _DAY | {"nargs": 2},
         "--shared-folder": {"help": "tree of XML and exports, in place of the books' table"},
+        "--tax-rates": {"metavar": "CSV", "help": "rows of tax_id,percent,first_day,last_day"},
         "--trial-orders": {"type": int, "help": "create documents for only this many orders"},
     },
     "rules": {
@@ -75,6 +76,7 @@ def _settings(flags: argparse.Namespace) -> Settings:
         "run_date": flags.run_date,
         "period": flags.period and Period(*flags.period),
         "shared_folder": flags.shared_folder,
+        "tax_rates": flags.tax_rates,
         "trial_orders": flags.trial_orders,
     }
     base = read_settings(flags.settings) if flags.settings else DEFAULTS

@@ -72,7 +72,12 @@ def line_tax(net: str, settings: Settings) -> Column:
     return or_zero(F.when(first_tax() == settings.vat_id, F.col(net) * settings.vat_rate))
 
 
-def net_of_tax(amount: str, quantity: str, rate: Decimal) -> Column:
+def percent_of(amount: str, percent: str) -> Column:
+    """That percentage of the amount, rounded half up to cents; null without one."""
+    return (F.col(amount) * F.col(percent) * Decimal("0.01")).cast(MONEY)
+
+
+def net_of_tax(amount: str, quantity: str, rate: Column | Decimal) -> Column:
     """The unit price before tax at which `quantity` units come to `amount` with tax."""
     return divide_half_up(F.col(amount), F.col(quantity) * (1 + rate)).cast(MONEY)
 

@@ -80,12 +80,15 @@ def complete_documents(
     """Price and number the lines, balance each document, and put the totals on its header.
 
     The headers' `move_id`s run on from `last.move`. A header without lines gets totals of 0.
+    A credit note gives back the tax as it was charged, so its lines have their invoice's `tax_day`.
     """
     accounts = settings.accounts
     # Debits are positive: an invoice credits revenue and tax, and a credit note undoes that.
     sign = -1 if move_type == INVOICE else 1
     earlier_closing_lines = (F.col("move_id") - last.move - 1) * _CLOSING_LINES
-    printed = price_lines(with_position(lines, ["move_id", *line_order]), settings).withColumns(
+    ranked = with_position(lines, ["move_id", *line_order])
+    day = "invoice_date" if move_type == INVOICE else "tax_day"
+    printed = price_lines(ranked, settings, day).withColumns(
         {
             "id": F.col("position") + earlier_closing_lines + last.line,
             "on_document": F.lit(True),

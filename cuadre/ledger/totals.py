@@ -1,16 +1,38 @@
 """Pricing lines and adding them up per document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.amounts import MONEY, line_net, line_tax, total
+from cuadre.functions.amounts import (
+    MONEY,
+    first_tax,
+    line_net,
+    line_tax,
+    or_zero,
+    percent_of,
+    total,
+)
+from cuadre.ledger.taxes import TaxRates
 from cuadre.settings import Settings
 
 
-def price_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Add each line's `net` and `tax`, both rounded to cents on the line."""
+def price_lines(lines: DataFrame, settings: Settings, day: str = "invoice_date") -> DataFrame:
+    """Add each line's `net` and the `tax` of its first tax, both rounded to cents on the line.
+
+    Where the settings name a table of rates, the column `day` decides the rate, and a tax without
+    one adds nothing.
+    """
     with_net = lines.withColumn("net", line_net("quantity", "price_unit", "discount"))
-    return with_net.withColumn("tax", line_tax("net", settings))
+    rates = TaxRates.of(lines.sparkSession, settings)
+    if rates is None:
+        return with_net.withColumn("tax", line_tax("net", settings))
+    rated = rates.with_rate(with_net, first_tax(), F.col(day))
+    return rated.withColumn("tax", or_zero(percent_of("net", "rate"))).drop("rate")
+
+
+def tax_day(settings: Settings) -> Column:
+    """The day whose rates apply to a move: its own date, or the run date while it has none."""
+    return F.coalesce("invoice_date", F.lit(settings.run_date)).alias("tax_day")
 
 
 def sum_lines(priced: DataFrame) -> DataFrame:

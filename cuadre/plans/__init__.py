@@ -57,6 +57,7 @@ from cuadre.plans.loading import (
 from cuadre.plans.quality import source_quality_report
 from cuadre.plans.reviewed_credits import credit_saved_candidates, save_refund_candidates
 from cuadre.plans.sheet_billing import invoice_run
+from cuadre.plans.tax_return import tax_return_by_rate
 
 __all__ = [
     "append_fiscal_delivery",
@@ -105,5 +106,6 @@ __all__ = [
     "source_quality_report",
     "split_list_batches",
     "sync_delivered_qty",
+    "tax_return_by_rate",
     "validate_pickings",
 ]

@@ -179,7 +179,9 @@ def _key_outcomes(name: str, report: DataFrame, books: Books, settings: Settings
 def _billed_orders(name: str, report: DataFrame, books: Books, settings: Settings) -> DataFrame:
     """One row per invoice and order of a route. The global route reports line by line."""
     if name == "global":
-        lines = report.where(outcome_is("billed")).withColumn("tax_ids", F.array("tax_id"))
+        lines = report.where(outcome_is("billed")).withColumns(
+            {"tax_ids": F.array("tax_id"), "invoice_date": F.lit(settings.run_date)}
+        )
         return (
             price_lines(lines, settings)
             .withColumn("gross", F.col("net") + F.col("tax"))

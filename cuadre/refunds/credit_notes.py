@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.amounts import net_of_tax
+from cuadre.functions.amounts import first_tax, net_of_tax
 from cuadre.functions.erp import CREDIT_NOTE, is_invoice, is_posted
 from cuadre.ledger.documents import NewDocuments, complete_documents, lines_from_order
 from cuadre.ledger.ids import last_ids
+from cuadre.ledger.taxes import TaxRates
+from cuadre.ledger.totals import tax_day
 from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_position
@@ -17,6 +19,8 @@ from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
 _ORDER_COLUMNS = [*CASE, "rule", "order_name", "order_team_id", "order_team_name"]
+# What every line takes from its note.
+_NOTE = ("move_id", "tax_day")
 
 
 def draft_credit_notes(
@@ -86,6 +90,7 @@ def _headers(credited: DataFrame, rules: Sequence[Rule], settings: Settings) ->
         "rule",
         F.lit("/").alias("name"),
         F.lit("draft").alias("state"),
+        tax_day(settings),
         F.lit(settings.run_date).alias("invoice_date"),
         F.col("order_name").alias("invoice_origin"),
         "partner_id",
@@ -111,28 +116,31 @@ def _mirrored_lines(books: Books, notes: DataFrame) -> DataFrame:
     booking = ("on_document", "account_name", "balance", "date", "date_maturity")
     printed = books["move_lines"].where("on_document").drop(*booking)
     originals = printed.withColumnsRenamed({"id": "source_line_id", "move_id": "reversed_entry_id"})
-    return originals.join(notes.select("reversed_entry_id", "move_id"), "reversed_entry_id")
+    return originals.join(notes.select("reversed_entry_id", *_NOTE), "reversed_entry_id")
 
 
 def _whole_order_lines(books: Books, notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All lines of each order, at the ordered quantity."""
-    lines = books["order_lines"].join(notes.select("order_id", "rule", "move_id"), "order_id")
+    lines = books["order_lines"].join(notes.select("order_id", "rule", *_NOTE), "order_id")
     repriced = lines.withColumn("discount", _discount(rules))
-    return lines_from_order(repriced, F.col("product_uom_qty"))
+    return lines_from_order(repriced, F.col("product_uom_qty"), "tax_day")
 
 
 def _unit_lines(
     books: Books, notes: DataFrame, units: DataFrame, rules: Sequence[Rule], settings: Settings
 ) -> DataFrame:
     """One line per refunded product, modelled on the order's first line of that product."""
-    refunded = lookup(units, notes.select(*CASE, "rule", "move_id"), CASE).select(
-        F.col("order_line_id").alias("id"), "rule", "move_id", "quantity", "refunded_amt"
+    refunded = lookup(units, notes.select(*CASE, "rule", *_NOTE), CASE).select(
+        F.col("order_line_id").alias("id"), "rule", *_NOTE, "quantity", "refunded_amt"
     )
-    from_refund = net_of_tax("refunded_amt", "quantity", settings.vat_rate)
+    lines, rate = books["order_lines"].join(refunded, "id"), settings.vat_rate
+    if rates := TaxRates.of(books.spark, settings):
+        lines = rates.with_rate(lines, first_tax(), F.col("tax_day"))
+        rate = F.coalesce("rate", F.lit(0)) / 100
+    from_refund = net_of_tax("refunded_amt", "quantity", rate)
     price = per_rule(rules, lambda r: from_refund if r.prices_from_refund else F.col("price_unit"))
-    lines = books["order_lines"].join(refunded, "id")
     repriced = lines.withColumns({"price_unit": price, "discount": _discount(rules)})
-    return lines_from_order(repriced, F.col("quantity"))
+    return lines_from_order(repriced, F.col("quantity"), "tax_day")
 
 
 def _discount(rules: Sequence[Rule]) -> Column:

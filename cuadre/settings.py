@@ -44,6 +44,8 @@ class Settings:
     # Lines whose first tax is `vat_id` are taxed at `vat_rate`; all other taxes are zero-rated.
     vat_id: int = 1
     vat_rate: Decimal = Decimal("0.16")
+    # CSV files of `tax_id,percent,first_day,last_day`, whose rates take the place of those above.
+    tax_rates: str | None = None
     # A partial refund is credited automatically only up to this many units of a product.
     max_refund_units: int = 20
     # The shipping charge is sold as a product but is never delivered or returned.
