@@ -35,6 +35,7 @@ _FLAGS = {
         "--line-breaks": {"action": argparse.BooleanOptionalAction, "help": "cells span lines"}
     },
     "candidates": {"--candidates": {"required": True, "help": "their folder, or a CSV copy"}},
+    "buckets": {"--buckets": {"type": int, "help": "by default, the shuffle partitions"}},
     "list_name": {"--list": {"required": True, "help": "name of the work list to replace"}},
     "tree": {"--tree": {"required": True, "help": "root of the folder to load"}},
     "export_dir": {"--exports": {"required": True, "help": "folder of the ERP's exports"}},
@@ -91,6 +92,7 @@ _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
     "books_dir": lambda flags: flags.data,
     "line_breaks": lambda flags: flags.line_breaks,
     "candidates": lambda flags: flags.candidates,
+    "buckets": lambda flags: flags.buckets,
     "list_name": lambda flags: flags.list,
     "tree": lambda flags: flags.tree,
     "export_dir": lambda flags: flags.exports,

@@ -23,13 +23,14 @@ def held_uuids(books: Books) -> DataFrame:
 
 
 def _find_billed_lines(books: Books) -> DataFrame:
-    invoices = books["moves"].where(is_invoice() & _is_live()).selectExpr("id AS move_id")
-    order_line_id = F.explode(F.array_distinct("sale_line_ids")).alias("order_line_id")
+    def invoiced(moves: DataFrame, lines: DataFrame) -> DataFrame:
+        invoices = moves.where(is_invoice() & _is_live()).selectExpr("id AS move_id")
+        order_line_id = F.explode(F.array_distinct("sale_line_ids")).alias("order_line_id")
+        printed = lines.where("on_document").select("move_id", "quantity", order_line_id)
+        return printed.join(invoices, "move_id", "left_semi")
+
     return stage(
-        books["move_lines"]
-        .where("on_document")
-        .select("move_id", "quantity", order_line_id)
-        .join(invoices, "move_id", "left_semi")
+        books.with_lines("moves", invoiced)
         .groupBy("order_line_id")
         .agg(F.sum("quantity").alias("billed"))
         .where(F.col("billed") > 0)

@@ -5,6 +5,7 @@ result as read back from what it wrote. The `plan_*` functions hold the work its
 can be chained in one output folder, as `month_end_close` does.
 """
 
+from cuadre.plans.arranging import arrange_books
 from cuadre.plans.billing import (
     invoice_global,
     invoice_global_batches,
@@ -61,6 +62,7 @@ from cuadre.plans.tax_return import tax_return_by_rate
 
 __all__ = [
     "append_fiscal_delivery",
+    "arrange_books",
     "attach_fiscal_files",
     "cascade_invoice_date",
     "correction_run",

@@ -254,7 +254,8 @@ def plan_delivery_sync(
     if listed:
         names.append(books.work_list("sync_delivered").selectExpr("so_name AS name"))
     if undelivered:
-        found = deliveries.undelivered_orders(orders, lines, settings)
+        find = partial(deliveries.undelivered_orders, settings=settings)
+        found = books.with_lines("sale_orders", find)
         names.append(stage(found.selectExpr("order_name AS name")))
     chosen = keep_keys(orders, union_all(names), "name", skewed=False)
     images = unlogged = stage(deliveries.before_images(chosen, lines, settings))

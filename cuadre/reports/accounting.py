@@ -81,23 +81,26 @@ def monthly_billing_summary(
 
 def account_month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly trial balance of posted moves, by the dates of the ledger lines."""
-    books = Books(spark, data_dir)
-    posted = books["moves"].where(is_posted()).selectExpr("id AS move_id")
-    per_move = (
-        books["move_lines"]
-        .where(F.col("account_name").isNotNull())
-        .groupBy(account_code().alias("account_code"), year_month("date").alias("ym"), "move_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.when(F.col("balance") > 0, F.col("balance"))).alias("debit"),
-            F.sum(F.when(F.col("balance") < 0, -F.col("balance"))).alias("credit"),
+
+    def per_posted_move(moves: DataFrame, lines: DataFrame) -> DataFrame:
+        account_month = [account_code().alias("account_code"), year_month("date").alias("ym")]
+        return (
+            lines.where(F.col("account_name").isNotNull())
+            .groupBy(*account_month, "move_id")
+            .agg(
+                F.count("*").alias("lines"),
+                F.sum(F.when(F.col("balance") > 0, F.col("balance"))).alias("debit"),
+                F.sum(F.when(F.col("balance") < 0, -F.col("balance"))).alias("credit"),
+            )
+            .join(moves.where(is_posted()).selectExpr("id AS move_id"), "move_id")
         )
-    )
+
     # The window spans one row per month of an account.
     to_date = Window.partitionBy("account_code").orderBy("ym")
     closing_balance = F.sum(F.col("debit") - F.col("credit")).over(to_date)
     return (
-        per_move.join(posted, "move_id")
+        Books(spark, data_dir)
+        .with_lines("moves", per_posted_move)
         .groupBy("account_code", "ym")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -1,6 +1,7 @@
 """Reports on sale orders: prices, deliveries, the billing backlog and ties between orders."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def undelivered_done_orders(
 ) -> DataFrame:
     """Find closed orders with undelivered lines that no return or open transfer explains."""
     books = Books(spark, data_dir)
-    return undelivered_orders(books["sale_orders"], books["order_lines"], settings)
+    return books.with_lines("sale_orders", partial(undelivered_orders, settings=settings))
 
 
 def oldest_uninvoiced_shipments(
@@ -96,13 +97,16 @@ def orders_without_fiscal_doc(
 
 def order_line_billing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines that posted documents bill for too much or too little."""
+
+    def posted_lines(moves: DataFrame, lines: DataFrame) -> DataFrame:
+        posted = moves.where(is_posted()).selectExpr("id AS move_id", "move_type")
+        order_line = F.explode(F.array_distinct("sale_line_ids")).alias("id")
+        printed = lines.where("on_document").select("move_id", "quantity", order_line)
+        return printed.join(posted, "move_id")
+
     books = Books(spark, data_dir)
-    posted = books["moves"].where(is_posted()).selectExpr("id AS move_id", "move_type")
     billed = (
-        books["move_lines"]
-        .where("on_document")
-        .select("move_id", "quantity", F.explode(F.array_distinct("sale_line_ids")).alias("id"))
-        .join(posted, "move_id")
+        books.with_lines("moves", posted_lines)
         .groupBy("id")
         .agg(
             F.sum(F.when(is_invoice(), F.col("quantity"))).alias("invoiced"),
