@@ -31,6 +31,7 @@ from cuadre.reports.orders import (
     unbilled_backlog_daily,
     undelivered_done_orders,
 )
+from cuadre.reports.payment_review import payment_billing_reconciliation
 from cuadre.reports.refund_feeds import (
     feed_repeat_inflation,
     orphan_refunds,
@@ -80,6 +81,7 @@ __all__ = [
     "orphan_refunds",
     "overcredited_orders",
     "partial_payment_refunds",
+    "payment_billing_reconciliation",
     "payment_refunds_by_sku",
     "product_refund_rates",
     "refund_candidates",
