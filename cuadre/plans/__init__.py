@@ -41,7 +41,12 @@ from cuadre.plans.crediting import (
     credit_partial_individual_settlements,
 )
 from cuadre.plans.erp_documents import load_erp_documents
-from cuadre.plans.exporting import export_nested_documents, provenance_messages, split_list_batches
+from cuadre.plans.exporting import (
+    export_erp_changes,
+    export_nested_documents,
+    provenance_messages,
+    split_list_batches,
+)
 from cuadre.plans.intake import settlement_intake_run
 from cuadre.plans.loading import (
     append_fiscal_delivery,
@@ -77,6 +82,7 @@ __all__ = [
     "credit_partial_individual_payments",
     "credit_partial_individual_settlements",
     "credit_saved_candidates",
+    "export_erp_changes",
     "export_nested_documents",
     "extract_warehouse_tables",
     "fix_undelivered_orders",

@@ -1,8 +1,11 @@
-"""Jobs that prepare the books for the ERP: nested pages, audit messages and batched lists."""
+"""Jobs that prepare the books for the ERP: changes, nested pages, audit messages and batches."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.corrections.differences import CORRECTED, erp_commands
 from cuadre.functions.amounts import first_tax
 from cuadre.functions.erp import is_document
 from cuadre.ledger.messages import MESSAGES, audit_messages, with_source_invoice
@@ -11,7 +14,40 @@ from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import batch_number, ordered_list, with_group_position
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
-from cuadre.sources.output import Append, Replace
+from cuadre.sources.output import Append, Replace, open_output
+from cuadre.sources.schemas import ERP_TABLES
+
+ERP_COMMANDS = "erp_commands"
+
+
+def export_erp_changes(
+    spark: SparkSession,
+    old_dir: str,
+    data_dir: str,
+    out_dir: str | None = None,
+    compared: Mapping[str, Sequence[str]] = CORRECTED,
+) -> DataFrame:
+    """Export the updates, deletes and inserts that bring the ERP from old books to newer ones.
+
+    Only the two states are read, so it does not matter which jobs or lists led from one to the
+    other. `compared` names the fields to watch per entity; by default, those that corrections
+    change. The table `erp_commands` holds JSON lines, one per record with all its changed fields.
+
+    An output folder belongs to one pair of states. Running again adds nothing, and if either has
+    changed, the folder is refused, since its commands may have reached the ERP already.
+
+    Returns one row per record and field. An e-invoice record is shown by its attachment alone.
+    """
+    old, new, output = Books(spark, old_dir), Books(spark, data_dir), open_output(spark, out_dir)
+    request = repr((old.stamp(ERP_TABLES), new.stamp(ERP_TABLES), sorted(compared.items())))
+    if output.mark(ERP_COMMANDS) is None:
+        options = {"format": "json", "options": {"ignoreNullFields": "false"}}
+        write = Replace(erp_commands(old, new, compared), **options)
+        output.commit({ERP_COMMANDS: write}, {ERP_COMMANDS: request})
+    elif output.mark(ERP_COMMANDS) != request:
+        raise ValueError(f"{output.path} holds the changes of other books; write to a new folder")
+    fields = output.read(ERP_COMMANDS).select("*", F.inline_outer("changes")).drop("changes")
+    return fields.where((F.col("entity") != "edi_record") | (F.col("field") == "attachment_id"))
 
 
 def export_nested_documents(
