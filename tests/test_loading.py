@@ -165,7 +165,7 @@ def test_a_feed_stored_by_month_is_read_only_in_the_period(spark, make_books, tm
     with metered(spark) as work:
         refunds = reports.settlement_refunds(spark, out_dir, settings).collect()
     assert refunds == [("M1", 2, 56, date(2023, 6, 1), date(2023, 6, 9))]
-    assert work.rows_read == 3
+    assert work.rows_read == 2
 
 
 def test_a_delivery_and_a_real_folder_lead_to_an_invoice(spark, make_books, tmp_path, out_dir):
