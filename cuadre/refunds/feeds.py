@@ -53,11 +53,20 @@ def payment_groups(payments: DataFrame, market_orders: DataFrame, *split_by: str
     A payment counts once for each row that `market_orders` has for its order. Payments are summed
     per order first, which gives the same totals without forming the pairs.
     """
-    per_order = payments.groupBy("order_id").agg(
+    return grouped_totals(totals_per_order(payments), market_orders, *split_by)
+
+
+def totals_per_order(payments: DataFrame) -> DataFrame:
+    """The number, amounts and last change of each marketplace order's payments."""
+    return payments.groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         *(total(amount).alias(amount) for amount in _PAYMENT_AMOUNTS),
         F.max(MODIFIED).alias("last_modified"),
     )
+
+
+def grouped_totals(per_order: DataFrame, market_orders: DataFrame, *split_by: str) -> DataFrame:
+    """What `payment_groups` gives, from `totals_per_order`."""
     return (
         lookup(market_orders.where(F.col("pack_id").isNotNull()), per_order, "order_id")
         .groupBy(*market_refund_group(), *split_by)

@@ -37,16 +37,11 @@ class Write:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     slot: str | None = None
-    supersedes: tuple[str, ...] = ()
     options: dict[str, str] = field(default_factory=dict)
 
 
 class Append(Write):
-    """Add the rows to the table.
-
-    They take the place of the rows added before under their `slot`, and of the parts, as
-    `OutputFolder.parts` names them, in `supersedes`.
-    """
+    """Add the rows to the table, in place of any that were added under the same `slot`."""
 
 
 @dataclass(frozen=True)
@@ -177,11 +172,10 @@ class OutputFolder:
                     "schema": write.rows.schema.jsonValue(),
                 }
             entry = manifest["tables"][table]
-            gone = {folder.rpartition("/")[2] for folder in write.supersedes}
             if isinstance(write, Rewrite):
-                gone = {p for p in entry["parts"].values() if _range_of(p) in write.ranges.numbers}
-                entry["rewritten"] = sorted(self.rewritten(table).numbers | write.ranges.numbers)
-            entry["parts"] = {slot: old for slot, old in entry["parts"].items() if old not in gone}
+                gone = write.ranges.numbers
+                entry["parts"] = {old: old for old in entry["parts"] if _range_of(old) not in gone}
+                entry["rewritten"] = sorted(self.rewritten(table).numbers | gone)
             entry["parts"] |= {write.slot or folder: folder for folder in saved[table]}
         try:
             self._folder.publish_text(_manifest_name(version), json.dumps(manifest))

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import billable_units
-from cuadre.functions.dates import seconds_between
+from cuadre.functions.dates import month_index, seconds_between
 from cuadre.functions.erp import awaits_invoice
 from cuadre.operators.as_of import with_next_event
 from cuadre.operators.joins import keep_keys, lookup
 from cuadre.operators.lineage import stage
+from cuadre.operators.ranking import first_per_key
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
-from cuadre.sources.output import open_output
+from cuadre.sources.output import Append, OutputFolder, Replace, Write, open_output
 from cuadre.sources.schemas import ID, TEXT, TIME, record
 from cuadre.sources.shared_folder import xml_files
-from cuadre.streaming.clustered import add_batch, clustered_copy, rows_near
-from cuadre.streaming.runner import Landing, catch_up
-from cuadre.streaming.upserts import KeyedTable
+from cuadre.streaming.runner import Landing, catch_up, last_states, upserted
 
 _COVERAGE = record(order_name=TEXT, document_count=ID, unit_count=ID, last_issued=TIME, status=TEXT)
 _ARRIVALS = record(path=TEXT, uuid=TEXT, issued_at=TIME, delay_seconds=ID, size=ID)
@@ -35,11 +34,7 @@ def follow_fiscal_unit_coverage(
     An order is `waiting`, `ready` or in `surplus` as its distinct documents fall short of, equal
     or exceed its billable units.
     """
-    books = Books(spark, data_dir, out_dir)
-    table = KeyedTable(books.output, "fiscal_unit_coverage", _COVERAGE, ["order_name"])
-    open_orders = clustered_copy(
-        books, "units_by_folio", ["folio"], _units_to_invoice(books), ["sale_orders", "order_lines"]
-    )
+    books, table = Books(spark, data_dir, out_dir), "fiscal_unit_coverage"
     rows = (
         landing.stream(spark, "fiscal_docs")
         .where((F.col("series") == settings.per_unit_series) & F.col("folio").isNotNull())
@@ -58,11 +53,12 @@ def follow_fiscal_unit_coverage(
         .otherwise("surplus")
     )
 
-    def compare(changed: DataFrame) -> DataFrame:
-        orders = rows_near(open_orders, changed, ["folio"])
-        return lookup(orders, changed, "folio").withColumn("status", status)
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        orders = lookup(_units_to_invoice(books), last_states(pending, "folio"), "folio")
+        changed = orders.withColumn("status", status)
+        return {table: Replace(upserted(books.output, table, _COVERAGE, changed, "order_name"))}
 
-    return catch_up(landing, table, table.mirror(per_folio, compare))
+    return catch_up(landing, books.output, table, per_folio, merge)
 
 
 def _units_to_invoice(books: Books) -> DataFrame:
@@ -83,32 +79,46 @@ def follow_fiscal_file_arrivals(
 ) -> DataFrame:
     """Match issued documents with the XML files that reach the folder within a week of issue.
 
-    Either side may come first and any time late, so both are kept as small sightings: a uuid and a
-    time, and for a file its path and size. A batch matches anew only the uuids that it touches.
+    Either side may come first and any time late, so both are kept as small sightings, in a table
+    partitioned by month: a uuid and a time, and for a file its path and size. A call reads only
+    the months around its new sightings. A join of the two streams would instead pair every copy of
+    a common uuid with every file of that name.
     """
-    table = KeyedTable(open_output(spark, out_dir), "fiscal_file_arrivals", _ARRIVALS, ["path"])
+    output, table = open_output(spark, out_dir), "fiscal_file_arrivals"
     documents = landing.stream(spark, "fiscal_docs")
     issues = documents.selectExpr("upper(uuid) AS uuid", "issued_at AS time")
     files = xml_files(landing.stream(spark, "folder_files")).selectExpr(
         "uuid", "modified_at AS time", "path", "octet_length(content) AS size"
     )
 
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        # The batch is used several times, and its source holds whole files.
-        touched = batch = stage(batch)
-        if _SIGHTINGS in table.output:
-            earlier = rows_near(table.output.read(_SIGHTINGS), batch, ["uuid"])
-            touched = keep_keys(earlier, batch, "uuid").unionByName(batch)
-        matched = _match_files(touched, within_days)
-        seen = add_batch(
-            table.output, _SIGHTINGS, ["uuid"], batch, batch_id, lambda rows, _: rows.distinct()
-        )
-        table.upsert(matched, batch_id, also={_SIGHTINGS: seen})
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        new = pending.select(files.columns)
+        matched = _match_files(_with_earlier_sightings(new, output, within_days), within_days)
+        if table in output:
+            # A file's stored match may be with an issue that lies before the months just read.
+            matched = stage(matched.select(_ARRIVALS.names))
+            stored = output.read(table).join(matched, "path", "left_semi")
+            matched = first_per_key(matched.unionByName(stored), ["path"], ["issued_at"])
+        by_month = new.withColumn("month", month_index("time")).hint("rebalance", "month")
+        return {
+            table: Replace(upserted(output, table, _ARRIVALS, matched, "path")),
+            _SIGHTINGS: Append(by_month, partition_by=("month",)),
+        }
 
     sightings = files.unionByName(issues, allowMissingColumns=True)
-    return catch_up(landing, table, sightings.writeStream.foreachBatch(match_batch))
+    return catch_up(landing, output, table, sightings, merge)
+
+
+def _with_earlier_sightings(new: DataFrame, output: OutputFolder, within_days: int) -> DataFrame:
+    """The new sightings, and the stored ones of the same uuids that are near enough in time."""
+    if _SIGHTINGS not in output:
+        return new
+    reach = F.make_dt_interval(F.lit(within_days))
+    near = F.sequence(month_index(F.col("time") - reach), month_index(F.col("time") + reach))
+    # The calendar bounds the number of months.
+    months = [month for (month,) in new.select(F.explode(near)).distinct().collect()]
+    earlier = output.read(_SIGHTINGS).where(F.col("month").isin(months)).drop("month")
+    return keep_keys(earlier, new, "uuid").unionByName(new)
 
 
 def _match_files(sightings: DataFrame, within_days: int) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.sources.erp_export import last_mention, read_export_lines
-from cuadre.sources.output import open_output
+from cuadre.sources.output import Replace, Write, open_output
 from cuadre.sources.schemas import ID, TEXT, TIME, record
 from cuadre.sources.shared_folder import FolderTable
-from cuadre.streaming.runner import Landing, catch_up
-from cuadre.streaming.upserts import DELETE, KeyedTable
+from cuadre.streaming.runner import DELETE, Landing, catch_up, last_states, upserted
 
 _STATES = record(id=ID, state=TEXT, last_write=TIME, record_count=ID)
 
@@ -21,8 +20,8 @@ def follow_order_states(
     The latest record by its own time decides, so one that arrives late never undoes a newer one.
     A deleted id stays in the stream's state, so no later record can bring it back.
     """
-    table = KeyedTable(open_output(spark, out_dir), "order_states", _STATES, ["id"])
-    lines = read_export_lines(FolderTable(landing.stream(spark, "folder_files")))
+    output, table = open_output(spark, out_dir), "order_states"
+    lines = read_export_lines(FolderTable(landing.stream(spark, "folder_files")), ["state"])
     states = (
         lines.where("valid")
         .groupBy("id")
@@ -33,5 +32,9 @@ def follow_order_states(
             F.bool_or("deleted").alias(DELETE),
         )
     )
+
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        return {table: Replace(upserted(output, table, _STATES, last_states(pending, "id"), "id"))}
+
     unreadable = lines.where(~F.col("valid")).select("path", "line_no", "raw")
-    return catch_up(landing, table, table.mirror(states), rejected=unreadable)
+    return catch_up(landing, output, table, states, merge, rejected=unreadable)

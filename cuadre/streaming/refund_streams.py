@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import borderline, matches, or_zero, total
 from cuadre.functions.dates import day_of
+from cuadre.operators.changes import conform
 from cuadre.operators.joins import lookup
 from cuadre.operators.lineage import stage
 from cuadre.refunds.feeds import (
     MODIFIED,
-    REFUND_GROUP,
-    merged_payment_totals,
+    grouped_totals,
     parse_settlements,
-    payment_groups,
     refunded_payments,
+    totals_per_order,
 )
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
-from cuadre.sources.output import open_output
+from cuadre.sources.output import Replace, Write, open_output
 from cuadre.sources.schemas import DATE, ID, MONEY, TEXT, TIME, record
-from cuadre.streaming.clustered import clustered_copy, rows_near
-from cuadre.streaming.runner import Landing, catch_up
-from cuadre.streaming.upserts import KeyedTable
+from cuadre.streaming.runner import Landing, catch_up, last_states, upserted
 
 _TOTALS = record(
     level=TEXT,
@@ -45,27 +43,20 @@ def follow_payment_refund_totals(
 ) -> DataFrame:
     """Keep refund totals per marketplace order and pack up to date as payments arrive.
 
-    A batch is summed per order before it meets `market_orders`, which a streaming plan cannot do
-    ahead of a second aggregation. So the stored table itself is the state that batches add to. Of
-    both tables, a batch reads only the buckets of its own keys.
+    The stream keeps a total per marketplace order. Those meet `market_orders` only when it has
+    caught up, so no batch pairs a common order's payments with that order's rows.
     """
     books = Books(spark, data_dir, out_dir)
-    table = KeyedTable(books.output, "payment_refund_totals", _TOTALS, REFUND_GROUP)
-    market_orders = clustered_copy(
-        books, "market_orders_by_id", ["order_id"], books["market_orders"], ["market_orders"]
-    )
+    table, by_order = "payment_refund_totals", "payment_refunds_by_order"
+    totals = totals_per_order(refunded_payments(landing.stream(spark, "payments")))
 
-    def add_batch(payments: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        listed = rows_near(market_orders, payments, ["order_id"])
-        added = stage(payment_groups(payments, listed).select(_TOTALS.names))
-        before = table.read(only=added)
-        merged = added.unionByName(before).groupBy(*REFUND_GROUP).agg(*merged_payment_totals())
-        table.upsert(merged, batch_id)
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        changed = last_states(pending, "order_id")
+        orders = stage(upserted(books.output, by_order, totals.schema, changed, "order_id"))
+        groups = conform(grouped_totals(orders, books["market_orders"]), _TOTALS)
+        return {by_order: Replace(orders), table: Replace(groups)}
 
-    refunds = refunded_payments(landing.stream(spark, "payments"))
-    return catch_up(landing, table, refunds.writeStream.foreachBatch(add_batch))
+    return catch_up(landing, books.output, table, totals, merge)
 
 
 def follow_weekly_refund_windows(
@@ -75,8 +66,7 @@ def follow_weekly_refund_windows(
 
     A row that is delivered twice counts once. Rows without a time are quarantined.
     """
-    output = open_output(spark, out_dir)
-    table = KeyedTable(output, "weekly_refund_windows", _WINDOWS, ["window_start"])
+    output, table = open_output(spark, out_dir), "weekly_refund_windows"
     payments = landing.stream(spark, "payments")
     timed, refunded = F.col(MODIFIED).isNotNull(), F.col("refunded_amt") > 0
     windows = (
@@ -91,7 +81,12 @@ def follow_weekly_refund_windows(
         )
         .withColumn("window_start", day_of("window.start"))
     )
-    return catch_up(landing, table, table.mirror(windows), rejected=payments.where(~timed))
+
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        changed = last_states(pending, "window_start")
+        return {table: Replace(upserted(output, table, _WINDOWS, changed, "window_start"))}
+
+    return catch_up(landing, output, table, windows, merge, rejected=payments.where(~timed))
 
 
 def follow_settlement_refund_status(
@@ -105,8 +100,7 @@ def follow_settlement_refund_status(
 
     Rows with a bad date or a missing amount are quarantined.
     """
-    books = Books(spark, data_dir, out_dir)
-    table = KeyedTable(books.output, "settlement_refund_status", _STATUSES, ["order_name"])
+    books, table = Books(spark, data_dir, out_dir), "settlement_refund_status"
     rows = parse_settlements(landing.stream(spark, "settlements"))
     readable = F.col("refund_date").isNotNull() & F.col("refund").isNotNull()
     refunds = (
@@ -124,13 +118,11 @@ def follow_settlement_refund_status(
         .when(F.col("refund") < F.col("amount_total"), "partial")
         .otherwise("over")
     )
-    key = ["channel_order_id"]
-    totals = books["sale_orders"].select(*key, "name", "amount_total")
-    totals = clustered_copy(books, "order_totals_by_channel_id", key, totals, ["sale_orders"])
 
-    def classify(changed: DataFrame) -> DataFrame:
-        orders = lookup(rows_near(totals, changed, key), changed, key)
-        return orders.withColumns({"order_name": F.col("name"), "status": status})
+    def merge(pending: DataFrame) -> dict[str, Write]:
+        key = "channel_order_id"
+        orders = books["sale_orders"].selectExpr(key, "name AS order_name", "amount_total")
+        changed = lookup(orders, last_states(pending, key), key).withColumn("status", status)
+        return {table: Replace(upserted(books.output, table, _STATUSES, changed, "order_name"))}
 
-    writer = table.mirror(refunds, classify)
-    return catch_up(landing, table, writer, rejected=rows.where(~readable))
+    return catch_up(landing, books.output, table, refunds, merge, rejected=rows.where(~readable))

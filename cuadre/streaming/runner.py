@@ -1,16 +1,30 @@
-"""Reading a landing folder as a stream, and running a job's streams until they have caught up."""
+"""Reading a landing folder as a stream, and running a job's streams until they have caught up.
 
-from collections.abc import Iterator
+Running totals live in Spark's state store. A micro-batch reads no stored table: it only sets aside
+the rows that it changed. When the stream has caught up, those are merged into the job's table, so
+the fixed tables are joined and the result is written once per call, however many batches it took.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from cuadre.sources.output import OutputFolder
+from cuadre.operators.changes import conform
+from cuadre.operators.lineage import stage
+from cuadre.operators.ranking import first_per_key
+from cuadre.sources.output import Append, OutputFolder, Replace, Write
 from cuadre.sources.schemas import SOURCE_TABLES
-from cuadre.streaming.upserts import KeyedTable
 
+# Set this column to true on a row to remove its key from the table.
+DELETE = "_delete"
+
+_BATCH = "_batch"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # By default Spark skips a file whose modification time is a week behind the newest one.
 _NEVER_TOO_OLD = "36500d"
@@ -41,17 +55,57 @@ def quarantine_path(output: OutputFolder, table: str) -> str:
 
 
 def catch_up(
-    landing: Landing, table: KeyedTable, writer: DataStreamWriter, rejected: DataFrame | None = None
+    landing: Landing,
+    output: OutputFolder,
+    table: str,
+    stream: DataFrame,
+    merge: Callable[[DataFrame], dict[str, Write]],
+    rejected: DataFrame | None = None,
 ) -> DataFrame:
-    """Feed `table` whatever has arrived since the last call, batch by batch, and return it.
+    """Run `stream` on whatever has arrived since the last call, and return `table` after that.
 
+    `merge` gets the rows that the batches gave and returns the writes, which count exactly once.
     `rejected` rows go to the table's quarantine through Spark's file sink, which writes each once.
     """
-    output, writers = table.output, {table.name: writer}
+    pending, merged = f"{table}_pending", f"{table}_merged"
+    sink = stream.writeStream.outputMode("update").foreachBatch(partial(set_aside, output, pending))
+    writers = {table: sink}
     if rejected is not None:
-        folder = quarantine_path(output, table.name)
-        sink = rejected.writeStream.format("parquet").option("path", folder)
-        writers[f"{table.name}_quarantine"] = sink
+        quarantine = rejected.writeStream.option("path", quarantine_path(output, table))
+        writers[f"{table}_quarantine"] = quarantine.format("parquet")
+    _run(landing, output, writers)
+
+    if table not in output or output.mark(pending) != output.mark(merged):
+        nothing = conform(output.spark.range(0), stream.schema).withColumn(_BATCH, F.lit(0))
+        rows = output.read(pending) if pending in output else nothing
+        output.commit(merge(rows) | {pending: Replace(nothing)}, {merged: output.mark(pending)})
+    return output.read(table)
+
+
+def set_aside(output: OutputFolder, pending: str, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch. If Spark delivers it again after a stop, it takes its own place."""
+    rows = batch.withColumn(_BATCH, F.lit(batch_id))
+    output.commit({pending: Append(rows, slot=f"batch {batch_id}")}, {pending: batch_id})
+
+
+def last_states(pending: DataFrame, key: str) -> DataFrame:
+    """Each group of a streaming aggregate as the last batch that changed it left it."""
+    return first_per_key(pending, [key], [-F.col(_BATCH)])
+
+
+def upserted(
+    output: OutputFolder, table: str, schema: StructType, rows: DataFrame, key: str
+) -> DataFrame:
+    """The stored table, if there is one yet, with `rows` in place of those that have their key."""
+    if table in output:
+        rows = stage(rows)
+    kept = conform(rows.where(~F.col(DELETE)) if DELETE in rows.columns else rows, schema)
+    if table not in output:
+        return kept
+    return kept.unionByName(output.read(table).join(rows, key, "left_anti"))
+
+
+def _run(landing: Landing, output: OutputFolder, writers: dict[str, DataStreamWriter]) -> None:
     queries = []
     try:
         with _state_partitions(output.spark, landing.state_partitions):
@@ -63,7 +117,6 @@ def catch_up(
     finally:
         for query in queries:
             query.stop()
-    return table.read()
 
 
 @contextmanager

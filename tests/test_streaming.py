@@ -8,10 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from cuadre import streaming
 from cuadre.sources.output import OutputFolder
-from cuadre.sources.schemas import ID, record
-from cuadre.streaming import clustered
+from cuadre.streaming import runner
 from cuadre.streaming.runner import Landing, quarantine_path
-from cuadre.streaming.upserts import DELETE, KeyedTable
 from tests import rows
 from tests.comparison import assert_same_rows
 from tests.metering import metered
@@ -20,26 +18,32 @@ from tests.rows import change, export, file, fiscal_doc, order, order_line, paym
 
 @pytest.fixture
 def replay(tmp_path, monkeypatch):
-    """Run a job on a first delivery, crash it after it has stored a second, and resume it."""
+    """Run a job on a first delivery and resume it after two crashes on a second.
+
+    One comes just after a batch is stored, and the other just before the batches are merged.
+    """
     landing, numbers = Landing(str(tmp_path / "landing"), files_per_batch=1), count()
-    upsert = KeyedTable.upsert
 
     def deliver(tables):
         for table, table_rows in tables.items():
             path = tmp_path / "landing" / table / f"{next(numbers)}.parquet"
             rows.write_rows(path, table, table_rows)
 
-    def upsert_and_crash(*arguments, **options):
-        upsert(*arguments, **options)
-        raise OSError("crash made up for the test")
+    def then_crash(step):
+        def crashing(*arguments):
+            step(*arguments)
+            raise OSError("crash made up for the test")
+
+        return crashing
 
     def run(job, first, second):
         deliver(first)
         job(landing)
         deliver(second)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-            patch.setattr(KeyedTable, "upsert", upsert_and_crash)
-            job(landing)
+        for step, error in [("set_aside", StreamingQueryException), ("_run", OSError)]:
+            with monkeypatch.context() as patch, pytest.raises(error, match="crash"):
+                patch.setattr(runner, step, then_crash(getattr(runner, step)))
+                job(landing)
         return job(landing)
 
     return run
@@ -140,48 +144,42 @@ def test_late_records_undo_neither_a_newer_state_nor_a_delete(spark, out_dir, re
     assert_same_rows(quarantined(spark, out_dir, "order_states").select("raw"), [("{",), ("[",)])
 
 
-def test_compaction_keeps_only_current_rows(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(clustered, "_PARTS_PER_TIER", 3)
-    table = KeyedTable(OutputFolder(spark, out_dir), "t", record(id=ID, value=ID), ["id"])
-    assert table.read().isEmpty()
-    table.upsert(spark.range(3).selectExpr("id", "0 AS value"), 0)
-    table.upsert(spark.range(1).selectExpr("id", f"true AS {DELETE}"), 1)
-    table.upsert(spark.range(1, 2).selectExpr("id", "2 AS value"), 2)
-    assert_same_rows(table.read(), [(1, 2), (2, 0)])
-    assert table.output.read("t").count() == 2
+def test_a_later_issue_in_another_month_leaves_a_files_earlier_match(spark, out_dir, replay):
+    arrivals = replay(
+        lambda landing: streaming.follow_fiscal_file_arrivals(spark, landing, out_dir),
+        {
+            "folder_files": [file("aa.xml", modified_at="2023-06-02")],
+            "fiscal_docs": [fiscal_doc("aa", None, day) for day in ("2023-05-31", "2023-06-01")],
+        },
+        {"fiscal_docs": [fiscal_doc("aa", issued_at="2023-06-15")]},
+    )
+    assert_same_rows(arrivals.select("issued_at"), [(datetime(2023, 5, 31),)])
 
 
-def test_merging_newer_parts_keeps_a_delete_and_leaves_older_parts(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(clustered, "_PARTS_PER_TIER", 2)
-    table = KeyedTable(OutputFolder(spark, out_dir), "t", record(id=ID), ["id"])
-    for batch_id in range(4):
-        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
-    (oldest,) = table.output.parts("t")
-    table.upsert(spark.range(1).selectExpr("id", f"true AS {DELETE}"), 4)
-    table.upsert(spark.range(5, 6), 5)
-    assert table.output.parts("t")[:-1] == [oldest]
-    assert_same_rows(table.read(), [(1,), (2,), (3,), (5,)])
+def test_a_stream_without_any_file_has_an_empty_table(spark, out_dir, tmp_path):
+    (tmp_path / "payments").mkdir()
+    assert streaming.follow_weekly_refund_windows(spark, Landing(str(tmp_path)), out_dir).isEmpty()
 
 
-def test_a_small_batch_reads_little_of_a_large_history(spark, make_books, out_dir, tmp_path):
-    ids = [f"M{number}" for number in range(60_000)]
+def test_further_batches_read_nothing_of_the_history(spark, make_books, out_dir, tmp_path):
+    ids = [f"M{number}" for number in range(20_000)]
     data_dir = make_books(market_orders=list(map(rows.market_order, ids)))
-    landing = Landing(str(tmp_path / "landing"))
-
-    def deliver_and_follow(name, ids):
-        deliveries = {
-            "payments": [payment(id, 1) for id in ids],
-            "fiscal_docs": list(map(fiscal_doc, ids)),
-            "folder_files": [file(f"{name}/{id}.xml") for id in ids],
-        }
-        for table, table_rows in deliveries.items():
-            rows.write_rows(tmp_path / "landing" / table / f"{name}.parquet", table, table_rows)
-        totals = streaming.follow_payment_refund_totals(spark, data_dir, landing, out_dir)
-        return totals, streaming.follow_fiscal_file_arrivals(spark, landing, out_dir)
-
-    deliver_and_follow("history", ids)
-    with metered(spark) as work:
-        totals, arrivals = deliver_and_follow("late", ["M7"])
-    assert 0 < work.rows_read < len(ids) / 4
-    assert_same_rows(totals.where("row_count > 1").select("refund_key"), [("M7",)])
-    assert arrivals.count() == len(ids) + 1
+    landing, names = Landing(str(tmp_path / "landing"), files_per_batch=1), count()
+
+    def rows_read_for(*deliveries):
+        for delivered in deliveries:
+            path = tmp_path / "landing" / "payments" / f"{next(names)}.parquet"
+            rows.write_rows(path, "payments", [payment(id, 1) for id in delivered])
+        with metered(spark) as work:
+            streaming.follow_payment_refund_totals(spark, data_dir, landing, out_dir)
+        return work.rows_read
+
+    rows_read_for(ids)
+    one_batch = rows_read_for(["M7"])
+    assert rows_read_for(*[["M7"]] * 5) - one_batch < 20
+    assert rows_read_for() == 0
+
+    # The table is plain Parquet, with one row per key for any reader.
+    totals = spark.read.parquet(*OutputFolder(spark, out_dir).parts("payment_refund_totals"))
+    assert totals.count() == len(ids)
+    assert_same_rows(totals.where("row_count > 1").select("refund_key", "row_count"), [("M7", 7)])
