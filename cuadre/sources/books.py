@@ -148,7 +148,9 @@ class Books:
         if line_table in self._stand_ins or not (base and base.is_bucketed(line_table)):
             return combine(self[table], self[line_table])
         headers, (bucketed, *outside) = self[table], self.pieces(line_table)
-        loose = union_all(outside).select(F.col(key).alias("loose_id")).distinct()
+        loose = stage(union_all(outside).select(F.col(key).alias("loose_id")).distinct())
+        if loose.isEmpty():
+            return combine(headers, bucketed)
 
         def those(rows: DataFrame, column: str, how: str) -> DataFrame:
             return rows.join(loose, F.col(column) == F.col("loose_id"), how)
