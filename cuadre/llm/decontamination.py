@@ -4,9 +4,12 @@
    of its word pairs. Sizes are rounded down to a few classes and a text's windows begin only every
    few words; to make up for that, an item is fingerprinted at every offset. It also gets windows
    of the size of the longest run of words that an edited or reordered copy must keep.
+   Items have windows of their own size however long they are. A long window is fingerprinted by
+   the share of its pairs that their own hashes select, so it costs no more than a short one.
 2. A fingerprint is cut into four blocks. Two that are within the radius have a block that differs
    in at most a quarter of it, so an equi-join with every such variant of the items' blocks finds
-   all of them (multi-index hashing, Norouzi et al. 2012).
+   all of them (multi-index hashing, Norouzi et al. 2012). That index is broadcast in pieces of
+   bounded size, one pass over the texts each, so no window is ever shuffled.
 3. Every stretch of just the item's length that contains a hit is examined, and the exact weighted
    share of the item's shingles in the best one decides.
 """
@@ -17,13 +20,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
-
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-# In word pairs. The sizes are odd, so that no bit of a fingerprint is decided by a tie.
-_WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
-_LONGEST_STRIDE = 4
+from cuadre.operators.ranking import batch_number, with_group_position
+
+# Scripts that put no space between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\x{20000}-\x{3FFFF}"
+)
+# Naming ASCII first spares most characters the other tests.
+_WORD = rf"[a-z0-9[\pL\pM\pN&&[^{_UNSPACED}]]]+|[\pL\pN&&[{_UNSPACED}]]\pM*"
+# The numbers of features in a window. Above two they are odd, so that no bit is decided by a tie.
+_FEATURE_COUNTS = (1, 2, 3, 5, 7, 11, 17, 25, 37, 55)
+# The words of an item for which the largest of those windows is still about its own size.
+_LONGEST_UNTHINNED = 83
+# Windows begin at every fourth word, but at every word for copies that need not keep a longer run.
+_STRIDE, _SHORT_RUN = 4, 8
 _BLOCKS, _BLOCK_BITS = 4, 16
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 
@@ -35,13 +48,17 @@ class Matching:
     A stretch of text must hold `threshold` of the weight of the item's distinct shingles of
     `shingle_words`. A shingle weighs the less, the more items have it, so a shared instruction
     counts for little. Stretches are examined where a window's fingerprint is within `radius` bits
-    of one of the item's. The index is broadcast up to `broadcast_rows` and shuffled beyond that.
+    of one of the item's. A piece of the index has at most `broadcast_rows`.
+
+    An item of fewer words than a shingle must be quoted whole. Any text with the word "yes" quotes
+    the item "Yes.", so raise `min_words` to leave such items out.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 7
-    broadcast_rows: int = 4_000_000
+    broadcast_rows: int = 2_000_000
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 2 or not 0 < self.threshold <= 1:
@@ -55,12 +72,14 @@ def find_contamination(
 
     `docs` has `(doc_id, text)` and `benchmark` has `(item_id, text)`; other columns are ignored.
     Words are runs of letters and digits in any case, so punctuation and layout make no difference.
+    In scripts without spaces, each character is a word.
+
     Every stretch of an item's length that meets the threshold is found, whether words were
     replaced, added, left out or moved. The row is that of the most similar stretch that begins with
     one of the item's shingles, the first if tied, with words counted from 0.
 
-    Null texts, and texts or items shorter than a shingle, match nothing. Repeated rows count once,
-    ids may be null, and if either table is empty so is the result.
+    Texts and items that are null or have no word match nothing. Repeated rows count once, ids may
+    be null, and if either table is empty so is the result.
     """
     return _quotations(docs, benchmark, matching).select(
         "row.doc_id", "item.item_id", "first_word", "similarity"
@@ -79,62 +98,98 @@ def drop_contaminated(
 def window_fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     """Replace the column `words` with `(start, size, fingerprint)`, a row for each window.
 
-    Windows of each of the ascending `sizes`, in word pairs, begin at every `stride`-th word.
+    A size counts word pairs, and 0 stands for a single word. An even size above 2 is thinned: for
+    each factor of two in it, half of the text's pairs are passed over, by their hashes. Its windows
+    thus span about that many pairs. Windows begin at every `stride`-th feature that is left, and
+    `start` is the word at which that stands.
     """
     keys = [column for column in texts.columns if column != "words"]
-    words, start = F.col("words"), F.col("start")
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    hashes = F.zip_with(
-        F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b)
+    words, hashes, thinning, first = map(F.col, ("words", "hashes", "thinning", "first"))
+    shapes = {_shape(size): size for size in sizes}
+    thinnings, counts = (sorted(set(values)) for values in zip(*shapes))
+    features = (
+        F.when(thinning == 0, hashes)
+        .when(thinning < 0, F.transform(words, lambda word: F.xxhash64(word)))
+        .otherwise(F.transform("places", lambda place: hashes[place]))
     )
-    last_start = F.size("hashes") - sizes[0]
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))
+    last = F.size("features") - counts[0]
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
     # The lambda also keeps this step out of whole-stage code generation, which would put all the
     # sums into one method too large for the JVM to compile.
-    fitting = F.filter(F.lit(sizes), lambda size: size <= F.size("ahead"))
-    prints = F.array(*(_simhash("ahead", size) for size in sizes))
+    fitting = F.filter(F.lit(counts), lambda count: count <= F.size("ahead"))
+    prints = F.array(*(_simhash("ahead", count) for count in counts))
+    size = F.coalesce(
+        *(F.when((thinning == t) & (F.col("count") == n), size) for (t, n), size in shapes.items())
+    )
+    window = [*keys, "thinning", "start"]
     return (
-        texts.select(*keys, hashes.alias("hashes"))
-        .withColumn("start", F.explode(starts))
-        .select(*keys, start, F.slice("hashes", start + 1, sizes[-1]).alias("ahead"))
-        .select(*keys, start, fitting.alias("sizes"), prints.alias("prints"))
-        .select(*keys, start, "prints", F.posexplode_outer("sizes").alias("place", "size"))
-        .select(*keys, start, "size", F.get("prints", "place").alias("fingerprint"))
+        texts.withColumn("hashes", _pair_hashes())
+        .withColumn("thinning", F.explode(F.lit(thinnings)))
+        .withColumn("places", F.when(thinning > 0, _places_left(hashes, thinning)))
+        .select(*keys, "thinning", "places", features.alias("features"))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("start", F.coalesce(F.get("places", first), first))
+        .select(*window, F.slice("features", first + 1, counts[-1]).alias("ahead"))
+        .select(*window, fitting.alias("counts"), prints.alias("prints"))
+        .select(*window, "prints", F.posexplode_outer("counts").alias("place", "count"))
+        .select(*keys, "start", size.alias("size"), F.get("prints", "place").alias("fingerprint"))
+        .where(F.col("size").isNotNull())
     )
 
 
 def within_radius(windows: DataFrame, targets: DataFrame, matching: Matching) -> DataFrame:
     """Give each row of `(size, fingerprint)` every `target` of its size within the radius, once.
 
-    `targets` holds distinct rows of `(size, target)`.
+    `targets` holds distinct rows of `(size, target)`, no more than fit in a piece of the index.
     """
     slack = matching.radius // _BLOCKS
-    flips = [
-        sum(1 << bit for bit in bits)
-        for count in range(slack + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
-    ]
     index = (
         _with_block_keys(targets, "target")
-        .withColumn("flip", F.explode(F.lit(flips)))
+        .withColumn("flip", F.explode(F.lit(_flips(matching))))
         .select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "target")
     )
-    if targets.count() * _BLOCKS * len(flips) <= matching.broadcast_rows:
-        index = F.broadcast(index)
-    else:
-        index = index.hint("merge")
     difference = F.col("fingerprint").bitwiseXOR(F.col("target"))
     first_close_block = F.coalesce(
         *(F.when(F.bit_count(_block(difference, F.lit(n))) <= slack, n) for n in range(_BLOCKS))
     )
     return (
         _with_block_keys(windows, "fingerprint")
-        .join(index, "key")
+        .join(F.broadcast(index), "key")
         .where((F.bit_count(difference) <= matching.radius) & (F.col("block") == first_close_block))
         .select(*windows.columns, "target")
     )
 
 
+def _flips(matching: Matching) -> list[int]:
+    """All the ways in which the closest block of two fingerprints within the radius can differ."""
+    return [
+        sum(1 << bit for bit in bits)
+        for count in range(matching.radius // _BLOCKS + 1)
+        for bits in combinations(range(_BLOCK_BITS), count)
+    ]
+
+
+def _shape(size: int) -> tuple[int, int]:
+    """How often a window's pairs are halved, or -1 if it is a word, and its number of features."""
+    if size <= 2:
+        return (0, size) if size else (-1, 1)
+    thinning = (size & -size).bit_length() - 1
+    return thinning, size >> thinning
+
+
+def _pair_hashes() -> Column:
+    pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    firsts, seconds = (F.slice("words", start, pairs) for start in (1, 2))
+    return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
+
+
+def _places_left(hashes: Column, thinning: Column) -> Column:
+    """The places of the pairs that are left after halving them so many times."""
+    mask = F.call_function("shiftleft", F.lit(1), thinning) - 1
+    marked = F.transform(hashes, lambda pair, at: F.when(F.hash(pair).bitwiseAND(mask) == 0, at))
+    return F.array_compact(marked)
+
+
 def _simhash(hashes: str, size: int) -> Column:
     """The bits that most of the first `size` values of an array have.
 
@@ -168,13 +223,14 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     """`(row, item, first_word, similarity)`, where `row` and `item` are an id and a text's hash."""
     items = stage(
         benchmark.select(_identity("item_id").alias("item"), _words().alias("words"))
-        .where(F.size("words") >= matching.shingle_words)
+        .where(F.size("words") >= max(matching.min_words, 1))
         .distinct()
+        .withColumn("n_words", F.size("words"))
     )
     rows = docs.select(_identity("doc_id").alias("row"), "text")
     weighted = stage(_weighted_shingles(items, matching))
     tolerant = items.join(weighted.select("item", "may_lose"), "item")
-    tolerant = tolerant.join(_break_costs(items, matching.shingle_words), "item")
+    tolerant = tolerant.join(_break_costs(items, matching.shingle_words), "item", "left")
     alignments = stage(_alignments(rows, stage(tolerant), matching))
     # Listed apart, the few texts with a hit can often be picked out without shuffling the others.
     hit = stage(alignments.select(F.xxhash64("row").alias("tag")).distinct())
@@ -184,7 +240,7 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         .dropDuplicates(["row"])
         .join(alignments, "row")
         .withColumn("words", F.slice("words", F.col("earliest") + 1, F.expr("n_words + leeway")))
-        .withColumn("found", _shingles(matching.shingle_words))
+        .withColumn("found", _shingles(_shingle_length(matching)))
     )
     return (
         lookup(surroundings, weighted, "item")
@@ -216,7 +272,7 @@ def _best_stretch(matching: Matching) -> Column:
         is_open = (search.ceiling >= matching.threshold) & (search.best.similarity < search.ceiling)
         first = F.get("found", shift)
         begins = F.exists("by_weight", lambda some: F.array_contains(some.shingles, first))
-        stretch = F.slice("found", shift + 1, F.col("n_words") - matching.shingle_words + 1)
+        stretch = F.slice("found", shift + 1, F.col("n_words") - _shingle_length(matching) + 1)
         best = F.greatest(search.best, ranked(share(stretch), F.col("earliest") + shift))
         return F.when(is_open & begins, search.withField("best", best)).otherwise(search)
 
@@ -231,31 +287,62 @@ def _alignments(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     A part of a copy may have been moved anywhere in it, so the copy may be any stretch that
     contains the window. Such stretches begin at the word `earliest` or at any of the next `leeway`.
     """
-    n_words, intact = F.size("words"), _intact_words(matching.shingle_words)
-    shortest_run = items.agg(F.min(intact)).first()[0] or 1
-    stride = max(1, min(_LONGEST_STRIDE, shortest_run // 3))
+    item_windows, target = stage(_item_windows(items, matching)), ["stride", "size", "target"]
+    per_piece = max(1, matching.broadcast_rows // (_BLOCKS * len(_flips(matching))))
+    targets = stage(
+        with_group_position(item_windows.select(target).distinct(), ["stride"], target[1:])
+        .withColumn("piece", batch_number("position", per_piece))
+        .drop("position")
+    )
+    pieces = targets.groupBy("stride", "piece").agg(F.collect_set("size")).collect()
+    texts, hits = rows.select("row", _words().alias("words")), []
+    for stride, piece, sizes in pieces or [(_STRIDE, 0, [1])]:
+        in_piece = targets.where((F.col("stride") == stride) & (F.col("piece") == piece))
+        close = within_radius(window_fingerprints(texts, sizes, stride), in_piece, matching)
+        hits.append(stage(close.drop("fingerprint")).withColumn("stride", F.lit(stride)))
+    earliest = F.greatest(F.expr("start + size + 1 - n_words"), F.lit(0))
+    return _merge_ranges(
+        union_all(hits)
+        .join(item_windows, target)
+        .select("row", "item", "n_words", earliest.alias("low"), F.col("start").alias("high"))
+        .distinct()
+    )
 
-    def size_within(words: Column) -> Column:
-        """The largest window of which one surely begins and ends inside a run of these words."""
-        return F.array_max(F.filter(F.lit(list(_WINDOW_SIZES)), lambda n: n <= words - stride))
 
-    sized = items.withColumns(
-        {"n_words": n_words, "own_sizes": F.array(size_within(n_words), size_within(intact))}
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """`(item, n_words, stride, size, target)`: each item's fingerprints, at every offset.
+
+    One size is about the item's own, and one fits in the run of words that any copy must keep.
+    `stride` is that at which the texts' windows have to begin for one of them to line up.
+    """
+    n_words, intact, stride, thinning = map(F.col, ("n_words", "intact", "stride", "thinning"))
+
+    def count_within(features: Column) -> Column:
+        """The largest window of which one surely begins and ends inside a run of these features."""
+        fitting = F.filter(F.lit(list(_FEATURE_COUNTS)), lambda n: n <= features + 1 - stride)
+        return F.coalesce(F.array_max(fitting), F.lit(0))
+
+    def shifted(direction: str, value: Column) -> Column:
+        return F.call_function(f"shift{direction}", value, thinning)
+
+    is_short = n_words <= matching.shingle_words
+    halvings = F.greatest(F.ceil(F.log2(n_words / _LONGEST_UNTHINNED)), F.lit(0)).cast("int")
+    left = F.least(F.size(_places_left(_pair_hashes(), thinning)), shifted("right", n_words - 1))
+    whole = F.when(F.col("count") > 2, shifted("left", F.col("count")))
+    sized = stage(
+        items.withColumn("thinning", halvings)
+        .withColumn("intact", F.when(is_short, n_words).otherwise(_intact_words(matching)))
+        .withColumn("stride", F.when(intact > _SHORT_RUN, _STRIDE).otherwise(1))
+        .withColumn("left", left)
+        .withColumn("count", count_within(F.col("left")))
+        .withColumn("own_sizes", F.array_compact(F.array(whole, count_within(intact - 1))))
+        .select("item", "n_words", "stride", "own_sizes", "words")
     )
     in_use = sized.select(F.explode("own_sizes")).distinct().collect()
-    sizes = sorted(size for (size,) in in_use) or [_WINDOW_SIZES[0]]
-    item_windows = stage(
-        window_fingerprints(sized.drop("break_costs"), sizes, stride=1)
+    return (
+        window_fingerprints(sized, [size for (size,) in in_use] or [1], stride=1)
         .where(F.array_contains("own_sizes", F.col("size")))
-        .select("item", "n_words", "size", F.col("fingerprint").alias("target"))
-        .distinct()
-    )
-    windows = window_fingerprints(rows.select("row", _words().alias("words")), sizes, stride)
-    hits = within_radius(windows, item_windows.select("size", "target").distinct(), matching)
-    earliest = F.greatest(F.expr("start + size + 1 - n_words"), F.lit(0))
-    return _merge_ranges(
-        hits.join(item_windows, ["size", "target"])
-        .select("row", "item", "n_words", earliest.alias("low"), F.col("start").alias("high"))
+        .select("item", "n_words", "stride", "size", F.col("fingerprint").alias("target"))
         .distinct()
     )
 
@@ -273,7 +360,7 @@ def _merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _intact_words(shingle_words: int) -> Column:
+def _intact_words(matching: Matching) -> Column:
     """How many of an item's `words` surely stay in a row in a copy that lacks `may_lose` shingles.
 
     A stretch has only so much room besides the shingles that it must keep, and every break in the
@@ -285,7 +372,7 @@ def _intact_words(shingle_words: int) -> Column:
         room = so_far.room - cost
         return F.struct(room.alias("room"), (so_far.runs + (room >= 0).cast("int")).alias("runs"))
 
-    overlap = shingle_words - 1
+    overlap = matching.shingle_words - 1
     kept = F.greatest(F.size("break_costs") - F.col("may_lose"), F.lit(1))
     unbroken = F.struct((F.size("words") - overlap - kept).alias("room"), F.lit(1).alias("runs"))
     return F.ceil(kept / F.aggregate("break_costs", unbroken, split).runs).cast("int") + overlap
@@ -325,7 +412,7 @@ def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
 
     spare = F.col("total_weight") * (1 - matching.threshold)
     losses = F.aggregate("by_weight", F.struct(spare.alias("spare"), F.lit(0).alias("lost")), lose)
-    shingle = F.explode(_shingles(matching.shingle_words)).alias("shingle")
+    shingle = F.explode(_shingles(_shingle_length(matching))).alias("shingle")
     shingles = items.select("item", shingle).distinct()
     rarity = F.log1p(items.count() / F.count("*")).alias("weight")
     return (
@@ -349,7 +436,12 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
-def _shingles(length: int) -> Column:
+def _shingle_length(matching: Matching) -> Column:
+    """An item of `n_words` that is shorter than a shingle is its own only one."""
+    return F.least("n_words", F.lit(matching.shingle_words))
+
+
+def _shingles(length: Column | int) -> Column:
     count = F.size("words") - length + 1
     return F.transform(
         F.when(count > 0, F.sequence(F.lit(1), count)),

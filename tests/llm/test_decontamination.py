@@ -10,6 +10,7 @@ import xxhash
 
 from cuadre.llm.decontamination import (
     Matching,
+    _item_windows,
     drop_contaminated,
     find_contamination,
     window_fingerprints,
@@ -18,6 +19,7 @@ from cuadre.llm.decontamination import (
 from cuadre.llm.queries import benchmark_leaks
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_texts, with_clashing_columns
+from tests.metering import metered
 
 ITEMS = "item_id long, text string"
 
@@ -26,26 +28,32 @@ def signed(value):
     return value - 2**64 * (value >> 63)
 
 
-def shingles_of(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
+def words_of(text):
+    """Of the scripts without spaces, the tests use only Han."""
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+
+def shingles_of(words, length):
+    return [tuple(words[n : n + length]) for n in range(len(words) - length + 1)]
 
 
 def brute_force(rows, items):
     """The best similarity of every item with every stretch of every text, where it is enough."""
-    items = [(item_id, shingles_of(text)) for item_id, text in set(items) if shingles_of(text)]
+    items = [(item_id, words) for item_id, text in set(items) if (words := words_of(text))]
+    items = [(item_id, shingles_of(words, min(len(words), 5))) for item_id, words in items]
     spread = Counter(shingle for _, shingles in items for shingle in set(shingles))
+    lengths = set(map(len, spread))
 
     def weight(shingles):
         return sum(math.log1p(len(items) / spread[shingle]) for shingle in shingles)
 
     matches = []
     for doc_id, text in set(rows):
-        own = shingles_of(text)
-        shared = spread.keys() & own
+        by_length = {length: shingles_of(words_of(text), length) for length in lengths}
+        shared = {shingle for own in by_length.values() for shingle in own if shingle in spread}
         for item_id, shingles in items:
             if shared.intersection(shingles):
-                wanted = set(shingles)
+                wanted, own = set(shingles), by_length[len(shingles[0])]
                 stretches = (own[n : n + len(shingles)] for n in range(len(own)))
                 best = max(weight(wanted.intersection(s)) for s in stretches) / weight(wanted)
                 matches.append((doc_id, item_id, round(best, 9)))
@@ -159,6 +167,45 @@ def test_a_question_is_found_without_the_instruction_that_all_items_share(spark)
     assert_same_rows(found, expected)
 
 
+def test_short_items_and_items_without_spaces_equal_brute_force(spark):
+    question = "植物的光合作用在哪个细胞器中进行，它需要哪些原料？"
+    texts = ["Define photosynthetic quantum yield", "Calvin cycle steps", "Name it", "Rubisco?"]
+    items = list(enumerate([*texts, question, "叶绿体", prose(1, 30)]))
+    quoted = [text for _, text in items] + [question[:-3], question[:9], "ATP在叶绿体里", "叶绿素"]
+    quoted += ["define the photosynthetic quantum yield", "cycle steps Calvin", "rubiscos", "name"]
+    rows = [
+        (100 * before + n, f"{prose(n, before)} {text} {prose(n, before % 2)}")
+        for before in range(5)
+        for n, text in enumerate(quoted)
+    ]
+    expected = brute_force(rows, items)
+    assert len(expected) == 5 * (len(items) + 2)
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert_same_rows(found.drop("first_word"), expected)
+
+
+def test_an_index_in_several_pieces_loses_no_item_and_shuffles_no_window(spark):
+    items = [(n, prose(n, 20 + n)) for n in range(30)]
+    benchmark, shuffled = spark.createDataFrame(items, ITEMS), []
+    for clean in ([], [(1000 + n, prose(1000 + n, 1000)) for n in range(100)]):
+        docs = documents(spark, items + clean)
+        with metered(spark) as work:
+            found = find_contamination(docs, benchmark, Matching(broadcast_rows=30_000)).collect()
+        assert_same_rows(found, [(n, n, 0, 1.0) for n, _ in items])
+        shuffled.append(work.shuffled_bytes)
+    assert shuffled[1] - shuffled[0] < sum(len(text) for _, text in clean) / 10
+
+
+def test_an_item_of_any_length_has_windows_of_about_its_own_size(spark):
+    lengths = [30, 84, 150, 400, 3000, 20_000]
+    items = spark.createDataFrame(
+        [(n, prose(n, n).split(), n, n // 5, [4] * (n - 4)) for n in lengths],
+        "item int, words array<string>, n_words int, may_lose int, break_costs array<int>",
+    )
+    largest = _item_windows(items, Matching()).groupBy("n_words").max("size").collect()
+    assert len(largest) == len(lengths) and all(n / 2 < size < n for n, size in largest)
+
+
 def test_window_fingerprints_are_majorities_of_word_pairs(spark):
     words = prose(9, 70).split()
     hashes = [
@@ -179,7 +226,7 @@ def test_window_fingerprints_are_majorities_of_word_pairs(spark):
     assert_same_rows(window_fingerprints(texts, [3, 55], stride=2), expected)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, broadcast_rows=0)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=3)])
 def test_the_index_finds_all_fingerprints_within_the_radius_once(spark, matching):
     draw = random.Random(3)
     targets = [draw.getrandbits(64) for _ in range(20)]
@@ -207,8 +254,8 @@ def test_odd_rows_and_items(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS + quoting))
     places = [(1, 2), (None, 0), (907, 9000)]
     expected = [(doc_id, item_id, word, 1.0) for doc_id, word in places for item_id in (1, None)]
-    assert_same_rows(find_contamination(docs, benchmark), expected)
-    kept = drop_contaminated(docs, benchmark)
+    assert_same_rows(find_contamination(docs, benchmark), [*expected, (906, 4, 0, 1.0)])
+    kept = drop_contaminated(docs, benchmark, Matching(min_words=5))
     assert kept.columns == docs.columns
     assert_same_rows(kept, with_clashing_columns(documents(spark, ODD_ROWS)))
 
