@@ -45,16 +45,22 @@ def encode_documents(
     if decoded is not None:
         blank = blank.withColumn(decoded, F.lit(None).cast("string"))
     columns = blank.columns
+    # Spark looks a Python function's input up by name, and would take a dot in one for a field.
+    aliases = ["text" if column == "text" else f"_{n}" for n, column in enumerate(columns)]
+
+    def filled(batch: pa.RecordBatch, column: str, values: pa.Array) -> pa.RecordBatch:
+        place = columns.index(column)
+        return batch.set_column(place, aliases[place], values)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
             ids, bounds = codec().encode(batch["text"])
             if decoded is not None:
-                texts = codec().decode(ids, bounds)
-                batch = batch.set_column(columns.index(decoded), decoded, texts)
-            yield batch.set_column(columns.index(name), name, as_lists(ids, bounds))
+                batch = filled(batch, decoded, codec().decode(ids, bounds))
+            yield filled(batch, name, as_lists(ids, bounds))
 
-    return blank.mapInArrow(encode, blank.schema)
+    aliased = blank.toDF(*aliases)
+    return aliased.mapInArrow(encode, aliased.schema).toDF(*columns)
 
 
 def decode_documents(

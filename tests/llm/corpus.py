@@ -19,6 +19,8 @@ CLASHING_NAMES = (
     "row doc count score fingerprint words start size key content payload owner secrets found"
     " token_ids n_tokens decoded decoded_sha256 label length shard"
 ).split()
+# And names that cannot be used unquoted.
+CLASHING_NAMES += ["meta.url", "two words", "back`tick"]
 
 # Bits of text whose tokens depend on what stands beside them.
 TRICKY = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "\u0301", "'s", "'", "é"]
