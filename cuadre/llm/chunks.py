@@ -81,7 +81,7 @@ class ChunkMemo:
         self._older: dict[bytes, int] = {}
 
     def summarise(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each chunk: the units that begin after its first byte, and its edge bytes' classes."""
+        """Each chunk's units that begin after its first byte, and its edge bytes' classes."""
         distinct = chunks.dictionary_encode()
         contents = distinct.dictionary.to_numpy(zero_copy_only=False)
         summaries = np.array([self._newer.get(chunk, -1) for chunk in contents], np.int64)

@@ -1,31 +1,35 @@
 """Labelling documents by their license notices, through an exact set-similarity join.
 
-A block of text matches a template if it holds a given share of the template's distinct words.
+A block of text matches a template if it holds a given share of the template's distinct word pairs.
 Blocks overlap by half and are at least twice as long as the template, so a notice lies whole in
-one of them however its lines are wrapped.
+one of them however its lines are wrapped. Where the templates of several licenses match the same
+words, the closest and then the longest wins.
 
-The join follows PPJoin (Xiao et al. 2008). Words are ordered from the rarest in the corpus to the
-most common. A block can only match if it has one of the template's first few words (prefix
-filter), enough words at all (length filter) and enough from that first shared word on (positional
-filter). None of the filters loses a match. The templates are a short list that every task holds,
+The join follows PPJoin (Xiao et al. 2008). Pairs are ordered from the rarest in the corpus to the
+most common. A block can only match if it has one of the template's first few pairs (prefix
+filter), enough pairs at all (length filter) and enough from that first shared pair on (positional
+filter). None of the filters loses a match. Every task holds the templates, whose size is checked,
 so no text is shuffled.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cuadre.llm.batches import MEGABYTE, byte_classes, sized_batches, split_words, text_function
 
 Labelled = Sequence[tuple[str, str]]
+_SpeltOut = list[tuple[str, list[bytes]]]
 
 # Phrases that name a license when their words stand one after the other.
 PHRASES: Labelled = (
@@ -34,9 +38,37 @@ PHRASES: Labelled = (
     ("cc-by-nc", "cc by nc"),
 )
 
+# The names of the GNU licenses, and the sentence that their notices put them in.
+_GNU_NAMES = {
+    "agpl": "GNU Affero General Public License",
+    "gpl": "GNU General Public License",
+    "lgpl": "GNU Lesser General Public License",
+}
+_GNU_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the {} as published by the Free"
+    " Software Foundation"
+)
+# The conditions that Creative Commons licenses add to attribution, and how they are spelt out.
+_CC_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CC_LABELS = ("cc-by-nc", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa")
+# The labels that are the beginning of their licenses' SPDX identifiers.
+_SPDX_LABELS = "agpl apache-2 bsd cc0 gpl-2 gpl-3 isc lgpl mit mpl-2 unlicense".split()
+
 # The customary notices and the opening words of common licenses.
 TEMPLATES: Labelled = (
-    ("agpl", "GNU Affero General Public License"),
+    *_GNU_NAMES.items(),
+    *((label, _GNU_NOTICE.format(name)) for label, name in _GNU_NAMES.items()),
+    *(
+        (label, f"Creative Commons Attribution-{'-'.join(conditions)}")
+        for label in _CC_LABELS
+        for conditions in product(*map(_CC_CONDITIONS.get, label.split("-")[2:]))
+    ),
+    *((label, label) for label in _CC_LABELS),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_LABELS),
     ("all-rights-reserved", "All rights reserved."),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     (
@@ -45,16 +77,8 @@ TEMPLATES: Labelled = (
         " permitted provided that the following conditions are met",
     ),
     ("cc-by", "Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by", "CC BY 4.0"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    (
-        "gpl",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation",
-    ),
     ("gpl-2", "GNU General Public License, version 2"),
     ("gpl-3", "GNU General Public License, version 3"),
     (
@@ -62,7 +86,6 @@ TEMPLATES: Labelled = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     (
         "mit",
@@ -73,75 +96,168 @@ TEMPLATES: Labelled = (
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-_FOUND = (
-    "n_words long, phrases array<struct<label: string, word: long>>,"
-    " notices array<struct<label: string, template: long, word: long, containment: double>>"
-)
-_PHRASE = pa.struct({"label": pa.string(), "word": pa.int64()})
+_PHRASE = pa.struct({"label": "string", "word": "int64"})
 _NOTICE = pa.struct(
-    {"label": pa.string(), "template": pa.int64(), "word": pa.int64(), "containment": pa.float64()}
+    {
+        "label": "string",
+        "template": "int64",
+        "word": "int64",
+        "containment": "double",
+        "outdone": "bool",
+    }
 )
+_FOUND = from_arrow_schema(
+    pa.schema({"n_words": "int64", "phrases": pa.list_(_PHRASE), "notices": pa.list_(_NOTICE)})
+).simpleString()
 _WORD_BYTES = byte_classes(lambda byte: byte >= 128 or chr(byte).isalnum())
-_OTHER_WORD = -1
+# The number of a word or pair that no template has.
+_OTHER = -1
+# In a template of fewer pairs every word tells licenses apart, so it must be there whole.
+_FEWEST_PAIRS_WITH_SLACK = 10
+_MAX_TEMPLATE_BYTES = 16 * MEGABYTE
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Labelled = TEMPLATES,
+    templates: Labelled | DataFrame = TEMPLATES,
     phrases: Labelled = PHRASES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """`(doc_id, n_words, phrases, notices)` for every row of `(doc_id, text)`.
 
     A word is a run of digits, letters and non-ASCII characters, with A-Z lower-cased; words are
     counted from 0. `phrases` has the `label` and first `word` of every place where a phrase
-    stands. `notices` has every block that holds at least `threshold` of a template: the `label`,
-    the number of the `template`, the block's first `word` and the `containment`. Both are in the
-    order of the text.
+    stands. `notices` has every block that holds at least `threshold` of a template's word pairs,
+    or all of a template of fewer than ten: the `label`, the number of the `template`, the block's
+    first `word`, the `containment`, and whether another license's notice has `outdone` it there.
+    Both are in the order of the text. `templates` may be a table of `(label, text)`.
 
     A null or empty text has no words and empty lists. Repeated rows are repeated in the result,
     other columns are ignored, and an empty table gives an empty result.
     """
+    if isinstance(templates, DataFrame):
+        templates = _listed(templates)
     templates, phrases = _spelt_out(templates), _spelt_out(phrases)
-    if not 0 < threshold <= 1 or not all(words for _, words in [*templates, *phrases]):
-        raise ValueError("the threshold must be in (0, 1], and every template must have a word")
-    vocabulary = _rarest_first(docs, {word for _, words in templates + phrases for word in words})
-    rank = {word: number for number, word in enumerate(vocabulary)}
-    index = _prefix_index([(label, [rank[w] for w in ws]) for label, ws in templates], threshold)
-    ranked_phrases = [(label, [rank[word] for word in words]) for label, words in phrases]
-    scan = text_function(partial(_scan, vocabulary, index, ranked_phrases), _FOUND)
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
+    if not all(words[1:] for _, words in templates) or not all(words for _, words in phrases):
+        raise ValueError("every phrase must have a word, and every template two")
+    vocabulary = _Vocabulary.of(templates, phrases).rarest_first(docs)
+    index = _prefix_index([(label, vocabulary.pairs_of(ws)) for label, ws in templates], threshold)
+    numbered_phrases = [(label, vocabulary.number(pa.array(words))) for label, words in phrases]
+    scan = text_function(partial(_scan, vocabulary, index, numbered_phrases), _FOUND)
     return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
 
 
-def block_step(template_words: int) -> int:
-    """How many words apart the blocks for a template begin. Each block is twice as long."""
-    return 1 << (template_words - 1).bit_length()
+def block_step(template_pairs: int) -> int:
+    """How many words apart the blocks for a template begin. Each has twice as many pairs."""
+    return 1 << (template_pairs - 1).bit_length()
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The words of templates and phrases, and the sorted codes and ranks of the templates' pairs.
+
+    No other pair can add to an overlap, so no other needs a number.
+    """
+
+    words: pa.Array
+    codes: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, templates: _SpeltOut, phrases: _SpeltOut) -> "_Vocabulary":
+        words = sorted({word for _, words in templates + phrases for word in words})
+        number = {word: place for place, word in enumerate(words)}
+        pairs = {pair for _, words in templates for pair in pairwise(words)}
+        # The last code is that of no pair, and ends every search.
+        codes = [*sorted(number[a] * len(words) + number[b] for a, b in pairs), len(words) ** 2]
+        return cls(pa.array(words, pa.binary()), np.array(codes), np.arange(len(codes)))
+
+    def number(self, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, self.words).fill_null(_OTHER).to_numpy()
+
+    def pairs_at(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The rank of the pair that begins at each numbered word. None leaves its text."""
+        is_known = words != _OTHER
+        begins = is_known & np.roll(is_known, -1)
+        begins[bounds[bounds > 0] - 1] = False
+        places = np.flatnonzero(begins)
+        codes = words[places].astype(np.int64) * len(self.words) + words[places + 1]
+        found, pairs = np.searchsorted(self.codes, codes), np.full(len(words), _OTHER)
+        pairs[places] = np.where(self.codes[found] == codes, self.ranks[found], _OTHER)
+        return pairs
+
+    def pairs_of(self, template: list[bytes]) -> list[int]:
+        words = self.number(pa.array(template))
+        return self.pairs_at(words, np.array([0, len(words)]))[:-1].tolist()
+
+    def rarest_first(self, docs: DataFrame) -> "_Vocabulary":
+        """The same pairs, ranked by their frequency in the whole corpus."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(len(self.codes), np.int64)
+            for batch in sized_batches(batches, MEGABYTE):
+                words, bounds = _words(batch["text"])
+                pairs = self.pairs_at(self.number(words), bounds)
+                np.add.at(counts, pairs[pairs != _OTHER], 1)
+            yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+        per_task = docs.select("text").mapInArrow(count, "pair long, count long")
+        totals = dict(per_task.groupBy("pair").sum("count").collect())
+        ascending = np.argsort([totals.get(pair, 0) for pair in self.ranks], kind="stable")
+        return _Vocabulary(self.words, self.codes, np.argsort(ascending))
 
 
 @dataclass(frozen=True)
 class _Template:
     number: int
     label: str
-    words: frozenset[int]
+    pairs: frozenset[int]
     needed: int
 
 
-# By block step and then by word, the templates that have the word in their prefix.
+@dataclass(frozen=True, eq=False)
+class _Match:
+    """A block that matches a template, with the `pairs` that they share by their places."""
+
+    text: int
+    start: int
+    template: _Template
+    overlap: int
+    pairs: dict[int, int]
+
+    @property
+    def strength(self) -> tuple[float, int]:
+        return self.overlap / len(self.template.pairs), self.overlap
+
+
+# By block step and then by pair, the templates that have the pair in their prefix.
 _PrefixIndex = dict[int, dict[int, list[_Template]]]
 
 
 def _prefix_index(templates: list[tuple[str, list[int]]], threshold: float) -> _PrefixIndex:
     index: _PrefixIndex = {}
-    for number, (label, words) in enumerate(templates):
-        distinct = sorted(set(words))
-        needed = math.ceil(round(threshold * len(distinct), 9))
-        by_word = index.setdefault(block_step(len(words)), {})
-        for word in distinct[: len(distinct) - needed + 1]:
-            by_word.setdefault(word, []).append(_Template(number, label, frozenset(words), needed))
+    for number, (label, pairs) in enumerate(templates):
+        distinct = sorted(set(pairs))
+        share = threshold if len(distinct) >= _FEWEST_PAIRS_WITH_SLACK else 1
+        needed = math.ceil(round(share * len(distinct), 9))
+        template = _Template(number, label, frozenset(pairs), needed)
+        by_pair = index.setdefault(block_step(len(pairs)), {})
+        for pair in distinct[: len(distinct) - needed + 1]:
+            by_pair.setdefault(pair, []).append(template)
     return index
 
 
-def _spelt_out(texts: Labelled) -> list[tuple[str, list[bytes]]]:
+def _listed(templates: DataFrame) -> Labelled:
+    """The distinct, complete rows of a table of templates, in order."""
+    rows = templates.select("label", "text").dropna().distinct()
+    if (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > _MAX_TEMPLATE_BYTES:
+        raise ValueError(f"the templates exceed {_MAX_TEMPLATE_BYTES} bytes; scan in parts")
+    return sorted(map(tuple, rows.collect()))
+
+
+def _spelt_out(texts: Labelled) -> _SpeltOut:
     return [(label, _words(pa.array([text]))[0].to_pylist()) for label, text in texts]
 
 
@@ -149,42 +265,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts), _WORD_BYTES)
 
 
-def _numbered_words(texts: pa.Array, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words, bounds = _words(texts)
-    numbers = pc.index_in(words, pa.array(vocabulary, pa.binary()))
-    return numbers.fill_null(_OTHER_WORD).to_numpy(), bounds
-
-
-def _rarest_first(docs: DataFrame, words: set[bytes]) -> list[bytes]:
-    """Order the templates' words by their frequency in the whole corpus.
-
-    No other word can add to an overlap, so no other needs counting.
-    """
-    vocabulary = sorted(words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary), np.int64)
-        for batch in sized_batches(batches, MEGABYTE):
-            numbers, _ = _numbered_words(batch["text"], vocabulary)
-            counts += np.bincount(numbers[numbers != _OTHER_WORD], minlength=len(vocabulary))
-        yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    per_task = docs.select("text").mapInArrow(count, "word long, count long")
-    totals = {vocabulary[word]: n for word, n in per_task.groupBy("word").sum("count").collect()}
-    return sorted(vocabulary, key=lambda word: totals.get(word, 0))
-
-
 def _scan(
-    vocabulary: list[bytes],
+    vocabulary: _Vocabulary,
     index: _PrefixIndex,
-    phrases: list[tuple[str, list[int]]],
+    phrases: list[tuple[str, np.ndarray]],
     texts: pa.Array,
 ) -> pa.StructArray:
-    words, bounds = _numbered_words(texts, vocabulary)
+    spelt, bounds = _words(texts)
+    words = vocabulary.number(spelt)
+    matches = list(_join_blocks(vocabulary.pairs_at(words, bounds), bounds, index))
     columns = {"n_words": pa.array(np.diff(bounds))}
     for name, kind, hits in (
         ("phrases", _PHRASE, _find_phrases(words, bounds, phrases)),
-        ("notices", _NOTICE, _join_blocks(words, bounds, index)),
+        ("notices", _NOTICE, _notices(matches)),
     ):
         by_text = defaultdict(list)
         for text, hit in sorted(hits, key=lambda pair: pair[1]["word"]):
@@ -194,7 +287,7 @@ def _scan(
 
 
 def _find_phrases(
-    words: np.ndarray, bounds: np.ndarray, phrases: list[tuple[str, list[int]]]
+    words: np.ndarray, bounds: np.ndarray, phrases: list[tuple[str, np.ndarray]]
 ) -> Iterator[tuple[int, dict]]:
     for label, phrase in phrases:
         starts = np.flatnonzero(words == phrase[0])
@@ -205,32 +298,51 @@ def _find_phrases(
                 yield text, {"label": label, "word": start - bounds[text]}
 
 
-def _join_blocks(
-    words: np.ndarray, bounds: np.ndarray, index: _PrefixIndex
-) -> Iterator[tuple[int, dict]]:
-    """Probe the index with every block that has a word of some template's prefix."""
-    places = np.flatnonzero(np.isin(words, list(chain.from_iterable(index.values()))))
-    for step, by_word in index.items():
-        hits = places[np.isin(words[places], list(by_word))]
+def _join_blocks(pairs: np.ndarray, bounds: np.ndarray, index: _PrefixIndex) -> Iterator[_Match]:
+    """Probe the index with every block that has a pair of some template's prefix."""
+    places = np.flatnonzero(pairs != _OTHER)
+    for step, by_pair in index.items():
+        hits = places[np.isin(pairs[places], list(by_pair))]
         texts = np.searchsorted(bounds, hits, side="right") - 1
         later = (hits - bounds[texts]) // step * step
         blocks = {*zip(texts, later), *zip(texts, np.maximum(later - step, 0))}
         for text, start in sorted(blocks):
-            block = words[bounds[text] : bounds[text + 1]][start : start + 2 * step]
-            for template, overlap in _probe(set(block.tolist()) - {_OTHER_WORD}, by_word):
-                notice = {"label": template.label, "template": template.number, "word": start}
-                yield text, notice | {"containment": overlap / len(template.words)}
+            block = pairs[bounds[text] : bounds[text + 1]][start : start + 2 * step].tolist()
+            for template, overlap in _probe(set(block) - {_OTHER}, by_pair):
+                placed = enumerate(block, bounds[text] + start)
+                shared = {place: pair for place, pair in placed if pair in template.pairs}
+                yield _Match(text, start, template, overlap, shared)
 
 
-def _probe(block: set[int], by_word: dict[int, list[_Template]]) -> Iterator[tuple[_Template, int]]:
-    """The templates that a block matches, with the number of words that they share."""
+def _probe(block: set[int], by_pair: dict[int, list[_Template]]) -> Iterator[tuple[_Template, int]]:
+    """The templates that a block matches, with the number of pairs that they share."""
     first_shared: dict[_Template, int] = {}
-    for position, word in enumerate(sorted(block)):
-        for template in by_word.get(word, ()):
+    for position, pair in enumerate(sorted(block)):
+        for template in by_pair.get(pair, ()):
             if len(block) >= template.needed:
                 first_shared.setdefault(template, position)
-    for template, position in sorted(first_shared.items(), key=lambda pair: pair[0].number):
+    for template, position in sorted(first_shared.items(), key=lambda item: item[0].number):
         if len(block) - position >= template.needed:
-            overlap = len(block & template.words)
+            overlap = len(block & template.pairs)
             if overlap >= template.needed:
                 yield template, overlap
+
+
+def _notices(matches: list[_Match]) -> Iterator[tuple[int, dict]]:
+    """A match is outdone by a stronger one of another label that explains most of its pairs."""
+    at_place = defaultdict(list)
+    for match in matches:
+        for place in match.pairs:
+            at_place[place].append(match)
+    for match in matches:
+        template = match.template
+        contested = {
+            (rival, pair)
+            for place, pair in match.pairs.items()
+            for rival in at_place[place]
+            if rival.template.label != template.label and rival.strength > match.strength
+        }
+        most = max(Counter(rival for rival, _ in contested).values(), default=0)
+        notice = {"label": template.label, "template": template.number, "word": match.start}
+        verdict = {"containment": match.strength[0], "outdone": 2 * most > match.overlap}
+        yield match.text, notice | verdict

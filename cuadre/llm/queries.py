@@ -77,6 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count("kind", kind.name) for kind in KINDS if kind.base),
         F.sha2(listed(F.filter(secrets, lambda secret: secret.base)), 256).alias("base_sha256"),
         listed(secrets).alias("spans"),
+        listed(F.filter(secrets, lambda secret: secret.verdict == "live")).alias("live_spans"),
         *(count("verdict", verdict) for verdict in ("live", "example", "placeholder")),
     )
 
@@ -115,7 +116,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `score` is 1 with an exact phrase, else the best containment of a matching template, else 0.
     """
-    phrases, notices = F.col("phrases"), F.col("notices")
+    phrases, notices = F.col("phrases"), F.filter("notices", lambda notice: ~notice.outdone)
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -20,16 +21,17 @@ def brute_force(text, threshold):
     for label, phrase in PHRASES:
         wanted = phrase.split()
         phrases += [(label, n) for n in range(len(words)) if words[n : n + len(wanted)] == wanted]
+    pairs = list(pairwise(words))
     for number, (label, template) in enumerate(TEMPLATES):
-        wanted, step = set(words_of(template)), block_step(len(words_of(template)))
+        wanted, step = set(pairwise(words_of(template))), block_step(len(words_of(template)) - 1)
         for start in range(0, len(words), step):
-            containment = len(wanted.intersection(words[start : start + 2 * step])) / len(wanted)
-            if containment >= threshold:
+            containment = len(wanted.intersection(pairs[start : start + 2 * step])) / len(wanted)
+            if containment >= (threshold if len(wanted) >= 10 else 1):
                 notices.append((label, number, start, containment))
     return len(words), sorted(phrases), sorted(notices)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block(spark, threshold):
     draw, rows = random.Random(8), [*ODD_ROWS, (1000, "cc by"), (1001, "nc CC_BY_NC cc by nc")]
     for n in range(300):
@@ -39,7 +41,10 @@ def test_the_filters_lose_no_block(spark, threshold):
             parts += [word for word in template.split() if draw.random() > 0.07]
         rows.append((n, draw.choice([" ", "\n * "]).join(parts)))
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)), threshold=threshold)
-    found = [(*row[:2], sorted(row.phrases), sorted(row.notices)) for row in scanned.collect()]
+    found = [
+        (*row[:2], sorted(row.phrases), sorted(notice[:4] for notice in row.notices))
+        for row in scanned.collect()
+    ]
     assert sum(len(row[3]) for row in found) > 300
     assert_same_rows(found, [(doc_id, *brute_force(text, threshold)) for doc_id, text in rows])
 
@@ -55,13 +60,48 @@ def test_labels_by_hand(spark, make_corpus):
     expected = [
         (1, 10, 2, 2, 7, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
         (2, 12, 0, None, None, "", "gpl-3", 1.0),
-        (3, 11, 0, None, None, "", "unlicense", 10 / 11),
+        (3, 11, 0, None, None, "", "unlicense", 8 / 10),
         (4, 6, 0, None, None, "", "", 0.0),
         (5, 0, 0, None, None, "", "", 0.0),
     ]
     assert_same_rows(license_labels(spark, make_corpus(documents=documents(spark, rows))), expected)
 
 
+def test_the_most_specific_license_wins_and_scattered_words_name_none(spark, make_corpus):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms"
+        " of the GNU {}General Public License as published by\n# the Free Software Foundation."
+    )
+    commons = "Creative Commons Attribution{} 4.0 International License"
+    expected = {
+        commons.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        commons.format("-NoDerivatives"): "cc-by-nd",
+        commons.format("-Non-Commercial-Share Alike"): "cc-by-nc-sa",
+        commons.format("-NoComercial"): "",
+        commons.format(""): "cc-by",
+        "MIT researchers released the code under a proprietary license": "",
+        "GNU Lesser General Public License, version 2.1": "lgpl",
+        "GNU Affero General Public License version 3": "agpl",
+        "The tribe reserved fishing rights on all rivers": "",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        header.format(""): "gpl",
+        header.format("Lesser "): "lgpl",
+        "Released under the MIT License or the GNU General Public License version 2": "gpl-2,mit",
+    }
+    corpus = make_corpus(documents=documents(spark, enumerate(expected)))
+    found = license_labels(spark, corpus).select("doc_id", "labels")
+    assert_same_rows(found, list(enumerate(expected.values())))
+
+
+def test_templates_may_come_from_a_table(spark):
+    rows = [("in-house", "For internal use only")] * 2 + [("none", None)]
+    templates = spark.createDataFrame(rows, "label string, text string")
+    docs = documents(spark, [(1, "FOR INTERNAL\nUSE ONLY."), (2, "All rights reserved.")])
+    found = scan_licenses(docs, templates).selectExpr("doc_id", "notices.label")
+    assert_same_rows(found, [(1, ["in-house"]), (2, [])])
+
+
 def test_an_empty_table_and_an_empty_template(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="must have a word"):
