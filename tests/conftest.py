@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, the sample books, and books written from a few rows."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -95,3 +96,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     """Apply `AS_IF_LARGE` for one test."""
     configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def losing_outputs(spark: SparkSession) -> Iterator[None]:
+    """Keep forgetting all shuffle outputs, as Spark does when it loses an executor."""
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    finished = threading.Event()
+
+    def lose():
+        # The pauses grow, so that even a slow machine gets every stage through in the end.
+        pause = 0.8
+        while not finished.wait(pause):
+            tracker.removeOutputsOnExecutor("driver")
+            pause *= 1.3
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
