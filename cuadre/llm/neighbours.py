@@ -1,17 +1,15 @@
-"""Nearest neighbours from randomly rotated one-bit codes (RaBitQ, Gao and Long 2024).
+"""Nearest neighbours from randomly rotated one-bit codes, in coarse cells (see `cells`).
 
-A vector is centred, normalised and rotated; its code keeps only the sign of each coordinate. With
-two scalars per vector, the code gives an unbiased estimate of any inner product and a bound on
-that estimate's error. A search measures a true distance only where the bound leaves the vector a
-chance of being among the nearest.
-
-Queries and index are both cut into blocks of bounded size, and each pair of blocks meets in one
-task, so neither side has to fit anywhere as a whole.
+The index is stored in the order of its cells and never moves again: queries are broadcast to it in
+blocks of bounded size. A query looks only at the codes of its nearest cells, and measures a true
+distance only where a code's error bound leaves the vector a chance of being among the nearest.
+How many cells that takes depends on the data, so it is measured rather than assumed.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +17,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.batches import cut_bytes
+from cuadre.llm.batches import cut_bytes, text_bytes
+from cuadre.llm.cells import Cells, Codes, fit_centres, nth_nearest
+from cuadre.operators.joins import union_all
 from cuadre.operators.lineage import stage
-from cuadre.operators.ranking import top_per_group
-
-_ESTIMATES_AT_ONCE = 1 << 20
-
-
-@dataclass(frozen=True)
-class Rotation:
-    """The centre of the vectors of each length, and the seed of their random rotation."""
-
-    centres: dict[int, list[float]]
-    min_bits: int
-    seed: int
+from cuadre.operators.ranking import batch_number, top_per_group, with_running_total
 
-    def apply(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's distance from the centre, and its rotated direction from there."""
-        length = vectors.shape[1]
-        bits = -(-max(length, self.min_bits) // 64) * 64
-        basis, _ = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((bits, length)))
-        offsets = vectors - self.centres[length]
-        radii = np.linalg.norm(offsets, axis=1)
-        return radii, (offsets / np.where(radii > 0, radii, 1)[:, None]) @ basis.T
+_VALUES_AT_ONCE = 1 << 20
+_SAMPLED_PER_CELL = 32
+# The number of cells to probe is measured on about this many queries.
+_CALIBRATION_QUERIES = 200
+_ALL_CELLS = 2**31
+_FOUND = np.dtype([("query", "i8"), ("vec_id", "i8"), ("cell", "i8"), ("distance", "f8")])
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """A stored row per vector: `vec_id, embedding, length, code, radius, alignment`."""
+    """A stored row per vector: `vec_id, embedding, length, cell, code, radius, alignment`."""
 
     rows: DataFrame
-    rotation: Rotation
+    cells: Cells
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -58,143 +45,193 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Rows without an id are left out, as are vectors that are null, empty or zero or have a null or
     non-finite component. An id that is repeated counts once, with its lowest vector.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return (
-        vectors.where(usable)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("length", F.size("embedding"))
-    )
+    lowest = _sound(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return lowest.withColumn("length", F.size("embedding"))
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 7) -> BitIndex:
+def build_index(
+    vectors: DataFrame, min_bits: int = 256, seed: int = 7, sample_values: int = 1 << 22
+) -> BitIndex:
     """Encode every usable row of `(vec_id, embedding)`; other columns are ignored.
 
-    A code has a bit per component, but at least `min_bits`: short vectors are rotated into more
-    dimensions, which narrows the error bound.
+    The cells' centres are fitted on a sample of about `sample_values` vector components. There are
+    about as many cells as vectors in each, as far as the sample can tell them apart. A code has a
+    bit per component, but at least `min_bits`: short vectors are rotated into more dimensions,
+    which narrows the error bound.
     """
-    usable = stage(usable_vectors(vectors))
-    # One number per component is collected, however many vectors there are.
-    means = (
-        usable.select("length", F.posexplode("embedding"))
-        .groupBy("length", "pos")
-        .agg(F.avg("col"))
-        .collect()
-    )
-    centres: dict[int, list[float]] = {}
-    for length, _, mean in sorted(means):
-        centres.setdefault(length, []).append(mean)
-    rotation = Rotation(centres, min_bits, seed)
-    schema = f"{usable.schema.toDDL()}, code binary, radius double, alignment double"
-    return BitIndex(stage(usable.mapInArrow(partial(_encode, rotation), schema)), rotation)
-
-
-def _encode(rotation: Rotation, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for length in batch["length"].unique():
-            rows = batch.filter(pc.equal(batch["length"], length))
-            radii, directions = rotation.apply(_matrix(rows["embedding"]))
-            codes = np.packbits(directions > 0, axis=1)
-            # The cosine between a direction and its code. A vector at the centre has no error.
-            alignments = np.abs(directions).sum(axis=1) / np.sqrt(directions.shape[1])
-            packed = cut_bytes(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
-            yield pa.record_batch(
-                [*rows.columns, packed, radii, np.where(alignments > 0, alignments, 1.0)],
-                [*rows.column_names, "code", "radius", "alignment"],
-            )
+    sample, share = _sample(_sound(vectors), F.size("embedding"), sample_values)
+    centres = {}
+    for _, points in _by_length(sample):
+        count = min(math.sqrt(len(points) / share), len(points) / _SAMPLED_PER_CELL)
+        centres[points.shape[1]] = fit_centres(points, math.ceil(count))
+    cells = Cells(centres, min_bits, seed)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in (group for batch in batches for group in _by_length(batch)):
+            numbers, (bits, *scalars) = cells.encode(points)
+            packed = cut_bytes(bits.ravel(), np.arange(len(rows) + 1) * bits.shape[1])
+            names = [*rows.column_names, "cell", "code", "radius", "alignment"]
+            yield pa.record_batch([*rows.columns, numbers, packed, *scalars], names)
+
+    usable, order = usable_vectors(vectors), ["length", "cell", "vec_id"]
+    schema = f"{usable.schema.toDDL()}, cell long, code binary, radius double, alignment double"
+    encoded = usable.mapInArrow(encode, schema).repartitionByRange(*order)
+    return BitIndex(stage(encoded.sortWithinPartitions(*order)), cells)
 
 
 def nearest_neighbours(
     index: BitIndex,
     queries: DataFrame,
     count: int = 10,
+    recall: float = 0.99,
     confidence: float = 3.0,
-    shard_values: int = 1 << 21,
     block_values: int = 1 << 21,
 ) -> DataFrame:
     """`(query_id, rank, vec_id, distance)` for the `count` nearest vectors of each usable query.
 
-    Distances are Euclidean and exact in double precision; ties go to the smaller vec_id. A query
-    is compared with all vectors of its own length but for the one with its own id, and gets them
+    Distances are Euclidean and exact in double precision; ties go to the smaller vec_id. A query's
+    candidates are the vectors of its own length but for the one with its own id, and it gets them
     all if they are fewer than `count`. Without queries or vectors the result is empty.
 
-    `confidence` is the width of the error bound in standard deviations: a true neighbour is missed
-    only if its estimate is off by more. A task holds an index shard of about `shard_values` vector
-    components and a block of queries of about `block_values`.
+    Queries probe the number of cells that `cells_to_probe` finds for `recall`. Within those, a
+    true neighbour is missed only if its estimate is off by more than `confidence` standard
+    deviations. Each block of about `block_values` query components takes a pass over the index.
     """
     queries = stage(usable_vectors(queries))
-    shards, blocks = _parts(index.rows, shard_values), _parts(queries, block_values)
-    meeting = ["length", "shard", "block"]
-    asking = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-    asked = index.rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    rotation = index.rotation
+    probes = cells_to_probe(index, queries, count, recall, confidence)
+
+    def search(asking: DataFrame, probes: int) -> DataFrame:
+        numbered = with_running_total(asking, [], ["vec_id"], F.col("length"), "block")
+        blocks = stage(numbered.withColumn("block", batch_number("block", block_values)))
+        last = blocks.agg(F.max("block")).first()[0] or 1
+        tables = (blocks.where(F.col("block") == n).toArrow() for n in range(1, last + 1))
+        return union_all(stage(_search(index, t, probes, count, confidence)) for t in tables)
+
+    found = search(queries, probes)
+    # Where its near cells hold too few vectors, a query is put to all cells.
+    filled = found.where(F.col("rank") == count).select("query_id")
+    unfilled = stage(queries.join(filled.toDF("vec_id"), "vec_id", "left_anti"))
+    if not unfilled.isEmpty():
+        found = found.join(filled, "query_id", "left_semi").union(search(unfilled, _ALL_CELLS))
+    return found.select("query_id", "rank", "vec_id", "distance")
+
+
+def cells_to_probe(
+    index: BitIndex, queries: DataFrame, count: int, recall: float, confidence: float = 3.0
+) -> int:
+    """How many of its nearest cells a query has to probe to meet `recall` of its neighbours.
+
+    This is measured on a bounded sample of the queries, which are put to all cells of the index.
+    """
+    sample, _ = _sample(_sound(queries), F.lit(1), _CALIBRATION_QUERIES)
+    vectors = dict(zip(sample["vec_id"].to_pylist(), sample["embedding"].to_pylist()))
+    ranks = []
+    for row in _search(index, sample, _ALL_CELLS, count, confidence).collect():
+        query = vectors[row.query_id]
+        distances = np.square(index.cells.centres_of(len(query)) - query).sum(axis=1)
+        ranks.append(1 + np.count_nonzero(distances < distances[row.cell]))
+    return int(np.quantile(ranks, recall, method="higher")) if ranks else _ALL_CELLS
+
+
+def _search(
+    index: BitIndex, queries: pa.Table, probes: int, count: int, confidence: float
+) -> DataFrame:
+    """`(query_id, vec_id, cell, distance, rank)` for one block of queries."""
+    cells, block = index.cells, {}
+    for rows, points in _by_length(queries):
+        centres = cells.centres_of(points.shape[1])
+        horizons = np.square(points - centres[nth_nearest(points, centres, probes)]).sum(axis=1)
+        block[points.shape[1]] = (np.array(rows["vec_id"]), points, horizons * (1 + 1e-9))
+    shared = index.rows.sparkSession.sparkContext.broadcast(block)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(block) and len(shard):
-            found += _search_shard(block, shard, rotation, count, confidence)
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = {length: _Search(*asked, count) for length, asked in shared.value.items()}
+        for length, cell, rows in (run for batch in batches for run in _cell_runs(batch)):
+            if length in searches:
+                searches[length].probe(cells, cell, rows, confidence)
+        yield from (search.results() for search in searches.values())
 
-    per_shard = (
-        asking.groupBy(*meeting)
-        .cogroup(asked.groupBy(*meeting))
-        .applyInArrow(search, "query_id long, vec_id long, distance double")
-    )
-    nearest = top_per_group(per_shard, ["query_id"], ["distance", "vec_id"], count, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "distance")
+    found = index.rows.mapInArrow(search, "query_id long, vec_id long, cell long, distance double")
+    return top_per_group(found, ["query_id"], ["distance", "vec_id"], count, "rank")
 
 
-def _parts(vectors: DataFrame, values_per_part: int) -> int:
-    return -(-(vectors.agg(F.sum("length")).first()[0] or 1) // values_per_part)
+class _Search:
+    """The nearest vectors that a task has met for some queries of one length.
 
+    A query probes the cells whose centre is within its horizon, a squared distance.
+    """
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    def __init__(self, ids: np.ndarray, points: np.ndarray, horizons: np.ndarray, count: int):
+        self._ids, self._points, self._horizons = ids, points, horizons
+        self._best = np.zeros((len(ids), count), _FOUND)
+        self._best["query"], self._best["distance"] = -1, np.inf
+
+    def probe(self, cells: Cells, cell: int, rows: pa.RecordBatch, confidence: float) -> None:
+        """Put the queries that are near enough to some rows of one cell."""
+        offsets = self._points - cells.centres_of(self._points.shape[1])[cell]
+        near = np.flatnonzero(~(np.square(offsets).sum(axis=1) > self._horizons))
+        bits = np.frombuffer(text_bytes(rows["code"])[0], np.uint8).reshape(len(rows), -1)
+        codes = Codes(bits, rows["radius"].to_numpy(), rows["alignment"].to_numpy())
+        for some in np.array_split(near, len(near) * len(rows) // _VALUES_AT_ONCE + 1):
+            lower = cells.lower_bounds(offsets[some], codes, confidence)
+            # The lowest bounds go first, to narrow the reach. A query's own row may be among them.
+            place = min(self._best.shape[1], len(rows) - 1)
+            promising = lower <= np.partition(lower, place, axis=1)[:, [place]]
+            for turn in (promising, ~promising):
+                reach = self._best["distance"][some, -1:] ** 2
+                asking, asked = np.nonzero(turn & ~(lower > reach))
+                self._measure(some[asking], asked, rows, cell)
+
+    def _measure(self, queries: np.ndarray, places: np.ndarray, rows: pa.RecordBatch, cell: int):
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        pairs = np.flatnonzero(ids[places] != self._ids[queries])
+        for some in np.array_split(pairs, len(pairs) * vectors.shape[1] // _VALUES_AT_ONCE + 1):
+            found = np.empty(len(some), _FOUND)
+            found["query"], found["vec_id"], found["cell"] = queries[some], ids[places[some]], cell
+            gaps = vectors[places[some]] - self._points[queries[some]]
+            found["distance"] = np.sqrt(np.square(gaps).sum(axis=1))
+            self._keep_nearest(found)
+
+    def _keep_nearest(self, found: np.ndarray) -> None:
+        earlier = self._best[np.unique(found["query"])].ravel()
+        found = np.concatenate([earlier[earlier["query"] >= 0], found])
+        found = found[np.lexsort((found["vec_id"], found["distance"], found["query"]))]
+        ranks = np.arange(len(found)) - np.searchsorted(found["query"], found["query"])
+        kept = ranks < self._best.shape[1]
+        self._best[found["query"][kept], ranks[kept]] = found[kept]
+
+    def results(self) -> pa.RecordBatch:
+        best = self._best[self._best["query"] >= 0]
+        columns = {name: np.ascontiguousarray(best[name]) for name in _FOUND.names[1:]}
+        return pa.record_batch({"query_id": self._ids[best["query"]]} | columns)
+
+
+def _sound(vectors: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _sample(vectors: DataFrame, size: Column, budget: int) -> tuple[pa.Table, float]:
+    """Rows whose sizes add up to about `budget`, in a random order, and their share of all rows."""
+    total, draw = vectors.agg(F.sum(size)).first()[0] or 1, F.xxhash64("vec_id")
+    rows = vectors.withColumn("draw", draw).where(F.pmod(draw, F.lit(total)) < budget)
+    return rows.toArrow().sort_by("draw"), min(budget / total, 1)
 
 
-def _search_shard(
-    block: pa.Table, shard: pa.Table, rotation: Rotation, count: int, confidence: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each query's nearest vectors in one shard.
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows with vectors of each length, and those vectors."""
+    lengths = pc.list_value_length(rows["embedding"])
+    for length in lengths.unique():
+        those = rows.filter(pc.equal(lengths, length))
+        yield those, _matrix(those["embedding"])
 
-    The vectors with the lowest bounds are measured first. The farthest of them sets the distance
-    that another vector's lower bound must not exceed for it to be measured too.
-    """
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    queries = _matrix(block["embedding"])
-    bounds = _lower_bounds(queries, shard, rotation, confidence)
-    for query_id, query, lower in zip(block["vec_id"].to_numpy(), queries, bounds):
-        # One more than asked for, since the query's own row may be among them.
-        promising = np.argpartition(lower, min(count, len(ids) - 1))[: count + 1]
-        reach = np.square(vectors[promising] - query).sum(axis=1).max()
-        chosen = np.union1d(promising, np.flatnonzero(~(lower > reach)))
-        chosen = chosen[ids[chosen] != query_id]
-        distances = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
-        best = np.lexsort((ids[chosen], distances))[:count]
-        yield np.full(len(best), query_id), ids[chosen[best]], distances[best]
-
-
-def _lower_bounds(
-    queries: np.ndarray, shard: pa.Table, rotation: Rotation, confidence: float
-) -> Iterator[np.ndarray]:
-    """For each query, a likely lower bound on its squared distance to each vector of the shard."""
-    codes = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8).reshape(len(shard), -1)
-    radii, alignments = shard["radius"].to_numpy(), shard["alignment"].to_numpy()
-    bits = 8 * codes.shape[1]
-    signs = np.where(np.unpackbits(codes, axis=1), np.float32(1), np.float32(-1))
-    errors = confidence * np.sqrt(np.maximum(alignments**-2 - 1, 1e-9) / (bits - 1))
-    query_radii, directions = rotation.apply(queries)
-    step = max(1, _ESTIMATES_AT_ONCE // len(shard))
-    for start in range(0, len(queries), step):
-        products = directions[start : start + step].astype(np.float32) @ signs.T
-        cosines = products / (np.sqrt(bits) * alignments) + errors
-        own = query_radii[start : start + step, None]
-        yield from own**2 + radii**2 - 2 * own * radii * cosines
+
+def _cell_runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    lengths, cells = batch["length"].to_numpy(), batch["cell"].to_numpy()
+    starts = np.flatnonzero(np.diff(lengths, prepend=-1) | np.diff(cells, prepend=-1))
+    for start, end in pairwise([*starts, len(batch)]):
+        yield lengths[start], cells[start], batch[start:end]
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

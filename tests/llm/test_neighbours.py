@@ -1,9 +1,11 @@
 """The search over one-bit codes, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cuadre.llm.neighbours import _lower_bounds, build_index, nearest_neighbours
+from cuadre.llm.cells import Cells
+from cuadre.llm.neighbours import build_index, cells_to_probe, nearest_neighbours
 from cuadre.llm.queries import nearest_embeddings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -45,15 +47,35 @@ def test_recall_over_many_blocks_with_clusters_and_a_common_vector(spark):
     points[::3] = points[0]
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
     queries = vectors.where("vec_id % 50 = 0")
-    found = nearest_neighbours(build_index(vectors), queries, shard_values=20_000, block_values=600)
+    found = nearest_neighbours(build_index(vectors), queries, block_values=600)
     assert recall(found.collect(), brute_force(vectors.collect(), lambda i: i % 50 == 0)) >= 0.99
 
 
-def test_the_bounds_hold_and_rule_most_vectors_out(spark):
-    points = np.random.default_rng(2).normal(size=(4000, 64))
-    index = build_index(spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA))
-    shard = index.rows.toArrow().sort_by("vec_id")
-    lower = np.array(list(_lower_bounds(points[:20], shard, index.rotation, confidence=3.0)))
+def test_on_clustered_vectors_the_work_grows_far_less_than_the_square(spark):
+    estimates = []
+    for size in (4000, 20_000):
+        draw = np.random.default_rng(3)
+        points = draw.normal(size=(size, 4)) @ draw.normal(size=(4, 24))
+        table = pa.table({"vec_id": np.arange(size), "embedding": list(points)})
+        vectors = spark.createDataFrame(table)
+        index, queries = build_index(vectors), vectors.where("vec_id % 50 = 0")
+        share = cells_to_probe(index, queries, 10, 0.99) / len(index.cells.centres[24])
+        estimates.append(share * size * size / 50)
+    assert share < 0.1 and estimates[1] < 15 * estimates[0]
+    found = nearest_neighbours(index, queries).collect()
+    assert recall(found, brute_force(vectors.collect(), lambda i: i % 50 == 0)) >= 0.98
+
+
+def test_a_query_whose_near_cells_are_too_small_still_gets_all_its_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(300, 8))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), 150, recall=0.01)
+    assert recall(found.collect(), brute_force(vectors.collect(), lambda i: i == 0, 150)) > 0.99
+
+
+def test_the_bounds_hold_and_rule_most_vectors_out():
+    points, one_cell = np.random.default_rng(2).normal(size=(4000, 64)), Cells({}, 256, seed=7)
+    lower = one_cell.lower_bounds(points[:20], one_cell.encode(points)[1], confidence=3.0)
     exact = ((points[:20, None] - points) ** 2).sum(axis=2)
     assert (lower <= exact).mean() > 0.995
     assert (lower <= np.sort(exact, axis=1)[:, [10]]).mean() < 0.1
