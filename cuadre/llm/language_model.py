@@ -6,9 +6,14 @@
 3. A shard adds up the counts and sends every block the totals of the n-grams it named.
 4. From them the block builds its part of the backoff automaton, and runs its stream through it.
 
+Where there are more shards than a block may write to, requests pass through levels of relays. Each
+merges those of a few senders for one range of hashes, and cuts that range finer. So the number of
+requests grows in proportion to the corpus, and nobody hears from all blocks.
+
 Words and n-grams are told apart by 63 bits of a hash.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -44,8 +49,8 @@ _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, words binary, stream binary,"
     " n_tokens long, train_tokens long"
 )
-_REQUESTS = f"block long, shard long, first_key long, gaps {RUN}, counts {RUN}"
-_REPLIES = f"block long, shard long, totals {RUN}, known_words long"
+_REQUESTS = f"sender long, shard long, first_key long, gaps {RUN}, counts {RUN}"
+_REPLIES = f"sender long, shard long, totals {RUN}, known_words long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -58,6 +63,7 @@ def score_with_corpus_model(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 8 * MEGABYTE,
     ngrams_per_shard: int = 2_000_000,
+    max_fan_out: int = 16_384,
 ) -> DataFrame:
     """Learn from the rows of `(doc_id, text, held_out)` that are not held out, and score all rows.
 
@@ -71,10 +77,11 @@ def score_with_corpus_model(
 
     Repeated rows are learnt from and scored each time, and ids may be null. With nothing to learn
     from, both scores are 0. Other columns are ignored, and an empty table gives an empty result.
-    `block_bytes` and `ngrams_per_shard` bound a task's memory and do not affect the scores.
+    `block_bytes` and `ngrams_per_shard` bound a task's memory, and `max_fan_out` the requests of
+    one block or relay. They do not affect the scores.
     """
-    if order < 1:
-        raise ValueError("the order of an n-gram model is at least 1")
+    if order < 1 or max_fan_out < 2:
+        raise ValueError("the order of an n-gram model is at least 1, and the fan-out at least 2")
     held_out = F.coalesce("held_out", F.lit(False)).alias("held_out")
     blocks = stage(
         docs.select(F.col("doc_id").cast("long"), held_out, "text")
@@ -83,15 +90,41 @@ def score_with_corpus_model(
     )
     tokens, train_tokens = _sums(blocks, "n_tokens", "train_tokens")
     shards = 1 + order * tokens // ngrams_per_shard
-    requests = blocks.mapInArrow(partial(_request_counts, order=order, shards=shards), _REQUESTS)
-    replies = stage(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES))
+    depth = max(1, math.ceil(math.log(shards, max_fan_out)))
+    fan_out = math.ceil(shards ** (1 / depth))
+    requests = blocks.mapInArrow(partial(_request_counts, order=order, shards=fan_out), _REQUESTS)
+    replies = _answer(requests, fan_out, fan_out, relays=fan_out ** (depth - 1))
     (known_words,) = _sums(replies, "known_words")
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         (row,) = block.to_pylist()
         return _score_block(row, totals, order, smoothing, train_tokens, known_words)
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(score, _SCORES)
+
+
+def _answer(requests: DataFrame, shards: int, fan_out: int, relays: int) -> DataFrame:
+    """The stored replies to requests for `shards` ranges, each shared among so many `relays`."""
+    if relays == 1:
+        return stage(requests.groupBy("shard").applyInArrow(_add_up, _REPLIES))
+
+    def forward(received: pa.Table) -> pa.Table:
+        keys, counts, *_ = _merged(received)
+        onward = _requests_of(received["relay"][0].as_py(), keys, counts, shards * fan_out)
+        return pa.Table.from_batches([onward])
+
+    def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        *_, numbers, bounds = _merged(received)
+        totals, _ = unpack_runs(replies.sort_by("shard")["totals"])
+        known_words = pc.sum(replies["known_words"]).as_py()
+        return _replies_to(received, pack_runs(totals[numbers], bounds), known_words)
+
+    relay = F.pmod(F.xxhash64("sender"), F.lit(relays))
+    by_relay = stage(requests.withColumn("relay", relay)).groupBy("shard", "relay")
+    onward = by_relay.applyInArrow(forward, _REQUESTS)
+    replies = _answer(onward, shards * fan_out, fan_out, relays // fan_out)
+    back = replies.withColumn("wider", F.expr(f"shard DIV {fan_out}")).groupBy("wider", "sender")
+    return stage(by_relay.cogroup(back).applyInArrow(hand_back, _REPLIES))
 
 
 def _sums(rows: DataFrame, *columns: str) -> list[int]:
@@ -135,45 +168,54 @@ def _open_block(block: dict, order: int) -> tuple[np.ndarray, list[Ngrams], np.n
 def _request_counts(
     batches: Iterator[pa.RecordBatch], order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut each block's sorted keys into the ranges that the shards own."""
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
         block = row.as_py()
         _, levels, keys = _open_block(block, order)
-        ascending = np.argsort(keys)
-        keys, counts = keys[ascending], np.concatenate([level.count for level in levels])[ascending]
-        owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        gaps, bounds = np.diff(keys, prepend=keys[0]), np.append(starts, len(keys))
-        gaps[starts] = 0
-        yield pa.record_batch(
-            {
-                "block": np.full(len(starts), block["block"]),
-                "shard": owners[starts],
-                "first_key": keys[starts].view(np.int64),
-                "gaps": pack_runs(gaps, bounds, _GAP_BYTES),
-                "counts": pack_runs(counts, bounds),
-            }
-        )
+        ascending, counts = np.argsort(keys), np.concatenate([level.count for level in levels])
+        yield _requests_of(block["block"], keys[ascending], counts[ascending], shards)
 
 
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer the requests to one shard. Its first reply also says how many words it knows."""
+def _requests_of(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Cut sorted keys, with their counts, into the ranges that the shards own."""
+    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    gaps, bounds = np.diff(keys, prepend=keys[0]), np.append(starts, len(keys))
+    gaps[starts] = 0
+    return pa.record_batch(
+        {
+            "sender": np.full(len(starts), sender),
+            "shard": owners[starts],
+            "first_key": keys[starts].view(np.int64),
+            "gaps": pack_runs(gaps, bounds, _GAP_BYTES),
+            "counts": pack_runs(counts, bounds),
+        }
+    )
+
+
+def _merged(requests: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct keys, their summed counts, those that each request names, and its bounds."""
     gaps, bounds = unpack_runs(requests["gaps"], _GAP_BYTES)
     keys = np.cumsum(gaps)
     shifts = requests["first_key"].to_numpy().view(np.uint64) - keys[bounds[:-1]]
     keys, numbers = np.unique(keys + np.repeat(shifts, np.diff(bounds)), return_inverse=True)
-    totals = np.zeros(len(keys), np.uint64)
-    np.add.at(totals, numbers, unpack_runs(requests["counts"])[0])
-    known_words = np.zeros(len(requests), np.int64)
-    known_words[0] = np.count_nonzero(totals[keys & _IS_WORD != 0])
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": pack_runs(totals[numbers], bounds),
-            "known_words": known_words,
-        }
-    )
+    counts = np.zeros(len(keys), np.uint64)
+    np.add.at(counts, numbers, unpack_runs(requests["counts"])[0])
+    return keys, counts, numbers, bounds
+
+
+def _add_up(requests: pa.Table) -> pa.Table:
+    """Answer the requests to one shard."""
+    keys, totals, numbers, bounds = _merged(requests)
+    known_words = np.count_nonzero(totals[keys & _IS_WORD != 0])
+    return _replies_to(requests, pack_runs(totals[numbers], bounds), known_words)
+
+
+def _replies_to(requests: pa.Table, totals: pa.StructArray, known_words: int) -> pa.Table:
+    """A reply per request. The first also carries a number of words that were seen in training."""
+    carried = np.zeros(len(requests), np.int64)
+    carried[0] = known_words
+    answers = {"totals": totals, "known_words": carried}
+    return pa.table({"sender": requests["sender"], "shard": requests["shard"]} | answers)
 
 
 def _score_block(

@@ -75,6 +75,14 @@ def test_odd_rows_over_many_blocks_and_shards(spark, order):
     assert_scores(found.collect(), rows, order)
 
 
+@pytest.mark.parametrize("max_fan_out", [3, 6])
+def test_relays_change_no_score(spark, max_fan_out):
+    rows = ODD_ROWS + [(n, prose(n % 25, 5 + n)) for n in range(80)]
+    docs = documents(spark, rows).withColumn("held_out", in_fold(2, 7))
+    found = score_with_corpus_model(docs, 2, Smoothing(), 2_000, 9_000, max_fan_out)
+    assert_scores(found.collect(), rows, 2)
+
+
 @pytest.mark.parametrize("context", [(None,), (None, "a"), ("a", "b"), ("b", "b"), ("a", "new")])
 def test_the_probabilities_after_a_context_add_up_to_one(context):
     model = PlainModel(["a b a c", "a b", "", "c c a b"], order=3)
