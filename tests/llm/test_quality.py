@@ -1,19 +1,81 @@
-"""The quality classifier: held-out accuracy, what it may learn from, and odd rows."""
+"""The quality classifier: a plain FTRL loop, held-out accuracy, what it learns from, odd rows."""
+
+import math
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cuadre.llm.quality import Training, keep_good_documents, train_classifier, with_quality_score
 from cuadre.llm.queries import quality_scores
 from cuadre.llm.tables import in_fold, read_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_texts, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 QUICK = Training(passes=2, hash_bits=14)
 
 
+def mix(prefix, word):
+    mixed = (prefix * 0x9E3779B97F4A7C15 + word) % 2**64
+    mixed = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 % 2**64
+    return mixed ^ mixed >> 32
+
+
+def plain_features(text, size):
+    """The value of each slot, from the words, their shapes and the pairs of both, one at a time."""
+
+    def look(byte):
+        kinds = [byte >= b"\x80" or byte.islower(), byte.isupper(), byte.isdigit(), True]
+        return kinds.index(True)
+
+    words = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+", (text or "").encode())
+    shapes = [
+        1 + 4 * look(word[:1]) + look(word[-1:]) + 16 * (word == before)
+        for before, word in zip([None, *words], words)
+    ]
+    counts = Counter()
+    for hashes in (list(map(xxhash.xxh3_64_intdigest, words)), list(map(mix, shapes, shapes))):
+        grams = [*hashes, *(mix(*pair) for pair in pairwise(hashes))]
+        counts.update(max(gram % size, 1) for gram in grams)
+    total = counts.total() + 1
+    return {0: 1.0} | {slot: math.sqrt(count / total) for slot, count in counts.items()}
+
+
+def test_weights_and_scores_equal_a_plain_loop(spark, small_sample_dir):
+    how, size = Training(hash_bits=12, shards=1, passes=2), 1 << 12
+    docs, labels = (read_table(spark, small_sample_dir, name) for name in ("documents", "labels"))
+    sums, squares = [0.0] * size, [0.0] * size
+
+    def weight(slot):
+        shrunk = math.copysign(max(abs(sums[slot]) - how.l1, 0), sums[slot])
+        return -shrunk / ((how.beta + math.sqrt(squares[slot])) / how.alpha + how.l2)
+
+    def predict(features):
+        return 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features.items())))
+
+    examples = docs.join(labels, "doc_id").orderBy(F.xxhash64("doc_id", "text")).collect()
+    for row in examples * how.passes:
+        features = plain_features(row.text, size)
+        error = predict(features) - row.quality
+        for slot, value in features.items():
+            gradient = error * value
+            step = math.sqrt(squares[slot] + gradient**2) - math.sqrt(squares[slot])
+            sums[slot] += gradient - weight(slot) * step / how.alpha
+            squares[slot] += gradient**2
+
+    model = train_classifier(docs, labels, how)
+    assert model.weights.tolist() == pytest.approx(list(map(weight, range(size))), abs=1e-4)
+    scores = dict(with_quality_score(docs, model).select("doc_id", "score").collect())
+    texts = sample_texts(spark, small_sample_dir)
+    expected = {doc_id: predict(plain_features(text, size)) for doc_id, text in texts}
+    assert scores == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def sample_scores(spark, sample_dir):
     return quality_scores(spark, sample_dir).collect()

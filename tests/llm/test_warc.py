@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,29 @@ def test_all_pages_come_back_from_an_index_of_several_shards(spark, out_dir):
     assert_same_rows(fetch_pages(pages, out_dir), PAGES)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_random_pages_equal_a_plain_grouping_and_a_linear_scan(spark, out_dir):
+    draw = random.Random(6)
+
+    def url():
+        return f"https://{draw.choice(['', 'a.'])}s{draw.randrange(9)}.org/{draw.randrange(25)}"
+
+    texts = [None, "", *(prose(n, n % 9) for n in range(60))]
+    pages = [(page_id, url(), draw.choice(texts)) for page_id in draw.sample(range(9999), 500)]
+    write_archive(
+        spark.createDataFrame(pages, SCHEMA), out_dir, min_revisit_bytes=12, lines_per_block=4
+    )
+    asked, expected = {url() for _ in range(200)}, []
+    for page_id, page_url, html in pages:
+        size = len((html or "").encode())
+        original = max(other for other, _, same in pages if same == html)
+        is_revisit = size >= 12 and original > page_id
+        if page_url in asked:
+            expected.append((page_id, size, original if is_revisit else None))
+    found = read_records(urls(spark, *asked), out_dir)
+    assert_same_rows(found.select("page_id", "payload_bytes", "refers_to"), expected)
+
+
 def test_the_files_are_plain_compressed_warc(archive):
     files = list(Path(archive).glob("*.warc.gz"))
     content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
