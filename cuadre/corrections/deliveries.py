@@ -11,6 +11,11 @@ from cuadre.operators.ranking import first_per_key
 from cuadre.settings import Settings
 
 
+def is_undelivered(settings: Settings) -> Column:
+    """The line orders goods of which none were delivered."""
+    return is_goods(settings) & (F.col("product_uom_qty") > 0) & (F.col("qty_delivered") == 0)
+
+
 def undelivered_orders(orders: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Closed orders of the period with undelivered goods that no return or transfer explains."""
 
@@ -24,8 +29,7 @@ def undelivered_orders(orders: DataFrame, lines: DataFrame, settings: Settings)
         & ~F.coalesce(F.exists("pickings", explains), F.lit(False))
     )
     undelivered = (
-        lines.where(is_goods(settings) & (F.col("product_uom_qty") > 0))
-        .where(F.col("qty_delivered") == 0)
+        lines.where(is_undelivered(settings))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("undelivered_lines"),

@@ -5,12 +5,15 @@ orders the lowest name wins, and that is settled before the documents are joined
 folio never multiplies rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import in_period
 from cuadre.functions.text import contains_ci
 from cuadre.operators.joins import keep_keys, lookup
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import first_per_key, oldest_keys
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
@@ -83,6 +86,13 @@ def bridge_worklist(books: Books, settings: Settings) -> DataFrame:
     return _work(issued_in_period(books, settings), route, settings)
 
 
+def shared_worklist(
+    books: Books, settings: Settings, worklist: Callable[[Books, Settings], DataFrame]
+) -> DataFrame:
+    """One of the work lists above, stored once for all steps of a run."""
+    return books.once((worklist, settings), lambda whole: stage(worklist(whole, settings)))
+
+
 def issued_in_period(books: Books, settings: Settings) -> DataFrame:
     """The fiscal documents that the period's invoicing may use."""
     return books["fiscal_docs"].where(in_period("issued_at", settings.period))

@@ -23,7 +23,12 @@ from cuadre.invoicing.eligibility import orders_to_screen, screen_orders, sweepa
 from cuadre.invoicing.fiscal_invoices import post_fiscal_invoices
 from cuadre.invoicing.global_invoices import draft_global_invoices
 from cuadre.invoicing.pairing import pair_by_ordinal, pair_whole_orders, product_items, unit_items
-from cuadre.invoicing.routes import bridge_worklist, per_unit_worklist, reinvoice_worklist
+from cuadre.invoicing.routes import (
+    bridge_worklist,
+    per_unit_worklist,
+    reinvoice_worklist,
+    shared_worklist,
+)
 from cuadre.ledger.billed import billed_lines
 from cuadre.ledger.documents import record_documents
 from cuadre.ledger.e_invoices import ATTACHMENTS, attachment_rows
@@ -64,7 +69,7 @@ def plan_reinvoice(books: Books, settings: Settings, check_ledger: bool = False)
 
     With `check_ledger`, only the units that no invoice bills yet.
     """
-    worklist = stage(reinvoice_worklist(books, settings))
+    worklist = shared_worklist(books, settings, reinvoice_worklist)
     units = partial(unit_items, billed=billed_lines(books) if check_ledger else None)
     books = books.of_orders(worklist)
     pairs = pair_by_ordinal(
@@ -77,7 +82,7 @@ def plan_per_order(
     books: Books, settings: Settings, check_ledger: bool = False, check_uuids: bool = False
 ) -> Changes:
     """Invoice whole orders against the documents that the folio bridge leads to."""
-    worklist = _shared_bridge_worklist(books, settings)
+    worklist = shared_worklist(books, settings, bridge_worklist)
     books = books.of_orders(worklist)
     pairs = pair_whole_orders(books, settings, worklist, check_ledger, check_uuids)
     return _invoice(books, settings, pairs, ["order_id"], F.col("product_qty"))
@@ -87,7 +92,7 @@ def plan_per_sku(
     books: Books, settings: Settings, min_documents: int = 1, check_ledger: bool = False
 ) -> Changes:
     """Invoice product by product the bridged orders that have at least `min_documents`."""
-    worklist = _shared_bridge_worklist(books, settings)
+    worklist = shared_worklist(books, settings, bridge_worklist)
     if min_documents > 1:
         enough = worklist.groupBy("order_name").count().where(F.col("count") >= min_documents)
         worklist = stage(keep_keys(worklist, enough, "order_name"))
@@ -96,10 +101,6 @@ def plan_per_sku(
     return _invoice(books, settings, pairs, ["order_id", "product_id"], F.col("product_qty"))
 
 
-def _shared_bridge_worklist(books: Books, settings: Settings) -> DataFrame:
-    return books.once(("bridge", settings), lambda whole: stage(bridge_worklist(whole, settings)))
-
-
 def _invoice(
     books: Books,
     settings: Settings,

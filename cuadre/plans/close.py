@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.joins import union_all
 from cuadre.plans import billing, correcting, crediting
+from cuadre.plans.open_orders import on_open_orders
 from cuadre.plans.steps import resume_step
 from cuadre.refunds.rules import ALL_RULES
 from cuadre.settings import DEFAULTS, Settings
@@ -58,7 +59,7 @@ def month_end_close(
     books.check_schemas(list(SOURCE_TABLES))
     outcomes = []
     for step_no, (job, plan, options) in enumerate(CLOSE_STEPS, start=1):
-        report = resume_step(books, job, settings, plan, **options)
+        report = resume_step(books, job, settings, on_open_orders(plan), **options)
         outcomes.append(
             report.select(F.lit(step_no).alias("step_no"), F.lit(job).alias("step"), "outcome")
         )

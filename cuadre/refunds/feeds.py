@@ -205,13 +205,18 @@ def _settlement_refunds(books: Books, period: Period) -> DataFrame:
     )
 
 
-def refunded_order_ids(books: Books) -> DataFrame:
-    """The `id`, perhaps twice, of every order that either feed has ever refunded anything on."""
-    paid_back = refunded_payments(books["payments"]).select("order_id")
-    settled = refunded_settlements(books).select("order_id")
+def refunded_keys(books: Books, period: Period | None = None) -> DataFrame:
+    """Every `(level, refund_key)`, perhaps often, that either feed has refunded anything on."""
+    paid_back = refunded_payments(books["payments"], period).select("order_id")
+    settled = refunded_settlements(books, period).select("order_id")
     packs = keep_keys(books["market_orders"], paid_back, "order_id").select("pack_id")
-    keys = union_all(
+    return union_all(
         ids.toDF("refund_key").withColumn("level", F.lit(level))
         for level, ids in [("order", paid_back), ("order", settled), ("pack", packs)]
     )
-    return keep_keys(with_refund_keys(books["sale_orders"]), keys, REFUND_GROUP).select("id")
+
+
+def refunded_order_ids(books: Books) -> DataFrame:
+    """The `id`, perhaps twice, of every order that either feed has ever refunded anything on."""
+    keyed = with_refund_keys(books["sale_orders"])
+    return keep_keys(keyed, refunded_keys(books), REFUND_GROUP).select("id")

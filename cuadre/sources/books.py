@@ -56,6 +56,8 @@ class Books:
         self._provenance: dict[str, str] = {}
         self._given: dict[str, DataFrame] = {}
         self._stand_ins: dict[str, DataFrame] = {}
+        # Extracts that are read in place of whole tables. Unlike stand-ins, they get later updates.
+        self._extracts: dict[str, DataFrame] = {}
         self._remembered: dict[Hashable, object] = {}
         self._committed: dict[str, list[str]] = {}
         if out_dir is not None:
@@ -90,16 +92,19 @@ class Books:
             raise KeyError(f"the books hold no table {table!r}")
         if table in self._stand_ins:
             return self._stand_ins[table]
+        if table in self._extracts:
+            return self._updated(table, self._extracts[table])
         return self.read_ranges(table, None)
 
     def read_ranges(self, table: str, ranges: IdRanges | None) -> DataFrame:
         """The table's current rows in some ranges of ids; with None, all of them."""
-        rows = self._stored(table, ranges)
-        if _updates_of(table) in self:
-            # Seeing that the ids are distinct, Spark drops the join if no updated column is read.
-            updates = self._stored(_updates_of(table), ranges).dropDuplicates(["id"])
-            rows = apply_changes(rows, updates)
-        return rows
+        return self._updated(table, self._stored(table, ranges))
+
+    def _updated(self, table: str, rows: DataFrame) -> DataFrame:
+        if _updates_of(table) not in self:
+            return rows
+        # Seeing that the ids are distinct, Spark drops the join if no updated column is read.
+        return apply_changes(rows, self._stored(_updates_of(table)).dropDuplicates(["id"]))
 
     def _stored(self, table: str, ranges: IdRanges | None = None) -> DataFrame:
         pieces = self.pieces(table, ranges)
@@ -145,7 +150,8 @@ class Books:
         """
         line_table, key = LINES_OF[table]
         base = next((layer for layer in self._layers if layer.was_replaced(line_table)), None)
-        if line_table in self._stand_ins or not (base and base.is_bucketed(line_table)):
+        is_whole = line_table not in self._stand_ins | self._extracts
+        if not (is_whole and base and base.is_bucketed(line_table)):
             return combine(self[table], self[line_table])
         headers, (bucketed, *outside) = self[table], self.pieces(line_table)
         loose = stage(union_all(outside).select(F.col(key).alias("loose_id")).distinct())
@@ -196,9 +202,22 @@ class Books:
         names = order_names.selectExpr("order_name AS name").distinct()
         headers = self["sale_orders"].drop("note", "pickings")
         orders = stage(headers.join(names, "name", "left_semi"))
+        return self._with_stand_ins({"sale_orders": orders, "order_lines": self._lines_of(orders)})
+
+    def narrowed_to(self, orders: DataFrame) -> "Books":
+        """The same books for several steps to read, with only these stored orders and their lines.
+
+        The orders get the links that the steps add, and their lines are stored anew when needed.
+        """
+        version = ("lines", id(orders), *self._parts(["order_lines"]))
+        lines = self.once(version, lambda whole: whole._lines_of(orders))
+        view = copy(self)
+        view._extracts = {"sale_orders": orders, "order_lines": lines}
+        return view
+
+    def _lines_of(self, orders: DataFrame) -> DataFrame:
         ids = orders.selectExpr("id AS order_id")
-        lines = stage(self["order_lines"].join(ids, "order_id", "left_semi"))
-        return self._with_stand_ins({"sale_orders": orders, "order_lines": lines})
+        return stage(self["order_lines"].join(ids, "order_id", "left_semi"))
 
     def with_inputs(self, **tables: DataFrame) -> "Books":
         """The same books and output folder, in which jobs read these rows for the named feeds."""

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre import plans, reports
+from cuadre.plans import close
 from cuadre.plans.close import CLOSE_RULES, CLOSE_STEPS
 from cuadre.sources.books import Books
 from cuadre.sources.files import Folder
 from cuadre.sources.id_ranges import IDS_PER_RANGE
+from cuadre.sources.schemas import ERP_TABLES
 from tests.comparison import assert_same_rows
+from tests.metering import metered
 
 
 @pytest.fixture(scope="module")
@@ -124,12 +127,21 @@ def test_own_invoices_are_posted_and_refunds_wait_for_their_stamp(closed):
     assert not waiting.join(invoices, waiting.invoice_id == invoices.id).isEmpty()
 
 
-def test_a_straight_close_in_small_partitions_gives_the_same_books(
-    spark, sample_dir, closed, out_dir, configure
+def test_a_straight_close_over_all_orders_in_small_partitions_gives_the_same_books(
+    spark, sample_dir, closed, out_dir, configure, monkeypatch
 ):
+    monkeypatch.setattr(close, "on_open_orders", lambda plan: plan)
     configure({IDS_PER_RANGE: "500"})
     plans.month_end_close(spark, sample_dir, out_dir)
     straight = Books(spark, out_dir)
-    for table in ("moves", "move_lines", "sale_orders", "order_lines", "documents", "attachments"):
+    step_reports = [f"reports/{job}" for job, _, _ in CLOSE_STEPS]
+    for table in (*ERP_TABLES, "documents", "attachments", *step_reports):
         assert_same_rows(straight[table], closed[table])
     assert len(straight.pieces("moves")[-1].inputFiles()) > 3
+
+
+def test_the_close_scans_each_order_table_at_most_three_times(spark, small_sample_dir):
+    with metered(spark) as work:
+        plans.month_end_close(spark, small_sample_dir)
+    for table in ("sale_orders", "order_lines"):
+        assert 0 < work.rows_by_table[table] <= 3 * Books(spark, small_sample_dir)[table].count()
