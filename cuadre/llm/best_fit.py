@@ -24,7 +24,7 @@ from cuadre.operators.ranking import ordered_list
 
 # Pieces are ranked in slices that hold at most about one in this many of them.
 _SLICES = 1 << 16
-_SMALLEST_SLICE = 2_000
+_SMALLEST_SLICE = 32
 
 
 class Slots(NamedTuple):
