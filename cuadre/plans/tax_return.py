@@ -48,12 +48,7 @@ def tax_return_by_rate(
         raise ValueError("give a table of tax rates")
     books = Books(spark, data_dir, out_dir)
     sums = stage(books.with_lines("moves", partial(_sums_per_tax, rates=tax_rates)))
-    taxes = sums.where(F.col("line_count") > 0).drop("untaxed")
-
-    amounts = {"amount_untaxed": "untaxed", "amount_tax": "tax"}
-    totals = sums.groupBy(*_DOCUMENT).agg(*(or_zero(F.sum(a)).alias(n) for n, a in amounts.items()))
-    gross = (F.col("amount_untaxed") + F.col("amount_tax")).cast(MONEY)
-    sign = F.when(is_credit_note(), -1).otherwise(1)
+    taxes, sign = sums.drop("untaxed"), F.when(is_credit_note(), -1).otherwise(1)
     monthly = taxes.groupBy(year_month("invoice_date").alias("ym"), "tax_id", "rate").agg(
         F.count("*").alias("documents"), *(total(F.col(n) * sign).alias(n) for n in ("base", "tax"))
     )
@@ -67,27 +62,28 @@ def tax_return_by_rate(
         {
             TAX_RETURN: Replace(monthly),
             DOCUMENT_TAXES: Replace(taxes),
-            DOCUMENT_TAX_TOTALS: Replace(totals.withColumn("amount_total", gross)),
+            DOCUMENT_TAX_TOTALS: Replace(_totals(_documents(books["moves"]), sums)),
             UNRATED_LINES: Replace(unrated.select("line_id", *_DOCUMENT, "tax_id", "net")),
         }
     )
     return books[TAX_RETURN]
 
 
+def _documents(moves: DataFrame) -> DataFrame:
+    declared = moves.where(is_document() & is_posted() & F.col("invoice_date").isNotNull())
+    return declared.withColumnRenamed("id", "move_id").select(_DOCUMENT)
+
+
 def _taxed_lines(moves: DataFrame, lines: DataFrame, rates: TaxRates) -> DataFrame:
-    """A row per printed line and tax, numbered by `tax_no`. A document without lines has one."""
-    documents = moves.where(is_document() & is_posted() & F.col("invoice_date").isNotNull())
+    """A row per printed line and tax, numbered by `tax_no`."""
     printed = lines.where("on_document").select(
         "move_id",
         F.col("id").alias("line_id"),
         line_net("quantity", "price_unit", "discount").alias("net"),
         F.array_distinct(F.array_compact("tax_ids")).alias("tax_ids"),
     )
-    taxed = (
-        documents.selectExpr("id AS move_id", "move_type", "invoice_date")
-        .join(printed, "move_id", "left")
-        .select("*", F.posexplode_outer("tax_ids").alias("tax_no", "tax_id"))
-    )
+    taxes = F.posexplode_outer("tax_ids").alias("tax_no", "tax_id")
+    taxed = printed.join(_documents(moves), "move_id").select("*", taxes)
     return rates.with_rate(taxed, F.col("tax_id"), F.col("invoice_date"))
 
 
@@ -98,9 +94,21 @@ def _sums_per_tax(moves: DataFrame, lines: DataFrame, rates: TaxRates) -> DataFr
         _taxed_lines(moves, lines, rates)
         .groupBy(*_DOCUMENT, "tax_id", "rate")
         .agg(
-            F.count("line_id").alias("line_count"),
+            F.count("*").alias("line_count"),
             total("net").alias("base"),
             total(percent_of("net", "rate")).alias("tax"),
             total(F.when(is_first, F.col("net"))).alias("untaxed"),
         )
     )
+
+
+def _totals(documents: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each document's amounts over all its taxes; 0 without lines."""
+    per_document = sums.groupBy("move_id").agg(*(total(n).alias(n) for n in ("untaxed", "tax")))
+    untaxed, tax = or_zero("untaxed"), or_zero("tax")
+    return documents.join(per_document, "move_id", "left").select(
+        *_DOCUMENT,
+        untaxed.alias("amount_untaxed"),
+        tax.alias("amount_tax"),
+        (untaxed + tax).cast(MONEY).alias("amount_total"),
+    )
