@@ -14,7 +14,7 @@ from cuadre.operators.joins import union_all
 from cuadre.operators.lineage import stage
 from cuadre.session import scratch_dir, split_skewed_joins
 from cuadre.sources.files import Folder
-from cuadre.sources.id_ranges import IdRanges
+from cuadre.sources.id_ranges import IdRanges, width_for
 from cuadre.sources.output import OutputFolder, Replace, Rewrite, Write
 from cuadre.sources.schemas import ERP_TABLES, LINES_OF, SOURCE_TABLES, SchemaError, schema_problems
 
@@ -64,11 +64,13 @@ class Books:
             self._output = self._open_output(out_dir)
 
     def _open_output(self, out_dir: str) -> OutputFolder:
-        output = OutputFolder(self.spark, out_dir)
+        snapshot, beneath = Folder(self.spark, self._snapshot), self._layers[0]
+        files = [snapshot.stamp(f"{table}.parquet") for table in ERP_TABLES]
+        fitting = width_for(sum(size for _, size, _ in filter(None, files)))
+        width = beneath.ids_per_range if beneath.tables else fitting
+        output = OutputFolder(self.spark, out_dir, width)
         if any(output.path == layer.path for layer in self._layers):
             raise ValueError(f"{out_dir} is an input of this job; write to another folder")
-        snapshot = Folder(self.spark, self._snapshot)
-        files = [snapshot.stamp(f"{table}.parquet") for table in ERP_TABLES]
         version = _digest(files, self._parts(ERP_TABLES))
         self._provenance = {_SOURCE_MARK: self._layers[0].path, _ERP_MARK: version}
         if any(output.mark(name) not in (None, now) for name, now in self._provenance.items()):

@@ -4,14 +4,16 @@ The ERP hands out ids in order and corrections concern recent records, so a chan
 partitions, and only those are written again.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID_RANGE = "id_range"
-# The session setting for the width of the ranges in new output folders, and its default.
+# The session setting that overrides the width of the ranges in new output folders.
 IDS_PER_RANGE = "spark.cuadre.idsPerRange"
+# For a folder that a loader fills, whose size is not known beforehand.
 DEFAULT_WIDTH = 1_000_000
 
 # Ids below the first range or beyond the last share that one, which bounds any set of ranges.
@@ -20,6 +22,14 @@ _LAST_RANGE = 2**16 - 1
 _SPELT_OUT = 64
 
 
+def width_for(snapshot_bytes: int) -> int:
+    """A width at which the number of partitions and their size grow alike with the books.
+
+    It is four million ids for a terabyte, and forty million for a hundred.
+    """
+    return max(4 * math.isqrt(snapshot_bytes), 1000)
+
+
 def range_number(width: int) -> Column:
     """The range, counted from 0, that holds a row's `id`. Null is in the first."""
     return F.expr(_number_sql(width))

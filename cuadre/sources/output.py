@@ -63,14 +63,16 @@ class OutputFolder:
 
     A commit claims the next manifest's name. So of two runs that worked from the same state, and
     would hand out the same ids and numbers, the slower one fails with `ConcurrentRunError`.
+
+    The first commit fixes `ids_per_range` for good.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = DEFAULT_WIDTH) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._version = self._latest_version()
-        width = int(spark.conf.get(IDS_PER_RANGE, str(DEFAULT_WIDTH)))
+        width = int(spark.conf.get(IDS_PER_RANGE, str(ids_per_range)))
         self._manifest = {"tables": {}, "marks": {}, "ids_per_range": width}
         if self._version:
             self._manifest |= json.loads(self._folder.read_text(_manifest_name(self._version)))

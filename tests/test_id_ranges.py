@@ -138,3 +138,13 @@ def test_any_run_of_changes_over_several_folders_equals_a_dictionary(
         ranges = books.ranges_changed_since(Books(spark, data_dir), "sale_orders")
         assert {id // ranges.width for id, _ in before.items() ^ counts.items()} <= ranges.numbers
         data_dir = books.output.path
+
+
+def test_without_a_setting_the_width_follows_the_size_of_the_books(spark, sample_dir, out_dir):
+    spark.conf.unset(IDS_PER_RANGE)
+    books = Books(spark, sample_dir, out_dir)
+    ten = books["move_lines"].orderBy("id").limit(10).selectExpr("id", "'renamed' AS name")
+    with metered(spark) as work:
+        books.commit({"move_lines": books.set_fields("move_lines", ten)})
+    assert 10 <= work.rows_written["move_lines"] < books["move_lines"].count() / 3
+    assert books["move_lines"].where("name = 'renamed'").count() == 10
