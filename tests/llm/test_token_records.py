@@ -15,7 +15,7 @@ from cuadre.llm.framing import crc32c, frame, unframe
 from cuadre.llm.queries import BYTE_TOKENIZER, stored_token_records
 from cuadre.llm.tables import tokenizer_file
 from cuadre.llm.token_records import (
-    _library_encoder,
+    library_encoder,
     read_shuffled,
     read_token_records,
     write_token_records,
@@ -64,7 +64,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encode):
     draw = random.Random(2)
     parts = [*TRICKY, *map(chr, range(0xB0, 0x110))]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
-    encoder = _library_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
+    encoder = library_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
     assert as_lists(*encoder(pa.array(texts))).to_pylist() == list(map(encode, texts))
 
 
