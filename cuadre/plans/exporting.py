@@ -58,9 +58,13 @@ def export_nested_documents(
     A page holds at most `settings.batch_size` lines, so that it fits in one request to the ERP. A
     document without lines has one empty page.
     """
+
+    def paged(moves: DataFrame, lines: DataFrame) -> DataFrame:
+        documents = moves.where(is_document()).selectExpr("id AS move_id", "name")
+        return documents.join(_line_pages(lines, settings.batch_size), "move_id", "left")
+
     books = Books(spark, data_dir, out_dir)
-    documents = books["moves"].where(is_document()).selectExpr("id AS move_id", "name")
-    pages = documents.join(_line_pages(books, settings.batch_size), "move_id", "left").select(
+    pages = books.with_lines("moves", paged).select(
         "move_id",
         *(F.coalesce(name, F.lit(1)).cast("int").alias(name) for name in ("page_no", "page_count")),
         "name",
@@ -70,10 +74,10 @@ def export_nested_documents(
     return books["document_pages"]
 
 
-def _line_pages(books: Books, page_size: int) -> DataFrame:
+def _line_pages(lines: DataFrame, page_size: int) -> DataFrame:
     """The printed lines of each move, cut into pages. Only moves of several pages are ranked."""
     line = ["id", "product_id", "quantity", "price_unit", "tax_id"]
-    lines = books["move_lines"].where("on_document").withColumn("tax_id", first_tax())
+    lines = lines.where("on_document").withColumn("tax_id", first_tax())
     lines = lines.select("move_id", "sequence", *line)
     page_count = batch_number(F.count("*"), page_size).alias("page_count")
     long_moves = stage(lines.groupBy("move_id").agg(page_count).where(F.col("page_count") > 1))

@@ -7,7 +7,7 @@ from cuadre.functions.text import parse_id_list
 from cuadre.operators.joins import drop_keys, lookup, union_all
 from cuadre.sources.books import Books
 from cuadre.sources.output import Replace
-from cuadre.sources.schemas import SOURCE_TABLES
+from cuadre.sources.schemas import LINES_OF, SOURCE_TABLES
 
 FAILURES = "quality_failures"
 
@@ -48,8 +48,8 @@ def _failing_rows(books: Books) -> dict[str, dict[str, DataFrame]]:
     """For each checked table, the rows that fail each of its checks."""
     orders, lines, market = books["sale_orders"], books["order_lines"], books["market_orders"]
     coded = books["products"].where(F.col("default_code").isNotNull())
-    order_totals = _with_line_sum(orders, lines, "order_id", "price_total")
-    balances = _with_line_sum(books["moves"], books["move_lines"], "move_id", "balance")
+    order_totals = _with_line_sum(books, "sale_orders", "price_total")
+    balances = _with_line_sum(books, "moves", "balance")
     miscounted = F.col("invoice_count") != F.size(parse_id_list("invoice_ids"))
     sold = lines.where(F.col("product_id").isNotNull())
     order_names = orders.selectExpr("name AS order_name")
@@ -73,9 +73,14 @@ def _failing_rows(books: Books) -> dict[str, dict[str, DataFrame]]:
     }
 
 
-def _with_line_sum(headers: DataFrame, lines: DataFrame, parent: str, amount: str) -> DataFrame:
-    sums = lines.groupBy(F.col(parent).alias("id")).agg(F.sum(amount).alias("line_sum"))
-    return headers.join(sums, "id", "left").withColumn("line_sum", F.coalesce("line_sum", F.lit(0)))
+def _with_line_sum(books: Books, table: str, amount: str) -> DataFrame:
+    _, parent = LINES_OF[table]
+
+    def summed(headers: DataFrame, lines: DataFrame) -> DataFrame:
+        sums = lines.groupBy(F.col(parent).alias("id")).agg(F.sum(amount).alias("line_sum"))
+        return headers.join(sums, "id", "left")
+
+    return books.with_lines(table, summed).withColumn("line_sum", F.coalesce("line_sum", F.lit(0)))
 
 
 def _sharing(rows: DataFrame, key: Column) -> DataFrame:

@@ -41,6 +41,9 @@ def test_every_row_is_kept_and_a_second_run_writes_nothing(spark, messy_dir, arr
         reports.account_month_balances,
         reports.order_line_billing_balance,
         reports.undelivered_done_orders,
+        reports.payment_billing_reconciliation,
+        plans.source_quality_report,
+        plans.export_nested_documents,
     ],
 )
 def test_reports_are_the_same_on_arranged_books(spark, messy_dir, arranged_dir, report):
