@@ -19,14 +19,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, large_rows: bool = False) -> DataFrame:
-    """Store `rows` as a table and read them back.
+def stage(rows: DataFrame, large_rows: bool = False, path: str | None = None) -> DataFrame:
+    """Store `rows` as a table, in the new folder `path` if one is given, and read them back.
 
     Unlike a checkpoint, a table has a known size. Use it for a change set: if that turns out small,
     Spark broadcasts it and the large table that it applies to is never shuffled. With
     `large_rows`, of megabytes each, neither writer nor reader holds more than a few at a time.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "stage")
+    path = path or scratch_dir(spark, "stage")
     rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
