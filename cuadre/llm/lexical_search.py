@@ -1,11 +1,12 @@
 """Exact top-k BM25 search of a corpus, in integer arithmetic.
 
-1. One pass counts the terms of every whole text, and Spark adds up the corpus statistics.
-2. The documents' vectors are cut into shards of bounded size, and each is stored with its
-   clustered posting lists and their summaries (see `posting_blocks`). The list of a common term
-   is thus spread over all shards, and no posting is ever shuffled.
+1. The term vectors of the whole texts are cut into shards of bounded size. Each is stored with a
+   vocabulary of its own, its clustered posting lists and their summaries (see `posting_blocks`).
+   The list of a common term is thus spread over all shards, and no posting is ever shuffled.
+2. Spark adds up the shards' document frequencies to a table of term weights, and joins the terms
+   of the queries to it. No process ever holds the vocabulary of the corpus.
 3. Every task searches its shards, skipping the blocks whose bound is below the best scores so far,
-   and passes on only its own leaders.
+   and passes on only its own leaders. A search needs only the stored index, not the texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,27 +16,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.batches import (
-    MEGABYTE,
-    as_lists,
-    byte_classes,
-    from_lists,
-    sized_batches,
-    split_words,
-)
+from cuadre.llm.batches import MEGABYTE, byte_classes, from_lists, sized_batches, split_words
 from cuadre.llm.posting_blocks import SHARD, TERM_BITS, Blocking, Leaders, Shard, build_shard
-from cuadre.operators.joins import union_all
+from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import top_per_group, with_running_total
+from cuadre.session import scratch_dir
 
 _TERM_BYTES = byte_classes(lambda byte: byte >= 0x80 or chr(byte).isalnum())
 # Stands for a null doc_id inside the index, where it sorts first.
 _NO_ID = -(2**63)
 # A document takes up as much of a shard as this many postings, which bounds the length of a list.
 _POSTINGS_PER_DOCUMENT = 32
+_BATCH_BYTES = 2 * MEGABYTE
+_FILTER_SLOTS = 1 << 22
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,10 @@ class Scoring:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The stored `shards`, the terms that they cover from the commonest on, and their weights."""
+    """The stored `shards`, and the `weights` of all their terms as `(term, weight)`."""
 
     shards: DataFrame
-    vocabulary: pa.Array
-    weights: np.ndarray
+    weights: DataFrame
 
 
 def rank_documents(
@@ -85,78 +85,89 @@ def rank_documents(
     Repeated items count once, and different texts under one item_id, which may be null, are ranked
     apart. If either table is empty, so is the result.
 
-    Items are broadcast in blocks of about `query_bytes`, each of which costs a pass over `docs`.
+    The corpus is indexed once, for these items. To keep an index for others, use `build_index`.
     """
-    distinct = items.select("item_id", "text").distinct()
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    # A query is known by the place at which it ends, were all of them written one after another.
-    queries = stage(with_running_total(distinct, [], distinct.columns, size, "query"))
-    ranked = []
-    for start in range(0, queries.agg(F.max("query")).first()[0] or 1, query_bytes):
-        in_block = F.col("query").between(start + 1, start + query_bytes)
-        block = queries.where(in_block).select("query", "text").toArrow()
-        if len(block) or not ranked:
-            vocabulary = _split_terms(block["text"].combine_chunks())[0].unique()
-            ranked.append(search(build_index(docs, vocabulary, scoring, blocking), block, count))
-    named = union_all(ranked).join(queries.select("query", "item_id"), "query")
-    return named.select("item_id", "rank", "doc_id", "score")
+    index = build_index(docs, scoring=scoring, blocking=blocking, only_for=items)
+    return search(index, items, count, query_bytes)
 
 
 def build_index(
     docs: DataFrame,
-    vocabulary: pa.Array,
+    path: str | None = None,
     scoring: Scoring = Scoring(),
     blocking: Blocking = Blocking(),
+    only_for: DataFrame | None = None,
 ) -> LexicalIndex:
-    """Index all documents under the distinct, lower-cased terms that queries are going to use."""
-    if len(vocabulary) >= 1 << TERM_BITS:
-        raise ValueError(f"an index covers fewer than {1 << TERM_BITS} terms")
-    vocabulary, context = vocabulary.cast(pa.binary()), docs.sparkSession.sparkContext
-    counted = stage(_count_terms(docs, vocabulary).where(F.col("length") > 0))
-    n_docs, n_terms = counted.agg(F.count("*"), F.sum("length")).first()
-    spread = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(len(vocabulary), np.int64)
-    holders[spread["term"].to_numpy()] = spread["count"].to_numpy()
-    commonest = np.argsort(-holders, kind="stable")
-    weights = np.floor(1000 * np.log((2 * n_docs + 2) / (2 * holders[commonest] + 1)))
-    renumbered = context.broadcast(np.argsort(commonest))
+    """Index all documents, in the new folder `path` if one is given. The texts are read twice.
+
+    With `only_for`, a table of queries, most terms that no `text` in it has are left out. That
+    makes the index smaller and changes no score of those queries, but it serves no others.
+
+    A text with over eight million distinct terms to index fails the job rather than losing any.
+    """
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    path, (n_docs, n_terms) = path or scratch_dir(spark, "lexical"), _corpus_size(docs)
+    wanted = spark.sparkContext.broadcast(None if only_for is None else _term_filter(only_for))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _shard_rows(batches, blocking.shard_postings):
-            (terms, bounds), (counts, _) = from_lists(rows["terms"]), from_lists(rows["counts"])
-            owners, counts = np.repeat(np.arange(len(rows)), np.diff(bounds)), np.int64(counts)
-            damping = scoring.k1_tenths * rows["relative_length"].to_numpy()[owners]
-            values = 10**9 * counts // (1000 * counts + damping)
-            doc_ids = rows["doc_id"].fill_null(_NO_ID).to_numpy()
-            yield build_shard(doc_ids, owners, renumbered.value[terms], values, blocking).to_row()
+        for rows in _shard_rows(_vectors(batches, wanted.value), blocking.shard_postings):
+            yield _index_rows(rows, n_docs, n_terms, scoring, blocking)
 
-    scaled = F.col("length").cast("decimal(19,0)") * (scoring.b_percent * n_docs)
-    relative_length = 100 - scoring.b_percent + F.call_function("div", scaled, F.lit(n_terms or 1))
-    vectors = counted.where(F.size("terms") > 0).withColumn("relative_length", relative_length)
-    shards = stage(vectors.mapInArrow(index, SHARD), large_rows=True)
-    return LexicalIndex(shards, vocabulary.take(commonest), weights.astype(np.int64))
+    schema = f"{SHARD}, term array<binary>, holders array<long>"
+    shards = stage(docs.mapInArrow(index, schema), large_rows=True, path=f"{path}/shards")
+    weight = F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.sum("holders") + 1))).alias("weight")
+    weights = shards.select(F.inline(F.arrays_zip("term", "holders"))).groupBy("term").agg(weight)
+    return LexicalIndex(shards, stage(weights, path=f"{path}/weights"))
 
 
-def search(index: LexicalIndex, queries: pa.Table, count: int = 10) -> DataFrame:
-    """`(query, doc_id, score, rank)` for a local table of distinct `query` numbers and `text`s.
+def read_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that `build_index` stored in `path`."""
+    return LexicalIndex(*(spark.read.parquet(f"{path}/{name}") for name in ("shards", "weights")))
 
-    Terms outside the index's vocabulary score nothing.
+
+def search(
+    index: LexicalIndex, items: DataFrame, count: int = 10, query_bytes: int = 4 * MEGABYTE
+) -> DataFrame:
+    """The rows of `rank_documents` for the indexed corpus.
+
+    Items are broadcast in blocks of about `query_bytes`, one at a time, and each block costs a pass
+    over the shards.
     """
     if count < 1:
         raise ValueError(f"ask for at least one document, not {count}")
-    _, bounds, terms, repeats = _term_counts(queries["text"].combine_chunks(), index.vocabulary)
-    shared = index.shards.sparkSession.sparkContext.broadcast(
-        (np.int64(queries["query"].to_numpy()), bounds, terms, index.weights[terms] * repeats)
+    distinct = items.select("item_id", "text").distinct()
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    # A query is known by the place at which it ends, were all of them written one after another.
+    queries = stage(with_running_total(distinct, [], distinct.columns, size, "query"))
+    weighted = stage(
+        lookup(_query_terms(queries), index.weights.where(F.col("weight") > 0), "term")
+        .select("query", "term", (F.col("weight") * F.col("count")).alias("weight"))
+        .withColumn("block", F.call_function("div", F.col("query"), F.lit(query_bytes)))
     )
+    ranked = []
+    for (number,) in weighted.select("block").distinct().collect() or [(0,)]:
+        terms = weighted.where(F.col("block") == number).drop("block").toArrow().sort_by("query")
+        block = items.sparkSession.sparkContext.broadcast(terms)
+        ranked.append(stage(_search_block(index.shards, block, count)))
+        block.unpersist()
+    named = union_all(ranked).join(queries.select("query", "item_id"), "query")
+    doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
+    return named.select("item_id", "rank", doc_id, "score")
+
+
+def _search_block(shards: DataFrame, block: Broadcast, count: int) -> DataFrame:
+    """`(query, doc_id, score, rank)` for a table of `(query, term, weight)`, sorted by query."""
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, bounds, terms, weights = shared.value
-        leaders = [Leaders(count) for _ in numbers]
-        for shard in (shard for batch in batches for shard in Shard.from_rows(batch)):
-            counts_here = (terms < len(shard.list_bounds) - 1) & (weights > 0)
-            for best, (start, end) in zip(leaders, pairwise(bounds)):
-                own = start + np.flatnonzero(counts_here[start:end])
-                shard.search(terms[own], weights[own], best)
+        numbers, starts = np.unique(block.value["query"].to_numpy(), return_index=True)
+        weights, leaders = block.value["weight"].to_numpy(), [Leaders(count) for _ in numbers]
+        for batch in batches:
+            for shard, vocabulary in zip(Shard.from_rows(batch), batch["term"]):
+                terms = pc.index_in(block.value["term"], vocabulary.values)
+                terms = terms.fill_null(-1).to_numpy().astype(np.int64)
+                for best, (start, end) in zip(leaders, pairwise([*starts, len(terms)])):
+                    own = start + np.flatnonzero(terms[start:end] >= 0)
+                    shard.search(terms[own], weights[own], best)
         if leaders:
             found = {
                 "query": np.repeat(numbers, [len(best.scores) for best in leaders]),
@@ -165,38 +176,89 @@ def search(index: LexicalIndex, queries: pa.Table, count: int = 10) -> DataFrame
             }
             yield pa.record_batch(found)
 
-    found = index.shards.mapInArrow(search_shards, "query long, doc_id long, score long")
-    best = top_per_group(found, ["query"], [F.desc("score"), "doc_id"], count, "rank")
-    return best.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+    found = shards.drop("holders").mapInArrow(search_shards, "query long, doc_id long, score long")
+    return top_per_group(found, ["query"], [F.desc("score"), "doc_id"], count, "rank")
 
 
-def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """`(doc_id, length, terms, counts)`: all terms of each text, and those of the vocabulary."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _index_rows(
+    rows: pa.Table, n_docs: int, n_terms: int, scoring: Scoring, blocking: Blocking
+) -> pa.RecordBatch:
+    """The shard of some `_vectors`, with its terms from the commonest on and their `holders`."""
+    (counts, bounds), b = from_lists(rows["count"]), scoring.b_percent
+    encoded = pc.list_flatten(rows["term"]).combine_chunks().dictionary_encode()
+    if len(encoded.dictionary) >> TERM_BITS:
+        raise ValueError(f"document {rows['doc_id'][-1]} has too many distinct terms to index")
+    holders = np.bincount(encoded.indices.to_numpy())
+    commonest = np.argsort(-holders, kind="stable")
+    terms = np.argsort(commonest)[encoded.indices.to_numpy()]
+    owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    lengths = np.array([100 - b + b * n * n_docs // n_terms for n in rows["length"].to_pylist()])
+    values = 10**9 * counts // (1000 * counts + scoring.k1_tenths * lengths[owners])
+    doc_ids = rows["doc_id"].fill_null(_NO_ID).to_numpy()
+    row = build_shard(doc_ids, owners, terms, values, blocking).to_row()
+    for name, listed in (("term", encoded.dictionary), ("holders", holders)):
+        column = pa.ListArray.from_arrays([0, len(commonest)], listed.take(commonest))
+        row = row.append_column(name, column)
+    return row
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, 2 * MEGABYTE):
-            lengths, bounds, *columns = _term_counts(batch["text"], shared.value)
-            lists = [as_lists(column.astype(np.int32), bounds) for column in columns]
-            names = ["doc_id", "length", "terms", "counts"]
-            yield pa.record_batch([batch["doc_id"], lengths, *lists], names)
+def _corpus_size(docs: DataFrame) -> tuple[int, int]:
+    """The number of texts with any term, and of all their terms."""
 
-    schema = "doc_id long, length long, terms array<int>, counts array<int>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, schema)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, _BATCH_BYTES):
+            yield pa.record_batch({"length": np.diff(_split_terms(batch["text"])[1])})
+
+    lengths = docs.select("text").mapInArrow(measure, "length long").where(F.col("length") > 0)
+    n_docs, n_terms = lengths.agg(F.count("*"), F.sum("length")).first()
+    return n_docs, n_terms or 0
+
+
+def _term_filter(queries: DataFrame) -> np.ndarray:
+    """A fixed number of flags, however many queries there are, set at the hashes of their terms."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(_FILTER_SLOTS)).cast("int").alias("slot")
+    terms = _query_terms(queries.select(F.lit(0).alias("query"), "text"))
+    wanted = np.zeros(_FILTER_SLOTS, bool)
+    wanted[terms.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    return wanted
+
+
+def _query_terms(queries: DataFrame) -> DataFrame:
+    """`(query, term, count)` for the distinct terms of each row's `text`."""
+    schema = "query long, length long, term array<binary>, count array<long>"
+    vectors = queries.select(F.col("query").cast("long"), "text").mapInArrow(_vectors, schema)
+    return vectors.select("query", F.inline(F.arrays_zip("term", "count")))
 
 
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts), _TERM_BYTES)
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """Each text's length in terms, and the bounds of its share of the known terms and counts."""
-    words, bounds = _split_terms(texts)
-    places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
-    owners, known = np.repeat(np.arange(len(texts)), np.diff(bounds)), places >= 0
-    pairs, counts = np.unique(owners[known] << TERM_BITS | places[known], return_counts=True)
-    shares = np.searchsorted(pairs, np.arange(len(texts) + 1) << TERM_BITS)
-    return np.diff(bounds), shares, pairs & (1 << TERM_BITS) - 1, counts
+def _vectors(
+    batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Replace `text` with its `length` in terms, and lists of each distinct `term` and its `count`.
+
+    Only the terms that pass the filter `wanted` are listed, and rows without any are left out.
+    """
+    for batch in sized_batches(batches, _BATCH_BYTES):
+        words, bounds = _split_terms(batch["text"])
+        encoded = words.dictionary_encode()
+        terms, places = encoded.dictionary, encoded.indices.to_numpy()
+        pairs = np.repeat(np.arange(len(batch)), np.diff(bounds)) << 32 | places
+        if wanted is not None:
+            spelt = terms.to_numpy(zero_copy_only=False)
+            slots = [xxhash.xxh64_intdigest(term, _HASH_SEED) % len(wanted) for term in spelt]
+            pairs = pairs[wanted[slots][places]]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        shares = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32).astype(np.int32)
+        yield (
+            batch.drop_columns(["text"])
+            .append_column("length", pa.array(np.diff(bounds)))
+            .append_column("term", pa.ListArray.from_arrays(shares, terms.take(pairs % (1 << 32))))
+            .append_column("count", pa.ListArray.from_arrays(shares, counts))
+            .filter(np.diff(shares) > 0)
+        )
 
 
 def _shard_rows(batches: Iterable[pa.RecordBatch], postings: int) -> Iterator[pa.Table]:
@@ -204,7 +266,7 @@ def _shard_rows(batches: Iterable[pa.RecordBatch], postings: int) -> Iterator[pa
     held, room = [], postings
     for batch in batches:
         while len(batch):
-            sizes = pc.list_value_length(batch["terms"]).to_numpy() + _POSTINGS_PER_DOCUMENT
+            sizes = pc.list_value_length(batch["term"]).to_numpy() + _POSTINGS_PER_DOCUMENT
             taken = int(np.searchsorted(np.cumsum(sizes), room)) + 1
             held.append(batch[:taken])
             batch, room = batch[taken:], room - int(sizes[:taken].sum())

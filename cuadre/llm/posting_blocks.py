@@ -112,7 +112,7 @@ class Shard:
     @classmethod
     def from_rows(cls, batch: pa.RecordBatch) -> Iterator["Shard"]:
         """The shards that `to_row` stored, one at a time."""
-        for row in zip(*batch.columns):
+        for row in zip(*(batch[field.name] for field in fields(cls))):
             yield cls(*(decompress(value.as_py(), np.int64) for value in row))
 
 
