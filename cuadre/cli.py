@@ -28,7 +28,8 @@ _RULE_NUMBERS = [rule.number for rule in ALL_RULES]
 # The flags that a command gets for each parameter of its function.
 _FLAGS = {
     "data_dir": {"--data": {"required": True, "help": "the books, or an earlier output folder"}},
-    "old_dir": {"--old": {"required": True, "help": "the books as the ERP still has them"}},
+    "old_dir": {"--old": {"required": True, "help": "the books before the changes"}},
+    "corrected_dir": {"--corrected": {"required": True, "help": "the books just after them"}},
     "out_dir": {"--out": {"required": True, "help": "output folder; give it again to resume"}},
     "csv_dir": {"--csv": {"required": True, "help": "folder of the CSV files to load"}},
     "books_dir": {"--data": {"help": "the books whose jobs are to see the loaded rows"}},
@@ -89,6 +90,7 @@ def _settings(flags: argparse.Namespace) -> Settings:
 _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
     "data_dir": lambda flags: flags.data,
     "old_dir": lambda flags: flags.old,
+    "corrected_dir": lambda flags: flags.corrected,
     "out_dir": lambda flags: flags.out,
     "csv_dir": lambda flags: flags.csv,
     "books_dir": lambda flags: flags.data,

@@ -14,6 +14,7 @@ from cuadre.plans.billing import (
     invoice_per_unit,
     reinvoice_per_unit,
 )
+from cuadre.plans.carrying import carry_over_corrections, undo_corrections
 from cuadre.plans.close import month_end_close
 from cuadre.plans.correcting import (
     attach_fiscal_files,
@@ -58,6 +59,7 @@ from cuadre.plans.loading import (
     load_settlement_feed,
     load_shared_folder,
     merge_order_changes,
+    partition_payment_feed,
     partition_settlement_feed,
 )
 from cuadre.plans.quality import source_quality_report
@@ -69,6 +71,7 @@ __all__ = [
     "append_fiscal_delivery",
     "arrange_books",
     "attach_fiscal_files",
+    "carry_over_corrections",
     "cascade_invoice_date",
     "correction_run",
     "credit_full_global_payments",
@@ -102,6 +105,7 @@ __all__ = [
     "load_shared_folder",
     "merge_order_changes",
     "month_end_close",
+    "partition_payment_feed",
     "partition_settlement_feed",
     "post_documents",
     "provenance_messages",
@@ -115,5 +119,6 @@ __all__ = [
     "split_list_batches",
     "sync_delivered_qty",
     "tax_return_by_rate",
+    "undo_corrections",
     "validate_pickings",
 ]

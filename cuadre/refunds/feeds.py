@@ -26,8 +26,10 @@ FEEDS = (PAYMENTS, SETTLEMENTS)
 NO_PACK = "None"
 MODIFIED = "payment_date_last_modified"
 REFUND_GROUP = ["level", "refund_key"]
-# The column, yyyymm, by which parsed settlements are partitioned.
+# The column, yyyymm, by which the feeds are partitioned, and the one that sets refunds apart from
+# the far more numerous other payments.
 MONTH = "ym"
+REFUNDED = "refunded"
 
 _PAYMENT_AMOUNTS = ("paid_amt", "refunded_amt", "shipping_amt")
 
@@ -38,6 +40,30 @@ def refunded_payments(payments: DataFrame, period: Period | None = None) -> Data
     return refunded.where(in_period(MODIFIED, period)) if period else refunded
 
 
+def payments_by_month(payments: DataFrame) -> DataFrame:
+    """Payments, ready to be stored in partitions by `REFUNDED`, which is 1 or 0, and `MONTH`."""
+    refunded = F.when(F.col("refunded_amt") > 0, 1).otherwise(0)
+    keyed = payments.withColumns({REFUNDED: refunded, MONTH: year_month(MODIFIED)})
+    return keyed.hint("rebalance", REFUNDED, MONTH)
+
+
+def read_refunded_payments(books: Books, period: Period | None = None) -> DataFrame:
+    """The books' `refunded_payments`. Of `payments_by_month`, no other partition is read."""
+
+    def pruned(rows: DataFrame) -> DataFrame:
+        if MONTH not in rows.columns:
+            return rows
+        return rows.where((F.col(REFUNDED) == 1) & _in_months(period)).drop(REFUNDED, MONTH)
+
+    return refunded_payments(union_all(map(pruned, books.pieces(PAYMENTS))), period)
+
+
+def _in_months(period: Period | None) -> Column:
+    if period is None:
+        return F.lit(True)
+    return F.col(MONTH).between(*(day.year * 100 + day.month for day in (period.start, period.end)))
+
+
 def market_refund_group() -> list[Column]:
     """The `level` and `refund_key` of a marketplace order: its pack, or itself if it has none."""
     alone = F.col("pack_id") == NO_PACK
@@ -104,11 +130,7 @@ def refunded_settlements(books: Books, period: Period | None = None) -> DataFram
     """
 
     def parsed(rows: DataFrame) -> DataFrame:
-        if MONTH not in rows.columns:
-            rows = parse_settlements(rows)
-        elif period:
-            first, last = (day.year * 100 + day.month for day in (period.start, period.end))
-            rows = rows.where(F.col(MONTH).between(first, last))
+        rows = rows.where(_in_months(period)) if MONTH in rows.columns else parse_settlements(rows)
         return rows.select("order_id", "refund_date", "refund")
 
     refunded = union_all(map(parsed, books.pieces(SETTLEMENTS))).where(F.col("refund") > 0)
@@ -128,7 +150,7 @@ def with_refund_keys(orders: DataFrame) -> DataFrame:
 
 def sku_refunds(books: Books, period: Period) -> DataFrame:
     """The payment feed's refunds in the period, per lone marketplace order or pack and SKU."""
-    payments = refunded_payments(books["payments"], period)
+    payments = read_refunded_payments(books, period)
     return payment_groups(payments, books["market_orders"], "sku_id")
 
 
@@ -183,7 +205,7 @@ def order_refunds(
 
 def _payment_refunds(books: Books, period: Period, by_sku: DataFrame | None) -> DataFrame:
     if by_sku is None:
-        payments = refunded_payments(books["payments"], period)
+        payments = read_refunded_payments(books, period)
         groups = payment_groups(payments, books["market_orders"])
     else:
         groups = by_sku.groupBy(*REFUND_GROUP).agg(*merged_payment_totals())
@@ -207,7 +229,7 @@ def _settlement_refunds(books: Books, period: Period) -> DataFrame:
 
 def refunded_keys(books: Books, period: Period | None = None) -> DataFrame:
     """Every `(level, refund_key)`, perhaps often, that either feed has refunded anything on."""
-    paid_back = refunded_payments(books["payments"], period).select("order_id")
+    paid_back = read_refunded_payments(books, period).select("order_id")
     settled = refunded_settlements(books, period).select("order_id")
     packs = keep_keys(books["market_orders"], paid_back, "order_id").select("pack_id")
     return union_all(
