@@ -103,6 +103,34 @@ def credited_units(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("outcome") == CREATED).select(*CASE, F.inline("units"))
 
 
+def compare_candidates(saved: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per candidate on either side, with its `change` and both refunds and outcomes."""
+    changes = {
+        "invoice_id": "invoice_changed",
+        "refund": "refund_changed",
+        "units": "units_changed",
+        "outcome": "outcome_changed",
+    }
+    then, now, facts = F.col("saved"), F.col("now"), F.struct(*changes)
+    change = F.when(then.isNull(), "new").when(now.isNull(), "withdrawn")
+    for field, label in changes.items():
+        change = change.when(~F.equal_null(then[field], now[field]), label)
+    return (
+        first_per_key(saved, CANDIDATE, ["invoice_id", "units"])
+        .select(*CANDIDATE, facts.alias("saved"))
+        .join(current.select(*CANDIDATE, facts.alias("now")), CANDIDATE, "full")
+        .select(
+            "order_name",
+            "rule",
+            change.otherwise("unchanged").alias("change"),
+            then.refund.alias("saved_refund"),
+            "now.refund",
+            then.outcome.alias("saved_outcome"),
+            "now.outcome",
+        )
+    )
+
+
 def _with_own_moves(cases: DataFrame, saved: DataFrame, moves: DataFrame) -> DataFrame:
     flags = credit_rules.own_move_flags()
     own = keep_keys(moves.withColumnRenamed("invoice_origin", "order_name"), saved, "order_name")

@@ -50,7 +50,12 @@ from cuadre.reports.refund_review import (
     uncredited_refund_ageing,
     unmatched_refunds,
 )
-from cuadre.reports.work_ahead import fiscal_invoice_worklist, refund_candidates, stuck_e_invoices
+from cuadre.reports.work_ahead import (
+    fiscal_invoice_worklist,
+    refund_candidates,
+    saved_candidate_changes,
+    stuck_e_invoices,
+)
 
 __all__ = [
     "account_month_balances",
@@ -87,6 +92,7 @@ __all__ = [
     "refund_candidates",
     "refund_unit_combinations",
     "refunds_by_status",
+    "saved_candidate_changes",
     "settlement_refunds",
     "sku_unit_prices",
     "stuck_e_invoices",

@@ -11,6 +11,7 @@ from cuadre.invoicing.eligibility import screen_orders
 from cuadre.invoicing.routes import bridge_worklist, per_unit_worklist, reinvoice_worklist
 from cuadre.operators.joins import flag_keys, union_all
 from cuadre.refunds.rules import ALL_RULES, Rule, judge_refunds
+from cuadre.refunds.saved import candidates_to_save, compare_candidates, read_candidates
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 
@@ -31,6 +32,28 @@ def refund_candidates(
     )
 
 
+def saved_candidate_changes(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: str,
+    settings: Settings = DEFAULTS,
+    rules: Sequence[Rule] = ALL_RULES,
+) -> DataFrame:
+    """Show which saved refund candidates need another review, given the present feeds and books.
+
+    `credit_saved_candidates` credits the reviewed amounts even if more has been refunded since.
+    This selects the candidates again, so give it the period and rules that they were saved with.
+    There is one row per order and rule, and its `change` is the first of these that applies:
+
+    - `new`: it was not saved, or was struck out;
+    - `withdrawn`: the rule no longer picks it up, as when a partial refund has become a full one;
+    - `invoice_changed`, `refund_changed`, `units_changed`, `outcome_changed`;
+    - `unchanged`.
+    """
+    current = candidates_to_save(judge_refunds(Books(spark, data_dir), rules, settings), rules)
+    return compare_candidates(read_candidates(spark, candidates), current)
+
+
 def fiscal_invoice_worklist(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
