@@ -26,6 +26,7 @@ _XML = ".XML"
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 _BYTES_PER_BATCH = 1 << 24
 _NAMES_PER_BATCH = 10_000
+_ENTRY = "path string, modified_at timestamp_ntz, is_file boolean"
 
 
 class FolderTable:
@@ -65,20 +66,25 @@ class FolderTree:
 
     @cached_property
     def listing(self) -> DataFrame:
-        """`(path, modified_at)` of all files, listed level by level and stored. None is opened."""
-        files, top = self._folder.for_tasks()
+        """`(path, modified_at)` of all files, listed level by level and stored. None is opened.
 
-        def entries_of(folder: str) -> Iterator[list[fs.FileInfo]]:
-            if not isinstance(files, fs.LocalFileSystem):
-                yield files.get_file_info(fs.FileSelector(folder))
-                return
-            with os.scandir(folder) as entries:
-                while paths := [entry.path for entry in islice(entries, _NAMES_PER_BATCH)]:
-                    yield files.get_file_info(paths)
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folders = (path for batch in batches for path in batch["path"].to_pylist())
-            for entries in (some for folder in folders for some in entries_of(folder)):
+        A mounted file system has to be asked about each entry in turn. So one task only reads a
+        directory's names, and all tasks share the asking.
+        """
+        files, top = self._folder.for_tasks()
+        is_mounted = isinstance(files, fs.LocalFileSystem)
+
+        def name_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+                with os.scandir(folder) as entries:
+                    while paths := [entry.path for entry in islice(entries, _NAMES_PER_BATCH)]:
+                        yield pa.record_batch({"path": paths})
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            requests = (batch["path"].to_pylist() for batch in batches)
+            if not is_mounted:
+                requests = (fs.FileSelector(folder) for folders in requests for folder in folders)
+            for entries in map(files.get_file_info, requests):
                 found = [e for e in entries if e.type in (fs.FileType.File, fs.FileType.Directory)]
                 columns = {
                     "path": pa.array([entry.path for entry in found], pa.string()),
@@ -89,10 +95,11 @@ class FolderTree:
 
         levels, folders = [], self._spark.range(1, numPartitions=1).select(F.lit(top).alias("path"))
         while count := folders.count():
-            entries = folders.repartition(min(count, self._tasks), "path").mapInArrow(
-                list_folders, "path string, modified_at timestamp_ntz, is_file boolean"
-            )
-            levels.append(stage(entries))
+            paths = folders.repartition(min(count, self._tasks), "path")
+            if is_mounted:
+                paths = paths.mapInArrow(name_entries, "path string")
+                paths = paths.repartition(self._tasks, "path")
+            levels.append(stage(paths.mapInArrow(describe, _ENTRY)))
             folders = levels[-1].where(~F.col("is_file"))
         relative = F.substr("path", F.lit(len(top.rstrip("/")) + 2)).alias("path")
         return union_all(levels).where("is_file").select(relative, "modified_at")
@@ -169,14 +176,14 @@ def fiscal_file_index(folder: SharedFolder) -> DataFrame:
     return xml_files(folder.listing).groupBy("uuid").agg(F.max("path").alias("path"))
 
 
-def flatten_files(files: DataFrame) -> DataFrame:
+def flatten_files(folder: SharedFolder) -> DataFrame:
     """One row per lower-cased base name, with the content of the greatest path.
 
     `copies` counts the files of that name and `versions` their distinct contents. Contents are
     compared by SHA-256, so only digests are shuffled while the winners are chosen.
     """
     winners = (
-        files.groupBy(F.lower(base_name()).alias("file_name"), F.sha2("content", 256))
+        folder.files.groupBy(F.lower(base_name()).alias("file_name"), F.sha2("content", 256))
         .agg(F.max("path").alias("path"), F.count("*").alias("copies"))
         .groupBy("file_name")
         .agg(
@@ -186,6 +193,6 @@ def flatten_files(files: DataFrame) -> DataFrame:
         )
     )
     size = F.octet_length("content").cast("long").alias("size")
-    return files.join(winners, "path").select(
+    return folder.fetch(winners).select(
         "file_name", "path", "content", size, "copies", "versions"
     )

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from cuadre.plans.correcting import plan_attachments
 from cuadre.plans.steps import resume_step
 from cuadre.sources import shared_folder
 from cuadre.sources.books import Books
+from cuadre.sources.files import Folder
 from cuadre.sources.shared_folder import FolderTree
 from tests.comparison import assert_same_rows
 from tests.rows import change, export, file, fiscal_doc, invoice, order, order_line
@@ -63,6 +65,17 @@ def test_a_run_that_needs_three_of_a_thousand_files_opens_those_three(
     assert_same_rows(billed.select("file_name", "datas"), [(n, "PGEvPg==") for n in openable])
 
 
+def test_a_store_that_lists_whole_folders_gives_the_same_files(spark, tree, monkeypatch):
+    paths = [f"xml/{id % 3}/u{id}.xml" for id in range(50)] + ["top.xml", "xml/.hidden"]
+    write_tree(tree, map(file, paths))
+    (tree / "empty").mkdir()
+    mounted = FolderTree(spark, str(tree)).listing
+    assert_same_rows(mounted.select("path"), [(path,) for path in paths])
+    store = fs.SubTreeFileSystem(str(tree.parent), fs.LocalFileSystem())
+    monkeypatch.setattr(Folder, "for_tasks", lambda _: (store, tree.name))
+    assert_same_rows(FolderTree(spark, str(tree)).listing, mounted)
+
+
 def test_a_file_that_vanishes_stops_the_run_and_is_missing_in_the_next(
     spark, make_books, out_dir, tree, openable
 ):
