@@ -49,6 +49,31 @@ def pack_documents(
     return place_pieces(cut_documents(docs, tokenizer_path, end_id, capacity, packed), capacity)
 
 
+def pack_encoded(encoded: DataFrame, end_id: int, capacity: int) -> DataFrame:
+    """What `pack_documents` gives, for documents that are `(doc_id, token_ids)` already.
+
+    A null list of ids is an empty one.
+    """
+    if capacity < 1:
+        raise ValueError(f"a sequence must hold at least one token, not {capacity}")
+    size = F.size("token_ids")
+    unfilled = F.pmod(-size, F.lit(capacity))
+
+    def piece(end: Column, number: Column) -> Column:
+        length = F.least(end, F.lit(capacity))
+        return F.struct(
+            number.alias("piece"),
+            (end - length).cast("long").alias("start"),
+            length.cast("long").alias("length"),
+            F.slice("token_ids", end - length + 1, length).alias("token_ids"),
+        )
+
+    ended = F.concat(F.coalesce("token_ids", F.array()), F.array(F.lit(end_id))).alias("token_ids")
+    pieces = F.transform(F.sequence(capacity - unfilled, size, F.lit(capacity)), piece)
+    documents = encoded.select(F.col("doc_id").cast("long"), ended)
+    return place_pieces(documents.select("doc_id", F.inline(pieces)), capacity)
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, packed: bool = False
 ) -> DataFrame:

@@ -5,23 +5,28 @@ makes the same ones. Python only counts units and locates the two cuts, from mem
 `chunks`). Spark slices and rearranges the text, and nothing is shuffled.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import permutations, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.batches import MEGABYTE, text_slices
+from cuadre.llm.batches import MEGABYTE, bounds_of, sized_batches, text_slices
 from cuadre.llm.chunks import CODE_POINTS, ChunkedTexts, ChunkMemo, Unit
+from cuadre.llm.pieces import BATCH_BYTES, id_column, id_type, per_worker
+from cuadre.llm.token_records import library_encoder
 
 PLAIN = "plain"
 _PARTS = ("prefix", "middle", "suffix")
 # The order in which each form writes the parts.
 _FORMS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
 _CUT_FIELDS = ("n_units", "first_unit", "second_unit", "first_byte", "second_byte")
+_NO_MARKER = -1
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,48 @@ def with_infilling(
     )
 
 
+def encode_infilled(
+    docs: DataFrame,
+    tokenizer_path: str,
+    marker_ids: Mapping[str, int],
+    infilling: Infilling = Infilling(),
+) -> DataFrame:
+    """`(doc_id, form, token_ids)`: the output of `with_infilling` as a model is trained on it.
+
+    Each marker is one id, which `marker_ids` gives for "prefix", "middle" and "suffix", and which
+    the tokenizer need not know. The parts are encoded apart, so no token reaches across a cut. A
+    plain text is encoded whole, and a null or empty one has no ids. Other columns are ignored.
+    """
+    if len({marker_ids[part] for part in _PARTS if marker_ids.get(part, -1) >= 0}) < len(_PARTS):
+        raise ValueError(f"each of {_PARTS} needs an id of its own, not {dict(marker_ids)}")
+    leading = {form: [marker_ids[part] for part in order] for form, order in _FORMS.items()}
+    any_marker = re.compile("|".join(map(re.escape, infilling.markers.values())))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, definition, library_encoder)
+
+    def marked_parts(text: str, form: str) -> list[tuple[int, str]]:
+        if form == PLAIN:
+            return [(_NO_MARKER, text)]
+        return list(zip(leading[form], any_marker.split(text)[1:]))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, BATCH_BYTES):
+            rows = list(map(marked_parts, batch["text"].to_pylist(), batch["form"].to_pylist()))
+            markers, parts = zip(*(pair for row in rows for pair in row))
+            (ids, bounds), markers = encoder()(pa.array(parts, pa.string())), np.array(markers)
+            is_marked = markers != _NO_MARKER
+            ids = np.insert(ids, bounds[:-1][is_marked], markers[is_marked])
+            bounds = (bounds + bounds_of(is_marked))[bounds_of([len(row) for row in rows])]
+            token_ids = id_column(ids, bounds, packed=False)
+            yield batch.drop_columns(["text"]).append_column("token_ids", token_ids)
+
+    infilled = with_infilling(docs.select("doc_id", "text"), infilling).selectExpr(
+        "CAST(doc_id AS BIGINT)", "infilled.form", "infilled.output AS text"
+    )
+    schema = f"doc_id long, form string, token_ids {id_type(packed=False)}"
+    return infilled.mapInArrow(encode, schema)
+
+
 def restored_text(output: Column, form: Column, infilling: Infilling = Infilling()) -> Column:
     """The text that `with_infilling` turned into `output`."""
     markers = infilling.markers
