@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cuadre.functions.erp import document_number
 from cuadre.ledger.numbering import SERIES
+from cuadre.operators.changes import conform
 from cuadre.operators.joins import flag_keys, keep_keys, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.merging import (
@@ -20,11 +22,19 @@ from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
 from cuadre.sources.id_ranges import IdRanges
-from cuadre.sources.schemas import ERP_TABLES, LINES_OF
+from cuadre.sources.schemas import ERP_TABLES, ID, LINES_OF, TEXT, record
 
 # A correction was decided for a record in a certain state, and may not suit it in another.
 _GUARDS = {"sale_orders": ("state",), "moves": ("state", "cfdi_uuid")}
-_RECORD = ["table_name", "record_id"]
+_REPORT = record(
+    table_name=TEXT,
+    record_id=ID,
+    header_id=ID,
+    action=TEXT,
+    fields=ArrayType(TEXT),
+    conflicts=ArrayType(TEXT),
+    outcome=TEXT,
+)
 
 
 def carry_over_corrections(
@@ -69,7 +79,8 @@ def undo_corrections(
     """Take back the corrections between the old and the corrected books, and keep all later work.
 
     `data_dir` holds the books as they are now. This is `carry_over_corrections` from the corrected
-    books to the old ones, with the same outcomes.
+    books to the old ones, with the same outcomes. A move that becomes a draft again gives up its
+    number, which leaves a gap if others have been posted after it.
     """
     made = _differences(Books(spark, old_dir), Books(spark, corrected_dir))
     changes = {table: rows.toDF("id", "new", "old") for table, rows in made.items()}
@@ -79,12 +90,15 @@ def undo_corrections(
 
 def plan_merge(books: Books, settings: Settings, changes: dict[str, DataFrame]) -> Changes:
     """Apply each table's `differing_rows` to the documents that can take all of theirs."""
-    writes, reports = {}, []
+    writes, reports = {}, [conform(books.spark.range(0), _REPORT)]
     for headers, (lines, header_id) in LINES_OF.items():
         tried = {
             table: stage(_try_changes(books, table, changes[table], key))
             for table, key in [(headers, "id"), (lines, header_id)]
+            if not changes[table].isEmpty()
         }
+        if not tried:
+            continue
         outcomes = union_all(rows.select("header_id", "outcome") for rows in tried.values())
         troubled = outcomes.where(~F.col("outcome").isin(APPLIED, ALREADY_APPLIED))
         for table, rows in tried.items():
@@ -92,9 +106,8 @@ def plan_merge(books: Books, settings: Settings, changes: dict[str, DataFrame])
             applied = judged.where(outcome_is(APPLIED))
             writes[table] = books.rewrite(table, applied, partial(with_merged, merges=applied))
             named = judged.withColumns({"table_name": F.lit(table), "record_id": F.col("id")})
-            shown = ["header_id", "action", "fields", "conflicts", "outcome"]
-            reports.append(named.select(*_RECORD, *shown))
-    return Changes(writes, union_all(reports), _RECORD, outcome_is(APPLIED))
+            reports.append(conform(named, _REPORT))
+    return Changes(writes, union_all(reports), ["table_name", "record_id"], outcome_is(APPLIED))
 
 
 def _differences(old: Books, corrected: Books) -> dict[str, DataFrame]:

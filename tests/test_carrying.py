@@ -143,6 +143,12 @@ def test_undoing_keeps_later_work_and_touches_only_its_own_partition(
     assert_same_rows(delivered.select("id"), [(251,)])
 
 
+def test_without_corrections_only_an_empty_report_is_written(spark, make_books, out_dir):
+    data_dir = make_books(moves=[invoice(1)])
+    assert plans.carry_over_corrections(spark, data_dir, data_dir, data_dir, out_dir).isEmpty()
+    assert Books(spark, data_dir, out_dir).output.tables == ["reports/carry_over_corrections"]
+
+
 def test_books_with_a_new_document_are_refused(spark, tmp_path):
     old_dir = write_tables(tmp_path / "old")
     billed_dir = write_tables(tmp_path / "billed", moves=[invoice(1)])
