@@ -8,6 +8,7 @@ and turn an empty table into an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cuadre.llm.queries import WORD_TOKENIZER, quality_model
 from cuadre.llm.secrets import redact_secrets
 from cuadre.llm.simhash import drop_near_copies
 from cuadre.llm.tables import read_table, tokenizer_file
-from cuadre.operators.lineage import stage
+from cuadre.operators.lineage import stage_in_turn
 from cuadre.session import build_session
 
 
@@ -68,11 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder.
+
+    A stage's input and working tables are removed from there as soon as its result is stored.
+    """
+    steps = (partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES)
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 if __name__ == "__main__":

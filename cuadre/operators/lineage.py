@@ -1,6 +1,10 @@
 """Computing an intermediate result once, into the shared folder, where it outlives any executor."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.session import scratch_dir, shared_dir
 
@@ -11,6 +15,8 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
+# The removals that are due when this thread leaves its innermost `temporary_stages`.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -27,6 +33,45 @@ def stage(rows: DataFrame, large_rows: bool = False, path: str | None = None) ->
     `large_rows`, of megabytes each, neither writer nor reader holds more than a few at a time.
     """
     spark = rows.sparkSession
-    path = path or scratch_dir(spark, "stage")
+    if not path:
+        path = scratch_dir(spark, "stage")
+        if removals := _removals.get():
+            removals.callback(_remove_own, spark, path)
     rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, when the block ends or fails, the tables that this thread has staged in it.
+
+    Whatever is to outlive the block must be written elsewhere by then. A table that was staged
+    under a given `path` is never removed.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through the steps, each of which reads the stored result of the one before.
+
+    Once a result is stored, the previous one and all that the step has staged are removed. So at
+    most two results exist at a time, and only the last is left.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        path = scratch_dir(spark, "stage")
+        with temporary_stages():
+            rows = stage(step(rows), path=path)
+        if previous:
+            _remove_own(spark, previous)
+        previous = path
+    return rows
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a table whose random path this module drew itself."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import union_all
+from cuadre.operators.lineage import temporary_stages
 from cuadre.plans import billing, correcting, crediting
 from cuadre.plans.open_orders import on_open_orders
 from cuadre.plans.steps import resume_step
@@ -58,11 +59,12 @@ def month_end_close(
     books = Books(spark, data_dir, out_dir)
     books.check_schemas(list(SOURCE_TABLES))
     outcomes = []
-    for step_no, (job, plan, options) in enumerate(CLOSE_STEPS, start=1):
-        report = resume_step(books, job, settings, on_open_orders(plan), **options)
-        outcomes.append(
-            report.select(F.lit(step_no).alias("step_no"), F.lit(job).alias("step"), "outcome")
-        )
+    with temporary_stages():
+        for step_no, (job, plan, options) in enumerate(CLOSE_STEPS, start=1):
+            report = resume_step(books, job, settings, on_open_orders(plan), **options)
+            outcomes.append(
+                report.select(F.lit(step_no).alias("step_no"), F.lit(job).alias("step"), "outcome")
+            )
     return (
         union_all(outcomes)
         .groupBy("step_no", "step", "outcome")

@@ -11,6 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from cuadre.session import shared_dir
+from cuadre.sources.files import Folder
+
 
 @dataclass
 class Work:
@@ -65,6 +68,12 @@ def metered(spark: SparkSession) -> Iterator[Work]:
                 work.rows_by_table[tables[counter["ID"]]] += int(counter["Update"])
 
 
+def staged_tables(spark: SparkSession) -> set[str]:
+    """The names of the staged tables that the session's shared folder holds."""
+    names = Folder(spark, shared_dir(spark)).names_in(".")
+    return {name for name in names if name.startswith("stage-")}
+
+
 def _row_counters(plan: dict | None) -> Iterator[tuple[dict, int]]:
     if plan:
         for metric in plan["metrics"]:
