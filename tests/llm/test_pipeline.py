@@ -9,6 +9,7 @@ import corpus_pipeline
 from cuadre.llm.queries import WORD_TOKENIZER
 from cuadre.llm.tables import read_table, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.metering import staged_tables
 
 
 def corpus_of(spark, make_corpus, sample_dir, docs):
@@ -52,6 +53,13 @@ def test_the_last_stage_decodes_what_it_encodes(spark, small_sample_dir):
         assert (row.token_ids, row.decoded_sha256) == (ids, sha256(decoded.encode()).hexdigest())
 
 
+def test_only_the_last_result_stays_in_the_shared_folder(spark, small_sample_dir):
+    before = staged_tables(spark)
+    result = corpus_pipeline.run(spark, small_sample_dir)
+    (left,) = staged_tables(spark) - before
+    assert all(left in path for path in result.inputFiles()) and result.count() > 0
+
+
 def test_an_empty_corpus(spark, make_corpus, small_sample_dir):
     corpus = corpus_of(spark, make_corpus, small_sample_dir, documents(spark, []))
     assert corpus_pipeline.run(spark, corpus).collect() == []
