@@ -27,6 +27,7 @@ from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import top_per_group, with_running_total
 from cuadre.session import scratch_dir
+from cuadre.sources.files import Folder
 
 _TERM_BYTES = byte_classes(lambda byte: byte >= 0x80 or chr(byte).isalnum())
 # Stands for a null doc_id inside the index, where it sorts first.
@@ -61,10 +62,14 @@ class Scoring:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The stored `shards`, and the `weights` of all their terms as `(term, weight)`."""
+    """The stored `shards`, and the `weights` of all their terms as `(term, weight)`.
+
+    An index with `slots` holds only the terms whose hash falls into one of them.
+    """
 
     shards: DataFrame
     weights: DataFrame
+    slots: DataFrame | None = None
 
 
 def rank_documents(
@@ -101,13 +106,15 @@ def build_index(
     """Index all documents, in the new folder `path` if one is given. The texts are read twice.
 
     With `only_for`, a table of queries, most terms that no `text` in it has are left out. That
-    makes the index smaller and changes no score of those queries, but it serves no others.
+    makes the index smaller and changes no score of queries made of their terms. `search` refuses
+    a query with a term that was left out.
 
     A text with over eight million distinct terms to index fails the job rather than losing any.
     """
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     path, (n_docs, n_terms) = path or scratch_dir(spark, "lexical"), _corpus_size(docs)
-    wanted = spark.sparkContext.broadcast(None if only_for is None else _term_filter(only_for))
+    slots = None if only_for is None else stage(_term_slots(only_for), path=f"{path}/slots")
+    wanted = spark.sparkContext.broadcast(None if slots is None else _term_filter(slots))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _shard_rows(_vectors(batches, wanted.value), blocking.shard_postings):
@@ -117,12 +124,13 @@ def build_index(
     shards = stage(docs.mapInArrow(index, schema), large_rows=True, path=f"{path}/shards")
     weight = F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.sum("holders") + 1))).alias("weight")
     weights = shards.select(F.inline(F.arrays_zip("term", "holders"))).groupBy("term").agg(weight)
-    return LexicalIndex(shards, stage(weights, path=f"{path}/weights"))
+    return LexicalIndex(shards, stage(weights, path=f"{path}/weights"), slots)
 
 
 def read_index(spark: SparkSession, path: str) -> LexicalIndex:
     """The index that `build_index` stored in `path`."""
-    return LexicalIndex(*(spark.read.parquet(f"{path}/{name}") for name in ("shards", "weights")))
+    names = ["shards", "weights", *filter(Folder(spark, path).exists, ["slots"])]
+    return LexicalIndex(*(spark.read.parquet(f"{path}/{name}") for name in names))
 
 
 def search(
@@ -131,10 +139,12 @@ def search(
     """The rows of `rank_documents` for the indexed corpus.
 
     Items are broadcast in blocks of about `query_bytes`, one at a time, and each block costs a pass
-    over the shards.
+    over the shards. Raises `ValueError` if the index was built without one of the items' terms.
     """
     if count < 1:
         raise ValueError(f"ask for at least one document, not {count}")
+    if index.slots is not None and not _term_slots(items).subtract(index.slots).isEmpty():
+        raise ValueError("this index was built only for other queries, and would miss documents")
     distinct = items.select("item_id", "text").distinct()
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     # A query is known by the place at which it ends, were all of them written one after another.
@@ -214,12 +224,16 @@ def _corpus_size(docs: DataFrame) -> tuple[int, int]:
     return n_docs, n_terms or 0
 
 
-def _term_filter(queries: DataFrame) -> np.ndarray:
-    """A fixed number of flags, however many queries there are, set at the hashes of their terms."""
+def _term_slots(queries: DataFrame) -> DataFrame:
+    """Each `slot` into which the hash of a term of some `text` falls."""
     slot = F.pmod(F.xxhash64("term"), F.lit(_FILTER_SLOTS)).cast("int").alias("slot")
-    terms = _query_terms(queries.select(F.lit(0).alias("query"), "text"))
+    return _query_terms(queries.select(F.lit(0).alias("query"), "text")).select(slot).distinct()
+
+
+def _term_filter(slots: DataFrame) -> np.ndarray:
+    """The slots as a fixed number of flags, however many queries there are."""
     wanted = np.zeros(_FILTER_SLOTS, bool)
-    wanted[terms.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    wanted[slots.toArrow()["slot"].to_numpy()] = True
     return wanted
 
 

@@ -21,6 +21,8 @@ from cuadre.llm.packing import compress, decompress
 # A sparse matrix is a sorted array of cells, each a row, a term and a value in one integer.
 TERM_BITS, VALUE_BITS = 23, 20
 _ROW_SHIFT = TERM_BITS + VALUE_BITS
+# A shard has no more rows than its size in postings, and they must fit in a cell's top bits.
+_MOST_POSTINGS = 1 << (63 - _ROW_SHIFT)
 _SKETCH_WIDTH = 128
 _CELLS_AT_ONCE = 1 << 18
 
@@ -38,6 +40,10 @@ class Blocking:
     block_size: int = 16
     summary_terms: int = 128
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.shard_postings <= _MOST_POSTINGS or self.block_size < 1:
+            raise ValueError(f"a shard takes 1 to {_MOST_POSTINGS} postings, a block at least one")
+
 
 class Leaders:
     """The best documents that a task has met for one query."""
