@@ -12,6 +12,7 @@ from cuadre.functions.amounts import (
     percent_of,
     total,
 )
+from cuadre.functions.erp import is_credit_note
 from cuadre.ledger.taxes import TaxRates
 from cuadre.settings import Settings
 
@@ -35,6 +36,16 @@ def tax_day(settings: Settings) -> Column:
     return F.coalesce("invoice_date", F.lit(settings.run_date)).alias("tax_day")
 
 
+def with_tax_day(documents: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:
+    """Add `tax_day`. A credit note has that of the move it reverses, if `moves` holds it."""
+    charged = moves.select(F.col("id").alias("_reversed"), tax_day(settings).alias("_charged"))
+    # Any other document looks itself up, which keeps them all from meeting under a null key.
+    source = F.coalesce(F.when(is_credit_note(), F.col("reversed_entry_id")), "id")
+    joined = documents.withColumn("_reversed", source).join(charged, "_reversed", "left")
+    day = F.coalesce("_charged", tax_day(settings))
+    return joined.withColumn("tax_day", day).drop("_reversed", "_charged")
+
+
 def sum_lines(priced: DataFrame) -> DataFrame:
     """Per `move_id`: its line count, its highest line id, and its amounts before and with tax."""
     sums = priced.groupBy("move_id").agg(

@@ -17,7 +17,7 @@ from cuadre.functions.erp import (
 from cuadre.functions.text import parse_id_list
 from cuadre.ledger.numbering import SERIES
 from cuadre.ledger.origins import named_orders
-from cuadre.ledger.totals import price_lines, sum_lines, tax_day
+from cuadre.ledger.totals import price_lines, sum_lines, with_tax_day
 from cuadre.operators.ranking import top_per_group, with_group_position
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
@@ -26,16 +26,18 @@ from cuadre.sources.books import Books
 def document_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute every invoice and credit note from its printed lines, and check its header.
 
-    A line's first tax counts, at the rate that `settings.tax_rates`, if given, has for the day.
+    A line's first tax counts, at the rate that `settings.tax_rates`, if given, has for the day: the
+    document's own, or for a credit note that of the invoice that it reverses.
     """
+    books = Books(spark, data_dir)
 
     def with_sums(moves: DataFrame, lines: DataFrame) -> DataFrame:
-        documents = moves.where(is_document()).withColumnRenamed("id", "move_id")
-        printed = lines.where("on_document")
+        documents, printed = moves.where(is_document()), lines.where("on_document")
         if settings.tax_rates is not None:
-            printed = printed.join(documents.select("move_id", tax_day(settings)), "move_id")
+            dated = with_tax_day(documents, books["moves"], settings)
+            printed = printed.join(dated.selectExpr("id AS move_id", "tax_day"), "move_id")
         sums = sum_lines(price_lines(printed, settings, "tax_day"))
-        headers = documents.selectExpr("move_id", "amount_total AS stated")
+        headers = documents.selectExpr("id AS move_id", "amount_total AS stated")
         return headers.join(sums, "move_id", "left")
 
     verdict = (
@@ -46,7 +48,7 @@ def document_totals(spark: SparkSession, data_dir: str, settings: Settings = DEF
     values = {"line_count": or_zero("line_count", "long")} | {
         amount: or_zero(amount) for amount in ("amount_untaxed", "amount_tax", "amount_total")
     }
-    recomputed = Books(spark, data_dir).with_lines("moves", with_sums).withColumns(values)
+    recomputed = books.with_lines("moves", with_sums).withColumns(values)
     return recomputed.select("move_id", *values, verdict.alias("verdict"))
 
 
