@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cuadre import models, plans, reports, streaming
+from cuadre.corrections.differences import CORRECTED, EDITED
 from cuadre.corrections.move_fields import CORRECTION_LISTS
+from cuadre.operators.lineage import temporary_stages
 from cuadre.plans.sheet_billing import ROUTES
 from cuadre.refunds.rules import ALL_RULES
 from cuadre.session import build_session
@@ -47,6 +49,7 @@ _FLAGS = {
         for name, route in ROUTES.items()
     },
     "real_folder": {"--real-folder": {"action": "store_true", "help": "--data is the tree itself"}},
+    "compared": {"--with-edits": {"action": "store_true", "help": "also edited fields and totals"}},
     "lists": {"--lists": {"nargs": "+", "choices": CORRECTION_LISTS, "default": CORRECTION_LISTS}},
     "fields": {"--fields": {"nargs": "+", "choices": ALL_FIELDS, "default": ALL_FIELDS}},
     "settings": {
@@ -105,6 +108,7 @@ _VALUES: dict[str, Callable[[argparse.Namespace], object]] = {
         name: path for name in ROUTES if (path := getattr(flags, f"{name}_sheet"))
     },
     "real_folder": lambda flags: flags.real_folder,
+    "compared": lambda flags: EDITED if flags.with_edits else CORRECTED,
     "lists": lambda flags: flags.lists,
     "fields": lambda flags: flags.fields,
     "settings": _settings,
@@ -153,13 +157,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cuadre").setLevel(logging.INFO)
     run = commands()[flags.command]
     arguments = {name: _VALUES[name](flags) for name in _parameters(run) if name in _VALUES}
-    result = run(build_session(), **arguments)
-    if flags.save is None:
-        result.show()
-    elif flags.format == "csv":
-        write_csv(result, flags.save)
-    else:
-        result.write.format(flags.format).save(flags.save)
+    with temporary_stages():
+        result = run(build_session(), **arguments)
+        if flags.save is None:
+            result.show()
+        elif flags.format == "csv":
+            write_csv(result, flags.save)
+        else:
+            result.write.format(flags.format).save(flags.save)
 
 
 def _parameters(run: Callable[..., DataFrame]) -> list[str]:

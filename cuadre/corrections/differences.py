@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cuadre.corrections.edits import editable_fields
 from cuadre.functions.text import format_id_list, parse_id_list
 from cuadre.operators.joins import union_all
 from cuadre.operators.lineage import stage
@@ -42,6 +43,15 @@ _ENTITIES = {
     "move_line": _Stored("move_lines", parent="move_id"),
 }
 
+_TOTALLED = {"move": ("amount_untaxed", "amount_total"), "move_line": ("account_name", "balance")}
+# The corrected fields, and those that edit sheets and recomputed totals change.
+EDITED = CORRECTED | {
+    entity: tuple(
+        dict.fromkeys(CORRECTED[entity] + editable_fields(stored.table) + _TOTALLED.get(entity, ()))
+    )
+    for entity, stored in _ENTITIES.items()
+}
+
 
 def erp_commands(
     old: Books, new: Books, fields: Mapping[str, Sequence[str]] = CORRECTED

@@ -30,6 +30,11 @@ def is_posted() -> Column:
     return F.col("state") == "posted"
 
 
+def is_open_draft() -> Column:
+    """The move may still change: it is a draft, and no fiscal document has been issued for it."""
+    return (F.col("state") == "draft") & F.col("cfdi_uuid").isNull()
+
+
 def is_live_credit_note() -> Column:
     """The move is a credit note that has not been cancelled; drafts count."""
     return is_credit_note() & (F.col("state") != "cancel")

@@ -106,12 +106,12 @@ def complete_documents(
             amounts | {"line_count": or_zero("line_count", "long"), "move_type": F.lit(move_type)}
         )
     )
-    closing = _closing_lines(headers, sign, settings)
+    closing = closing_lines(headers, sign, settings)
     ledger = conform(printed, schemas.MOVE_LINES).unionByName(conform(closing, schemas.MOVE_LINES))
     return NewDocuments(headers, ledger)
 
 
-def _closing_lines(headers: DataFrame, sign: int, settings: Settings) -> DataFrame:
+def closing_lines(headers: DataFrame, sign: int | Column, settings: Settings) -> DataFrame:
     """The tax and receivable lines that bring each document's balance to zero."""
 
     def line(offset: int, account: str, balance: Column, due: Column) -> Column:

@@ -41,6 +41,7 @@ from cuadre.plans.crediting import (
     credit_partial_individual_payments,
     credit_partial_individual_settlements,
 )
+from cuadre.plans.editing import apply_edit_sheet
 from cuadre.plans.erp_documents import load_erp_documents
 from cuadre.plans.exporting import (
     export_erp_changes,
@@ -48,6 +49,7 @@ from cuadre.plans.exporting import (
     provenance_messages,
     split_list_batches,
 )
+from cuadre.plans.file_catalog import catalog_fiscal_files
 from cuadre.plans.intake import settlement_intake_run
 from cuadre.plans.loading import (
     append_fiscal_delivery,
@@ -63,16 +65,19 @@ from cuadre.plans.loading import (
     partition_settlement_feed,
 )
 from cuadre.plans.quality import source_quality_report
+from cuadre.plans.retotalling import retotal_drafts
 from cuadre.plans.reviewed_credits import credit_saved_candidates, save_refund_candidates
 from cuadre.plans.sheet_billing import invoice_run
 from cuadre.plans.tax_return import tax_return_by_rate
 
 __all__ = [
     "append_fiscal_delivery",
+    "apply_edit_sheet",
     "arrange_books",
     "attach_fiscal_files",
     "carry_over_corrections",
     "cascade_invoice_date",
+    "catalog_fiscal_files",
     "correction_run",
     "credit_full_global_payments",
     "credit_full_global_settlements",
@@ -112,6 +117,7 @@ __all__ = [
     "redate_drafts",
     "reinvoice_per_unit",
     "repair_edi_records",
+    "retotal_drafts",
     "save_refund_candidates",
     "set_payment_term",
     "settlement_intake_run",

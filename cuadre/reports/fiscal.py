@@ -14,7 +14,7 @@ from cuadre.operators.near_match import one_edit_pairs
 from cuadre.operators.ranking import first_per_key, ordered_list
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
-from cuadre.sources.fiscal_xml import with_xml_fields
+from cuadre.sources.fiscal_xml import with_file_status, with_xml_fields
 from cuadre.sources.shared_folder import shared_folder, xml_files
 
 
@@ -85,18 +85,9 @@ def fiscal_file_check(
 ) -> DataFrame:
     """Verify that each XML in the shared folder is readable and is the document its name claims."""
     books = Books(spark, data_dir)
-    registry = _registry(books).withColumnRenamed("total", "xml_total")
     files = with_xml_fields(xml_files(shared_folder(books, settings).files))
-    files = flag_keys(files, registry, "uuid", "is_registered")
-    files = flag_keys(files, registry, ["uuid", "xml_total"], "total_agrees")
-    status = (
-        F.when(F.col("xml_uuid").isNull(), "unreadable")
-        .when(F.col("xml_uuid") != F.col("uuid"), "wrong_uuid")
-        .when(~F.col("is_registered"), "not_in_registry")
-        .when(~F.col("total_agrees"), "wrong_total")
-        .otherwise("ok")
-    )
-    return files.select("path", "uuid", "xml_uuid", "xml_total", status.alias("status"))
+    judged = with_file_status(files, books["fiscal_docs"])
+    return judged.select("path", "uuid", "xml_uuid", "xml_total", "status")
 
 
 def invoice_date_drift(

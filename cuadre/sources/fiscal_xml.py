@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import MONEY
+from cuadre.operators.joins import flag_keys
 
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
@@ -20,6 +21,21 @@ def with_xml_fields(files: DataFrame) -> DataFrame:
     return files.withColumn("_xml", _stamp_and_total("content")).withColumns(fields).drop("_xml")
 
 
+def with_file_status(files: DataFrame, fiscal_docs: DataFrame) -> DataFrame:
+    """Add `status`: how the XML fields compare with the `uuid` in the name and the registry."""
+    registry = fiscal_docs.selectExpr("upper(uuid) AS uuid", "total AS xml_total")
+    files = flag_keys(files, registry, "uuid", "is_registered")
+    files = flag_keys(files, registry, ["uuid", "xml_total"], "total_agrees")
+    status = (
+        F.when(F.col("xml_uuid").isNull(), "unreadable")
+        .when(F.col("xml_uuid") != F.col("uuid"), "wrong_uuid")
+        .when(~F.col("is_registered"), "not_in_registry")
+        .when(~F.col("total_agrees"), "wrong_total")
+        .otherwise("ok")
+    )
+    return files.withColumn("status", status).drop("is_registered", "total_agrees")
+
+
 def _stamp_and_total(content: str) -> Column:
     """The root's Total and the first stamp's UUID, as written; nulls for anything ill-formed.
 
