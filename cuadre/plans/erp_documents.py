@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.changes import conform
 from cuadre.operators.joins import union_all
-from cuadre.operators.lineage import stage
 from cuadre.plans.loading import open_target
 from cuadre.sources.erp_entities import ENTITIES, nest_under_moves, read_entity
 from cuadre.sources.output import Replace
@@ -66,7 +65,7 @@ def load_erp_documents(
     target, output = open_target(spark, books_dir, out_dir)
     records, unreadable = {}, []
     for name, entity in ENTITIES.items():
-        lines = stage(read_entity(spark, f"{export_dir}/{{{name},{name}.jsonl}}", entity))
+        lines = read_entity(spark, f"{export_dir}/{{{name},{name}.jsonl}}", entity)
         records[name] = lines.where(F.col("problem").isNull())
         broken = lines.where(F.col("problem").isNotNull()).withColumn("entity", F.lit(name))
         unreadable.append(broken.select("entity", "place.file", "problem", "raw"))

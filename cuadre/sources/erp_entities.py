@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import ordered_list
 from cuadre.sources import schemas
 from cuadre.sources.json_lines import NUMBER, json_integer, json_text, json_value, with_json
+from cuadre.sources.typed_lines import read_well_typed
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,11 @@ class Entity:
     # The list of `moves` that the records belong in, by their `move_id`.
     nested_as: str | None = None
 
+    @property
+    def key(self) -> str:
+        """The field without which a record cannot be placed."""
+        return "move_id" if self.nested_as else "id"
+
 
 def _list_of_moves(name: str, **labels: str) -> Entity:
     element = schemas.MOVES[name].dataType.elementType
@@ -55,6 +62,10 @@ def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
 
     `problem` is null for a readable line. Otherwise it is `not_an_object`, `no_key` or
     `bad_<field>`, and `raw` has the line. A large file is read by many tasks.
+
+    Asking a variant for its type costs far more than reading the value. So one pattern vouches for
+    the types of a whole line, and only the lines that it does not fit are examined field by field.
+    The result is stored.
     """
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -62,9 +73,20 @@ def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
     )
     lines = spark.read.text(path).select(F.col("value").alias("raw"), place.alias("place"))
+    filled = lines.where(F.col("raw") != "")
+    read = stage(read_well_typed(filled, exported_fields(entity), entity.labels, entity.key))
+    records = read.where(F.col("raw").isNull()).withColumn("problem", F.lit(None).cast("string"))
+    doubtful = read.where(F.col("raw").isNotNull()).select("raw", "place")
+    if doubtful.isEmpty():
+        return records
+    return records.unionByName(stage(_read_any(doubtful, entity)))
+
+
+def _read_any(lines: DataFrame, entity: Entity) -> DataFrame:
+    """The record or the problem of each line, whatever it holds."""
     fields = exported_fields(entity)
     declared = schemas.record(**{f.name: T.VariantType() for f in fields})
-    parsed = with_json(lines.where(F.col("raw") != ""), declared.simpleString())
+    parsed = with_json(lines, declared.simpleString())
 
     values, checks = {}, []
     for name, data_type in ((f.name, f.dataType) for f in fields):
@@ -78,7 +100,7 @@ def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
         checks.append(F.when(~(is_typed | _is_unset(value)), f"bad_{name}"))
     problem = F.coalesce(
         F.when(F.col("json").isNull() | ~F.is_valid_utf8("raw"), "not_an_object"),
-        F.when(F.col("move_id" if entity.nested_as else "id").isNull(), "no_key"),
+        F.when(F.col(entity.key).isNull(), "no_key"),
         *checks,
     )
     raw = F.when(F.col("problem").isNotNull(), F.make_valid_utf8("raw"))

@@ -1,10 +1,14 @@
 """Loading the ERP's exports of documents and lines. All lines, broken ones too, are made up."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from cuadre.plans import load_erp_documents
+from cuadre.sources import erp_entities
 from cuadre.sources.books import Books
 from cuadre.sources.schemas import SOURCE_TABLES
 from tests.comparison import assert_same_rows
@@ -67,3 +71,37 @@ def test_exports_become_the_books_tables_however_often_loaded(spark, make_books,
     assert books["move_lines"].first().on_document is False
     assert books["order_lines"].first().order_name == books["sale_orders"].first().name
     assert_same_rows(books["erp_document_quarantine"].select("raw", "problem"), [*BROKEN.items()])
+
+
+def test_well_typed_lines_are_not_examined_field_by_field(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erp_entities, "with_json", lambda *_: pytest.fail("read as variants"))
+    moves = [*EXPORTS["move"][:2], {"extra": [1.5, "x"], "ref": '"id":false', "id": 3}]
+    (tmp_path / "move.jsonl").write_text("\n".join(map(json.dumps, moves)))
+    read = erp_entities.read_entity(spark, str(tmp_path), erp_entities.ENTITIES["move"])
+    assert_same_rows(
+        read.select("id", "partner_name", "ref", "problem"),
+        [(1, TEXT, None, None), (2, None, None, None), (3, None, '"id":false', None)],
+    )
+
+
+@pytest.mark.parametrize("name", ["move", "move_line"])
+def test_reading_in_bulk_equals_reading_field_by_field(spark, tmp_path, name):
+    entity, draw = erp_entities.ENTITIES[name], random.Random(3)
+    values = [None, False, True, "", "false", "12", TEXT, '"id":false', "\\", "\0", "\ud800", {}]
+    values += [0, -7, 2**31, 10**17, 2**63, 0.1, 1.005, 999.99, 999.999, 1e30, [], [2, None, 1]]
+    values += [[False], [5, TEXT], [5, ""], [5, False], [False, "x"], [5, "]", 6], [[1]], [5, 6]]
+    values += ["2024-02-29", "2023-02-29", "1900-02-29", "2023-04-31", "2023-12-31", "2023-1-1"]
+    spellings = [*map(json.dumps, values), "-0", "-0.00", "01", "1.", "1e2", '"ñ"', '"\t"', "[1,]"]
+    names = [*entity.schema.names, "extra", "i", "ids", "ID"]
+    members = [f'"{field}":{value}' for field in names for value in spellings]
+    others = [member for member in members if not member.startswith('"id"')]
+    lines = [f"{{{member}}}" for member in members] + [f'{{ {m} , "id": 1}}' for m in others]
+    lines += [draw.choice(lines) + end for end in ("x", " ", ",", "]", "{}") for _ in range(20)]
+    (tmp_path / "a.jsonl").write_bytes("\n".join(lines).encode() + b'\n{"id":1,"name":"\xff"}')
+    (tmp_path / "b.jsonl").write_text('{"id":1,"name":"a","name":false}\n{"id":2}')
+
+    place = "struct(_metadata.file_path AS file, monotonically_increasing_id() AS line) AS place"
+    every = spark.read.text(str(tmp_path)).selectExpr("value AS raw", place)
+    expected = erp_entities._read_any(every, entity).drop("place")
+    read = erp_entities.read_entity(spark, str(tmp_path), entity)
+    assert_same_rows(read.select(expected.columns), expected)
