@@ -4,7 +4,7 @@ Values travel as text in the form that their type prints, so that one table hold
 fields, and `7`, `7.0` and `+7.00` are the same price.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +75,17 @@ def read_requests(sheet: DataFrame) -> DataFrame:
     )
 
 
-def present_values(table: str, records: DataFrame, moves: DataFrame) -> DataFrame:
-    """`(table_name, id, field, old_value, is_locked)` for each editable field of the records."""
+def named_fields(requests: DataFrame) -> dict[str, list[str]]:
+    """For each table, those of its editable fields that any request names."""
+    editable = F.when(_full_name().isin([name for name, _ in _editable()]), _full_name())
+    (named,) = requests.agg(F.collect_set(editable)).first()
+    return {t: [f for f in editable_fields(t) if f"{t}.{f}" in named] for t in FREE_FIELDS}
+
+
+def present_values(
+    table: str, records: DataFrame, moves: DataFrame, fields: Sequence[str] = ()
+) -> DataFrame:
+    """`(table_name, id, field, old_value, is_locked)` for `fields`, or else all editable ones."""
     is_open = is_open_draft()
     if table == "move_lines":
         drafts = moves.where(is_open).selectExpr("id AS move_id")
@@ -87,7 +96,7 @@ def present_values(table: str, records: DataFrame, moves: DataFrame) -> DataFram
             F.nullif(F.col(field).cast(TEXT), F.lit("")).alias("old_value"),
             (F.lit(False) if field in FREE_FIELDS[table] else ~is_open).alias("is_locked"),
         )
-        for field in editable_fields(table)
+        for field in fields or editable_fields(table)
     )
     return records.select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*values)))
 

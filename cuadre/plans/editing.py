@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.corrections import edits
 from cuadre.operators.joins import keep_keys, union_all
 from cuadre.operators.lineage import stage
+from cuadre.operators.sieves import Sieve
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
@@ -19,8 +20,10 @@ def plan_edits(books: Books, settings: Settings, sheet: DataFrame) -> Changes:
     """Judge the rows of an `EDIT_SHEET` against the books, and write those that pass."""
     requests = stage(edits.read_requests(sheet))
     present = union_all(
-        edits.present_values(table, _named_records(books, table, requests), books["moves"])
-        for table in edits.FREE_FIELDS
+        edits.present_values(
+            table, _named_records(books, table, fields, requests), books["moves"], fields
+        )
+        for table, fields in edits.named_fields(requests).items()
     )
     report = stage(edits.hold_back_partial(stage(edits.judge_requests(requests, present))))
     writes = {}
@@ -63,8 +66,10 @@ def apply_edit_sheet(
     return run_step(books, "apply_edit_sheet", settings, plan_edits, sheet=sheet)
 
 
-def _named_records(books: Books, table: str, requests: DataFrame) -> DataFrame:
-    """The table's rows that the requests name, read from their ranges of ids alone."""
-    named = requests.where((F.col("table_name") == table) & F.col("id").isNotNull())
+def _named_records(books: Books, table: str, fields: list[str], requests: DataFrame) -> DataFrame:
+    """The table's rows of which the requests name one of `fields`, read from their ranges alone."""
+    is_named = (F.col("table_name") == table) & F.col("field").isin(fields)
+    named = requests.where(is_named & F.col("id").isNotNull())
     ranges = IdRanges.touched_by(named, books.output.ids_per_range)
-    return keep_keys(books.read_ranges(table, ranges), named, "id", skewed=False)
+    records = Sieve(named).candidates(books.read_ranges(table, ranges))
+    return keep_keys(records, named, "id", skewed=False)

@@ -14,7 +14,7 @@ from cuadre.sources.books import Books
 from cuadre.sources.id_ranges import IDS_PER_RANGE
 from tests.comparison import assert_same_rows
 from tests.metering import metered
-from tests.rows import credit_note, invoice, move_line, order, order_line
+from tests.rows import credit_note, invoice, long_text, move_line, order, order_line
 
 
 @pytest.fixture
@@ -127,3 +127,18 @@ def test_an_edit_and_its_new_totals_reach_the_erp(spark, make_books, make_sheet,
     exported = spark.read.parquet(str(tmp_path / "saved")).where("action = 'write'")
     amounts = [(field, "200.00") for field in ("balance", "amount_untaxed", "amount_total")]
     assert_same_rows(exported.select("field", "new_value"), [("quantity", "2.0000"), *amounts])
+
+
+def test_a_long_sheet_shuffles_only_the_records_and_fields_that_it_names(
+    spark, make_books, make_sheet, out_dir, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", IDS_PER_RANGE: "20000"})
+    lines = [order_line(id, id, name=long_text(id), sequence=0) for id in range(55_000)]
+    edited = range(0, len(lines), 5)
+    sheet = make_sheet([("order_lines", id, "sequence", "", 1) for id in edited])
+    with metered(spark) as work:
+        plans.apply_edit_sheet(spark, make_books(order_lines=lines), sheet, out_dir)
+    # An edited record travels whole to its edits and then to its partition, but not to be judged.
+    assert work.shuffled_bytes < 3 * len(edited) * len(long_text(0))
+    changed = Books(spark, out_dir)["order_lines"].where("sequence = 1")
+    assert_same_rows(changed.select("id"), [(id,) for id in edited])
