@@ -16,6 +16,11 @@ def is_undelivered(settings: Settings) -> Column:
     return is_goods(settings) & (F.col("product_uom_qty") > 0) & (F.col("qty_delivered") == 0)
 
 
+def is_closed_in_period(settings: Settings) -> Column:
+    """The order was created in the period and is closed, so its goods should have left."""
+    return (F.col("state") == "done") & in_period("create_date", settings.period)
+
+
 def undelivered_orders(orders: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Closed orders of the period with undelivered goods that no return or transfer explains."""
 
@@ -24,9 +29,7 @@ def undelivered_orders(orders: DataFrame, lines: DataFrame, settings: Settings)
         return (picking["state"] != "done") | ((picking["state"] == "done") & is_return)
 
     unexplained = orders.where(
-        (F.col("state") == "done")
-        & in_period("create_date", settings.period)
-        & ~F.coalesce(F.exists("pickings", explains), F.lit(False))
+        is_closed_in_period(settings) & ~F.coalesce(F.exists("pickings", explains), F.lit(False))
     )
     undelivered = (
         lines.where(is_undelivered(settings))

@@ -13,7 +13,9 @@ from cuadre.ledger.e_invoices import (
 )
 from cuadre.ledger.ids import LastIds
 from cuadre.operators.joins import lookup
+from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_position
+from cuadre.operators.sieves import Sieve
 from cuadre.settings import Settings
 from cuadre.sources.shared_folder import SharedFolder, fiscal_file_index
 
@@ -22,17 +24,24 @@ _GENERIC_USAGE = "S01"
 
 
 def find_missing_files(moves: DataFrame, folder: SharedFolder) -> DataFrame:
-    """An outcome per move with a uuid, beside the `path` of its XML and the move's own lists."""
-    stamped = moves.where(F.col("cfdi_uuid").isNotNull()).selectExpr(
-        "id AS move_id", "upper(cfdi_uuid) AS uuid", "attachments", "edi_records"
-    )
+    """An outcome per move with a uuid. The result is cheap to read repeatedly.
+
+    Only the moves that lack their XML are looked up, and have its `path` and their own lists.
+    """
     has_xml = F.exists(own_attachments(), lambda file: F.lower(file["name"]).endswith(".xml"))
-    outcome = (
-        F.when(has_xml, "already_attached")
-        .when(F.col("path").isNull(), "file_missing")
-        .otherwise("attached")
+    lacks = F.col("lacks_xml")
+    lists = (F.when(lacks, F.col(name)).alias(name) for name in ("attachments", "edi_records"))
+    stamped = stage(
+        moves.where(F.col("cfdi_uuid").isNotNull())
+        .withColumn("lacks_xml", ~has_xml.eqNullSafe(True))
+        .select(F.col("id").alias("move_id"), F.upper("cfdi_uuid").alias("uuid"), lacks, *lists)
     )
-    return lookup(stamped, fiscal_file_index(folder), "uuid", "left").withColumn("outcome", outcome)
+    lacking = stamped.where(lacks).drop("lacks_xml")
+    files = Sieve(lacking, "uuid").matching(fiscal_file_index(folder))
+    outcome = F.when(F.col("path").isNull(), "file_missing").otherwise("attached")
+    found = stage(lookup(lacking, files, "uuid", "left").withColumn("outcome", outcome))
+    complete = stamped.where(~lacks).selectExpr("move_id", "uuid", "'already_attached' AS outcome")
+    return found.unionByName(complete, allowMissingColumns=True)
 
 
 def attach_files(to_attach: DataFrame, last: LastIds) -> DataFrame:

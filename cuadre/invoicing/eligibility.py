@@ -7,6 +7,7 @@ from cuadre.functions.erp import awaits_invoice
 from cuadre.functions.text import contains_ci
 from cuadre.ledger.billed import billed_lines
 from cuadre.operators.joins import drop_keys, flag_keys, keep_keys
+from cuadre.operators.sieves import Sieve
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
@@ -64,11 +65,16 @@ def uninvoiced_shipments(books: Books, register: DataFrame) -> DataFrame:
     )
 
 
-def sweepable_orders(books: Books, settings: Settings) -> DataFrame:
-    """Shipped, billable orders of the per-unit marketplace for which it issued no document."""
-    documents = channel_documents(books, settings)
-    covered = keep_keys(marketplace_ids(books), documents, "marketplace_order_id")
+def waiting_orders(books: Books, settings: Settings) -> DataFrame:
+    """`(order_id, order_name, shipped_at)` of the per-unit marketplace's uninvoiced shipments."""
     waiting = uninvoiced_shipments(books, channel_shipments(books, settings))
+    return waiting.select("order_id", "order_name", "shipped_at")
+
+
+def sweepable_orders(books: Books, settings: Settings, waiting: DataFrame) -> DataFrame:
+    """Those stored `waiting_orders` that have lines, and no document from their marketplace."""
+    register = Sieve(waiting, "order_name").matching(marketplace_ids(books))
+    covered = keep_keys(register, channel_documents(books, settings), "marketplace_order_id")
     uncovered = drop_keys(waiting, covered, "order_name", skewed=False)
     billable = keep_keys(uncovered, books["order_lines"], "order_id", skewed=False)
-    return billable.select("order_id", "order_name", "shipped_at")
+    return billable.select(waiting.columns)

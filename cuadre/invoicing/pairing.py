@@ -23,6 +23,7 @@ from cuadre.operators.ranking import (
     with_group_position,
     with_running_total,
 )
+from cuadre.operators.sieves import Sieve
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 from cuadre.sources.shared_folder import fiscal_file_index, shared_folder
@@ -85,7 +86,7 @@ def pair_by_ordinal(
 
     items = items_of(lookup(books["order_lines"].drop("order_name"), eligible, "order_id"))
     documents = lookup(worklist, eligible, "order_name")
-    documents = _with_files(books, settings, documents, check_ledger or check_uuids)
+    documents = _with_files(books, settings, worklist, documents, check_ledger or check_uuids)
     documents = with_group_position(documents, ["order_id"], _ISSUE_ORDER, "ordinal")
     outcome = (
         F.when(F.col("uuid").isNull(), "no_fiscal_doc")
@@ -116,7 +117,7 @@ def pair_whole_orders(
 ) -> DataFrame:
     """Each order as a whole takes its first document."""
     first = first_per_key(worklist, ["order_name"], _ISSUE_ORDER)
-    first = _with_files(books, settings, first, check_ledger or check_uuids)
+    first = _with_files(books, settings, worklist, first, check_ledger or check_uuids)
     orders = screen_orders(first, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(~F.col("has_lines"), "no_lines"), _document_outcome())
     return flag_keys(orders, books["order_lines"], "order_id", "has_lines", skewed=False).select(
@@ -125,20 +126,22 @@ def pair_whole_orders(
 
 
 def _with_files(
-    books: Books, settings: Settings, documents: DataFrame, check_uuids: bool
+    books: Books, settings: Settings, worklist: DataFrame, documents: DataFrame, check_uuids: bool
 ) -> DataFrame:
-    """Add each document's day, the path of its XML, and whether it is `used`.
+    """Add to documents of the work list their day, their XML's path, and whether each is `used`.
 
     It is if an earlier job invoiced it or, with `check_uuids`, if any uncancelled move holds it.
     """
-    documents = documents.join(fiscal_file_index(shared_folder(books, settings)), "uuid", "left")
+    uuids = Sieve(worklist, "uuid")
+    files = uuids.matching(fiscal_file_index(shared_folder(books, settings)))
+    documents = documents.join(files, "uuid", "left")
     documents = documents.withColumn("invoice_date", day_of("issued_at"))
     used = [held_uuids(books)] if check_uuids else []
     if DOCUMENTS in books:
         used.append(books[DOCUMENTS].selectExpr("cfdi_uuid AS uuid"))
     if not used:
         return documents.withColumn("used", F.lit(False))
-    return flag_keys(documents, union_all(used), "uuid", "used", skewed=False)
+    return flag_keys(documents, uuids.matching(union_all(used)), "uuid", "used", skewed=False)
 
 
 def _document_outcome() -> Column:

@@ -7,7 +7,7 @@ folio never multiplies rows.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import in_period
@@ -15,6 +15,7 @@ from cuadre.functions.text import contains_ci
 from cuadre.operators.joins import keep_keys, lookup
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import first_per_key, oldest_keys
+from cuadre.operators.sieves import Sieve
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
@@ -24,14 +25,18 @@ def direct_route(orders: DataFrame) -> DataFrame:
     return _lowest_order(orders, "channel_order_reference", "name")
 
 
-def per_unit_route(books: Books, settings: Settings) -> DataFrame:
-    """The direct route to the confirmed orders of the marketplace that bills unit by unit."""
-    orders = books["sale_orders"].where(
+def is_billed_per_unit(settings: Settings) -> Column:
+    """The order is a confirmed one of the marketplace that bills unit by unit."""
+    return (
         contains_ci("channel", settings.per_unit_channel)
         & contains_ci("team_name", settings.per_unit_channel)
         & ~F.col("state").isin("draft", "sent", "cancel")
     )
-    return direct_route(orders)
+
+
+def per_unit_route(books: Books, settings: Settings) -> DataFrame:
+    """The direct route to the confirmed orders of the marketplace that bills unit by unit."""
+    return direct_route(books["sale_orders"].where(is_billed_per_unit(settings)))
 
 
 def register_route(books: Books) -> DataFrame:
@@ -44,9 +49,10 @@ def bridge_route(books: Books, only_list: str | None = None) -> DataFrame:
 
     With `only_list`, the marketplace id must also be on that work list.
     """
-    register = register_route(books).withColumnRenamed("folio", "marketplace_order_id")
-    bridge = _listed(books.work_list("folio_bridge"), books, only_list, "marketplace_order_id")
-    return _lowest_order(lookup(bridge, register, "marketplace_order_id"), "folio", "order_name")
+    bridge, key = books.work_list("folio_bridge"), "marketplace_order_id"
+    register = Sieve(bridge, key).matching(register_route(books).withColumnRenamed("folio", key))
+    bridged = lookup(_listed(bridge, books, only_list, key), register, key)
+    return _lowest_order(bridged, "folio", "order_name")
 
 
 def _listed(rows: DataFrame, books: Books, list_name: str | None, key: str) -> DataFrame:
@@ -76,14 +82,16 @@ def per_unit_worklist(books: Books, settings: Settings) -> DataFrame:
 
 def reinvoice_worklist(books: Books, settings: Settings) -> DataFrame:
     """The documents, of any date, whose folio is on the list `reinvoice`."""
-    listed = _listed(books["fiscal_docs"], books, "reinvoice", "folio")
-    return _work(listed, register_route(books), settings)
+    folios = Sieve(books.work_list("reinvoice"), "folio")
+    listed = _listed(folios.matching(books["fiscal_docs"]), books, "reinvoice", "folio")
+    return _work(listed, folios.matching(register_route(books)), settings)
 
 
 def bridge_worklist(books: Books, settings: Settings) -> DataFrame:
     """The period's documents that the folio bridge leads to an order."""
     route = bridge_route(books, settings.bridge_list)
-    return _work(issued_in_period(books, settings), route, settings)
+    folios = Sieve(books.work_list("folio_bridge"), "folio")
+    return _work(folios.matching(issued_in_period(books, settings)), route, settings)
 
 
 def shared_worklist(

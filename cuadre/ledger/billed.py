@@ -14,7 +14,7 @@ from cuadre.sources.books import Books
 
 def billed_lines(books: Books) -> DataFrame:
     """`(order_line_id, order_id, billed)`: the quantity of each line on uncancelled invoices."""
-    return books.once("billed_lines", _find_billed_lines)
+    return books.about_orders(books.once("billed_lines", _find_billed_lines))
 
 
 def held_uuids(books: Books) -> DataFrame:

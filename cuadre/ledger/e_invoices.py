@@ -46,11 +46,12 @@ def sent_record(record_id: Column) -> Column:
 
 
 def attachment_rows(wanted: DataFrame, folder: SharedFolder) -> DataFrame:
-    """Rows for the `attachments` table from `(move_id, attachment_id, path)`.
+    """Rows for the `attachments` table from stored `(move_id, attachment_id, path)`.
 
     This is the only point at which file contents are read. They are encoded but never parsed.
     """
-    return folder.fetch(wanted.select("move_id", "attachment_id", "path")).select(
+    files = folder.narrowed_to(wanted).fetch(wanted.select("move_id", "attachment_id", "path"))
+    return files.select(
         F.col("attachment_id").alias("id"),
         base_name().alias("name"),
         F.lit(MOVE_MODEL).alias("res_model"),

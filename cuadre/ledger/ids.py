@@ -26,7 +26,7 @@ class LastIds(NamedTuple):
 def last_ids(books: Books, settings: Settings, with_lines: bool = True) -> LastIds:
     """Read the sequences. Without `with_lines`, the largest table is left unread.
 
-    A run scans each table once; its later steps read only what it has committed since.
+    A run scans each table once; each later call reads only what was committed since the last.
     """
     in_sales_series = is_invoice() & (F.col("journal_id") == settings.sales_journal_id)
     sequences = {
@@ -40,15 +40,15 @@ def last_ids(books: Books, settings: Settings, with_lines: bool = True) -> LastI
     if with_lines:
         # Lines can outlive their move, and a new move must not inherit them.
         sequences["move_lines"] = [F.col("id").alias("line"), F.col("move_id").alias("move")]
-    scanned, highest = books.once(("last_ids", settings.sales_journal_id), lambda _: (set(), {}))
+    scanned, highest = books.once(("last_ids", settings.sales_journal_id), lambda _: ({}, {}))
     unseen = [
         conform(rows, SOURCE_TABLES[table]).select(columns)
         for table, columns in sequences.items()
-        for rows in (books.committed(table) if table in scanned else [books[table]])
+        for rows in (books.committed(table, scanned[table]) if table in scanned else [books[table]])
     ]
     if unseen:
         used = union_all(unseen)
         for name, value in zip(used.columns, used.agg(*map(F.max, used.columns)).first()):
             highest[name] = max(highest.get(name, 0), value or 0)
-        scanned.update(sequences)
+        scanned.update(dict.fromkeys(sequences, books.commit_count))
     return LastIds(**highest)

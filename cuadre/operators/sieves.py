@@ -6,63 +6,95 @@ a sieve can let other rows through as well, and the exact join must follow it.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from cuadre.operators.joins import keep_keys
 from cuadre.operators.lineage import stage
 
-# Spark broadcasts a join's side of so few keys by itself, so a sieve would only add jobs.
+# So few keys can be broadcast as they are, so a bitmap would only add jobs.
 _FEW_KEYS = 10_000
 # At most 32 MB, in which ids less than 268 million apart never share a bit.
 _BITS = 1 << 28
+# Texts are hashed, and about one other text in so many gets through.
+_BITS_PER_TEXT = 32
+# More keys than this may set over a fifth of the bits.
+_CROWDING_KEYS = _BITS // 4
 _WORD_BITS = 64
-_BLOCK_WORDS = 64
+_BLOCK_WORDS = 32
 
 
 class Sieve:
-    """The ids in one column of `keys`, which is read twice."""
+    """The ids or texts in one column of `keys`, which is read more than once."""
 
     def __init__(self, keys: DataFrame, on: str = "id") -> None:
-        self._on, self._blocks = on, None
-        if keys.count() > _FEW_KEYS:
-            block, word, bit = _place(on)
-            filled = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filled")
-            numbers = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
-            words = F.transform(numbers, lambda n: F.coalesce(F.col("filled")[n], F.lit(0)))
+        self._on, self._keys, self._blocks = on, keys.select(on), None
+        self._count = self._keys.count()
+        self._is_text = isinstance(self._keys.schema[on].dataType, StringType)
+        if self._count > _FEW_KEYS:
+            block, word, bit = _place(self._number(on))
+            words = (f"bit_or(if(word = {n}, bit, 0))" for n in range(_BLOCK_WORDS))
             self._blocks = stage(
-                keys.where(F.col(on).isNotNull())
-                .groupBy(block.alias("_block"), word.alias("word"))
-                .agg(F.bit_or(bit).alias("bits"))
+                self._keys.dropna()
+                .selectExpr(f"{block} AS _block", f"{word} AS word", f"{bit} AS bit")
                 .groupBy("_block")
-                .agg(filled)
-                .select("_block", words.alias("_words"))
+                .agg(F.expr(f"array({', '.join(words)}) AS _words"))
             )
 
     @property
     def passes_all(self) -> bool:
-        """Whether the ids are so few that every row is left to the join."""
+        """Whether the keys are so few that all rows are `candidates`, and left to the join."""
         return self._blocks is None
 
     def candidates(self, rows: DataFrame) -> DataFrame:
-        """All the rows that have one of the ids or none at all, and perhaps some others."""
+        """All the rows that have one of the keys or none at all, and perhaps some others."""
         return self._those(rows, passing=True)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that are no `candidates`."""
         return self._those(rows, passing=False)
 
+    def matching(self, rows: DataFrame, on: str | None = None) -> DataFrame:
+        """All the rows that have one of the keys in the column `on`, and perhaps some others.
+
+        Spark moves this test ahead of a grouping by that column, which then gets few rows too.
+        """
+        on = on or self._on
+        if self._blocks is None:
+            keys = F.broadcast(self._keys.toDF("_key"))
+            return rows.join(keys, F.col(on) == F.col("_key"), "left_semi")
+        in_block, is_set = self._tests(on)
+        return rows.join(F.broadcast(self._blocks), in_block & is_set, "left_semi")
+
+    def narrow(self, rows: DataFrame, on: str | None = None) -> DataFrame:
+        """Like `matching`, but with few other rows however many the keys, if need be by a join."""
+        on = on or self._on
+        rows = self.matching(rows, on)
+        return keep_keys(rows, self._keys.toDF(on), on) if self._count > _CROWDING_KEYS else rows
+
     def _those(self, rows: DataFrame, passing: bool) -> DataFrame:
         if self.passes_all:
             return rows if passing else rows.limit(0)
-        block, word, bit = _place(self._on)
-        is_set = F.coalesce(F.get("_words", word).bitwiseAND(bit) != 0, F.col(self._on).isNull())
-        marked = rows.join(F.broadcast(self._blocks), block == F.col("_block"), "left")
-        return marked.where(is_set == passing).drop("_block", "_words")
+        in_block, is_set = self._tests(self._on)
+        passes = F.col(self._on).isNull() | F.coalesce(is_set, F.lit(False))
+        marked = rows.join(F.broadcast(self._blocks), in_block, "left")
+        return marked.where(passes == passing).drop("_block", "_words")
+
+    def _tests(self, on: str) -> tuple[Column, Column]:
+        """Whether a block is the one for a row's key, and whether it has the key's bit set."""
+        block, word, bit = _place(self._number(on))
+        return F.expr(f"{block} = _block"), F.expr(f"(get(_words, {word}) & {bit}) != 0")
+
+    def _number(self, on: str) -> str:
+        """The number of a key's bit, in SQL."""
+        if self._is_text:
+            return f"pmod(xxhash64(`{on}`), {min(self._count * _BITS_PER_TEXT, _BITS)})"
+        return f"pmod(`{on}`, {_BITS})"
 
 
-def _place(on: str) -> tuple[Column, Column, Column]:
-    """The block and the word of an id's bit, and a word in which only that bit is set."""
-    number = f"pmod(`{on}`, {_BITS})"
+def _place(number: str) -> tuple[str, str, str]:
+    """In SQL: the block and the word of a bit, and a word in which only that bit is set."""
     return (
-        F.expr(f"{number} DIV {_WORD_BITS * _BLOCK_WORDS}"),
-        F.expr(f"int({number} DIV {_WORD_BITS} % {_BLOCK_WORDS})"),
-        F.expr(f"shiftleft(1L, int({number} % {_WORD_BITS}))"),
+        f"{number} DIV {_WORD_BITS * _BLOCK_WORDS}",
+        f"int({number} DIV {_WORD_BITS} % {_BLOCK_WORDS})",
+        f"shiftleft(1L, int({number} % {_WORD_BITS}))",
     )

@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.amounts import first_tax, line_net
-from cuadre.invoicing.eligibility import orders_to_screen, screen_orders, sweepable_orders
+from cuadre.invoicing.eligibility import (
+    orders_to_screen,
+    screen_orders,
+    sweepable_orders,
+    waiting_orders,
+)
 from cuadre.invoicing.fiscal_invoices import post_fiscal_invoices
 from cuadre.invoicing.global_invoices import draft_global_invoices
 from cuadre.invoicing.pairing import pair_by_ordinal, pair_whole_orders, product_items, unit_items
@@ -70,8 +75,8 @@ def plan_reinvoice(books: Books, settings: Settings, check_ledger: bool = False)
     With `check_ledger`, only the units that no invoice bills yet.
     """
     worklist = shared_worklist(books, settings, reinvoice_worklist)
-    units = partial(unit_items, billed=billed_lines(books) if check_ledger else None)
     books = books.of_orders(worklist)
+    units = partial(unit_items, billed=billed_lines(books) if check_ledger else None)
     pairs = pair_by_ordinal(
         books, settings, worklist, units, allow_invoiced=True, check_ledger=check_ledger
     )
@@ -132,7 +137,7 @@ def plan_global_invoice(books: Books, settings: Settings, check_ledger: bool = F
         .groupBy(F.col("so_name").alias("order_name"))
         .agg(F.min("row_no").alias("row_no"))
     )
-    names = oldest_keys(names, "order_name", "row_no", settings.trial_orders)
+    names = stage(oldest_keys(names, "order_name", "row_no", settings.trial_orders))
     books = books.of_orders(names)
     screened = screen_orders(names, orders_to_screen(books, check_ledger))
     outcome = F.coalesce("rejection", F.when(F.col("has_lines"), "billed").otherwise("no_lines"))
@@ -163,12 +168,14 @@ def plan_global_invoice(books: Books, settings: Settings, check_ledger: bool = F
 
 def plan_global_batches(books: Books, settings: Settings, check_ledger: bool = False) -> Changes:
     """Sweep the shipped orders that nothing covers into global invoices, oldest first."""
-    waiting = sweepable_orders(books, settings)
+    shipped = stage(waiting_orders(books, settings))
+    books = books.of_orders(shipped)
+    waiting = sweepable_orders(books, settings, shipped)
     if check_ledger:
         waiting = drop_keys(waiting, billed_lines(books), "order_id", skewed=False)
     orders = stage(oldest_keys(waiting, "order_name", "shipped_at", settings.trial_orders))
     invoices = draft_global_invoices(
-        books.of_orders(orders), orders, ["shipped_at", "order_name"], settings, settings.batch_size
+        books, orders, ["shipped_at", "order_name"], settings, settings.batch_size
     )
     report = invoices.documents.headers.select(
         "batch_no",

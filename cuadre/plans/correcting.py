@@ -32,6 +32,7 @@ from cuadre.ledger.numbering import SERIES
 from cuadre.operators.changes import apply_changes
 from cuadre.operators.joins import drop_keys, keep_keys, union_all
 from cuadre.operators.lineage import checkpoint, stage
+from cuadre.operators.sieves import Sieve
 from cuadre.plans.steps import Changes, outcome_is, run_step
 from cuadre.settings import DEFAULTS, Settings
 from cuadre.sources.books import Books
@@ -170,7 +171,7 @@ def post_documents(
 def plan_attachments(books: Books, settings: Settings) -> Changes:
     """Attach the XML of every stamped move that lacks it."""
     folder = shared_folder(books, settings)
-    found = checkpoint(fiscal_records.find_missing_files(books["moves"], folder))
+    found = fiscal_records.find_missing_files(books["moves"], folder)
     last = last_ids(books, settings, with_lines=False)
     attached = stage(fiscal_records.attach_files(found.where(outcome_is("attached")), last))
     changes = attached.selectExpr("move_id AS id", "attachments", "edi_records")
@@ -200,7 +201,8 @@ def attach_fiscal_files(
 
 def plan_edi_repair(books: Books, settings: Settings) -> Changes:
     """Replace the stuck e-invoice records of the moves on the list `repair_edi`."""
-    listed = listed_moves(books.work_list("repair_edi"), books["moves"])
+    stuck = books.work_list("repair_edi")
+    listed = listed_moves(stuck, Sieve(stuck, "move_id").matching(books["moves"], "id"))
     found = checkpoint(fiscal_records.find_stuck_records(listed, settings))
     last = last_ids(books, settings, with_lines=False)
     changes = fiscal_records.replace_records(found.where(outcome_is("repaired")), last)

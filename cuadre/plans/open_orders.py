@@ -1,43 +1,63 @@
-"""The orders that a month-end close may have to look at, cut out of the books once for all steps.
+"""The orders that a month-end close may have to look at, found in the books once for all steps.
 
 Most orders of old books are settled: invoiced, delivered, and neither refunded in the period nor on
-any list. No step of the close would report or change them.
+any list. No step of the close would report or change them, so a few may slip in without harm.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.corrections.deliveries import is_undelivered
+from cuadre.corrections.deliveries import is_closed_in_period, is_undelivered
 from cuadre.functions.erp import awaits_invoice
 from cuadre.invoicing import routes
 from cuadre.invoicing.eligibility import channel_shipments
-from cuadre.operators.joins import keep_keys
 from cuadre.operators.lineage import stage
+from cuadre.operators.sieves import Sieve
+from cuadre.plans.correcting import plan_delivery_sync
 from cuadre.plans.steps import Changes, Plan
-from cuadre.refunds.feeds import refunded_keys
+from cuadre.refunds.feeds import NO_PACK, refunded_keys
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 
+_DELIVERY_KINDS = ("undelivered", "to_deliver")
+
 
 def on_open_orders(plan: Plan) -> Plan:
-    """The same step of the close, reading only `open_orders` and their lines."""
+    """The same step of the close, reading only the orders that it may concern and their lines."""
+    cut = delivery_orders if plan is plan_delivery_sync else open_orders
 
     def narrowed(books: Books, settings: Settings, **options) -> Changes:
-        orders = books.once(("open_orders", settings), lambda whole: open_orders(whole, settings))
+        orders = books.once((cut, settings), lambda whole: cut(whole, settings))
         return plan(books.narrowed_to(orders), settings, **options)
 
     return narrowed
 
 
+def delivery_orders(books: Books, settings: Settings) -> DataFrame:
+    """The orders, stored without their notes, whose delivered quantities may have to be fixed."""
+    ids = Sieve(_leads(books, settings).where(F.col("kind").isin(*_DELIVERY_KINDS)))
+    return stage(ids.narrow(books["sale_orders"].drop("note")))
+
+
 def open_orders(books: Books, settings: Settings) -> DataFrame:
-    """The orders, stored without their notes, that any step's input leads to.
+    """The orders, stored without notes and transfers, that may have to be invoiced or credited."""
+    ids = Sieve(_leads(books, settings).where(~F.col("kind").isin(*_DELIVERY_KINDS)))
+    return stage(ids.narrow(books["sale_orders"].drop("note", "pickings")))
+
+
+def _leads(books: Books, settings: Settings) -> DataFrame:
+    return books.once(("leads", settings), lambda whole: _find_leads(whole, settings))
+
+
+def _find_leads(books: Books, settings: Settings) -> DataFrame:
+    """The `id` of each order that any step's input leads to, with the `kind` of that input.
 
-    Those inputs know an order by different keys. Stacked, they take one join instead of one each.
+    Those inputs know an order by different keys. Stacked, they take one sieve instead of one each.
     """
-    lists = books["work_lists"].where(F.col("list_name").isin("sync_delivered", "global_invoice"))
     leads = [
-        ("id", books["order_lines"].where(is_undelivered(settings)), "order_id"),
-        ("name", lists, "so_name"),
+        ("undelivered", books["order_lines"].where(is_undelivered(settings)), "order_id"),
+        ("to_deliver", books.work_list("sync_delivered"), "so_name"),
+        ("name", books.work_list("global_invoice"), "so_name"),
         ("name", routes.shared_worklist(books, settings, routes.reinvoice_worklist), "order_name"),
         ("name", routes.shared_worklist(books, settings, routes.bridge_worklist), "order_name"),
         ("uninvoiced", channel_shipments(books, settings), "order_name"),
@@ -47,15 +67,15 @@ def open_orders(books: Books, settings: Settings) -> DataFrame:
     for kind, rows, key in leads:
         wanted = wanted.union(rows.select(F.lit(kind), F.col(key).cast("string")))
     keys = {
-        "id": F.col("id").cast("string"),
+        "undelivered": F.when(is_closed_in_period(settings), F.col("id").cast("string")),
+        "to_deliver": F.col("name"),
         "name": F.col("name"),
         "uninvoiced": F.when(awaits_invoice(), F.col("name")),
-        "folio": F.col("channel_order_reference"),
+        "folio": F.when(routes.is_billed_per_unit(settings), F.col("channel_order_reference")),
         "order": F.col("channel_order_id"),
-        "pack": F.col("pack_id"),
+        "pack": F.nullif(F.col("pack_id"), F.lit(NO_PACK)),
     }
-    by_kind = F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))
-    orders = books["sale_orders"].drop("note")
-    known_as = orders.select("id", F.explode(by_kind).alias("kind", "key"))
-    ids = stage(keep_keys(known_as, wanted, ["kind", "key"]).select("id"))
-    return stage(orders.join(ids, "id", "left_semi"))
+    sieve = Sieve(stage(wanted.selectExpr("kind || ':' || key AS key")), "key")
+    labelled = F.array(*(F.concat(F.lit(f"{kind}:"), key) for kind, key in keys.items()))
+    known_as = books["sale_orders"].select("id", F.explode(labelled).alias("key")).dropna()
+    return stage(sieve.narrow(known_as).selectExpr("id", "substring_index(key, ':', 1) AS kind"))

@@ -14,6 +14,7 @@ from cuadre.ledger.totals import tax_day
 from cuadre.operators.joins import lookup, union_all
 from cuadre.operators.lineage import stage
 from cuadre.operators.ranking import with_position
+from cuadre.operators.sieves import Sieve
 from cuadre.refunds.rules import CASE, CREATED, FROM_INVOICE, Rule, per_rule
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
@@ -58,12 +59,13 @@ def _credited_invoices(moves: DataFrame, created: DataFrame, rules: Sequence[Rul
     invoices = moves.withColumnRenamed("id", "invoice_id")
     parts = []
     if mirroring := [rule for rule in rules if rule.mirrors_invoices]:
-        posted = invoices.where(is_invoice() & is_posted())
         orders = created.where(_made_by(mirroring)).select(_ORDER_COLUMNS)
+        own = Sieve(orders, "order_name").matching(invoices, "invoice_origin")
+        posted = own.where(is_invoice() & is_posted())
         parts.append(posted.join(orders, F.col("invoice_origin") == F.col("order_name")))
     if others := [rule for rule in rules if not rule.mirrors_invoices]:
         orders = created.where(_made_by(others)).select(*_ORDER_COLUMNS, "invoice_id")
-        parts.append(orders.join(invoices, "invoice_id"))
+        parts.append(orders.join(Sieve(orders, "invoice_id").matching(invoices), "invoice_id"))
     return union_all(parts)
 
 
@@ -116,7 +118,8 @@ def _mirrored_lines(books: Books, notes: DataFrame) -> DataFrame:
     booking = ("on_document", "account_name", "balance", "date", "date_maturity")
     printed = books["move_lines"].where("on_document").drop(*booking)
     originals = printed.withColumnsRenamed({"id": "source_line_id", "move_id": "reversed_entry_id"})
-    return originals.join(notes.select("reversed_entry_id", *_NOTE), "reversed_entry_id")
+    reversed_lines = Sieve(notes, "reversed_entry_id").matching(originals)
+    return reversed_lines.join(notes.select("reversed_entry_id", *_NOTE), "reversed_entry_id")
 
 
 def _whole_order_lines(books: Books, notes: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -23,6 +23,7 @@ from cuadre.functions.erp import (
 from cuadre.ledger.origins import named_orders
 from cuadre.operators.joins import flag_keys, lookup, union_all
 from cuadre.operators.lineage import checkpoint, stage
+from cuadre.operators.sieves import Sieve
 from cuadre.refunds.feeds import PAYMENTS, SETTLEMENTS, order_refunds, sku_refunds
 from cuadre.refunds.units import partly_refunded_products, payment_units, settlement_units
 from cuadre.settings import Settings
@@ -131,11 +132,13 @@ def judge_refunds(books: Books, rules: Sequence[Rule], settings: Settings) -> Ju
     if not rules or len({rule.number for rule in rules}) != len(rules):
         raise ValueError("give at least one rule, and no two with the same number")
     refunds, units = _refunds_and_units(books, rules, settings)
-    cases = _with_own_moves(refunds, books["moves"], settings).where(~F.col("has_rinv"))
+    refunded = Sieve(refunds, "order_name")
+    own_moves = refunded.matching(books["moves"], "invoice_origin")
+    cases = _with_own_moves(refunds, own_moves, settings).where(~F.col("has_rinv"))
     if units is not None:
         cases = flag_keys(cases, units, CASE, "has_units", skewed=False)
     if any(rule.is_global for rule in rules):
-        cases = _with_global_invoice(cases, books, settings)
+        cases = _with_global_invoice(cases, refunded, books, settings)
     cases = with_lists(cases, books, rules)
 
     found = F.array_compact(F.array(*(_verdict(rule, settings) for rule in rules)))
@@ -197,7 +200,9 @@ def _with_own_moves(refunds: DataFrame, moves: DataFrame, settings: Settings) ->
     return refunds.join(summary, CASE, "left").fillna(False, list(flags))
 
 
-def _with_global_invoice(cases: DataFrame, books: Books, settings: Settings) -> DataFrame:
+def _with_global_invoice(
+    cases: DataFrame, refunded: Sieve, books: Books, settings: Settings
+) -> DataFrame:
     """Add the total of the order's first move, if generic, and whether it names the order."""
     generic = books["moves"].where(is_generic(settings))
     totals = generic.select(
@@ -205,7 +210,8 @@ def _with_global_invoice(cases: DataFrame, books: Books, settings: Settings) ->
         F.col("amount_total").alias("global_total"),
         is_stamped().alias("global_stamped"),
     )
-    members = named_orders(generic).withColumnRenamed("invoice_id", "first_invoice_id")
+    named = refunded.matching(named_orders(generic))
+    members = named.withColumnRenamed("invoice_id", "first_invoice_id")
     cases = cases.join(totals, "first_invoice_id", "left")
     return flag_keys(cases, members, members.columns, "named_in_global", skewed=False)
 

@@ -59,8 +59,11 @@ class Books:
         self._stand_ins: dict[str, DataFrame] = {}
         # Extracts that are read in place of whole tables. Unlike stand-ins, they get later updates.
         self._extracts: dict[str, DataFrame] = {}
+        # The ids of the orders that stand in for all, if any do.
+        self._order_ids: Sieve | None = None
         self._remembered: dict[Hashable, object] = {}
-        self._committed: dict[str, list[str]] = {}
+        # For each commit since the books were opened, the new parts of each table.
+        self._commits: list[dict[str, set[str]]] = []
         if out_dir is not None:
             self._output = self._open_output(out_dir)
 
@@ -91,13 +94,16 @@ class Books:
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as it stands now. Source tables are read with their declared schema."""
+        return self._picked(table, lambda rows: rows)
+
+    def _picked(self, table: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that `pick` takes by columns that no `Update` sets. Only they are updated."""
         if table not in self:
             raise KeyError(f"the books hold no table {table!r}")
         if table in self._stand_ins:
-            return self._stand_ins[table]
-        if table in self._extracts:
-            return self._updated(table, self._extracts[table])
-        return self.read_ranges(table, None)
+            return pick(self._stand_ins[table])
+        stored = self._extracts[table] if table in self._extracts else self._stored(table)
+        return self._updated(table, pick(stored))
 
     def read_ranges(self, table: str, ranges: IdRanges | None) -> DataFrame:
         """The table's current rows in some ranges of ids; with None, all of them."""
@@ -197,42 +203,49 @@ class Books:
         return self["work_lists"].where(F.col("list_name") == name)
 
     def of_orders(self, order_names: DataFrame) -> "Books":
-        """The same books for reading, with only the orders that a column `order_name` names.
+        """The same books for reading, with few orders but those that stored `order_name`s name.
 
         Those orders, without notes and transfers, and their lines are stored once, so that a job
-        which looks at them many times scans neither table again.
+        which looks at them many times scans neither table again. They are picked by a `Sieve`, so
+        the job must still join them to its own rows.
         """
-        names = order_names.selectExpr("order_name AS name").distinct()
-        headers = self["sale_orders"].drop("note", "pickings")
-        orders = stage(headers.join(names, "name", "left_semi"))
-        return self._with_stand_ins({"sale_orders": orders, "order_lines": self._lines_of(orders)})
+        names = Sieve(order_names, "order_name")
+        named = self._picked("sale_orders", lambda rows: names.narrow(rows, "name"))
+        orders = stage(named.drop("note", "pickings"))
+        ids = Sieve(orders)
+        view = self._with_stand_ins({"sale_orders": orders, "order_lines": self._lines_of(ids)})
+        view._order_ids = ids
+        return view
+
+    def about_orders(self, rows: DataFrame) -> DataFrame:
+        """Rows with an `order_id`, less most of those whose order `of_orders` has left out."""
+        return self._order_ids.matching(rows, "order_id") if self._order_ids else rows
 
     def narrowed_to(self, orders: DataFrame) -> "Books":
-        """The same books for several steps to read, with only these stored orders and their lines.
+        """The same books for several steps, cut down to these stored orders and their lines.
 
         The orders get the links that the steps add, and their lines are stored anew when needed.
         """
         version = ("lines", id(orders), *self._parts(["order_lines"]))
-        lines = self.once(version, lambda whole: whole._lines_of(orders))
+        lines = self.once(version, lambda whole: whole._lines_of(Sieve(orders)))
         view = copy(self)
         view._extracts = {"sale_orders": orders, "order_lines": lines}
         return view
 
-    def _lines_of(self, orders: DataFrame) -> DataFrame:
-        ids = orders.selectExpr("id AS order_id")
-        return stage(self["order_lines"].join(ids, "order_id", "left_semi"))
+    def _lines_of(self, order_ids: Sieve) -> DataFrame:
+        return stage(order_ids.narrow(self["order_lines"], "order_id"))
 
     def with_inputs(self, **tables: DataFrame) -> "Books":
         """The same books and output folder, in which jobs read these rows for the named feeds."""
         view = copy(self)
         view._output, view._provenance = self.output, self._provenance
         view._given = view._stand_ins = self._given | tables
-        view._remembered = {}
+        view._remembered, view._order_ids = {}, None
         return view
 
     def _with_stand_ins(self, tables: dict[str, DataFrame]) -> "Books":
         view = copy(self)
-        view._stand_ins = self._given | tables
+        view._stand_ins, view._order_ids = self._given | tables, None
         return view
 
     def once(self, key: Hashable, compute: Callable[["Books"], _Value]) -> _Value:
@@ -303,13 +316,20 @@ class Books:
                     stored[updates] = Replace(self._stored(updates).where(~write.ranges.hold_id()))
         before = {table: set(output.parts(table)) for table in stored}
         output.commit(stored, self._provenance | (marks or {}))
-        for table, old_parts in before.items():
-            self._committed.setdefault(table, []).extend(set(output.parts(table)) - old_parts)
+        self._commits.append({name: set(output.parts(name)) - old for name, old in before.items()})
 
-    def committed(self, table: str) -> list[DataFrame]:
-        """The rows and the updates that were committed to a table since these books were opened."""
-        names = [name for name in (table, _updates_of(table)) if name in self._committed]
-        return [self.output.read(name, self._committed[name]) for name in names]
+    @property
+    def commit_count(self) -> int:
+        """The number of commits since these books were opened."""
+        return len(self._commits)
+
+    def committed(self, table: str, since: int = 0) -> list[DataFrame]:
+        """The rows and the updates that were committed to a table since some `commit_count`."""
+        added = {
+            name: [part for commit in self._commits[since:] for part in commit.get(name, ())]
+            for name in (table, _updates_of(table))
+        }
+        return [self.output.read(name, parts) for name, parts in added.items() if parts]
 
 
 def _digest(*values: object) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.text import base_name
 from cuadre.operators.joins import drop_keys, union_all
 from cuadre.operators.lineage import stage
+from cuadre.operators.sieves import Sieve
 from cuadre.settings import Settings
 from cuadre.sources.books import Books
 from cuadre.sources.files import Folder
@@ -36,6 +37,10 @@ class FolderTable:
         self.files = files
         self.listing = files.select("path", "modified_at")
 
+    def narrowed_to(self, wanted: DataFrame) -> "FolderTable":
+        """The folder with few files but those at some stored `path`s, so the rest never moves."""
+        return FolderTable(Sieve(wanted, "path").matching(self.files))
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add to each row the `content` of the file at its `path`."""
         return wanted.join(self.files.select("path", "content"), "path")
@@ -109,6 +114,10 @@ class FolderTree:
         """The whole folder as a `folder_files` table."""
         return self.fetch(self.listing)
 
+    def narrowed_to(self, wanted: DataFrame) -> "FolderTree":
+        """The folder itself, since a file that is not fetched costs nothing."""
+        return self
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add to each row the `content` of the file at its `path`, and open no other.
 
